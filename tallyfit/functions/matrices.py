@@ -53,13 +53,13 @@ class RowBatch(NamedTuple):
 
 
 def row_batch(values: pa.ListArray, indices: pa.ListArray, width: int) -> RowBatch:
-    """Read vectors as ``VectorColumn`` presents them. A null vector reads as all zeros."""
-    stored = values.flatten().to_numpy()
-    if indices.null_count == len(indices) and not values.null_count:
+    """Read the parts of a ``VectorColumn``. Values without indices are dense; none are zeros."""
+    stored, given = values.flatten().to_numpy(), indices.flatten().to_numpy()
+    if not len(given) and len(stored) == len(values) * width:
         return RowBatch(width, stored.reshape(-1, width))
-    lengths = values.value_lengths().fill_null(0).to_numpy()
-    is_dense = np.repeat(indices.is_null().to_numpy(zero_copy_only=False), lengths)
+    lengths = values.value_lengths().to_numpy()
+    is_dense = np.repeat(indices.value_lengths().to_numpy() == 0, lengths)
     positions = np.empty(len(stored), np.int32)
     positions[is_dense] = np.arange(is_dense.sum()) % width
-    positions[~is_dense] = indices.flatten().to_numpy()
+    positions[~is_dense] = given
     return RowBatch(width, stored, positions, lengths)

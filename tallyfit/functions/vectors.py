@@ -85,8 +85,14 @@ class VectorColumn:
         return self.size.eqNullSafe(width) & all_finite(self.values)
 
     def parts_where(self, condition: Column) -> list[Column]:
-        """``values`` and ``indices``, both null in the rows that fail a condition."""
-        return [F.when(condition, self.values), F.when(condition, self.indices)]
+        """``values`` and ``indices`` for Python tasks, empty in the rows that fail a condition.
+
+        Neither is ever null: Spark takes quadratic time to turn a run of null arrays into Arrow.
+        """
+        return [
+            F.coalesce(F.when(condition, part), F.array()).alias(name)
+            for name, part in (("values", self.values), ("indices", self.indices))
+        ]
 
     def dense(self) -> Column:
         """All elements, zeros included, as an array of doubles."""

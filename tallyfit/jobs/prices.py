@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from tallyfit.functions.parsing import parse_decimal
 from tallyfit.operators import moments
 from tallyfit.sources import listing_exports
+from tallyfit.sources.multiline_csv import SPLIT_ABOVE_BYTES
 from tallyfit.sources.tables import store_result
 from tallyfit.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 
-def run_price_mean(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_price_mean(
+    spark: SparkSession, input_dir: str, output_dir: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Average the readable prices of CSV exports and write one row to ``price_mean``."""
-    result = listing_exports.read_prices(spark, input_dir).agg(
+    result = listing_exports.read_prices(spark, input_dir, split_above=split_above).agg(
         F.count("price").alias("n_prices"),
         F.count_if(F.col("price").isNull()).alias("n_skipped"),
         F.avg("price").alias("mean_price"),
@@ -25,12 +28,15 @@ def run_price_mean(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     return store_result(result, f"{output_dir}/price_mean")
 
 
-def run_price_variance(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_price_variance(
+    spark: SparkSession, input_dir: str, output_dir: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Write the variance of the readable prices of CSV exports to ``price_variance``.
 
     Tasks exchange squared deviations, not variances, so the split into files does not matter.
     """
-    result = moments.summarize(listing_exports.read_prices(spark, input_dir), "price").select(
+    prices = listing_exports.read_prices(spark, input_dir, split_above=split_above)
+    result = moments.summarize(prices, "price").select(
         F.col("n").alias("n_prices"),
         F.col("mean").alias("mean_price"),
         moments.variance(ddof=0).alias("var_population"),

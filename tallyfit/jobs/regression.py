@@ -33,26 +33,29 @@ class RegressionReport(NamedTuple):
 
 
 def run_regression(
-    spark: SparkSession, train_path: str, test_path: str, output_path: str
+    spark: SparkSession, train_path: str, test_path: str, output_path: str, *, by_line: bool = False
 ) -> RegressionReport:
     """Cross-validate on five folds, fit on all rows, and write a prediction per test row.
 
     Training lines hold a unique row id, any number of features and the label; test lines lack
-    the label. Unusable training rows are reported and left out, and unusable test rows are
-    reported and get an empty prediction. Sizes and errors are logged as well as returned.
+    the label. With ``by_line`` neither holds an id, and a row is known by its line's number.
+    Unusable training rows are reported and left out, and unusable test rows are reported and get
+    an empty prediction. Sizes and errors are logged as well as returned.
     """
-    features = [f"x{at}" for at in range(1, numeric_csv.count_fields(spark, train_path) - 1)]
-    if not features or numeric_csv.count_fields(spark, test_path) != 1 + len(features):
-        raise ValueError("expected id, features and label in training, id and features in test")
+    n_fields = numeric_csv.count_fields(spark, test_path)
+    features = [f"x{at}" for at in range(n_fields if by_line else n_fields - 1)]
+    if not features or numeric_csv.count_fields(spark, train_path) != n_fields + 1:
+        raise ValueError("training lines must hold the fields of test lines, and then the label")
 
-    with cached(numeric_csv.read_numeric_csv(spark, train_path, [*features, "label"])) as train:
+    train = numeric_csv.read_numeric_csv(spark, train_path, [*features, "label"], by_line=by_line)
+    with cached(train):
         validation = least_squares.cross_validate(train, features, "label", key="row_id")
     logger.info("training set: %d rows, %d features", sum(validation.fit.tally), len(features))
     for fold in validation.folds:
         logger.info("fold %d: fitted on %d rows, scored on %d, MAE %.6f", *fold)
     logger.info("training MAE %.6f", validation.train_mae)
 
-    test = numeric_csv.read_numeric_csv(spark, test_path, features)
+    test = numeric_csv.read_numeric_csv(spark, test_path, features, by_line=by_line)
     with cached(test.select("row_id", validation.fit.prediction().alias("prediction"))) as scored:
         test_tally = RowTally(*scored.agg(*tally_of(F.col("prediction").isNotNull())).first())
         numeric_csv.write_predictions(scored, output_path)

@@ -123,15 +123,14 @@ def packed(examples: Examples) -> Iterator[Blocks]:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, values, indices, *labels = batch.filter(batch["usable"]).columns
+            _, values, indices, *labels = batch.filter(batch["_usable"]).columns
             labels = np.stack([label.to_numpy(zero_copy_only=False) for label in labels])
             block = (tuple(row_batch(values, indices, width)), labels, len(batch) - len(values))
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    columns = examples.rows.select(
-        examples.usable().alias("usable"),
-        vector.values.alias("values"),
-        vector.indices.alias("indices"),
+    columns = examples.rows.withColumn("_usable", examples.usable()).select(
+        "_usable",
+        *vector.parts_where(F.col("_usable")),
         *[label.cast("double").alias(f"label_{at}") for at, label in enumerate(examples.labels)],
     )
     blocks = columns.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))

@@ -23,6 +23,10 @@ MAX_AGGREGATED_WIDTH = 10
 MAX_GRAM_WIDTH = 1024
 
 MAX_GRID_NODES = 2**17
+_MAX_GRID_WIDTH = 8
+
+# A new grid leaves the weights room to grow, so that a whole descent needs only a few grids.
+_HEADROOMS = (2.5, 1.25)
 _MIN_REACH = 0.7
 
 type Pointwise = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -117,16 +121,20 @@ class LogLoss(BlockLoss):
         return loss_sums / self._n_rows, slopes / self._n_rows[:, None]
 
     def _grid_for(self, coefficients: np.ndarray) -> quadrature.Grid | None:
-        profile = self.blocks.profile
-        reach = np.abs(coefficients[:, :-1]).max(axis=0) * (profile.highest - profile.lowest) / 2
-        if self._grid and (quadrature.nodes_needed(reach) <= self._grid.shape).all():
+        radius = (self.blocks.profile.highest - self.blocks.profile.lowest) / 2
+        reach = np.abs(coefficients[:, :-1]).max(axis=0) * radius
+
+        def shape_for(reach: np.ndarray) -> np.ndarray:
+            return np.where(radius > 0, quadrature.nodes_needed(reach), 1)
+
+        if self._grid and (shape_for(reach) <= self._grid.shape).all():
             return self._grid
-        # Leave the weights room to grow, so that a whole descent needs only a few grids.
-        shape = quadrature.nodes_needed(np.maximum(2.5 * reach, _MIN_REACH))
-        if not np.log2(shape).sum() <= np.log2(self._max_grid_nodes):
-            return None
-        self._grid = quadrature.build_grid(self.blocks, shape)
-        return self._grid
+        for headroom in _HEADROOMS:
+            shape = shape_for(np.maximum(headroom * reach, _MIN_REACH))
+            if len(shape) <= _MAX_GRID_WIDTH and shape.prod() <= self._max_grid_nodes:
+                self._grid = quadrature.build_grid(self.blocks, shape)
+                return self._grid
+        return None
 
 
 @contextmanager

@@ -36,7 +36,8 @@ def nodes_needed(reach: np.ndarray) -> np.ndarray:
     ``exp(asinh(pi / reach))`` with every node.
     """
     with np.errstate(divide="ignore", over="ignore"):
-        return np.ceil(-math.log(RELATIVE_ERROR) / np.arcsinh(np.pi / reach)) + 2
+        degree = np.ceil(-math.log(RELATIVE_ERROR) / np.arcsinh(np.pi / reach))
+    return degree + 2
 
 
 def build_grid(blocks: Blocks, shape: np.ndarray) -> Grid:

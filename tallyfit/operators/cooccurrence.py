@@ -1,27 +1,87 @@
-"""Items that most often appear in the same set."""
+"""Items that most often appear in the same list."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.ranking import top_k_per_group
+from tallyfit.sources.storage import checkpointed
 
+SHORT_LIST = 256
 
-def top_partners(sets: DataFrame, items: str, k: int) -> DataFrame:
-    """For every item, the ``k`` others that share the most rows with it."""
-    members = sets.select(F.sort_array(F.array_distinct(items)).alias("items"))
-    pairs = (
-        members.select("items", F.posexplode("items").alias("at", "item"))
-        .select("item", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("partner"))
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("n_shared"))
+
+def top_partners(rows: DataFrame, items: str, k: int, short_list: int = SHORT_LIST) -> DataFrame:
+    """For every ``item``, the k other items that share the most rows with it, exactly.
+
+    Returns ``item``, ``partner``, ``n_shared`` and ``rank``; ties go to the lower partner.
+
+    Equal lists are counted once, with a weight. In a list of up to ``short_list`` items each item
+    meets a bounded number of others, and these meetings are summed before any shuffle. Longer
+    lists are never unfolded item by item: see :func:`_with_long_lists`.
+    """
+    lists = checkpointed(
+        rows.groupBy(F.sort_array(F.array_distinct(items)).alias("items"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("size", F.array_size("items"))
+    )
+    shared = _count_shared(lists.where(F.col("size") <= short_list))
+    shared = shared.where(F.col("item") != F.col("partner"))
+    long_lists = lists.where(F.col("size") > short_list)
+    if long_lists.count():
+        shared = _with_long_lists(shared, long_lists, k)
+    return _best(shared, "item", k)
+
+
+def _best(shared: DataFrame, per: str, k: int) -> DataFrame:
+    return top_k_per_group(shared, [per], [F.desc("n_shared"), "partner"], k)
+
+
+def _count_shared(lists: DataFrame) -> DataFrame:
+    """``n_shared`` of items that meet, each with itself too. It is counted once and mirrored."""
+    from_here_on = F.slice("items", F.col("at") + 1, F.size("items"))
+    ordered = (
+        lists.select("copies", "items", F.posexplode("items").alias("at", "low"))
+        .select("copies", "low", F.explode(from_here_on).alias("high"))
+        .groupBy("low", "high")
+        .agg(F.sum("copies").alias("n_shared"))
     )
-    both = pairs.select(
-        F.inline(
-            F.array(
-                F.struct("item", "partner"),
-                F.struct(F.col("partner").alias("item"), F.col("item").alias("partner")),
-            )
-        ),
-        "n_shared",
+    both_ways = F.expr("stack(2, low, high, nullif(high, low), low) AS (item, partner)")
+    return ordered.select(both_ways, "n_shared").where(F.col("item").isNotNull())
+
+
+def _with_long_lists(shared: DataFrame, long_lists: DataFrame, k: int) -> DataFrame:
+    """Add what long lists contribute, in time that depends on their groups, not their items.
+
+    Items that stand in exactly the same long lists form a group, and long lists give every item of
+    one group the same count with every item of another. That count is added to the partners known
+    from short lists. Among all other partners only a group's best k + 1 can reach an item's top k.
+    """
+    # A group is named by two sums of hashes of its lists, which no single task has to gather.
+    hashes = [F.xxhash64(F.lit(seed), "items").cast("decimal(20)") for seed in (0, 1)]
+    holdings = long_lists.withColumn("list", F.array(*hashes)).select(
+        "list", "copies", F.explode("items").alias("item")
+    )
+    name = F.concat_ws("/", F.sum(F.col("list")[0]), F.sum(F.col("list")[1]))
+    groups = checkpointed(holdings.groupBy("item").agg(name.alias("group")))
+    partner_groups = groups.toDF("partner", "partner_group")
+    lists_of_groups = (
+        holdings.join(groups, "item")
+        .groupBy("list", "copies")
+        .agg(F.sort_array(F.collect_set("group")).alias("items"))
+    )
+    links = checkpointed(_count_shared(lists_of_groups).toDF("group", "partner_group", "n_long"))
+
+    known = (
+        shared.join(groups, "item", "left")
+        .join(partner_groups, "partner", "left")
+        .join(links, ["group", "partner_group"], "left")
+        .withColumn("n_shared", F.col("n_shared") + F.coalesce("n_long", F.lit(0)))
+    )
+    first_members = top_k_per_group(partner_groups, ["partner_group"], ["partner"], k + 1)
+    offers = links.join(first_members, "partner_group").withColumnRenamed("n_long", "n_shared")
+    others = groups.join(_best(offers, "group", k + 1), "group")
+    return (
+        known.select(*shared.columns)
+        .union(others.select(*shared.columns).where(F.col("item") != F.col("partner")))
+        .groupBy("item", "partner")
+        .agg(F.max("n_shared").alias("n_shared"))
     )
-    return top_k_per_group(both, ["item"], [F.desc("n_shared"), "partner"], k)

@@ -19,5 +19,7 @@ def per_shard(
     The caller sizes the shards to fit in a task's memory and numbers them consecutively. Each
     then gets a task of its own; hashing would give some tasks several shards and others none.
     """
+    # Fresh column ids, or sides derived from one frame would be taken for an ambiguous self-join.
+    right = right.toDF(*right.columns)
     sides = [side.repartitionById(n_shards, "shard").groupBy("shard") for side in (left, right)]
     return sides[0].cogroup(sides[1]).applyInArrow(lambda one, other: work(one, other), schema)

@@ -9,7 +9,7 @@ from tallyfit.operators.ranking import top_k
 from tallyfit.sources.tables import small_frame
 
 # With this many counters an estimated count is off by less than 0.0005 of all occurrences.
-_TRACKED_ITEMS = 6000
+_TRACKED_ITEMS = 10_000
 _MERGING_TASKS = 256
 
 # 2^14 registers give a standard error of 0.8%; small sets are counted almost exactly.
@@ -19,27 +19,32 @@ _REGISTER_BITS = 14
 def frequent_items(rows: DataFrame, item: str, k: int) -> DataFrame:
     """The ``k`` most frequent non-null strings: ``rank``, the item, ``estimate`` and ``total``.
 
-    Every task fills a frequent-items sketch, and the sketches are merged in two levels. A sketch
-    names only items that stand out from its error, so if the counts are so even that fewer than
-    k do, they are counted exactly instead, spilling to disk as needed.
+    Every task fills a frequent-items sketch. The sketches are merged in a fixed number of groups,
+    whose estimates are then added up. A sketch names only items that stand out from its error, so
+    if counts are so even that fewer than k do, they are counted exactly, spilling to disk.
     """
-    tracked = max(_TRACKED_ITEMS, k)
+    tracked, order = max(_TRACKED_ITEMS, k), [F.desc("count"), "item"]
     items = rows.select(F.col(item).alias("item")).dropna()
-    leaders, total = (
+    # A null item carries the exact total. It sorts ahead of all others.
+    total_entry = F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count"))
+    entries = F.array_append(F.expr(f"approx_top_k(item, {tracked}, {tracked})"), total_entry)
+    leaders = dict(
         items.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)))
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("n"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
-        .selectExpr(f"approx_top_k_estimate(sketch, {k})", "coalesce(n, 0)")
-        .first()
+        .agg(entries.alias("entries"))
+        .select(F.inline("entries"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.col("item").isNotNull(), *order)
+        .take(k + 1)
     )
-    if len(leaders) == k or sum(leader["count"] for leader in leaders) == total:
-        counts = small_frame(rows.sparkSession, leaders, "item string, estimate bigint")
+    total = leaders.pop(None, 0)
+    if len(leaders) == k:
+        counts = small_frame(rows.sparkSession, leaders.items(), "item string, count bigint")
     else:
-        counts = items.groupBy("item").agg(F.count("*").alias("estimate"))
-    return top_k(counts, [F.desc("estimate"), "item"], k).select(
-        "rank", F.col("item").alias(item), "estimate", F.lit(total).cast("bigint").alias("total")
-    )
+        counts = items.groupBy("item").count()
+    chart = top_k(counts, order, k).toDF("rank", item, "estimate")
+    return chart.withColumn("total", F.lit(total).cast("bigint"))
 
 
 def distinct_estimate(value: Column) -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.vectors import VectorColumn
+from tallyfit.ml.gradient_descent import LinearDescent
 from tallyfit.operators import gram, moments
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import read_table, small_frame
 
 WIDTH = 64
 
@@ -29,3 +30,11 @@ def wide_vector_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("mean").alias("mean_value"),
         moments.variance().alias("var_sample"),
     )
+
+
+def wide_linear_gd_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A linear probe that tells class 0 from the others, by gradient descent; the bias is last."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    estimator = LinearDescent(featuresCol="embedding", numFeatures=WIDTH, handleInvalid="skip")
+    model = estimator.fit(embeddings.withColumn("label", F.col("label") == 0))
+    return small_frame(spark, enumerate([*model.weights, model.bias]), "position int, weight double")

@@ -43,6 +43,13 @@ def ols_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fit.to_table(spark)
 
 
+def ols_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The least-squares strength of every test specimen; null if one of its features is unusable."""
+    fit = least_squares.fit(_specimens(spark, sf_dir), CONCRETE_FEATURES, LABEL)
+    test = read_table(spark, sf_dir, "concrete_test")
+    return test.select("row_id", fit.prediction().alias("prediction"))
+
+
 def ols_cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean absolute error on each of five contiguous folds."""
     validation = least_squares.cross_validate(
@@ -54,10 +61,7 @@ def ols_cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ols_holdout_mae(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The error against strengths measured later, with an account of every unmatched row."""
-    fit = least_squares.fit(_specimens(spark, sf_dir), CONCRETE_FEATURES, LABEL)
-    predictions = read_table(spark, sf_dir, "concrete_test").select(
-        "row_id", fit.prediction().alias("prediction"), F.lit(True).alias("is_tested")
-    )
+    predictions = ols_predict(spark, sf_dir).withColumn("is_tested", F.lit(True))
     targets = read_table(spark, sf_dir, "concrete_test_targets")
     prediction, is_tested = F.col("prediction"), F.col("is_tested")
     target = F.when(is_finite(F.col("target")), F.col("target"))

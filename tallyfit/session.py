@@ -45,10 +45,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a small input before CPU-heavy work.
 
-    Meant for frames fresh from a scan. One that already fills the cluster is not shuffled.
+    Meant for frames fresh from a scan. Spark cuts a small input into at most one split per core,
+    and splits without a Parquet row group stay empty. An input with more splits is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    return frame if frame.rdd.getNumPartitions() > cores else frame.repartition(cores)
 
 
 def map_concurrently[A, B](

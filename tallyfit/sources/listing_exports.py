@@ -13,6 +13,7 @@ from tallyfit.functions.csv_fields import field_index, raw_fields, unquote
 from tallyfit.functions.parsing import parse_as, parse_decimal
 from tallyfit.operators import moments
 from tallyfit.operators.joins import attach_group_values
+from tallyfit.sources.multiline_csv import SPLIT_ABOVE_BYTES, read_csv
 
 # The price is the tenth field of an export in the usual layout.
 PRICE_INDEX = 9
@@ -36,16 +37,18 @@ REQUIRED_FIELDS = ("title", "district", "price")
 
 
 def read_prices(
-    spark: SparkSession, path: str, index: int = PRICE_INDEX, multiline: bool = True
+    spark: SparkSession, path: str, index: int = PRICE_INDEX, split_above: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
     """One ``price`` per non-empty record of the files, by position; null where it is no number.
 
-    Headers are not treated specially: their price is simply unreadable. Turn ``multiline`` off
-    for exports without quoted line breaks, so that Spark can split large files.
+    Headers are not treated specially: their price is simply unreadable.
     """
     schema = ", ".join(f"field_{position} string" for position in range(index + 1))
-    fields = spark.read.csv(path, schema=schema, multiLine=multiline, escape='"')
-    return fields.select(parse_decimal(F.col(f"field_{index}")).alias("price"))
+    fields = read_csv(spark, path, schema, options={}, split_above=split_above)
+    price = parse_decimal(F.col(f"field_{index}"))
+    # In a file with CR LF endings, an empty line is read as a lone CR.
+    is_empty = F.col("field_0").eqNullSafe("\r") & price.isNull()
+    return fields.where(~is_empty).select(price.alias("price"))
 
 
 def positional_prices(records: DataFrame, index: int = PRICE_INDEX) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.operators.ranking import number_rows
 from tallyfit.operators.usable import all_present
+from tallyfit.sources.text_lines import read_lines
 
 _PREDICTION_SCHEMA = "row_id bigint, prediction double"
 
@@ -19,16 +21,26 @@ def count_fields(spark: SparkSession, path: str) -> int:
 
 
 def read_numeric_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], strict: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    strict: bool = False,
+    by_line: bool = False,
 ) -> DataFrame:
     """Read a 64-bit ``row_id`` and then ``columns`` by position.
 
     The first line of each file is skipped whatever it looks like. A line is ``accepted`` if it
     has exactly these fields and all are finite numbers; otherwise its values are null. With
-    ``strict``, reading such a line fails the job and names its row.
+    ``strict``, reading such a line fails the job and names its row. With ``by_line`` the files
+    hold no ids, and rows are numbered from 0 in the order of file names and lines.
     """
-    values = ", ".join(f"`{name}` double" for name in columns)
-    lines = spark.read.csv(path, schema=f"row_id bigint, {values}, _surplus string", header=True)
+    values = ", ".join([*(f"`{name}` double" for name in columns), "_surplus string"])
+    if by_line:
+        body = read_lines(spark, path).where((F.col("position") > 0) & (F.trim("line") != ""))
+        numbered = number_rows(body, ["file", "position"], "row_id").rows
+        lines = numbered.select("row_id", F.inline(F.array(F.from_csv("line", values))))
+    else:
+        lines = spark.read.csv(path, schema=f"row_id bigint, {values}", header=True)
     accepted = F.col("row_id").isNotNull() & all_present(columns) & F.col("_surplus").isNull()
     if strict:
         # A filter, unlike a column, cannot be pruned away by what the caller selects.

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """Read ``file``, ``modified_at``, ``split``, ``line`` and ``position`` for every line.
 
     ``position`` is 0 for a file's first line and grows, with gaps, in the order of the lines.
-    ``split`` is the byte at which the part of the file that holds the line begins.
+    ``split`` is the byte at which the part of the file that holds the line begins. Lines end at
+    ``separator``, or by default at LF, CR or both.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep=separator).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split"),

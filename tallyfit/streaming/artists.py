@@ -17,6 +17,8 @@ class TopTags(StreamJob):
     The counts of all other tags stay in the state store and are not read.
     """
 
+    INPUTS = ("artists",)
+
     def _writer(self, artists: DataFrame) -> DataStreamWriter:
         return self._publish(charts.tag_uses(artists), "update", self._chart)
 
@@ -38,6 +40,8 @@ class CountryListeners(StreamJob):
     file cannot overwrite newer figures.
     """
 
+    INPUTS = ("artist_csv",)
+
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         figures = F.struct("exported_at", "line_id", "country_lastfm", "listeners_lastfm")
         updates = artist_exports.accepted_updates(lines)

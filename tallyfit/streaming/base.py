@@ -23,6 +23,9 @@ def read_stream(
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its results under ``folder``."""
 
+    # The tables whose schemas the input streams have, in the order that ``start`` takes them.
+    INPUTS: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")

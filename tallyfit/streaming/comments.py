@@ -22,6 +22,8 @@ _MICROSECOND = timedelta(microseconds=1)
 class IdfRefresh(StreamJob):
     """Document frequency and idf of every hash bucket. The state is one counter per bucket."""
 
+    INPUTS = ("comments_train",)
+
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
         hashed = text.term_hasher().transform(text.WordTokenizer().transform(comments))
         return self._publish(text.count_documents(hashed), "complete", self._weights)
@@ -41,6 +43,8 @@ class LabelJoin(StreamJob):
     match, and the joins are batch joins, which Spark can broadcast or split around a hot id.
     """
 
+    INPUTS = ("comments_test", "comments_test_labels")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._pairs, self._archive = self._table("result"), self._table("archive")

@@ -22,6 +22,8 @@ class LeastSquaresRefresh(StreamJob):
     The weights are null for as long as the rows do not determine them.
     """
 
+    INPUTS = ("concrete_train",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -68,6 +70,8 @@ class VectorScoring(_Scoring):
     An invalid vector gets null from both and never stops the stream.
     """
 
+    INPUTS = ("feature_rows",)
+
     def __init__(self, spark: SparkSession, folder: str, linear_path: str, logistic_path: str):
         super().__init__(spark, folder)
         self._linear = LinearDescentModel.load(linear_path).setPredictionCol("prediction")
@@ -81,6 +85,8 @@ class VectorScoring(_Scoring):
 class CommentScoring(_Scoring):
     """Flags comments for every label with the saved stages of a comment model."""
 
+    INPUTS = ("comments_test",)
+
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
         self._stages = PipelineModel.load(model_path)

@@ -19,6 +19,8 @@ LATE_AFTER = timedelta(hours=48)
 class PriceMoments(StreamJob):
     """Count, mean and variance of all prices so far, per district and room type."""
 
+    INPUTS = ("listings",)
+
     def _writer(self, listings: DataFrame) -> DataStreamWriter:
         keys = ["district", "room_type"]
         summaries = moments.summarize(priced(listings), "price", keys)
@@ -38,6 +40,7 @@ class DailyPrices(StreamJob):
     Days are merged in the result table, not held in state, so none ever closes or is withheld.
     """
 
+    INPUTS = ("listings",)
     KEYS = ("observed_day", "district")
 
     def __init__(
