@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit.jobs import artists, prices, regression, toxicity
 from tallyfit.ml.comment_models import HashedTfIdf, MeanWordVectors
@@ -53,8 +54,7 @@ def _listing_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
 def _host_prices(spark: SparkSession, delivery_id: str, input_dir: str, table_dir: str) -> DataFrame:
     """Merge one delivery of listings, in Parquet, into the stored statistics per host."""
     table = VersionedTable(spark, table_dir)
-    prices.merge_host_delivery(table, delivery_id, spark.read.parquet(input_dir))
-    return table.read().select("host_id", "n_deliveries", *price_statistics())
+    return prices.merge_host_deliveries(table, spark.read.parquet(input_dir), F.lit(delivery_id))
 
 
 def _artist_audit(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.parsing import parse_decimal
 from tallyfit.operators import moments
 from tallyfit.sources import listing_exports
+from tallyfit.sources.listings import price_statistics
 from tallyfit.sources.multiline_csv import SPLIT_ABOVE_BYTES
+from tallyfit.sources.storage import checkpointed
 from tallyfit.sources.tables import store_result
 from tallyfit.sources.versioned import VersionedTable
 
@@ -74,33 +76,31 @@ def read_ingested_listings(spark: SparkSession, output_dir: str) -> IngestedList
     )
 
 
-def merge_host_delivery(table: VersionedTable, delivery_id: str, listings: DataFrame) -> bool:
-    """Merge one delivery of listings into stored price summaries per host.
+def merge_host_deliveries(table: VersionedTable, listings: DataFrame, delivery: Column) -> DataFrame:
+    """Merge deliveries of listings into stored price summaries per host, and return those.
 
-    Only the delivery and the summaries are read. The ids of applied deliveries are committed
-    with the summaries, so a delivery offered again, after a stop or by mistake, is skipped.
-    Returns whether this one was applied.
+    ``delivery`` names each row's delivery, and deliveries are applied in the order of their names,
+    one commit each. A commit also records the names applied so far, so a delivery offered again,
+    after a stop or by mistake, is skipped. The new rows are read once and earlier ones never.
     """
     applied = table.progress() or []
-    if delivery_id in applied:
-        logger.info("delivery %s is already part of %s", delivery_id, table.folder)
-        return False
-    summaries = host_summaries(listings)
-    if applied:
-        summaries = moments.merge(
-            summaries.unionByName(table.read()), ["host_id"], summed=["n_deliveries"]
-        )
-    table.replace(summaries, progress=[*applied, delivery_id])
-    return True
-
-
-def host_summaries(listings: DataFrame) -> DataFrame:
-    """The price summary of every known host with a readable price in one delivery."""
-    prices = listings.where(F.col("host_id").isNotNull()).select(
-        "host_id", parse_decimal(F.col("price")).alias("price")
+    prices = listings.select(
+        delivery.cast("string").alias("delivery"),
+        "host_id",
+        parse_decimal(F.col("price")).alias("price"),
     )
-    return (
-        moments.summarize(prices, "price", ["host_id"])
+    offered = prices.where(F.col("host_id").isNotNull() & ~F.col("delivery").isin(applied))
+    pending = checkpointed(
+        moments.summarize(offered, "price", ["delivery", "host_id"])
         .where(F.col("n") > 0)
         .withColumn("n_deliveries", F.lit(1).cast("bigint"))
     )
+    for (name,) in sorted(pending.select("delivery").distinct().collect()):
+        hosts = pending.where(F.col("delivery") == name).drop("delivery")
+        if applied:
+            hosts = moments.merge(hosts.unionByName(table.read()), ["host_id"], ["n_deliveries"])
+        applied = [*applied, name]
+        table.replace(hosts, progress=applied)
+        logger.info("merged delivery %s into %s", name, table.folder)
+    hosts = table.read() if applied else pending
+    return hosts.select("host_id", "n_deliveries", *price_statistics())

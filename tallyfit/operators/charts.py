@@ -51,20 +51,42 @@ def top_tags(artists: DataFrame, k: int = N_TAGS) -> DataFrame:
     return top_k(tag_uses(artists), by_uses(), k)
 
 
-def _entries_of_top_tags(artists: DataFrame, n_tags: int) -> DataFrame:
-    leaders = top_tags(artists, n_tags).select("tag", F.col("rank").alias("tag_rank"))
-    return tag_occurrences(artists, *chart_entry()).join(F.broadcast(leaders), "tag")
+def _contenders(artists: DataFrame, n_tags: int, k: int) -> DataFrame:
+    """The chart entries, by ``tag`` and ``tag_rank``, that can be in the top k of a top tag.
+
+    The pass that counts the tags also deals each tag's entries into k hash slots and keeps every
+    slot's most listeners. These belong to k different entries, so no entry below the lowest of
+    them can chart. The second scan takes that floor as a filter and leaves little to shuffle.
+    """
+    slot = F.pmod(F.hash("artist_lastfm", "listeners_lastfm"), F.lit(k)).alias("slot")
+    best = ", ".join(f"max(if(slot = {at}, listeners_lastfm, NULL))" for at in range(k))
+    leaders = (
+        tag_occurrences(artists.select("*", slot), "slot", "listeners_lastfm")
+        .groupBy("tag")
+        .agg(F.count("*").alias("n_uses"), F.expr(f"array({best})").alias("best"))
+        .orderBy(*by_uses())
+        .take(n_tags)
+    )
+    slot_maxima = [listeners for leader in leaders for listeners in leader.best]
+    if slot_maxima and None not in slot_maxima:
+        artists = artists.where(F.col("listeners_lastfm") >= min(slot_maxima))
+    tags = F.lit([leader.tag for leader in leaders]).cast("array<string>")
+    return (
+        tag_occurrences(artists, *chart_entry())
+        .withColumn("tag_rank", F.array_position(tags, F.col("tag")).cast("int"))
+        .where(F.col("tag_rank") > 0)
+    )
 
 
 def artists_of_top_tags(artists: DataFrame, n_tags: int = N_TAGS, k: int = N_ARTISTS) -> DataFrame:
     """One chart of the artists that carry any of the most frequent tags."""
-    entries = _entries_of_top_tags(artists, n_tags).select("artist", "listeners").distinct()
+    entries = _contenders(artists, n_tags, k).select("artist", "listeners").distinct()
     return top_k(entries, by_listeners(), k)
 
 
 def artists_per_top_tag(artists: DataFrame, n_tags: int = N_TAGS, k: int = N_ARTISTS) -> DataFrame:
     """A separate chart of artists for each of the most frequent tags."""
-    entries = _entries_of_top_tags(artists, n_tags).distinct()
+    entries = _contenders(artists, n_tags, k).distinct()
     return top_k_per_group(entries, ["tag_rank"], by_listeners(), k, "artist_rank").select(
         "tag", "tag_rank", "artist_rank", "artist", "listeners"
     )

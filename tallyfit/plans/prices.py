@@ -4,8 +4,6 @@ Prices are typed by hand, so one counts only if it is a finite decimal number. R
 each time, and group values compare exactly, with null as a group of its own.
 """
 
-from datetime import UTC, date, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,22 +120,9 @@ def price_running_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the stored statistics per host from one delivery per month of arrival."""
-    listings = read_table(spark, sf_dir, "listings")
-    months = listings.select(F.trunc(utc_date(F.col("received_at")), "month")).distinct()
     table = VersionedTable(spark, scratch_folder(spark, "host-prices"))
-    for (month,) in sorted(months.collect()):
-        delivery = listings.where(_received_in(month))
-        price_jobs.merge_host_delivery(table, f"{month:%Y-%m}", delivery)
-    hosts = table.read() if table.exists() else price_jobs.host_summaries(listings)
-    return hosts.select("host_id", "n_deliveries", *price_statistics())
-
-
-def _received_in(month: date) -> Column:
-    """A plain range of timestamps, so that the scan can skip the files of other months."""
-    carry, next_month = divmod(month.month, 12)
-    start = datetime(month.year, month.month, 1, tzinfo=UTC)
-    end = datetime(month.year + carry, next_month + 1, 1, tzinfo=UTC)
-    return (F.col("received_at") >= start) & (F.col("received_at") < end)
+    month = F.trunc(utc_date(F.col("received_at")), "month")
+    return price_jobs.merge_host_deliveries(table, read_table(spark, sf_dir, "listings"), month)
 
 
 def price_outliers_by_host(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -81,13 +81,14 @@ def _named_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
         .withColumn("indexes", F.array(*[field_index(F.col("names"), name) for name in names]))
         .drop("names")
     )
-    raw = {name: F.get("fields", F.col("indexes")[at]) for at, name in enumerate(names)}
+    # One loop over the names: written out per field, the stage would be too large to be compiled.
+    texts = F.transform("indexes", lambda index: _content(F.get("fields", index)))
     return (
         attach_group_values(records, headers, "file_id", size="n_records")
         .withColumn("is_header", F.col("record_id") == F.col("header_id"))
         .withColumn("fields", raw_fields(F.col("record")))
-        .withColumns({"width": F.size("fields"), **raw})
-        .withColumns({name: _content(F.col(name)) for name in names})
+        .withColumns({"width": F.size("fields"), "texts": texts})
+        .withColumns({name: F.col("texts")[at] for at, name in enumerate(names)})
     )
 
 

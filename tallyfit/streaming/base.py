@@ -1,14 +1,28 @@
 """What the streaming jobs share: file sources, checkpoints and publishing exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyfit.session import configured
+from tallyfit.sources import storage
 from tallyfit.sources.tables import SCHEMAS
 from tallyfit.sources.versioned import VersionedTable
 
+# For a state of a thousand rows or so, whatever the input: tasks send it only partial sums, and
+# every further partition would cost a few checkpoint files per batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
+
+# On a mounted disk, Spark's default way to rename checkpoint files can start a process per file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -26,6 +40,9 @@ class StreamJob(ABC):
     # The tables whose schemas the input streams have, in the order that ``start`` takes them.
     INPUTS: tuple[str, ...]
 
+    # Session settings for this query alone.
+    SETTINGS: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -42,7 +59,10 @@ class StreamJob(ABC):
         """Run at an interval such as ``"1 minute"``, or else until the input so far is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        for_disk = _MOUNTED_CHECKPOINT if storage.is_mounted(self.spark, self.folder) else {}
+        # A query takes its own copy of the session's settings when it starts.
+        with configured(self.spark, {**for_disk, **self.SETTINGS}):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""

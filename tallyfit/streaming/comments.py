@@ -10,7 +10,7 @@ from tallyfit.ml import text
 from tallyfit.session import cached
 from tallyfit.sources import comment_files
 from tallyfit.sources.tables import LABELS
-from tallyfit.streaming.base import StreamJob, is_pending
+from tallyfit.streaming.base import SMALL_STATE, StreamJob, is_pending
 
 # When a judgement may be stamped, relative to its comment. Both ends are included.
 EARLIEST_JUDGEMENT = timedelta(hours=-1)
@@ -23,6 +23,7 @@ class IdfRefresh(StreamJob):
     """Document frequency and idf of every hash bucket. The state is one counter per bucket."""
 
     INPUTS = ("comments_train",)
+    SETTINGS = SMALL_STATE
 
     def _writer(self, comments: DataFrame) -> DataStreamWriter:
         hashed = text.term_hasher().transform(text.WordTokenizer().transform(comments))

@@ -13,7 +13,7 @@ from tallyfit.ml.gradient_descent import LinearDescentModel, LogisticDescentMode
 from tallyfit.operators import gram, least_squares
 from tallyfit.operators.usable import RowTally
 from tallyfit.sources.tables import CONCRETE_FEATURES
-from tallyfit.streaming.base import StreamJob
+from tallyfit.streaming.base import SMALL_STATE, StreamJob
 
 
 class LeastSquaresRefresh(StreamJob):
@@ -23,6 +23,7 @@ class LeastSquaresRefresh(StreamJob):
     """
 
     INPUTS = ("concrete_train",)
+    SETTINGS = SMALL_STATE
 
     def __init__(
         self,

@@ -11,7 +11,7 @@ from tallyfit.functions.parsing import parse_decimal
 from tallyfit.operators import moments
 from tallyfit.session import cached
 from tallyfit.sources.listings import price_statistics, priced
-from tallyfit.streaming.base import StreamJob, drain, is_pending
+from tallyfit.streaming.base import SMALL_STATE, StreamJob, drain, is_pending
 
 LATE_AFTER = timedelta(hours=48)
 
@@ -20,6 +20,7 @@ class PriceMoments(StreamJob):
     """Count, mean and variance of all prices so far, per district and room type."""
 
     INPUTS = ("listings",)
+    SETTINGS = SMALL_STATE
 
     def _writer(self, listings: DataFrame) -> DataStreamWriter:
         keys = ["district", "room_type"]
@@ -41,6 +42,8 @@ class DailyPrices(StreamJob):
     """
 
     INPUTS = ("listings",)
+    # No result waits for the watermark, so old rows can be forgotten along with the next batch.
+    SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     KEYS = ("observed_day", "district")
 
     def __init__(
@@ -69,9 +72,6 @@ class DailyPrices(StreamJob):
             drain(batch)
             return
         with cached(batch):
-            # Batches that only advance the watermark bring no rows.
-            if not batch.count() and self._days.exists():
-                return
             if is_pending(self._late, batch_id):
                 self._late.append(batch.where(self._is_late), progress=batch_id)
             self._days.replace(self._merged_days(batch), progress=batch_id)
