@@ -51,10 +51,10 @@ def _listing_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     return accepted.select("status").union(quarantine.select("status")).groupBy("status").count()
 
 
-def _host_prices(spark: SparkSession, delivery_id: str, input_dir: str, table_dir: str) -> DataFrame:
+def _host_prices(spark: SparkSession, delivery: str, input_dir: str, table_dir: str) -> DataFrame:
     """Merge one delivery of listings, in Parquet, into the stored statistics per host."""
     table = VersionedTable(spark, table_dir)
-    return prices.merge_host_deliveries(table, spark.read.parquet(input_dir), F.lit(delivery_id))
+    return prices.merge_host_deliveries(table, spark.read.parquet(input_dir), F.lit(delivery))
 
 
 def _artist_audit(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     command("price-variance", prices.run_price_variance, "input_dir", "output_dir")
     command("price-check", _price_check, "input_dir", "output_dir")
     command("listing-ingest", _listing_ingest, "input_dir", "output_dir")
-    command("host-prices", _host_prices, "delivery_id", "input_dir", "table_dir")
+    command("host-prices", _host_prices, "delivery_name", "input_dir", "table_dir")
     command("artist-audit", _artist_audit, "export", "output_dir")
     command("artist-load", artists.load_artists, "export", "table")
     command("artist-report", artists.run_artist_report, "export", "table")
@@ -142,11 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     fit = command("regression", _regression, "train", "test", "output")
     fit.add_argument("--by-line", action="store_true", help="the files have no row id column")
 
-    study = command("toxicity", _toxicity, "train", "test", "test_labels", "output_dir")
+    comment_files = ("train", "test", "test_labels")
+    study = command("toxicity", _toxicity, *comment_files, "output_dir")
     features = study.add_mutually_exclusive_group()
     features.add_argument("--buckets", type=int, default=1000, help="TF-IDF hash buckets")
     features.add_argument("--word-vectors", action="store_true", help="average word vectors")
-    comparison = command("compare-featurizers", _compare_featurizers, "train", "test", "test_labels")
+    comparison = command("compare-featurizers", _compare_featurizers, *comment_files)
     for subparser in (study, comparison):
         subparser.add_argument("--seed", type=int, default=0, help="seed of the word vectors")
 

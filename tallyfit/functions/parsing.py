@@ -13,16 +13,14 @@ _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _INTEGER = r"\A[+-]?+\d++\z"
 
 
-def is_finite(number: Column) -> Column:
-    """True for a real number; false for null, NaN and the infinities."""
-    # Spark orders NaN above infinity, so the upper bound excludes it too.
-    return number.isNotNull() & (number > -math.inf) & (number < math.inf)
+def if_finite(number: Column) -> Column:
+    """A double, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number with optional sign, exponent and surrounding white space."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    return F.when(text.rlike(_DECIMAL), if_finite(text.try_cast("double")))
 
 
 def parse_integer(text: Column, data_type: str = "int") -> Column:

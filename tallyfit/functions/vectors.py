@@ -4,7 +4,7 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add
+from operator import or_
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
+from tallyfit.functions.sql_text import double, quoted, sum_of_products
+
 # Up to this width a dot product is written out term by term, which Spark compiles.
 UNROLLED_WIDTH = 64
 
@@ -23,9 +25,10 @@ def array_literal(values: Iterable[float], element_type: str = "double") -> Colu
 
 def all_finite(values: Column) -> Column:
     """True if a numeric array is present and holds no null, NaN or infinity."""
-    # arrays_overlap is null, not false, when nothing matches but an element is null.
-    non_finite = F.lit([math.nan, math.inf, -math.inf])
-    return F.arrays_overlap(values.cast("array<double>"), non_finite).eqNullSafe(False)
+    doubles = values.cast("array<double>")
+    # array_contains is null, not false, when nothing matches but an element is null.
+    found = (F.array_contains(doubles, value) for value in (math.nan, math.inf, -math.inf))
+    return reduce(or_, found).eqNullSafe(False)
 
 
 def sigmoid(margin: Column) -> Column:
@@ -38,22 +41,16 @@ def log_loss(margin: Column, label: Column) -> Column:
     return F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
 
 
-def dot(values: Sequence[Column], weights: Sequence[Column | float]) -> Column:
-    """The sum of products of two equally long lists, added from left to right."""
-    return reduce(add, (value * weight for value, weight in zip(values, weights, strict=True)))
-
-
-def array_dot_sql(argument: str, weights: Sequence[float]) -> str:
-    """:meth:`VectorColumn.dot` for an array of doubles, as the text of a SQL function's body."""
-    literals = [f"{float(weight)!r}D" for weight in weights]
+def array_dot_sql(array: str, weights: Sequence[float]) -> str:
+    """SQL text for an array's dot product with constant weights; null for an invalid array."""
     if len(weights) <= UNROLLED_WIDTH:
-        product = " + ".join(f"get({argument}, {at}) * {w}" for at, w in enumerate(literals))
+        elements = [f"get({array}, {at})" for at in range(len(weights))]
+        product = sum_of_products(elements, map(double, weights))
     else:
-        terms = f"zip_with({argument}, array({', '.join(literals)}), (v, w) -> v * w)"
+        terms = f"zip_with({array}, array({', '.join(map(double, weights))}), (v, w) -> v * w)"
         product = f"aggregate({terms}, 0D, (total, term) -> total + term)"
-    non_finite = "array(double('nan'), double('inf'), double('-inf'))"
-    is_valid = f"size({argument}) = {len(weights)} AND NOT arrays_overlap({argument}, {non_finite})"
-    return f"CASE WHEN {is_valid} THEN {product} END"
+    checks = [f"NOT array_contains({array}, double('{odd}'))" for odd in ("nan", "inf", "-inf")]
+    return f"CASE WHEN size({array}) = {len(weights)} AND {' AND '.join(checks)} THEN {product} END"
 
 
 class VectorColumn:
@@ -67,7 +64,7 @@ class VectorColumn:
         if name not in frame.columns:
             raise ValueError(f"there is no column {name!r} among {frame.columns}")
         kind = frame.schema[name].dataType
-        self._column = F.col(name)
+        self._name, self._column = name, F.col(quoted(name))
         self._is_array = isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType)
         if self._is_array:
             self.values = self._column.cast("array<double>")
@@ -107,13 +104,11 @@ class VectorColumn:
 
     def dot(self, weights: Sequence[float]) -> Column:
         """The dot product with constant weights; null for an invalid vector."""
-        weights = [float(weight) for weight in weights]
-        if self._is_array and len(weights) <= UNROLLED_WIDTH:
-            product = dot(self.elements(len(weights)), weights)
-        else:
-            table = array_literal(weights)
-            terms = F.transform(
-                self.values, lambda value, at: value * table[F.coalesce(self.indices[at], at)]
-            )
-            product = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        if self._is_array:
+            return F.expr(array_dot_sql(quoted(self._name), weights))
+        table = array_literal(map(float, weights))
+        terms = F.transform(
+            self.values, lambda value, at: value * table[F.coalesce(self.indices[at], at)]
+        )
+        product = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return F.when(self.is_valid(len(weights)), product)

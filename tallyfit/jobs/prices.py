@@ -76,7 +76,9 @@ def read_ingested_listings(spark: SparkSession, output_dir: str) -> IngestedList
     )
 
 
-def merge_host_deliveries(table: VersionedTable, listings: DataFrame, delivery: Column) -> DataFrame:
+def merge_host_deliveries(
+    table: VersionedTable, listings: DataFrame, delivery: Column
+) -> DataFrame:
     """Merge deliveries of listings into stored price summaries per host, and return those.
 
     ``delivery`` names each row's delivery, and deliveries are applied in the order of their names,

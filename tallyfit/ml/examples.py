@@ -20,6 +20,9 @@ from tallyfit.operators.usable import RowTally
 
 _TREE_FAN_IN = 64
 
+# With less work than this, starting a task costs more than running it.
+_MIN_PRODUCTS_PER_TASK = 1_000_000
+
 
 class Examples(NamedTuple):
     """Feature vectors of one ``width``, with one label expression for each model to be trained.
@@ -101,21 +104,27 @@ class Blocks:
     """
 
     def __init__(self, blocks: RDD, width: int, n_models: int):
-        self._blocks = blocks
-        self._depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _TREE_FAN_IN))
-        self.width = width
-        totals = blocks.map(_profile).treeAggregate(None, _combine, _combine, self._depth)
-        empty = (np.zeros(2, int), np.zeros((3, n_models, width + 1)), np.full((2, width), np.inf))
+        totals = blocks.map(_profile).treeAggregate(None, _combine, _combine, _tree_depth(blocks))
+        empty = (np.zeros(3, int), np.zeros((3, n_models, width + 1)), np.full((2, width), np.inf))
         counts, sums, bounds = totals or empty
-        self.profile = Profile(RowTally(*counts.tolist()), *sums, bounds[0], -bounds[1])
+        *tally, n_values = counts.tolist()
+        self.width = width
+        self.profile = Profile(RowTally(*tally), *sums, bounds[0], -bounds[1])
+        n_tasks = 1 + n_values * n_models // _MIN_PRODUCTS_PER_TASK
+        if n_tasks < blocks.getNumPartitions():
+            blocks = blocks.coalesce(n_tasks)
+        self._filled, self._depth = blocks.filter(lambda block: block[1].size), _tree_depth(blocks)
 
     def sum(self, term: Callable[[RowBatch, np.ndarray], np.ndarray]) -> np.ndarray:
         """Add up ``term(vectors, labels)`` over all blocks. Absent labels are NaN."""
-        filled = self._blocks.filter(lambda block: block[1].size)
-        terms = filled.map(lambda block: term(RowBatch(*block[0]), block[1]))
+        terms = self._filled.map(lambda block: term(RowBatch(*block[0]), block[1]))
         return terms.treeReduce(np.add, self._depth)
 
 
+def _tree_depth(terms: RDD) -> int:
+    return math.ceil(math.log(max(terms.getNumPartitions(), 2), _TREE_FAN_IN))
+
+
 @contextmanager
 def packed(examples: Examples) -> Iterator[Blocks]:
     """Pack and profile the examples in one pass, and release the blocks afterwards."""
@@ -142,7 +151,7 @@ def packed(examples: Examples) -> Iterator[Blocks]:
 
 
 def _profile(block: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row counts, sums, and the minima of the features and of their negatives."""
+    """Counts of rows and values, sums, and the minima of the features and of their negatives."""
     batch, labels, n_rejected = RowBatch(*block[0]), block[1], block[2]
     known = (~np.isnan(labels)).astype(float)
     sums = [
@@ -154,7 +163,8 @@ def _profile(block: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         bounds = [(sign * batch.values).min(axis=0, initial=np.inf) for sign in (1, -1)]
     else:
         bounds = [np.full(batch.width, (sign * batch.values).min(initial=0)) for sign in (1, -1)]
-    return np.array([labels.shape[1], n_rejected]), np.stack(sums), np.stack(bounds)
+    counts = np.array([labels.shape[1], n_rejected, batch.values.size])
+    return counts, np.stack(sums), np.stack(bounds)
 
 
 def _combine(left: tuple | None, right: tuple | None) -> tuple | None:

@@ -19,16 +19,16 @@ from pyspark.ml.param.shared import (
     HasPredictionCol,
     HasStepSize,
 )
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.parsing import is_finite
+from tallyfit.functions.parsing import if_finite
+from tallyfit.functions.sql_text import double
 from tallyfit.functions.vectors import VectorColumn, array_dot_sql, sigmoid
 from tallyfit.ml import losses
 from tallyfit.ml.examples import Examples, HasVectorWidth
 from tallyfit.ml.optimize import descend
-from tallyfit.ml.persistence import StoredModel
+from tallyfit.ml.persistence import StoredModel, StoredSettings
 from tallyfit.operators.usable import RowTally
 from tallyfit.sources.tables import small_frame
 
@@ -60,22 +60,19 @@ class _DescentParams(
         return self._set(predictionCol=value)
 
     @abstractmethod
-    def _is_usable(self, label: Column) -> Column:
-        """Whether a label can be learned from."""
-
     def _label(self) -> Column:
-        label = F.col(self.getLabelCol()).cast("double")
-        return F.when(self._is_usable(label), label)
+        """The label as a double; null where it cannot be learned from."""
 
 
 class _LinearParams(_DescentParams):
-    def _is_usable(self, label: Column) -> Column:
-        return is_finite(label)
+    def _label(self) -> Column:
+        return if_finite(F.col(self.getLabelCol()).cast("double"))
 
 
 class _LogisticParams(_DescentParams):
-    def _is_usable(self, label: Column) -> Column:
-        return label.between(0, 1)
+    def _label(self) -> Column:
+        label = F.col(self.getLabelCol()).cast("double")
+        return F.when(label.between(0, 1), label)
 
 
 class DescentModel(StoredModel, _DescentParams):
@@ -122,7 +119,7 @@ class DescentModel(StoredModel, _DescentParams):
         """Make ``name(array<double>)`` score in this session's SQL. Spark inlines the call."""
         if not re.fullmatch(r"[A-Za-z_]\w*", name):
             raise ValueError(f"{name!r} is not a plain function name")
-        margin = f"{array_dot_sql('x', self.weights)} + {self.bias!r}D"
+        margin = f"{array_dot_sql('x', self.weights)} + {double(self.bias)}"
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(x ARRAY<DOUBLE>) RETURNS DOUBLE "
             f"RETURN {self._LINK_SQL.format(margin)}"
@@ -154,7 +151,7 @@ class LogisticDescentModel(DescentModel, _LogisticParams):
         return sigmoid(margin)
 
 
-class DescentEstimator(Estimator, _DescentParams, DefaultParamsReadable, DefaultParamsWritable):
+class DescentEstimator(Estimator, _DescentParams, StoredSettings):
     """What the two estimators share.
 
     A row with an invalid vector or label stops the fit by default. With ``handleInvalid="skip"``

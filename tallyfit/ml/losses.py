@@ -76,10 +76,10 @@ class BlockLoss:
         self._pointwise = pointwise
         self._n_rows = np.maximum(blocks.profile.n_rows, 1)
         # Most hash buckets of a wide model are empty; only the others travel to and from tasks.
-        self._occupied = np.flatnonzero(blocks.profile.sum_xx.any(axis=0))
+        self.occupied = np.flatnonzero(blocks.profile.sum_xx.any(axis=0))
 
     def __call__(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pointwise, occupied, shape = self._pointwise, self._occupied, coefficients.shape
+        pointwise, occupied, shape = self._pointwise, self.occupied, coefficients.shape
         sent = coefficients[:, occupied]
 
         def sums(batch: RowBatch, labels: np.ndarray) -> np.ndarray:
@@ -110,14 +110,14 @@ class LogLoss(BlockLoss):
         self._grid: quadrature.Grid | None = None
 
     def __call__(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        grid = self._grid_for(coefficients)
+        grid = self._grid_for(coefficients) if self.blocks.width <= _MAX_GRID_WIDTH else None
         if grid is None:
             return super().__call__(coefficients)
         # Labels enter the loss only through sum(x * y), which the profile holds exactly.
-        nodes, sum_xy = RowBatch(self.blocks.width, grid.nodes), self.blocks.profile.sum_xy
-        losses, residuals = _logistic(_margins(nodes, coefficients), 0.0)
+        sum_xy = self.blocks.profile.sum_xy
+        losses, residuals = _logistic(np.einsum("mf,fn->mn", coefficients, grid.nodes), 0.0)
         loss_sums = (grid.masses * losses).sum(axis=1) - (coefficients * sum_xy).sum(axis=1)
-        slopes = extended_sums(nodes, grid.masses * residuals) - sum_xy
+        slopes = np.einsum("mn,fn->mf", grid.masses * residuals, grid.nodes) - sum_xy
         return loss_sums / self._n_rows, slopes / self._n_rows[:, None]
 
     def _grid_for(self, coefficients: np.ndarray) -> quadrature.Grid | None:
@@ -131,7 +131,7 @@ class LogLoss(BlockLoss):
             return self._grid
         for headroom in _HEADROOMS:
             shape = shape_for(np.maximum(headroom * reach, _MIN_REACH))
-            if len(shape) <= _MAX_GRID_WIDTH and shape.prod() <= self._max_grid_nodes:
+            if shape.prod() <= self._max_grid_nodes:
                 self._grid = quadrature.build_grid(self.blocks, shape)
                 return self._grid
         return None

@@ -54,28 +54,33 @@ def minimize_log_loss(loss: LogLoss, penalty: float, max_iter: int, tolerance: f
     ``tolerance``. Searching on standardised features is what makes few iterations enough.
     """
     profile = loss.blocks.profile
+    # Only features that are not always zero enter the search; the last column is the bias.
+    columns = loss.occupied
     n_rows = np.maximum(profile.n_rows, 1)[:, None]
-    means, squares = profile.sum_x[:, :-1] / n_rows, profile.sum_xx[:, :-1]
+    means, squares = profile.sum_x[:, columns[:-1]] / n_rows, profile.sum_xx[:, columns[:-1]]
     deviations = squares - n_rows * means**2
     varies = deviations > 1e-12 * squares
     scales = np.sqrt((n_rows - 1) / np.where(varies, deviations, np.inf))
+    ridge = np.append(np.full(len(columns) - 1, penalty), 0)
 
     def in_original_units(points: np.ndarray) -> np.ndarray:
-        weights = points[:, :-1] * scales
-        return np.column_stack([weights, points[:, -1] - (weights * means).sum(axis=1)])
+        weights, coefficients = points[:, :-1] * scales, np.zeros_like(profile.sum_x)
+        coefficients[:, columns[:-1]] = weights
+        coefficients[:, -1] = points[:, -1] - (weights * means).sum(axis=1)
+        return coefficients
 
     searches = []
     for share in np.clip(profile.sum_xy[:, -1] / n_rows[:, 0], 1e-12, 1 - 1e-12):
-        start = np.append(np.zeros(loss.blocks.width), np.log(share / (1 - share)))
-        curvature = share * (1 - share) + np.append(np.full(loss.blocks.width, penalty), 0)
-        searches.append(_Search(start, curvature, max_iter, tolerance))
+        start = np.append(np.zeros(len(columns) - 1), np.log(share / (1 - share)))
+        searches.append(_Search(start, share * (1 - share) + ridge, max_iter, tolerance))
 
     while not all(search.done for search in searches):
         trials = np.stack([search.trial for search in searches])
         losses, gradients = loss(in_original_units(trials))
-        losses += penalty / 2 * (trials[:, :-1] ** 2).sum(axis=1)
+        gradients = gradients[:, columns]
         gradients[:, :-1] = (gradients[:, :-1] - means * gradients[:, -1:]) * scales
-        gradients[:, :-1] += penalty * trials[:, :-1]
+        gradients += ridge * trials
+        losses += (ridge * trials**2).sum(axis=1) / 2
         for search, value, gradient in zip(searches, losses, gradients):
             if not search.done:
                 search.advance(value, gradient)
@@ -83,6 +88,11 @@ def minimize_log_loss(loss: LogLoss, penalty: float, max_iter: int, tolerance: f
     return Minimum(in_original_units(points), [search.n_iterations for search in searches])
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose threads would keep spinning between these brief calls."""
+    return np.einsum("i,i", left, right)
+
+
 class _Search:
     """One L-BFGS search that is told the value at its ``trial`` point instead of asking for it."""
 
@@ -99,18 +109,18 @@ class _Search:
         """Accept the trial point if it is low enough, and choose the next one."""
         if self._gradient is not None:
             move, change = self.trial - self.point, gradient - self._gradient
-            slope = self._gradient @ move
+            slope = _dot(self._gradient, move)
             if not value <= self._value + 1e-4 * slope + 1e-13:
                 parabola = -slope / (2 * (value - self._value - slope))
                 self.trial = self.point + np.fmin(np.fmax(parabola, 0.1), 0.5) * move
                 self._backtracks += 1
                 self.done = self._backtracks > _MAX_BACKTRACKS
                 return
-            if move @ change > 0:
-                self._memory.append((move, change, move @ change))
+            if (product := _dot(move, change)) > 0:
+                self._memory.append((move, change, product))
             self.n_iterations += 1
         self.point, self._value, self._gradient, self._backtracks = self.trial, value, gradient, 0
-        is_flat = np.linalg.norm(gradient) <= self._tolerance
+        is_flat = _dot(gradient, gradient) <= self._tolerance**2
         self.done = is_flat or self.n_iterations >= self._max_iter
         if not self.done:
             self.trial = self.point - self._newton_step()
@@ -119,12 +129,12 @@ class _Search:
         """The gradient times the inverse Hessian, as the remembered moves estimate it."""
         step, amounts = self._gradient.copy(), []
         for move, change, product in reversed(self._memory):
-            amounts.append(move @ step / product)
+            amounts.append(_dot(move, step) / product)
             step -= amounts[-1] * change
         step /= self._curvature
         if self._memory:
             _, change, product = self._memory[-1]
-            step *= product / (change @ (change / self._curvature))
+            step *= product / _dot(change, change / self._curvature)
         for (move, change, product), amount in zip(self._memory, reversed(amounts)):
-            step += (amount - change @ step / product) * move
+            step += (amount - _dot(change, step) / product) * move
         return step

@@ -1,22 +1,36 @@
 """Saving and loading fitted stages in Spark ML's layout: ``metadata`` and Parquet ``data``."""
 
+import json
+import time
 from abc import abstractmethod
 from typing import Self
 
 from pyspark.ml import Model
+from pyspark.ml.param import Params
 from pyspark.ml.util import (
+    DefaultParamsReadable,
     DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
     MLReader,
     MLWritable,
     MLWriter,
 )
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.sources import storage
 
-class StoredModel(Model, MLReadable, MLWritable):
-    """A model whose fitted values form a table. It can be saved alone or in a PipelineModel."""
+_METADATA_FILE = "metadata/part-00000"
+
+
+class StoredSettings(DefaultParamsReadable, MLWritable):
+    """A stage that consists of its settings. It can be saved alone or in a Pipeline."""
+
+    def write(self) -> MLWriter:
+        """A writer; call ``overwrite()`` on it to replace an earlier save."""
+        return _Writer(self)
+
+
+class StoredModel(Model, StoredSettings):
+    """A stage that also has fitted values, which form a table."""
 
     DATA_SCHEMA: str
 
@@ -29,28 +43,44 @@ class StoredModel(Model, MLReadable, MLWritable):
     def from_table(cls, table: DataFrame) -> Self:
         """A model with these fitted values and default settings."""
 
-    def write(self) -> MLWriter:
-        """A writer; call ``overwrite()`` on it to replace an earlier save."""
-        return _Writer(self)
-
     @classmethod
     def read(cls) -> MLReader:
         """A reader for folders that this class saved."""
-        return _Reader(cls)
+        return _ModelReader(cls)
+
+
+def _class_name(kind: type) -> str:
+    return f"{kind.__module__}.{kind.__name__}"
+
+
+class _Writer(MLWriter):
+    """Writes the one line of metadata directly, where Spark's default writer runs a job for it."""
 
+    def __init__(self, stage: Params):
+        super().__init__()
+        self._stage = stage
 
-class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.to_table(self.sparkSession).write.parquet(f"{path}/data")
+        stage, spark = self._stage, self.sparkSession
+        values = {param.name: value for param, value in stage.extractParamMap().items()}
+        metadata = {
+            "class": _class_name(type(stage)),
+            "timestamp": time.time_ns() // 1_000_000,
+            "sparkVersion": spark.version,
+            "uid": stage.uid,
+            "paramMap": {name: values[name] for name in values if stage.isSet(name)},
+            "defaultParamMap": {name: values[name] for name in values if not stage.isSet(name)},
+        }
+        storage.create_text(spark, f"{path}/{_METADATA_FILE}", json.dumps(metadata))
+        if isinstance(stage, StoredModel):
+            stage.to_table(spark).write.parquet(f"{path}/data")
 
 
-class _Reader(DefaultParamsReader):
+class _ModelReader(DefaultParamsReader):
     def load(self, path: str) -> StoredModel:
-        class_name = f"{self.cls.__module__}.{self.cls.__name__}"
-        metadata = self.loadMetadata(path, self.sparkSession)
-        if metadata["class"] != class_name:
-            raise TypeError(f"{path} holds a {metadata['class']}, not a {class_name}")
+        metadata = json.loads(storage.read_text(self.sparkSession, f"{path}/{_METADATA_FILE}"))
+        if metadata["class"] != _class_name(self.cls):
+            raise TypeError(f"{path} holds a {metadata['class']}, not a {self.cls.__name__}")
         table = self.sparkSession.read.schema(self.cls.DATA_SCHEMA).parquet(f"{path}/data")
         model = self.cls.from_table(table)._resetUid(metadata["uid"])
         self.getAndSetParams(model, metadata)

@@ -22,7 +22,7 @@ _ROWS_AT_ONCE = 512
 
 
 class Grid(NamedTuple):
-    """Nodes, one per row, their ``masses`` for each model, and how many lie along each feature."""
+    """Nodes as columns that end in a 1, their masses per model, and their number per feature."""
 
     nodes: np.ndarray
     masses: np.ndarray
@@ -62,8 +62,9 @@ def build_grid(blocks: Blocks, shape: np.ndarray) -> Grid:
     for along in points:
         to_nodes = np.linalg.inv(chebyshev.chebvander(along, len(along) - 1))
         masses = np.tensordot(masses, to_nodes, axes=(1, 0))
-    unit_nodes = np.stack(np.meshgrid(*points, indexing="ij"), axis=-1).reshape(-1, len(sizes))
-    return Grid(middle + radius * unit_nodes, masses.reshape(len(masses), -1), shape)
+    unit_nodes = np.reshape(np.meshgrid(*points, indexing="ij"), (len(sizes), -1))
+    nodes = np.vstack([middle[:, None] + radius[:, None] * unit_nodes, np.ones(math.prod(sizes))])
+    return Grid(nodes, masses.reshape(len(masses), -1), shape)
 
 
 def _outer_per_row(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -9,10 +9,10 @@ from pyspark.ml.feature import ElementwiseProduct, HashingTF, RegexTokenizer
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasNumFeatures, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.ml.persistence import StoredSettings
 from tallyfit.sources.tables import small_frame
 
 # Link and markup debris, and the one word dropped as meaningless. There are no other stop words.
@@ -25,9 +25,7 @@ MIN_DOCUMENTS = 5
 _EVERY_DOCUMENT = -1
 
 
-class WordTokenizer(
-    Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable
-):
+class WordTokenizer(Transformer, HasInputCol, HasOutputCol, StoredSettings):
     """Lower-cases a text and keeps its runs of word characters, in order, except stop words.
 
     Null text has no tokens. By default only ASCII letters, digits and underscores form words.
@@ -116,14 +114,7 @@ class DocumentCounts(NamedTuple):
         return small_frame(spark, rows, "bucket int, df bigint, idf double")
 
 
-class BucketIdf(
-    Estimator,
-    HasInputCol,
-    HasOutputCol,
-    HasNumFeatures,
-    DefaultParamsReadable,
-    DefaultParamsWritable,
-):
+class BucketIdf(Estimator, HasInputCol, HasOutputCol, HasNumFeatures, StoredSettings):
     """Learns to scale hashed term counts by their inverse document frequency.
 
     The weights equal those of MLlib's ``IDF``, but come from a plain aggregation, which a stream

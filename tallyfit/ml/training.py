@@ -20,6 +20,7 @@ from tallyfit.ml.gradient_descent import (
 )
 from tallyfit.ml.optimize import descend, last_step, minimize_log_loss
 from tallyfit.operators import folds
+from tallyfit.operators.moments import deviation_of
 from tallyfit.operators.roc import roc_auc
 from tallyfit.operators.usable import RowTally, all_present
 from tallyfit.sources.tables import small_frame
@@ -74,7 +75,7 @@ def fit_standardised(
     label = estimator.getLabelCol()
     n_usable, means, deviations = (
         table.where(all_present([*features, label]))
-        .agg(F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_samp, features)))
+        .agg(F.count("*"), F.array(*map(F.avg, features)), F.array(*map(deviation_of, features)))
         .first()
     )
     if n_usable < 2:

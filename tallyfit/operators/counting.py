@@ -14,7 +14,8 @@ def count_elements(rows: DataFrame, elements: str, copies: str | None = None) ->
     """
     occurrences = (
         rows.withColumn("unique", F.array_distinct(elements))
-        .withColumns({"n_unique": F.size("unique"), "copies": F.col(copies) if copies else F.lit(1)})
+        .withColumn("n_unique", F.size("unique"))
+        .withColumn("copies", F.col(copies) if copies else F.lit(1))
         .select(
             "copies", "n_unique", F.posexplode(F.concat("unique", elements)).alias("at", "element")
         )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.matrices import dense_matrix, list_array
+from tallyfit.functions.sql_text import quoted
 from tallyfit.functions.vectors import VectorColumn, array_literal
 from tallyfit.operators.usable import all_present, tally_of
 from tallyfit.sources.tables import small_frame
@@ -24,18 +25,14 @@ def column_gram(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     A row with a missing or non-finite value adds to no sum. There is one aggregate per pair of
     columns, which suits a dozen or so; :func:`vector_gram` takes wider input.
     """
-    usable = F.col("_usable")
-    values = [
-        F.when(usable, F.col(name).cast("double")).otherwise(0.0).alias(f"_{at}")
-        for at, name in enumerate(columns)
-    ]
+    values = [f"if(_usable, double({quoted(name)}), 0) AS _{at}" for at, name in enumerate(columns)]
     pairs = combinations_with_replacement(range(len(columns)), 2)
     sums = ", ".join(f"coalesce(sum(_{i} * _{j}), 0D)" for i, j in pairs)
     return (
         rows.withColumn("_usable", all_present(columns))
-        .select(*by, usable, *values)
+        .selectExpr(*map(quoted, by), "_usable", *values)
         .groupBy(*by)
-        .agg(*tally_of(usable), F.expr(f"array({sums})").alias("sums"))
+        .agg(*tally_of(F.col("_usable")), F.expr(f"array({sums})").alias("sums"))
     )
 
 

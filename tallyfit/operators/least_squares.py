@@ -3,7 +3,7 @@
 Spark reduces the rows to their sums of products; only that small matrix is ever solved.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.matrices import dense_matrix, list_array
-from tallyfit.functions.vectors import array_literal, dot
+from tallyfit.functions.sql_text import double, quoted, sum_of_products
 from tallyfit.operators import folds, gram
 from tallyfit.operators.joins import attach_group_values
 from tallyfit.operators.usable import RowTally, all_present
@@ -33,7 +33,8 @@ class LinearFit(NamedTuple):
 
     def prediction(self) -> Column:
         """The dot product of features and weights; null if a feature is missing or not finite."""
-        return F.when(all_present(self.features), dot(_columns(self.features), self.weights))
+        product = _weighted(self.features, map(double, self.weights))
+        return F.when(all_present(self.features), product)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``feature`` with its ``weight``, beside ``n_used`` and ``n_rejected``."""
@@ -59,8 +60,8 @@ class CrossValidation(NamedTuple):
     train_mae: float
 
 
-def _columns(names: Sequence[str]) -> list[Column]:
-    return [F.col(name) for name in names]
+def _weighted(features: Sequence[str], weights: Iterable[str]) -> Column:
+    return F.expr(sum_of_products(map(quoted, features), weights))
 
 
 def mean_absolute_error(prediction: Column, label: Column) -> Column:
@@ -121,10 +122,10 @@ def cross_validate(
     n_train = trains_on @ n_valid
     *fold_weights, weights = _solve_or_raise(trains_on @ [row["sums"] for row in grams], n_train)
 
-    held_out = [array_literal(by_fold)[F.col("fold")] for by_fold in zip(*fold_weights)]
+    held_out = [f"array({', '.join(map(double, by_fold))})[fold]" for by_fold in zip(*fold_weights)]
     errors = folded.groupBy("fold").agg(
-        mean_absolute_error(dot(_columns(features), held_out), F.col(label)),
-        mean_absolute_error(dot(_columns(features), weights), F.col(label)),
+        mean_absolute_error(_weighted(features, held_out), F.col(label)),
+        mean_absolute_error(_weighted(features, map(double, weights)), F.col(label)),
     )
     numbers, valid_mae, train_mae = zip(*sorted(errors.collect()))
     return CrossValidation(
@@ -160,7 +161,7 @@ def fit_per_group(rows: DataFrame, features: Sequence[str], label: str, key: str
         .withColumn("status", status)
         .withColumn("weights", F.when(F.col("status") == "fitted", F.col("weights")))
     )
-    prediction = dot(_columns(features), [F.col("weights")[at] for at in range(width)])
+    prediction = _weighted(features, [f"weights[{at}]" for at in range(width)])
     errors = (
         attach_group_values(rows, models.where(F.col("status") == "fitted"), key, size="n_used")
         .groupBy(key)

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyfit.functions.sql_text import quoted
+
 
 def summary_of(value: str) -> list[Column]:
     """Aggregates that summarise the non-null values of a column."""
@@ -18,6 +20,14 @@ def summary_of(value: str) -> list[Column]:
     return [n.alias("n"), F.avg(value).alias("mean"), m2.alias("m2")]
 
 
+def deviation_of(value: str) -> Column:
+    """An aggregate for the sample standard deviation that is safe to test against 0.
+
+    For equal values ``stddev_samp`` can give rounding noise once several partitions are merged.
+    """
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(1.0) * F.stddev_samp(value)
+
+
 def _merge_terms(window: WindowSpec | None) -> tuple[Column, Column, Column, Column]:
     """Count, mean, and the squared deviations within and between the merged chunks."""
 
@@ -95,12 +105,14 @@ def decompose_variance(rows: DataFrame, value: str, factors: Sequence[str]) -> D
     ``var_between`` and ``explained``, the share of the latter.
     """
     factor = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in factors])
+    extremes = [F.min(value).alias("lowest"), F.max(value).alias("highest")]
     groups = (
         rows.groupingSets([[name] for name in factors], *factors)
-        .agg(factor.alias("factor"), *summary_of(value))
+        .agg(factor.alias("factor"), *summary_of(value), *extremes)
         .drop(*factors)
     )
     n, _, within, between = _merge_terms(None)
+    varies = F.min("lowest") < F.max("highest")
     return (
         _with_empty_summaries(groups, "factor", factors)
         .groupBy("factor")
@@ -108,7 +120,7 @@ def decompose_variance(rows: DataFrame, value: str, factors: Sequence[str]) -> D
             F.count("mean").alias("n_groups"),
             F.try_divide(within, n).alias("var_within"),
             F.try_divide(between, n).alias("var_between"),
-            F.try_divide(between, within + between).alias("explained"),
+            F.when(varies, F.try_divide(between, within + between)).alias("explained"),
         )
     )
 
@@ -116,15 +128,12 @@ def decompose_variance(rows: DataFrame, value: str, factors: Sequence[str]) -> D
 def describe(rows: DataFrame, columns: Sequence[str], name: str = "column") -> DataFrame:
     """Typed statistics of numeric columns from one scan, one row per column."""
     statistics = [
-        F.struct(
-            F.lit(column).alias(name),
-            F.count("*").alias("n_rows"),
-            F.count(column).alias("n_values"),
-            F.avg(column).alias("mean_value"),
-            F.stddev_samp(column).alias("stddev_value"),
-            F.min(column).alias("min_value"),
-            F.max(column).alias("max_value"),
-        )
-        for column in columns
+        f"struct(count(*) AS n_rows, count({x}) AS n_values, avg({x}) AS mean_value, "
+        f"stddev_samp({x}) AS stddev_value, min({x}) AS min_value, max({x}) AS max_value)"
+        for x in map(quoted, columns)
     ]
-    return rows.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))
+    return (
+        rows.agg(F.expr(f"array({', '.join(statistics)})").alias("statistics"))
+        .select(F.posexplode("statistics").alias("at", "row"))
+        .select(F.lit(list(columns))[F.col("at")].alias(name), "row.*")
+    )

@@ -60,8 +60,10 @@ def nearest_by_cosine(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tile_size = np.clip(n_vectors / math.sqrt(2 * cores), _MIN_TILE, _MAX_TILE)
     candidates = _search_cells(routed, np.ceil(loads / tile_size).astype(int).clip(1), k)
-    return top_k_per_group(candidates, ["key"], [F.desc("similarity"), "neighbour"], k).select(
-        F.col("key").alias(key), "rank", "neighbour", "similarity", F.lit(is_exact).alias("is_exact")
+    return (
+        top_k_per_group(candidates, ["key"], [F.desc("similarity"), "neighbour"], k)
+        .select(F.col("key").alias(key), "rank", "neighbour", "similarity")
+        .withColumn("is_exact", F.lit(is_exact))
     )
 
 

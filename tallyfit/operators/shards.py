@@ -16,10 +16,13 @@ def per_shard(
 ) -> DataFrame:
     """Call ``work`` on the rows of both sides that have the same integer ``shard``.
 
-    The caller sizes the shards to fit in a task's memory and numbers them consecutively. Each
-    then gets a task of its own; hashing would give some tasks several shards and others none.
+    The caller sizes the shards to fit in a task's memory and numbers them consecutively. They are
+    dealt to the tasks in turn; hashing would give some tasks several shards and others none.
     """
+    spark = left.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_shards, max(n_partitions, 4 * spark.sparkContext.defaultParallelism))
     # Fresh column ids, or sides derived from one frame would be taken for an ambiguous self-join.
     right = right.toDF(*right.columns)
-    sides = [side.repartitionById(n_shards, "shard").groupBy("shard") for side in (left, right)]
+    sides = [side.repartitionById(n_tasks, "shard").groupBy("shard") for side in (left, right)]
     return sides[0].cogroup(sides[1]).applyInArrow(lambda one, other: work(one, other), schema)

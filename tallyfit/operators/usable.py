@@ -2,14 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.parsing import is_finite
+from tallyfit.functions.sql_text import quoted
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +27,9 @@ class RowTally(NamedTuple):
 
 def all_present(columns: Sequence[str]) -> Column:
     """True if every one of the numeric columns is non-null and finite; never null."""
-    return reduce(and_, (is_finite(F.col(name)) for name in columns))
+    # Spark orders NaN above infinity, so one comparison excludes both.
+    checks = " AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in columns)
+    return F.expr(f"coalesce({checks}, false)")
 
 
 def tally_of(usable: Column) -> list[Column]:

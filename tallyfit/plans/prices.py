@@ -140,7 +140,7 @@ def price_outliers_by_host(spark: SparkSession, sf_dir: str) -> DataFrame:
     hosts = prices.groupBy("host_id").agg(
         F.count("*").alias("n"),
         F.avg("price").alias("host_mean"),
-        F.stddev_samp("price").alias("deviation"),
+        moments.deviation_of("price").alias("deviation"),
         F.min("price").alias("lowest"),
         F.max("price").alias("highest"),
     )

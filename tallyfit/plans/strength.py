@@ -6,7 +6,7 @@ A specimen is usable if its eight features and its strength are all present and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.parsing import is_finite
+from tallyfit.functions.parsing import if_finite
 from tallyfit.ml.gradient_descent import LinearDescent
 from tallyfit.ml.training import fit_standardised
 from tallyfit.operators import folds, gram, least_squares
@@ -44,7 +44,7 @@ def ols_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ols_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The least-squares strength of every test specimen; null if one of its features is unusable."""
+    """The least-squares strength of every test specimen; null if a feature is unusable."""
     fit = least_squares.fit(_specimens(spark, sf_dir), CONCRETE_FEATURES, LABEL)
     test = read_table(spark, sf_dir, "concrete_test")
     return test.select("row_id", fit.prediction().alias("prediction"))
@@ -64,7 +64,7 @@ def ols_holdout_mae(spark: SparkSession, sf_dir: str) -> DataFrame:
     predictions = ols_predict(spark, sf_dir).withColumn("is_tested", F.lit(True))
     targets = read_table(spark, sf_dir, "concrete_test_targets")
     prediction, is_tested = F.col("prediction"), F.col("is_tested")
-    target = F.when(is_finite(F.col("target")), F.col("target"))
+    target = if_finite(F.col("target"))
     return predictions.join(targets, "row_id", "full").agg(
         F.count(prediction - target).alias("n_scored"),
         F.count_if(is_tested & prediction.isNull()).alias("n_bad_features"),

@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Stored bytes per task: the least that pays for a task, and what a scan balances by itself.
+_SMALLEST_SHARE = 128 * 2**10
+_NATURAL_SHARE = 16 * 2**20
+
 
 def build_session(
     app_name: str = "tallyfit",
@@ -59,13 +63,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before CPU-heavy work.
+    """Share out a mid-sized input among the cores before CPU-heavy work.
 
-    Meant for frames fresh from a scan. Spark cuts a small input into at most one split per core,
-    and splits without a Parquet row group stay empty. An input with more splits is not shuffled.
+    Such an input has too few Parquet row groups to keep them busy. A tiny one is not worth a
+    shuffle, and a large one needs none.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() > cores else frame.repartition(cores)
+    n_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(cores, n_bytes // _SMALLEST_SHARE)
+    if n_bytes >= cores * _NATURAL_SHARE or n_tasks <= max(1, len(frame.inputFiles())):
+        return frame
+    return frame.repartition(n_tasks)
 
 
 def map_concurrently[A, B](

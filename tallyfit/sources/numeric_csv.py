@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.sql_text import quoted
 from tallyfit.operators.ranking import number_rows
 from tallyfit.operators.usable import all_present
 from tallyfit.sources.text_lines import read_lines
@@ -34,7 +35,7 @@ def read_numeric_csv(
     ``strict``, reading such a line fails the job and names its row. With ``by_line`` the files
     hold no ids, and rows are numbered from 0 in the order of file names and lines.
     """
-    values = ", ".join([*(f"`{name}` double" for name in columns), "_surplus string"])
+    values = ", ".join([*(f"{quoted(name)} double" for name in columns), "_surplus string"])
     if by_line:
         body = read_lines(spark, path).where((F.col("position") > 0) & (F.trim("line") != ""))
         numbered = number_rows(body, ["file", "position"], "row_id").rows
@@ -46,10 +47,8 @@ def read_numeric_csv(
         # A filter, unlike a column, cannot be pruned away by what the caller selects.
         complaint = F.format_string("row %s has a missing, surplus or non-finite value", "row_id")
         lines = lines.where(F.assert_true(accepted, complaint).isNull())
-    return lines.withColumn("accepted", accepted).select(
-        "row_id",
-        "accepted",
-        *[F.when(F.col("accepted"), F.col(name)).alias(name) for name in columns],
+    return lines.withColumn("accepted", accepted).selectExpr(
+        "row_id", "accepted", *[f"if(accepted, {x}, NULL) AS {x}" for x in map(quoted, columns)]
     )
 
 

@@ -69,9 +69,9 @@ class LabelJoin(StreamJob):
         # The archive is committed last, so a repeated batch never finds itself in it.
         with cached(batch):
             if is_pending(self._pairs, batch_id):
-                self._pairs.append(self._new_pairs(batch), progress=batch_id)
+                self._pairs.append(self._new_pairs(batch).hint("rebalance"), progress=batch_id)
             if is_pending(self._archive, batch_id):
-                self._archive.append(batch, progress=batch_id)
+                self._archive.append(batch.hint("rebalance"), progress=batch_id)
 
     def _new_pairs(self, batch: DataFrame) -> DataFrame:
         if not self._archive.exists():

@@ -60,11 +60,18 @@ class DailyPrices(StreamJob):
 
     def _writer(self, listings: DataFrame) -> DataStreamWriter:
         has_price = parse_decimal(F.col("price")).isNotNull()
+        # An aggregate, unlike dropDuplicates, thins out copies before the shuffle, so a row that is
+        # redelivered without end swamps no task. A row is new while it has been in only one batch.
         return (
             listings.where(F.col("observed_at").isNotNull() & has_price)
             .withWatermark("received_at", self._disorder)
-            .dropDuplicates()
-            .writeStream.foreachBatch(self._store)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*listings.columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+            .writeStream.outputMode("update")
+            .foreachBatch(self._store)
         )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

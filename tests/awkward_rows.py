@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 START = datetime(2024, 3, 9, tzinfo=UTC)
 
 NUMBERS = ["10", "12.5", " 7", "8\t", "\n9", "+3", "-4", "0", "-0", "1e2", "25E-1", ".5", "6."]
-NO_NUMBERS = [None, "", " ", "NaN", "inf", "1e999", "$120", "1,250", "1d", "0x1p3", "1_0", "١٢", "."]
+NO_NUMBERS = [None, "", " ", *"NaN inf 1e999 $120 1,250 1d 0x1p3 1_0 ١٢ .".split()]
 TITLES = ["", "plain", " padded ", "a, b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "end\\", "#1"]
 TAGS = ["rock", " rock ", "Rock", "\trock", "pop", "", " ", "é", "é", "\U0001f3b8", "Ａ", "a b"]
 COUNTS = ["5", "+6", "-7", "007", "", "\\N", " 8", "1.0", "many", "2147483647", "2147483648"]
@@ -62,7 +62,8 @@ def _listings(rng):
 
 def _listing_csv(rng):
     def record(prices, before=(), length=13):
-        fields = [1, rng.choice(TITLES), 2, "Al", rng.choice(["North", ""]), "Quay", 1.5, "x", "flat"]
+        title, district = rng.choice(TITLES), rng.choice(["North", ""])
+        fields = [1, title, 2, "Al", district, "Quay", 1.5, "x", "flat"]
         return csv_record([*before, *fields, rng.choice(prices), 1, 2, 3, 4][:length])
 
     long_title = '1,"' + 'a"",' * 20_000 + '",2,Al,North,Quay,1,1,flat,"77",1,2,3'
@@ -87,8 +88,9 @@ def _listing_csv(rng):
 
 def _price_summaries(rng):
     valid = ["3\t2\t1", "2 15 50", " 1\t7.5\t0\t", "2.0\t-1e1\t-0", "1e1  4\t2", "1\t5\t9"]
-    invalid = [None, "", "2\t3", "0\t1\t1", "1.5\t1\t1", "2\t1\t-1", "2\tnan\t1", "1 2 3 4", "1 2 3\n"]
-    rows = [(at, rng.choice(["North", "Old", None]), rng.choice(valid + invalid)) for at in range(60)]
+    invalid = [None, "", "2\t3", "0\t1\t1", "1.5\t1\t1", "2\t1\t-1", "2\tnan\t1"]
+    lines = [*valid, *invalid, "1 2 3 4", "1 2 3\n"]
+    rows = [(at, rng.choice(["North", "Old", None]), rng.choice(lines)) for at in range(60)]
     return [*rows, *rows[:9], (70, "Lost", "task lost"), (71, "Single", "1 4 0")]
 
 
@@ -135,7 +137,8 @@ def _artist_csv(rng):
 
 def _comment_text(rng):
     words = rng.choices([*WORDS, f"w{rng.randrange(40)}"], k=rng.randrange(12))
-    text = "".join(word + rng.choice([" ", ", ", "\n", "\r\n", '" "', "\\", "\t"]) for word in words)
+    gaps = [" ", ", ", "\n", "\r\n", '" "', "\\", "\t"]
+    text = "".join(word + rng.choice(gaps) for word in words)
     return rng.choice([text] * 12 + [None, "", " ", "?!", "the", " padded ", '"', "a\rb", "\\N"])
 
 
@@ -185,7 +188,8 @@ def _embeddings(rng):
     def vector(width):
         return [_spoiled(rng, rng.gauss(0, 1), 0.003) for _ in range(width)]
 
-    rows = [(at, vector(rng.choice([64] * 8 + [0, 63, 65])), rng.choice([1, None])) for at in range(40)]
+    widths = [64] * 8 + [0, 63, 65]
+    rows = [(at, vector(rng.choice(widths)), rng.choice([1, None])) for at in range(40)]
     return [*rows, (40, None, 1), (41, [0.1] * 64, 7)]
 
 

@@ -70,7 +70,8 @@ def specimens(folder):
 
 def strength_predictions(folder):
     weights = least_squares(*specimens(folder)[:2])
-    test = {r["row_id"]: [*map(r.get, CONCRETE_FEATURES)] for r in read_rows(folder, "concrete_test")}
+    rows = read_rows(folder, "concrete_test")
+    test = {row["row_id"]: [row[name] for name in CONCRETE_FEATURES] for row in rows}
     return {key: float(weights @ x) if finite(*x) else None for key, x in test.items()}
 
 

@@ -217,10 +217,8 @@ def test_an_outlier_sends_the_descent_back_to_the_rows(spark, passes):
 def test_sparse_and_dense_vectors_mix(spark, kind, link, width):
     rng = np.random.default_rng(0)
     x, y = rng.random((12, width)) * (rng.random((12, width)) < 1.2 / width), rng.random(12)
-    vectors = [
-        Vectors.sparse(width, {i: v for i, v in enumerate(row) if v}) if at % 3 else Vectors.dense(row)
-        for at, row in enumerate(x)
-    ]
+    vectors = [Vectors.sparse(width, {at: v for at, v in enumerate(row) if v}) for row in x]
+    vectors[::3] = map(Vectors.dense, x[::3])
     odd = [(None, 1.0), (Vectors.dense([1.0]), 0.5), (Vectors.sparse(width, {0: math.nan}), 0.0)]
     rows = spark.createDataFrame([*zip(vectors, y.tolist()), *odd], ["features", "label"])
     model = kind(maxIter=3, stepSize=0.1, handleInvalid="skip").fit(rows)

@@ -116,9 +116,11 @@ def test_artist_files_are_audited_and_merged(spark, run, tmp_path):
 
 def test_a_late_or_repeated_export_never_overwrites_newer_data(spark, tmp_path):
     newer = [(1, 1, START, "a,,New,,,,,,,"), (2, 1, START, "broken")]
-    older = [(9, 2, START - timedelta(1), "a,,Old,,UK,,,,,"), (8, 2, START - timedelta(1), "c" + "," * 9)]
+    day_before = START - timedelta(1)
+    older = [(9, 2, day_before, "a,,Old,,UK,,,,,"), (8, 2, day_before, "c,,,,,,,,,")]
     catalogue = [(key, None, "Seed", None, "US", *[None] * 5) for key in "abb"]
-    artists.ArtistStore(spark, str(tmp_path)).seed(small_frame(spark, catalogue, SCHEMAS["artists"]))
+    store = artists.ArtistStore(spark, str(tmp_path))
+    store.seed(small_frame(spark, catalogue, SCHEMAS["artists"]))
     for lines in (newer, older, newer):
         store = artists.ArtistStore(spark, str(tmp_path))
         store.merge_export(small_frame(spark, lines, SCHEMAS["artist_csv"]))

@@ -37,7 +37,8 @@ def test_predictions_and_their_held_out_error(spark, any_tables):
 
     targets = dict(row.values() for row in read_rows(any_tables, "concrete_test_targets"))
     predicted = {key: value for key, value in predictions.items() if value is not None}
-    errors = [abs(p - targets[k]) for k, p in predicted.items() if brute_force.finite(targets.get(k))]
+    scored = [key for key in predicted if brute_force.finite(targets.get(key))]
+    errors = [abs(predicted[key] - targets[key]) for key in scored]
     counts = (len(errors), len(predictions) - len(predicted), len(predicted) - len(errors))
     expected = (*counts, len(targets.keys() - predictions.keys()), np.mean(errors))
     assert_rows(strength.ols_holdout_mae(spark, any_tables), [expected])

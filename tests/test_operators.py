@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import permutations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -47,6 +48,13 @@ def test_merged_variance_survives_a_huge_mean(spark):
     assert _merged_chunks(spark, chunks).first()[3] == pytest.approx(exact, rel=1e-6)
 
 
+def test_equal_values_have_no_spread_however_they_are_partitioned(spark):
+    rows = spark.range(10_000, numPartitions=13).selectExpr("id % 97 AS key", "id % 97 / 7 AS x")
+    assert_rows(rows.groupBy("key").agg(moments.deviation_of("x") == 0), enumerate([True] * 97))
+    constant = rows.withColumn("x", F.lit(0.1))
+    assert moments.decompose_variance(constant, "x", ["key"]).first().explained is None
+
+
 def test_rows_are_numbered_and_accumulated_across_ranges(spark):
     rows = spark.range(1000).repartition(7).withColumn("amount", F.col("id"))
     numbered, n_rows, totals = ranking.number_rows(rows, [F.desc("id")], "place", 1, ["amount"])
@@ -92,7 +100,7 @@ def test_a_hot_group_is_sliced_when_groups_are_too_many_to_broadcast(spark):
 @pytest.mark.parametrize("short_list", [0, 6, 100])
 def test_top_partners_are_exact_wherever_lists_count_as_long(spark, short_list):
     rng = random.Random(short_list)
-    lists = [rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.choice([0, 1, 4, 5])) for _ in range(30)]
+    lists = [rng.choices(ascii_lowercase, k=rng.choice([0, 1, 4, 5])) for _ in range(30)]
     lists += [list("abcdefghijKLMNOPQ")] * 2 + [list("ghijklmnOPQRSTUVW"), None]
     shared = defaultdict(Counter)
     for items in lists:
@@ -161,8 +169,8 @@ def test_approximate_names_per_tag_stay_within_their_error(spark, any_tables):
 
 
 def test_approximate_quantiles_stay_within_their_error(spark, large_tables):
-    sorted_prices = f"SELECT district, list(price ORDER BY price) FROM ({PRICED_LISTINGS}) GROUP BY 1"
-    true = dict(row.values() for row in run_sql(sorted_prices, large_tables).to_pylist())
+    in_order = f"SELECT district, list(price ORDER BY price) FROM ({PRICED_LISTINGS}) GROUP BY 1"
+    true = dict(row.values() for row in run_sql(in_order, large_tables).to_pylist())
     estimates = prices.approx_price_quantiles(spark, large_tables).collect()
     assert len(estimates) == 4 * len(true)
     for district, percent, n_prices, estimate in estimates:

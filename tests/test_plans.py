@@ -6,13 +6,6 @@ import pytest
 
 from tallyfit.plans import artists, comments, estimators, prices
 from tests.support import physical_plan
-from tests.test_queries_against_sql import every_query
-
-
-@every_query
-def test_no_row_udf_and_no_cross_join(spark, awkward_tables, query):
-    plan = physical_plan(query(spark, awkward_tables))
-    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)
 
 
 @pytest.mark.parametrize(

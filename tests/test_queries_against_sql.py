@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns what DuckDB does, on given and on awkward tables."""
 
+import re
+
 import pytest
 
 from tallyfit.plans import (
@@ -16,7 +18,7 @@ from tallyfit.plans import (
     strength,
     strength_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATED_IN_SQL = {
     prices.price_strict_check_job: prices_sql.PRICE_STRICT_CHECK,
@@ -68,8 +70,10 @@ every_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query:
 
 
 @every_query
-def test_given_tables(spark, tables, query):
-    assert_matches_sql(query(spark, tables), STATED_IN_SQL[query], tables)
+def test_given_tables_without_row_udf_or_cross_join(spark, tables, query):
+    result = query(spark, tables)
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", physical_plan(result))
+    assert_matches_sql(result, STATED_IN_SQL[query], tables)
 
 
 @every_query

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyfit.session import configured
 from tallyfit.sources import artist_exports, listing_exports, numeric_csv, storage
 from tallyfit.sources.comment_files import read_comment_csv
 from tallyfit.sources.multiline_csv import SPLIT_ABOVE_BYTES, read_records
@@ -25,11 +26,8 @@ def tiny_splits(spark):
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield
 
 
 def _random_texts(count):

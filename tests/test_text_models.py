@@ -29,7 +29,8 @@ from tests.support import assert_rows, read_rows
 )
 def test_tokenizer(spark, settings, expected):
     texts = [("The café don't a_b and 42 Привет theory",), (None,)]
-    tokens = text.WordTokenizer(**settings).transform(small_frame(spark, texts, "comment_text string"))
+    rows = small_frame(spark, texts, "comment_text string")
+    tokens = text.WordTokenizer(**settings).transform(rows)
     assert [row.tokens for row in tokens.collect()] == [expected.split(), []]
 
 
@@ -125,7 +126,8 @@ def topics(spark):
     """Made-up texts that each draw on the ten words of one of four topics."""
     rng = random.Random(0)
     lengths = [12] * 800 + [0, 1, 2500]
-    texts = [[f"{'abcd'[at % 4]}{rng.randrange(10)}" for _ in range(n)] for at, n in enumerate(lengths)]
+    words = [[f"{topic}{number}" for number in range(10)] for topic in "abcd"]
+    texts = [rng.choices(words[at % 4], k=length) for at, length in enumerate(lengths)]
     return small_frame(spark, enumerate([*texts, ["rare"], None]), "id int, tokens array<string>")
 
 
