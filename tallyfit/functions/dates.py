@@ -13,6 +13,6 @@ def utc_date(timestamp: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
-def elapsed(start: Column | str, end: Column | str) -> Column:
-    """The true time between two timestamps, which a change of the clocks does not affect."""
-    return (F.unix_micros(end) - F.unix_micros(start)) * F.lit(timedelta(microseconds=1))
+def microseconds(duration: timedelta) -> int:
+    """A duration in the unit of ``unix_micros``, whose differences ignore changes of the clocks."""
+    return duration // timedelta(microseconds=1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.ranking import top_k_per_group
+from tallyfit.session import configured
 from tallyfit.sources.storage import checkpointed
 
 SHORT_LIST = 256
@@ -18,11 +19,14 @@ def top_partners(rows: DataFrame, items: str, k: int, short_list: int = SHORT_LI
     meets a bounded number of others, and these meetings are summed before any shuffle. Longer
     lists are never unfolded item by item: see :func:`_with_long_lists`.
     """
-    lists = checkpointed(
+    weighted = (
         rows.groupBy(F.sort_array(F.array_distinct(items)).alias("items"))
         .agg(F.count("*").alias("copies"))
         .withColumn("size", F.array_size("items"))
     )
+    # Lists are few bytes but much work, so their partitions must not be merged by size.
+    with configured(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lists = checkpointed(weighted)
     shared = _count_shared(lists.where(F.col("size") <= short_list))
     shared = shared.where(F.col("item") != F.col("partner"))
     long_lists = lists.where(F.col("size") > short_list)

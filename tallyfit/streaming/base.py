@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyfit.session import configured
@@ -81,7 +82,8 @@ class StreamJob(ABC):
             if is_pending(result, batch_id):
                 result.replace(present(batch), progress=batch_id)
             else:
-                drain(batch)
+                # The batch's state is committed only if all its rows are read.
+                batch.write.format("noop").mode("append").save()
 
         return aggregate.writeStream.outputMode(mode).foreachBatch(publish)
 
@@ -94,6 +96,17 @@ def is_pending(table: VersionedTable, batch_id: int) -> bool:
     return committed != batch_id
 
 
-def drain(batch: DataFrame) -> None:
-    """Compute a batch for the sake of its state, which is committed only if all rows are read."""
-    batch.write.format("noop").mode("append").save()
+def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows unless the table already has them."""
+    if is_pending(table, batch_id):
+        table.append(rows, progress=batch_id)
+
+
+def archived_near(archive: VersionedTable, batch: DataFrame, reach: int = 0) -> DataFrame:
+    """The archived rows whose time ``at`` lies within ``reach`` of the span of a batch's times.
+
+    Times are integer microseconds: Parquet can skip files by those, but not by timestamps as Spark
+    writes them by default.
+    """
+    first, last = batch.agg(F.min("at"), F.max("at")).fillna(0).first()
+    return archive.read().where(F.col("at").between(first - reach, last + reach))

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfit.functions.dates import microseconds
 from tallyfit.ml import text
 from tallyfit.session import cached
 from tallyfit.sources import comment_files
 from tallyfit.sources.tables import LABELS
-from tallyfit.streaming.base import SMALL_STATE, StreamJob, is_pending
+from tallyfit.streaming.base import SMALL_STATE, StreamJob, append_once, archived_near
 
 # When a judgement may be stamped, relative to its comment. Both ends are included.
 EARLIEST_JUDGEMENT = timedelta(hours=-1)
 LATEST_JUDGEMENT = timedelta(days=7)
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 class IdfRefresh(StreamJob):
     """Document frequency and idf of every hash bucket. The state is one counter per bucket."""
@@ -49,12 +48,10 @@ class LabelJoin(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._pairs, self._archive = self._table("result"), self._table("archive")
-        self._earliest = EARLIEST_JUDGEMENT // _MICROSECOND
-        self._latest = LATEST_JUDGEMENT // _MICROSECOND
+        self._earliest = microseconds(EARLIEST_JUDGEMENT)
+        self._latest = microseconds(LATEST_JUDGEMENT)
 
     def _writer(self, comments: DataFrame, judgements: DataFrame) -> DataStreamWriter:
-        # Times are archived as integers because Parquet can skip files by those, and not by
-        # timestamps as Spark writes them by default.
         def events(rows: DataFrame, is_comment: bool, time: str, *payload: str) -> DataFrame:
             kind, micros = F.lit(is_comment).alias("is_comment"), F.unix_micros(time).alias("at")
             return rows.where(F.col(time).isNotNull()).select("id", kind, micros, *payload)
@@ -68,17 +65,13 @@ class LabelJoin(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # The archive is committed last, so a repeated batch never finds itself in it.
         with cached(batch):
-            if is_pending(self._pairs, batch_id):
-                self._pairs.append(self._new_pairs(batch).hint("rebalance"), progress=batch_id)
-            if is_pending(self._archive, batch_id):
-                self._archive.append(batch.hint("rebalance"), progress=batch_id)
+            append_once(self._pairs, self._new_pairs(batch).hint("rebalance"), batch_id)
+            append_once(self._archive, batch, batch_id)
 
     def _new_pairs(self, batch: DataFrame) -> DataFrame:
         if not self._archive.exists():
             return self._match(batch, batch)
-        first, last = batch.agg(F.min("at"), F.max("at")).fillna(0).first()
-        reach = max(-self._earliest, self._latest)
-        earlier = self._archive.read().where(F.col("at").between(first - reach, last + reach))
+        earlier = archived_near(self._archive, batch, reach=max(-self._earliest, self._latest))
         return self._match(batch, batch.unionByName(earlier)).unionByName(
             self._match(earlier, batch)
         )

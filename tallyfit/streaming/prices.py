@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyfit.functions.dates import elapsed, utc_date
-from tallyfit.functions.parsing import parse_decimal
+from tallyfit.functions.dates import microseconds, utc_date
+from tallyfit.functions.parsing import computed_once, parse_decimal
 from tallyfit.operators import moments
 from tallyfit.session import cached
 from tallyfit.sources.listings import price_statistics, priced
-from tallyfit.streaming.base import SMALL_STATE, StreamJob, drain, is_pending
+from tallyfit.streaming.base import SMALL_STATE, StreamJob, append_once, archived_near, is_pending
 
 LATE_AFTER = timedelta(hours=48)
 
+_DAY_KEYS = ["observed_day", "district"]
+
+# The 64-bit digest only has to tell apart rows of one listing received in the same microsecond.
+_FINGERPRINT = ["at", "listing_id", "digest"]
+
 
 class PriceMoments(StreamJob):
     """Count, mean and variance of all prices so far, per district and room type."""
@@ -31,71 +36,64 @@ class PriceMoments(StreamJob):
 
 
 class DailyPrices(StreamJob):
-    """Price statistics per UTC day of observation and district, from listings in arrival order.
+    """Price statistics per UTC day of observation and district.
 
     Redelivered rows, equal in every column, count once. A row received more than ``late_after``
     after it was observed is counted as late and set aside instead of changing its day.
 
-    Copies share their ``received_at``, so the watermark is on that column: rows are remembered
-    for ``disorder``, which is how far the stream may stray from the order of ``received_at``.
-    Days are merged in the result table, not held in state, so none ever closes or is withheld.
+    A watermark would drop rows that arrive out of order and hold back the last days, so there is
+    none. Days are merged in the result table, and past rows are remembered in an archive of
+    fingerprints. Copies share their ``received_at``, so a batch reads only the stretch of the
+    archive that it overlaps: next to nothing if rows arrive in order.
     """
 
     INPUTS = ("listings",)
-    # No result waits for the watermark, so old rows can be forgotten along with the next batch.
-    SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    KEYS = ("observed_day", "district")
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        late_after: timedelta = LATE_AFTER,
-        disorder: str = "1 day",
-    ):
+
+    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = LATE_AFTER):
         super().__init__(spark, folder)
-        self._is_late = elapsed("observed_at", "received_at") > F.lit(late_after)
-        self._disorder = disorder
-        self._days, self._late = self._table("days"), self._table("late")
+        self._late_after = microseconds(late_after)
+        self._days, self._late, self._seen = map(self._table, ("days", "late", "seen"))
 
     def _writer(self, listings: DataFrame) -> DataStreamWriter:
-        has_price = parse_decimal(F.col("price")).isNotNull()
-        # An aggregate, unlike dropDuplicates, thins out copies before the shuffle, so a row that is
-        # redelivered without end swamps no task. A row is new while it has been in only one batch.
-        return (
-            listings.where(F.col("observed_at").isNotNull() & has_price)
-            .withWatermark("received_at", self._disorder)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*listings.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-            .writeStream.outputMode("update")
-            .foreachBatch(self._store)
+        received = F.unix_micros("received_at")
+        is_late = received - F.unix_micros("observed_at") > self._late_after
+        # The hash function skips nulls, so it is also told where they are.
+        digest = F.xxhash64(*listings.columns, *map(F.isnull, listings.columns))
+        sightings = listings.where(F.col("observed_at").isNotNull()).select(
+            received.alias("at"),
+            "listing_id",
+            digest.alias("digest"),
+            utc_date(F.col("observed_at")).alias("observed_day"),
+            "district",
+            F.when(is_late, F.struct(*listings.columns)).alias("late_row"),
+            computed_once(parse_decimal(F.col("price"))).alias("amount"),
         )
+        return sightings.where(F.col("amount").isNotNull()).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_pending(self._days, batch_id):
-            drain(batch)
-            return
-        with cached(batch):
-            if is_pending(self._late, batch_id):
-                self._late.append(batch.where(self._is_late), progress=batch_id)
-            self._days.replace(self._merged_days(batch), progress=batch_id)
-
-    def _merged_days(self, batch: DataFrame) -> DataFrame:
+        fresh = batch.distinct()
+        if self._seen.exists():
+            fresh = fresh.join(archived_near(self._seen, batch), _FINGERPRINT, "left_anti")
+        # The archive is committed last, so a repeated batch never finds itself in it.
+        with cached(fresh):
+            if is_pending(self._days, batch_id):
+                self._days.replace(self._merged_days(fresh), progress=batch_id)
+            late = fresh.where(F.col("late_row").isNotNull()).select("late_row.*")
+            append_once(self._late, late.hint("rebalance"), batch_id)
+            append_once(self._seen, fresh.select(_FINGERPRINT), batch_id)
+
+    def _merged_days(self, fresh: DataFrame) -> DataFrame:
         days = (
-            batch.withColumn("observed_day", utc_date(F.col("observed_at")))
-            .withColumn("price", F.when(~self._is_late, parse_decimal(F.col("price"))))
-            .groupBy(*self.KEYS)
-            .agg(F.count_if(self._is_late).alias("n_late"), *moments.summary_of("price"))
+            fresh.withColumn("amount", F.when(F.col("late_row").isNull(), F.col("amount")))
+            .groupBy(_DAY_KEYS)
+            .agg(F.count("late_row").alias("n_late"), *moments.summary_of("amount"))
         )
         if not self._days.exists():
             return days
-        return moments.merge(days.unionByName(self._days.read()), self.KEYS, summed=["n_late"])
+        return moments.merge(days.unionByName(self._days.read()), _DAY_KEYS, summed=["n_late"])
 
     def result(self) -> DataFrame:
-        return self._days.read().select(*self.KEYS, "n_late", *price_statistics())
+        return self._days.read().select(*_DAY_KEYS, "n_late", *price_statistics())
 
     def late_rows(self) -> DataFrame:
         """The listings that were set aside, unchanged."""

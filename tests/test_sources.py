@@ -1,4 +1,4 @@
-"""Readers on files that the tests write, and the stored tables."""
+"""Readers and stored tables. All files, the damaged ones too, are made up for the tests."""
 
 import random
 from pathlib import Path

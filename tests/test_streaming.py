@@ -65,7 +65,7 @@ def test_price_moments(spark, tmp_path):
     assert_rows(feed.deliver([_sighting("20")]).result(), [(None, None, 5, 7.2, 63.7)])
 
 
-@pytest.mark.parametrize("stopped_after", ["late", "days"])
+@pytest.mark.parametrize("stopped_after", ["days", "late", "seen"])
 def test_daily_prices_drop_copies_and_set_late_rows_aside(spark, tmp_path, stopped_after):
     feed = Feed(spark, tmp_path, DailyPrices)
     just_in_time, late = _sighting("4", received=48), _sighting("9", received=48.01)
@@ -84,6 +84,20 @@ def test_daily_prices_drop_copies_and_set_late_rows_aside(spark, tmp_path, stopp
     assert_rows(job.late_rows().select("price"), [("9",), ("1",)])
 
 
+def test_daily_prices_lose_nothing_that_arrives_out_of_order(spark, tmp_path):
+    feed, early = Feed(spark, tmp_path, DailyPrices), _sighting("2", minimum_nights=1)
+    feed.deliver([early, _sighting("7", 1000, 1000)])
+    job = feed.deliver([early, _sighting("2", review_count=1), _sighting("5", 1, 1)])
+    assert_rows(job.result().select("n_prices", "mean_price"), [(3, 3.0), (1, 7.0)])
+
+
+def test_results_without_their_checkpoint_are_not_added_to(spark, tmp_path):
+    feed = Feed(spark, tmp_path, PriceMoments)
+    VersionedTable(spark, f"{tmp_path}/job/result").replace(spark.range(1), progress=5)
+    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+        feed.deliver([_sighting("1")])
+
+
 def test_a_tag_that_leads_no_batch_can_lead_the_chart(spark, tmp_path):
     def artists(prefix):
         return [{"tags_lastfm": ";".join([f"{prefix}{n}" for n in range(10)] * 3 + ["steady"] * 2)}]
