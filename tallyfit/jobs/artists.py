@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.operators import charts
-from tallyfit.sources import artist_exports
+from tallyfit.sources import artist_exports, storage
 from tallyfit.sources.tables import SCHEMAS
 from tallyfit.sources.versioned import VersionedTable
 
 
 def declare_artist_table(spark: SparkSession, table: str, location: str | None = None) -> None:
-    """Create the catalog table with its ten typed columns, or check those of an existing one."""
+    """Create the catalog table with its ten typed columns, or check those of an existing one.
+
+    Without a metastore, Spark forgets tables between runs but keeps their files. Such files are
+    adopted, provided that they hold artists.
+    """
     if not spark.catalog.tableExists(table):
-        schema = StructType.fromDDL(SCHEMAS["artists"])
+        if not location and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+        names = storage.list_names(spark, location) if location else []
+        has_files = any(not name.startswith(("_", ".")) for name in names)
+        schema = None if has_files else StructType.fromDDL(SCHEMAS["artists"])
         spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
-    elif spark.table(table).dtypes != list(artist_exports.COLUMN_TYPES.items()):
+    if spark.table(table).dtypes != list(artist_exports.COLUMN_TYPES.items()):
         raise ValueError(f"table {table} exists and is not an artist table")
 
 

@@ -1,14 +1,13 @@
 """Training examples, as a DataFrame and as cached blocks for algorithms that make many passes."""
 
 import math
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol
 from pyspark.sql import Column, DataFrame
@@ -95,6 +94,14 @@ def extended_sums(batch: RowBatch, factors: np.ndarray) -> np.ndarray:
     return np.column_stack([batch.weighted_sums(factors), factors.sum(axis=1)])
 
 
+class _Block(NamedTuple):
+    """Usable examples, their labels with one row per model, and how many others came with them."""
+
+    vectors: RowBatch
+    labels: np.ndarray
+    n_rejected: int
+
+
 class Blocks:
     """Examples packed into NumPy blocks that stay on the executors between passes.
 
@@ -113,11 +120,12 @@ class Blocks:
         n_tasks = 1 + n_values * n_models // _MIN_PRODUCTS_PER_TASK
         if n_tasks < blocks.getNumPartitions():
             blocks = blocks.coalesce(n_tasks)
-        self._filled, self._depth = blocks.filter(lambda block: block[1].size), _tree_depth(blocks)
+        self._filled = blocks.filter(lambda block: block.labels.size)
+        self._depth = _tree_depth(blocks)
 
     def sum(self, term: Callable[[RowBatch, np.ndarray], np.ndarray]) -> np.ndarray:
         """Add up ``term(vectors, labels)`` over all blocks. Absent labels are NaN."""
-        terms = self._filled.map(lambda block: term(RowBatch(*block[0]), block[1]))
+        terms = self._filled.map(lambda block: term(block.vectors, block.labels))
         return terms.treeReduce(np.add, self._depth)
 
 
@@ -134,15 +142,16 @@ def packed(examples: Examples) -> Iterator[Blocks]:
         for batch in batches:
             _, values, indices, *labels = batch.filter(batch["_usable"]).columns
             labels = np.stack([label.to_numpy(zero_copy_only=False) for label in labels])
-            block = (tuple(row_batch(values, indices, width)), labels, len(batch) - len(values))
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+            block = _Block(row_batch(values, indices, width), labels, len(batch) - len(values))
+            yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
 
     columns = examples.rows.withColumn("_usable", examples.usable()).select(
         "_usable",
         *vector.parts_where(F.col("_usable")),
         *[label.cast("double").alias(f"label_{at}") for at, label in enumerate(examples.labels)],
     )
-    blocks = columns.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+    pickled = columns.mapInArrow(pack, "block binary")
+    blocks = pickled.rdd.map(lambda row: cloudpickle.loads(row.block))
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield Blocks(blocks, width, len(examples.labels))
@@ -150,9 +159,9 @@ def packed(examples: Examples) -> Iterator[Blocks]:
         blocks.unpersist()
 
 
-def _profile(block: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _profile(block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts of rows and values, sums, and the minima of the features and of their negatives."""
-    batch, labels, n_rejected = RowBatch(*block[0]), block[1], block[2]
+    batch, labels, n_rejected = block
     known = (~np.isnan(labels)).astype(float)
     sums = [
         extended_sums(batch, known),

@@ -15,9 +15,10 @@ from tallyfit.functions.sql_text import quoted
 
 def summary_of(value: str) -> list[Column]:
     """Aggregates that summarise the non-null values of a column."""
-    n = F.count(value)
-    m2 = F.coalesce(F.var_pop(value) * n, F.lit(0.0))
-    return [n.alias("n"), F.avg(value).alias("mean"), m2.alias("m2")]
+    x = F.col(value).cast("double")
+    n = F.count(x)
+    m2 = F.coalesce(F.var_pop(x) * n, F.lit(0.0))
+    return [n.alias("n"), F.avg(x).alias("mean"), m2.alias("m2")]
 
 
 def deviation_of(value: str) -> Column:

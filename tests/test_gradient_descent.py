@@ -202,6 +202,16 @@ def test_the_grid_gives_the_loss_of_the_rows(spark, passes, width):
     assert len(passes) == 5 + 2
 
 
+def test_lost_blocks_are_packed_again(planted):
+    rows = planted.select(F.array("x1", "x2").alias("features"), "share")
+    with packed(Examples(rows, "features", [F.col("share")], 2)) as blocks:
+        loss = losses.LogLoss(blocks, max_grid_nodes=1)
+        _, before = loss(np.ones((1, 3)))
+        for stored in rows.sparkSession.sparkContext._jsc.getPersistentRDDs().values():
+            stored.unpersist(True)
+        np.testing.assert_array_equal(loss(np.ones((1, 3)))[1], before)
+
+
 def test_an_outlier_sends_the_descent_back_to_the_rows(spark, passes):
     rng = np.random.default_rng(0)
     x, y = rng.random((50, 3)), rng.random(50)
@@ -259,10 +269,10 @@ def test_columns_and_sql_score_alike_at_the_extremes(spark, width):
 
 
 def test_a_copy_takes_overrides_and_keeps_the_weights():
-    model = LinearDescentModel([1.0, 2.0], 3.0)
+    model = LinearDescentModel([1.0, 2.0], 3.0).setFeaturesCol("x")
     copy = model.copy({model.predictionCol: "guess"})
     assert (copy.weights, copy.bias, copy.getPredictionCol()) == ((1.0, 2.0), 3.0, "guess")
-    assert model.getPredictionCol() == "prediction"
+    assert (model.getPredictionCol(), copy.getFeaturesCol()) == ("prediction", "x")
 
 
 def test_a_model_is_not_loaded_as_the_other_kind(spark, tmp_path):

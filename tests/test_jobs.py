@@ -96,6 +96,15 @@ def test_the_artist_report_replaces_the_table(spark, run, tmp_path):
     )
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_loaded_again(spark, tmp_path):
+    export = write_files(tmp_path, export=f"{ARTIST_FIELDS}\n1,,A,,,,,,,")
+    artists.load_artists(spark, export, "forgotten")
+    spark.sql("DROP TABLE forgotten")
+    artists.declare_artist_table(spark, "forgotten")
+    assert spark.table("forgotten").count() == 1
+    assert artists.load_artists(spark, export, "forgotten").count() == 1
+
+
 def test_another_kind_of_table_is_not_overwritten(spark, tmp_path):
     spark.range(3).write.saveAsTable("unrelated")
     with pytest.raises(ValueError, match="not an artist table"):

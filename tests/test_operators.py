@@ -41,6 +41,11 @@ def test_merged_moments_of_too_few_values_are_null(spark):
     assert_rows(_merged_chunks(spark, [[4], [None]]), [(1, 4.0, 0.0, None)])
 
 
+def test_decimal_values_are_summarised_in_full_precision(spark):
+    rows = spark.range(3).selectExpr("decimal(id * id) AS x")
+    assert_rows(moments.summarize(rows, "x"), [(3, 5 / 3, 26 / 3)])
+
+
 def test_merged_variance_survives_a_huge_mean(spark):
     rng = random.Random(0)
     chunks = [[1e9 + rng.gauss(0, 1) for _ in range(rng.randrange(1, 9))] for _ in range(200)]

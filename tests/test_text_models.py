@@ -14,6 +14,7 @@ from tallyfit.ml.comment_models import MeanWordVectors
 from tallyfit.ml.multilabel import MultiLabelClassifier
 from tallyfit.ml.skip_gram import SkipGram
 from tallyfit.plans import comments
+from tallyfit.session import configured
 from tallyfit.sources.tables import LABELS, read_table, small_frame
 from tests import brute_force
 from tests.support import assert_rows, read_rows
@@ -149,10 +150,12 @@ def test_vectors_depend_on_the_seed_and_not_on_partitioning(topics):
     assert fit(topics.repartition(3), seed=1) == fit(topics, seed=1) != fit(topics, seed=2)
 
 
-def test_a_vocabulary_too_large_to_broadcast_embeds_alike(topics):
-    model = SkipGram(vectorSize=8, tokensPerShard=4000).fit(topics)
-    joined = model.transform(topics, {model.broadcastBytes: 0})
-    assert_rows(joined, map(tuple, model.transform(topics).collect()))
+def test_a_vocabulary_too_large_to_broadcast_or_to_batch_embeds_alike(spark, topics):
+    estimator = SkipGram(vectorSize=8, tokensPerShard=4000)
+    expected = map(tuple, estimator.fit(topics).transform(topics).collect())
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        model = estimator.fit(topics, {estimator.broadcastBytes: 0})
+        assert_rows(model.transform(topics), expected, tolerance=1e-6)
 
 
 def test_word_vectors_predict_held_out_labels(spark, large_tables):
