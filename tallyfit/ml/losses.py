@@ -29,7 +29,7 @@ _MAX_GRID_WIDTH = 8
 _HEADROOMS = (2.5, 1.25)
 _MIN_REACH = 0.7
 
-type Pointwise = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+Pointwise = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class Loss(Protocol):

@@ -1 +1 @@
-"""DataFrame operators that know nothing about a particular table."""
+"""Operators from DataFrames to DataFrames. They neither read inputs nor store results."""

@@ -1,8 +1,10 @@
 """Session setup for the command line, and helpers for running work on a session."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,12 @@ DEFAULT_SETTINGS = {
 
 # Stored bytes per task: the least that pays for a task, and what a scan balances by itself.
 _SMALLEST_SHARE = 128 * 2**10
-_NATURAL_SHARE = 16 * 2**20
+_NATURAL_SHARE = 8 * 2**20
+
+_SETTINGS_LOCK = threading.RLock()
+
+A = TypeVar("A")
+B = TypeVar("B")
 
 
 def build_session(
@@ -35,18 +42,19 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply session settings for the length of a ``with`` block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @contextmanager
@@ -76,7 +84,7 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(n_tasks)
 
 
-def map_concurrently[A, B](
+def map_concurrently(
     spark: SparkSession, action: Callable[[A], B], arguments: Iterable[A]
 ) -> list[B]:
     """Run a few independent Spark actions side by side, under the caller's job group."""
