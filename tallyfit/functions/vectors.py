@@ -41,6 +41,15 @@ def log_loss(margin: Column, label: Column) -> Column:
     return F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """``F.round``, but through its slow decimal arithmetic only for near-ties and huge values."""
+    scaled = value * 10.0**decimals
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.49) & (F.abs(scaled) < 2.0**40)
+    # Adding zero turns -0.0 into 0.0.
+    quick = F.rint(scaled) / 10.0**decimals + 0.0
+    return F.when(is_clear, quick).otherwise(F.round(value, decimals))
+
+
 def array_dot_sql(array: str, weights: Sequence[float]) -> str:
     """SQL text for an array's dot product with constant weights; null for an invalid array."""
     if len(weights) <= UNROLLED_WIDTH:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.parsing import computed_once
+from tallyfit.functions.vectors import rounded
 from tallyfit.ml import training
 from tallyfit.ml.gradient_descent import (
     DescentEstimator,
@@ -166,7 +167,7 @@ def mean_gradient(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _judged_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The known logistic model's margin, rounded so that equal scores tie on every platform."""
     rows = _rows(spark, sf_dir)
-    score = F.round(known_logistic_model().margin(rows), 6)
+    score = rounded(known_logistic_model().margin(rows), 6)
     return rows.select("segment", "outcome", computed_once(score).alias("score"))
 
 

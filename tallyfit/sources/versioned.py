@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfit.sources import storage
+from tallyfit.sources.tables import small_frame
+
+# The lowest and the highest value of some column, such as a time, among a set of rows.
+Span = tuple[int, int]
 
 
 class VersionedTable:
@@ -22,7 +26,7 @@ class VersionedTable:
         self._spark = spark
         self.folder = folder.rstrip("/")
         self._version = 0
-        self._commit: dict[str, Any] = {"parts": [], "schema": None, "progress": None}
+        self._commit: dict[str, Any] = {"parts": {}, "schema": None, "progress": None}
         self._written: list[storage.OwnFolder] = []
 
     def exists(self) -> bool:
@@ -33,17 +37,24 @@ class VersionedTable:
         """What the last writer recorded about its position, or None."""
         return self._latest()["progress"]
 
-    def read(self) -> DataFrame:
-        """The rows of the latest commit."""
+    def read(self, overlapping: Span | None = None) -> DataFrame:
+        """The rows of the latest commit, less those appended with a span off ``overlapping``."""
         commit = self._latest()
         if not commit["parts"]:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*[f"{self.folder}/{part}" for part in commit["parts"]])
-
-    def append(self, rows: DataFrame, progress: Any = None) -> None:
+        paths = [
+            f"{self.folder}/{name}"
+            for name, span in commit["parts"].items()
+            if not (overlapping and span and (span[1] < overlapping[0] or span[0] > overlapping[1]))
+        ]
+        schema = StructType.fromJson(commit["schema"])
+        if not paths:
+            return small_frame(self._spark, [], schema.toDDL())
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def append(self, rows: DataFrame, progress: Any = None, span: Span | None = None) -> None:
         """Add rows, and record ``progress`` (any JSON value) in the same commit."""
-        self._write(rows, self._latest()["parts"], progress, partition_by=())
+        self._write(rows, self._latest()["parts"], progress, span=span)
 
     def replace(
         self, rows: DataFrame, progress: Any = None, partition_by: Sequence[str] = ()
@@ -55,19 +66,24 @@ class VersionedTable:
         """
         previous = self._latest()["parts"]
         outdated = [part for part in self._written if part.name not in previous]
-        self._write(rows, [], progress, partition_by)
+        self._write(rows, {}, progress, partition_by=partition_by)
         for part in outdated:
             part.remove()
             self._written.remove(part)
 
     def _write(
-        self, rows: DataFrame, kept: list[str], progress: Any, partition_by: Sequence[str]
+        self,
+        rows: DataFrame,
+        kept: dict[str, Span | None],
+        progress: Any,
+        span: Span | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         part = storage.OwnFolder(self._spark, self.folder, "rows")
         rows.write.partitionBy(*partition_by).parquet(part.path)
         self._written.append(part)
         commit = {
-            "parts": [*kept, part.name],
+            "parts": {**kept, part.name: span},
             "schema": rows.schema.jsonValue(),
             "progress": progress,
         }

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyfit.session import configured
 from tallyfit.sources import storage
 from tallyfit.sources.tables import SCHEMAS
-from tallyfit.sources.versioned import VersionedTable
+from tallyfit.sources.versioned import Span, VersionedTable
 
 # For a state of a thousand rows or so, whatever the input: tasks send it only partial sums, and
 # every further partition would cost a few checkpoint files per batch.
@@ -96,17 +96,23 @@ def is_pending(table: VersionedTable, batch_id: int) -> bool:
     return committed != batch_id
 
 
-def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+def append_once(
+    table: VersionedTable, rows: DataFrame, batch_id: int, span: Span | None = None
+) -> None:
     """Append a batch's rows unless the table already has them."""
     if is_pending(table, batch_id):
-        table.append(rows, progress=batch_id)
+        table.append(rows, progress=batch_id, span=span)
 
 
-def archived_near(archive: VersionedTable, batch: DataFrame, reach: int = 0) -> DataFrame:
-    """The archived rows whose time ``at`` lies within ``reach`` of the span of a batch's times.
+def time_span(batch: DataFrame) -> Span:
+    """The first and the last time ``at`` of a batch.
 
-    Times are integer microseconds: Parquet can skip files by those, but not by timestamps as Spark
-    writes them by default.
+    Times are integer microseconds: Parquet can skip row groups by those, but not by timestamps as
+    Spark writes them by default.
     """
-    first, last = batch.agg(F.min("at"), F.max("at")).fillna(0).first()
-    return archive.read().where(F.col("at").between(first - reach, last + reach))
+    return tuple(batch.agg(F.min("at"), F.max("at")).fillna(0).first())
+
+
+def archived_within(archive: VersionedTable, span: Span) -> DataFrame:
+    """The archived rows whose time lies in a span. Other batches' files are not even opened."""
+    return archive.read(overlapping=span).where(F.col("at").between(*span))

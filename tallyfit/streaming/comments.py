@@ -11,7 +11,7 @@ from tallyfit.ml import text
 from tallyfit.session import cached
 from tallyfit.sources import comment_files
 from tallyfit.sources.tables import LABELS
-from tallyfit.streaming.base import SMALL_STATE, StreamJob, append_once, archived_near
+from tallyfit.streaming.base import SMALL_STATE, StreamJob, append_once, archived_within, time_span
 
 # When a judgement may be stamped, relative to its comment. Both ends are included.
 EARLIEST_JUDGEMENT = timedelta(hours=-1)
@@ -65,13 +65,15 @@ class LabelJoin(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # The archive is committed last, so a repeated batch never finds itself in it.
         with cached(batch):
-            append_once(self._pairs, self._new_pairs(batch).hint("rebalance"), batch_id)
-            append_once(self._archive, batch, batch_id)
+            span = time_span(batch)
+            append_once(self._pairs, self._new_pairs(batch, *span).hint("rebalance"), batch_id)
+            append_once(self._archive, batch, batch_id, span)
 
-    def _new_pairs(self, batch: DataFrame) -> DataFrame:
+    def _new_pairs(self, batch: DataFrame, first: int, last: int) -> DataFrame:
         if not self._archive.exists():
             return self._match(batch, batch)
-        earlier = archived_near(self._archive, batch, reach=max(-self._earliest, self._latest))
+        reach = max(-self._earliest, self._latest)
+        earlier = archived_within(self._archive, (first - reach, last + reach))
         return self._match(batch, batch.unionByName(earlier)).unionByName(
             self._match(earlier, batch)
         )

@@ -11,7 +11,14 @@ from tallyfit.functions.parsing import computed_once, parse_decimal
 from tallyfit.operators import moments
 from tallyfit.session import cached
 from tallyfit.sources.listings import price_statistics, priced
-from tallyfit.streaming.base import SMALL_STATE, StreamJob, append_once, archived_near, is_pending
+from tallyfit.streaming.base import (
+    SMALL_STATE,
+    StreamJob,
+    append_once,
+    archived_within,
+    is_pending,
+    time_span,
+)
 
 LATE_AFTER = timedelta(hours=48)
 
@@ -71,16 +78,16 @@ class DailyPrices(StreamJob):
         return sightings.where(F.col("amount").isNotNull()).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
+        fresh, span = batch.distinct(), time_span(batch)
         if self._seen.exists():
-            fresh = fresh.join(archived_near(self._seen, batch), _FINGERPRINT, "left_anti")
+            fresh = fresh.join(archived_within(self._seen, span), _FINGERPRINT, "left_anti")
         # The archive is committed last, so a repeated batch never finds itself in it.
         with cached(fresh):
             if is_pending(self._days, batch_id):
                 self._days.replace(self._merged_days(fresh), progress=batch_id)
             late = fresh.where(F.col("late_row").isNotNull()).select("late_row.*")
             append_once(self._late, late.hint("rebalance"), batch_id)
-            append_once(self._seen, fresh.select(_FINGERPRINT), batch_id)
+            append_once(self._seen, fresh.select(_FINGERPRINT), batch_id, span)
 
     def _merged_days(self, fresh: DataFrame) -> DataFrame:
         days = (

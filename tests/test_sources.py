@@ -141,6 +141,14 @@ def test_a_versioned_table_can_be_rewritten_from_itself(spark, tmp_path):
     assert_rows(reopened.read(), [(0,), (10,), (50,)])
 
 
+def test_appended_rows_are_skipped_by_their_span(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for start in (0, 10, 20):
+        table.append(spark.range(start, start + 2), span=(start, start + 1))
+    assert_rows(table.read(overlapping=(1, 10)), [(0,), (1,), (10,), (11,)])
+    assert table.read(overlapping=(2, 9)).select("id").collect() == []
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(2), progress=1)

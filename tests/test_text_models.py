@@ -122,6 +122,19 @@ def test_comments_are_the_mean_of_all_their_tokens(spark, any_tables):
     assert_rows(comments.word2vec_embed(spark, any_tables, seed=3), expected)
 
 
+def test_neighbours_are_the_nearest_of_the_learned_vectors(spark, tables):
+    words = comments.word2vec_fit(spark, tables).collect()
+    index = {row.word: at for at, row in enumerate(words)}
+    unit = np.array([row.vector / np.linalg.norm(row.vector) for row in words])
+    similarity = unit @ unit.T - 3 * np.eye(len(words))
+    best = -np.sort(-similarity)
+    found = comments.word2vec_neighbours(spark, tables).collect()
+    assert len({(row.word, row.neighbour) for row in found}) == len(found) == 10 * len(words)
+    for word, rank, neighbour, value, is_exact in found:
+        assert is_exact and abs(value - similarity[index[word], index[neighbour]]) < 1e-5
+        assert abs(value - best[index[word], rank - 1]) < 1e-5
+
+
 @pytest.fixture(scope="module")
 def topics(spark):
     """Made-up texts that each draw on the ten words of one of four topics."""
