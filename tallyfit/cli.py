@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,13 +117,23 @@ def _stream(
     return job.result()
 
 
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0].replace("``", "")
+
+
+def _add_choice(parser: argparse.ArgumentParser, choices: Mapping[str, object]) -> None:
+    """Add a ``name`` argument, and list what each choice does at the end of the help."""
+    parser.add_argument("name", choices=choices, metavar="name", help="one of the names below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {_summary(item)}" for name, item in choices.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, *operands: str) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(action).splitlines()[0]
-        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser = commands.add_parser(name, help=_summary(action), description=_summary(action))
         subparser.set_defaults(action=action, operands=[])
         for operand in operands:
             subparser.add_argument("operands", metavar=operand, action="append")
@@ -152,12 +162,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--seed", type=int, default=0, help="seed of the word vectors")
 
     query = command("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    _add_choice(query, named_queries())
     query.add_argument("tables_dir")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
 
     stream = command("stream", _stream)
-    stream.add_argument("name", choices=STREAM_JOBS, metavar="name", help="%(choices)s")
+    _add_choice(stream, STREAM_JOBS)
     stream.add_argument("job_dir", help="holds the checkpoint and the results")
     stream.add_argument("input_dirs", nargs="+")
     stream.add_argument("--models", nargs="+", default=[], help="saved models, for scoring jobs")

@@ -149,21 +149,25 @@ def fit_per_group(rows: DataFrame, features: Sequence[str], label: str, key: str
         triangles = dense_matrix(sums, (width + 1) * (width + 2) // 2)
         return list_array(solve(triangles, n_used.to_numpy()))
 
-    rows = rows.where(F.col(key).isNotNull() & all_present([*features, label]))
+    columns = [*features, label]
     status = (
         F.when(F.col("n_used") <= width, "too_few")
         .when(F.isnan(F.col("weights")[0]), "singular")
         .otherwise("fitted")
     )
-    models = checkpointed(
-        gram.column_gram(rows, [*features, label], [key])
-        .select(key, "n_used", solved("sums", "n_used").alias("weights"))
+    groups = checkpointed(
+        gram.column_gram(rows, columns, [key])
+        .select(key, *RowTally._fields, solved("sums", "n_used").alias("weights"))
         .withColumn("status", status)
         .withColumn("weights", F.when(F.col("status") == "fitted", F.col("weights")))
     )
+    RowTally(*groups.agg(*map(F.sum, RowTally._fields)).first()).report("least squares per group")
+    models = groups.where(F.col(key).isNotNull() & (F.col("n_used") > 0))
+
+    fitted = models.where(F.col("status") == "fitted").select(key, "n_used", "weights")
     prediction = _weighted(features, [f"weights[{at}]" for at in range(width)])
     errors = (
-        attach_group_values(rows, models.where(F.col("status") == "fitted"), key, size="n_used")
+        attach_group_values(rows.where(all_present(columns)), fitted, key, size="n_used")
         .groupBy(key)
         .agg(mean_absolute_error(prediction, F.col(label)).alias("mae"))
     )

@@ -10,14 +10,16 @@ from pyspark.ml.functions import array_to_vector
 
 from tallyfit.jobs.toxicity import CommentSets, run_studies
 from tallyfit.ml import text
-from tallyfit.ml.comment_models import MeanWordVectors
+from tallyfit.ml.comment_models import HashedTfIdf, MeanWordVectors
 from tallyfit.ml.multilabel import MultiLabelClassifier
 from tallyfit.ml.skip_gram import SkipGram
 from tallyfit.plans import comments
 from tallyfit.session import configured
 from tallyfit.sources.tables import LABELS, read_table, small_frame
 from tests import brute_force
-from tests.support import assert_rows, read_rows
+from tests.support import assert_rows, read_rows, write_tables
+
+COMMENT_TABLES = ("comments_train", "comments_test", "comments_test_labels")
 
 
 @pytest.mark.parametrize(
@@ -106,6 +108,18 @@ def test_no_comments_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
 
 
+def test_comments_without_any_known_word_are_still_classified(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        comments_train=[(str(at), f"word{at}", *[str(at % 2)] * 6) for at in range(4)],
+        comments_test=[("a", "word1"), ("b", None)],
+        comments_test_labels=[("a", *"111111"), ("b", *"000000")],
+    )
+    sets = CommentSets(*(read_table(spark, folder, name) for name in COMMENT_TABLES))
+    for study in run_studies(sets, [HashedTfIdf(), MeanWordVectors()]):
+        assert study.quality == [(label, 4, 2, 1, 0.5) for label in LABELS]
+
+
 def test_comments_are_the_mean_of_all_their_tokens(spark, any_tables):
     words = comments.word2vec_fit(spark, any_tables, seed=3).collect()
     uses = {word: n for word, n in brute_force.word_counts(any_tables).items() if n >= 5}
@@ -172,8 +186,7 @@ def test_a_vocabulary_too_large_to_broadcast_or_to_batch_embeds_alike(spark, top
 
 
 def test_word_vectors_predict_held_out_labels(spark, large_tables):
-    names = ("comments_train", "comments_test", "comments_test_labels")
-    train, *held_out = (read_table(spark, large_tables, name) for name in names)
+    train, *held_out = (read_table(spark, large_tables, name) for name in COMMENT_TABLES)
     sets = CommentSets(train.orderBy("id").limit(10_000), *held_out)
     (study,) = run_studies(sets, [MeanWordVectors()])
     assert np.mean([label.auc for label in study.quality]) >= 0.83
