@@ -1,6 +1,7 @@
 """Text files as numbered lines. Files of any size are read in parallel splits."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,41 +10,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """Read ``file``, ``modified_at``, ``split``, ``line`` and ``position`` for every line.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``file``, ``modified_at``, ``line`` and ``position`` for every line.
 
     ``position`` is 0 for a file's first line and grows, with gaps, in the order of the lines.
-    ``split`` is the byte at which the part of the file that holds the line begins. Lines end at
-    ``separator``, or by default at LF, CR or both.
     """
+
+    def number(lines: pa.RecordBatch, first: int) -> pa.RecordBatch:
+        return lines.append_column("position", pa.array(np.arange(first, first + len(lines))))
+
+    schema = "file string, modified_at timestamp, line string, position bigint"
+    return map_line_runs(spark, path, number, schema)
+
+
+def map_line_runs(
+    spark: SparkSession,
+    path: str,
+    work: Callable[[pa.RecordBatch, int], pa.RecordBatch],
+    schema: str,
+    separator: str | None = None,
+) -> DataFrame:
+    """Call ``work`` on batches of consecutive lines of one file, with the first one's position.
+
+    Lines end at ``separator``, or by default at LF, CR or both. They are counted as they pass,
+    which a window could only do after a shuffle. A split holds the lines that begin after its
+    first byte and no later than the next split's, so counting up from that byte never reaches the
+    next split's positions.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, position = None, 0
+        for batch in batches:
+            files, splits = batch["file"], batch["split"].to_numpy()
+            other_file = pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero(other_file | (splits[1:] != splits[:-1])) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+                split = (files[start].as_py(), int(splits[start]))
+                if split != current:
+                    current, position = split, split[1] + (split[1] > 0)
+                yield work(batch[start:end].drop_columns("split"), position)
+                position += end - start
+
     lines = spark.read.text(path, lineSep=separator).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
-    return lines.mapInArrow(
-        _number_lines,
-        "file string, modified_at timestamp, split bigint, line string, position bigint",
-    )
-
-
-def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the lines of each split as they pass, which a window could only do after a shuffle.
-
-    A split holds the lines that begin after its first byte and no later than the next split's
-    first byte. Counting up from that byte therefore never reaches the next split's numbers.
-    """
-    current, position = None, 0
-    for batch in batches:
-        files, splits = batch["file"], batch["split"].to_numpy()
-        other_file = pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False)
-        starts = [0, *(np.flatnonzero(other_file | (splits[1:] != splits[:-1])) + 1)]
-        positions = np.empty(len(batch), np.int64)
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            split = (files[start].as_py(), int(splits[start]))
-            if split != current:
-                current, position = split, split[1] + (split[1] > 0)
-            positions[start:end] = np.arange(position, position + end - start)
-            position += end - start
-        yield batch.append_column("position", pa.array(positions))
+    return lines.mapInArrow(runs, schema)
