@@ -18,7 +18,7 @@ from tallyfit.plans import (
     strength,
     strength_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, write_tables
 
 STATED_IN_SQL = {
     prices.price_strict_check_job: prices_sql.PRICE_STRICT_CHECK,
@@ -88,3 +88,21 @@ def test_empty_tables(spark, empty_tables, query):
             query(spark, empty_tables)
     else:
         assert_matches_sql(query(spark, empty_tables), STATED_IN_SQL[query], empty_tables)
+
+
+@pytest.mark.parametrize("query", [artists.top_artists_of_top_tags, artists.top_artists_per_tag])
+def test_the_chart_floor_keeps_every_contender_amid_ties_and_copies(spark, tmp_path, query):
+    rows = [
+        {
+            "mbid": str(at),
+            "artist_lastfm": f"name{at % 700}" if at % 50 else None,
+            "tags_lastfm": "niche;broad" if at % 9 < 3 else "broad",
+            "listeners_lastfm": at % 9 * 10 if at % 11 else None,
+        }
+        for at in range(3000)
+    ]
+    star = {**rows[1], "mbid": "star", "listeners_lastfm": 999}
+    folder = write_tables(tmp_path, artists=rows + [star] * 1500)
+    chart = query(spark, folder)
+    assert re.search(r"listeners_lastfm#\d+ >= ", physical_plan(chart))
+    assert_matches_sql(chart, STATED_IN_SQL[query], folder)
