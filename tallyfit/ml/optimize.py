@@ -4,7 +4,7 @@ Coefficients have one row per model, and all models advance together so that the
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -88,6 +88,23 @@ def minimize_log_loss(loss: LogLoss, penalty: float, max_iter: int, tolerance: f
     return Minimum(in_original_units(points), [search.n_iterations for search in searches])
 
 
+def minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    curvature: np.ndarray,
+    max_iter: int,
+    tolerance: float,
+) -> np.ndarray:
+    """Minimise a smooth function, given as its value and gradient, by L-BFGS.
+
+    ``curvature`` is a rough guess at the diagonal of the Hessian.
+    """
+    search = _Search(start, curvature, max_iter, tolerance)
+    while not search.done:
+        search.advance(*objective(search.trial))
+    return search.point
+
+
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
     """Without BLAS, whose threads would keep spinning between these brief calls."""
     return np.einsum("i,i", left, right)

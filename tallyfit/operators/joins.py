@@ -11,6 +11,17 @@ ROWS_PER_TASK = 1_000_000
 _MAX_HOT_KEYS = 100_000
 
 
+def lookup_side(frame: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Store and measure the smaller side of a join, and broadcast it if it fits the limit.
+
+    Beyond the limit the join shuffles, and because this side is a plain scan by then, adaptive
+    execution can split the hot keys of the other.
+    """
+    frame = checkpointed(frame)
+    n_bytes = frame.agg(F.sum(_row_bytes(frame))).first()[0] or 0
+    return F.broadcast(frame) if n_bytes <= broadcast_bytes else frame.hint("merge")
+
+
 def attach_group_values(
     rows: DataFrame,
     groups: DataFrame,

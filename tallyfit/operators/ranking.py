@@ -54,8 +54,9 @@ def number_rows(
     totals and numbers then see the same ranges, whichever executors are lost in between.
     """
     slot = F.col("_slot")
-    part = F.shiftright(slot, _INDEX_BITS).cast("int")
+    part = F.col("_part")
     ranged = checkpointed(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_part", F.shiftright(slot, _INDEX_BITS).cast("int"))
     sizes = ranged.groupBy(part).agg(F.count("*"), *map(F.sum, accumulated)).collect()
 
     amounts = np.zeros((1 + max((row[0] for row in sizes), default=0), 1 + len(accumulated)), int)
@@ -72,7 +73,9 @@ def number_rows(
     for column, offsets in zip(accumulated, sums):
         columns[column] = before(offsets) + F.sum(column).over(so_far)
         totals[column] = offsets[-1]
-    return Numbered(ranged.withColumns(columns).drop("_slot"), counts[-1], totals)
+    if accumulated:
+        ranged = ranged.repartitionById(len(amounts), part)
+    return Numbered(ranged.withColumns(columns).drop("_slot", "_part"), counts[-1], totals)
 
 
 def keys_at_positions(

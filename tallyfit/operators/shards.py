@@ -1,4 +1,4 @@
-"""Running NumPy work on matching pieces of two tables."""
+"""Running NumPy work on numbered pieces of tables."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+def deal_shards(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Bring together the rows that have the same integer ``shard``.
+
+    The caller numbers the shards consecutively. They are dealt to the tasks in turn; hashing would
+    give some tasks several shards and others none.
+    """
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_shards, max(n_partitions, 4 * spark.sparkContext.defaultParallelism))
+    return rows.repartitionById(n_tasks, "shard")
+
+
 def per_shard(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     left: DataFrame,
@@ -14,15 +26,8 @@ def per_shard(
     n_shards: int,
     schema: StructType | str,
 ) -> DataFrame:
-    """Call ``work`` on the rows of both sides that have the same integer ``shard``.
-
-    The caller sizes the shards to fit in a task's memory and numbers them consecutively. They are
-    dealt to the tasks in turn; hashing would give some tasks several shards and others none.
-    """
-    spark = left.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(n_shards, max(n_partitions, 4 * spark.sparkContext.defaultParallelism))
+    """Call ``work`` on both sides' rows of each shard. The caller sizes shards to fit in memory."""
     # Fresh column ids, or sides derived from one frame would be taken for an ambiguous self-join.
     right = right.toDF(*right.columns)
-    sides = [side.repartitionById(n_tasks, "shard").groupBy("shard") for side in (left, right)]
+    sides = [deal_shards(side, n_shards).groupBy("shard") for side in (left, right)]
     return sides[0].cogroup(sides[1]).applyInArrow(lambda one, other: work(one, other), schema)

@@ -57,6 +57,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.set(name, value)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and some more, which ``spark`` never sees."""
+    sibling = spark.newSession()
+    initial = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in memory or on disk for the length of a ``with`` block.

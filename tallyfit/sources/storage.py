@@ -1,12 +1,25 @@
 """Small file operations on whichever Hadoop file system a path names, and shared scratch space."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.session import sibling_session
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Scratch rows may hold long arrays. Small row groups keep the batches of their readers small.
+_SCRATCH_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
+
+_local_scratch: str | None = None
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -27,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, which means the same on every machine."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether a path is on the operating system's own file tree, not on HDFS or an object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"
@@ -82,17 +101,27 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._hadoop_path)
 
 
+def use_local_scratch(folder: str) -> None:
+    """Choose where single-machine sessions without ``spark.checkpoint.dir`` keep scratch data."""
+    global _local_scratch
+    _local_scratch = folder
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It gets a new folder that is removed
+    when the application ends, in its warehouse unless ``use_local_scratch`` chose another place.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tallyfit-")
+        parent = _local_scratch or spark.conf.get("spark.sql.warehouse.dir")
+        folder = OwnFolder(spark, parent, "scratch")
+        folder.remove_on_exit()
+        root = folder.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -109,3 +138,36 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared storage, where it outlives any executor."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+class ScratchTable:
+    """Frames computed one after the other into one Parquet table in shared scratch space.
+
+    Unlike a checkpoint, the table is read by column, has a known size and can be removed early.
+    The shuffle files behind each frame are freed as soon as it is written.
+    """
+
+    def __init__(self, *parts: DataFrame):
+        spark = parts[0].sparkSession
+        self._folder = OwnFolder(spark, shared_root(spark), "table")
+        self._folder.remove_on_exit()
+        writer = sibling_session(spark, _FREE_SHUFFLES)
+        view = self._folder.name.replace("-", "_")
+        shared_view = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
+        for part in parts:
+            part.createGlobalTempView(view)
+            try:
+                output = writer.table(shared_view).write.options(**_SCRATCH_OPTIONS)
+                output.parquet(self._folder.path, mode="append")
+            finally:
+                spark.catalog.dropGlobalTempView(view)
+        self.rows = spark.read.schema(parts[0].schema).parquet(self._folder.path)
+
+    def remove(self) -> None:
+        """Remove the files. ``rows`` cannot be read afterwards."""
+        self._folder.remove()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """A frame's rows as a scratch table that lasts as long as the application."""
+    return ScratchTable(frame).rows
