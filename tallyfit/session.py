@@ -1,12 +1,13 @@
 """Session setup for the command line, and helpers for running work on a session."""
 
-import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; any session can be passed to the library.
@@ -22,8 +23,6 @@ DEFAULT_SETTINGS = {
 _SMALLEST_SHARE = 128 * 2**10
 _NATURAL_SHARE = 8 * 2**20
 
-_SETTINGS_LOCK = threading.RLock()
-
 A = TypeVar("A")
 B = TypeVar("B")
 
@@ -40,33 +39,30 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block, one thread at a time."""
-    with _SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the settings of ``spark`` and some more, which ``spark`` never sees."""
     sibling = spark.newSession()
     initial = sibling.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if initial.get(name) != value:
-            sibling.conf.set(name, value)
+            # A session may carry settings of the whole application, which no session can change.
+            with suppress(AnalysisException):
+                sibling.conf.set(name, value)
+    for name, value in settings.items():
+        sibling.conf.set(name, value)
     return sibling
 
 
+def rebound(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same batch or stream in another session, under whose settings it then runs."""
+    view = f"frame_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in memory or on disk for the length of a ``with`` block.

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.session import sibling_session
+from tallyfit.session import rebound, sibling_session
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -152,15 +152,9 @@ class ScratchTable:
         self._folder = OwnFolder(spark, shared_root(spark), "table")
         self._folder.remove_on_exit()
         writer = sibling_session(spark, _FREE_SHUFFLES)
-        view = self._folder.name.replace("-", "_")
-        shared_view = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
         for part in parts:
-            part.createGlobalTempView(view)
-            try:
-                output = writer.table(shared_view).write.options(**_SCRATCH_OPTIONS)
-                output.parquet(self._folder.path, mode="append")
-            finally:
-                spark.catalog.dropGlobalTempView(view)
+            output = rebound(part, writer).write.options(**_SCRATCH_OPTIONS)
+            output.parquet(self._folder.path, mode="append")
         self.rows = spark.read.schema(parts[0].schema).parquet(self._folder.path)
 
     def remove(self) -> None:

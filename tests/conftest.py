@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Tiny inputs must still end up in several partitions, or merging them goes untested.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # A zone with daylight saving time shows any result that wrongly depends on the zone.

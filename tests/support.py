@@ -1,6 +1,7 @@
 """Writing small tables, and comparing results up to rounding."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -54,11 +55,9 @@ def read_rows(folder, table):
 def run_sql(sql, folder):
     """DuckDB's result over the tables in a folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pa.table(connection.sql(sql))
 
 
@@ -99,6 +98,19 @@ def assert_matches_sql(frame, sql, folder):
     assert_rows(_tuples(actual), _tuples(expected))
 
 
+@contextmanager
+def configured(spark, settings):
+    """Apply session settings for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 def physical_plan(frame):
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -12,9 +12,9 @@ from tallyfit.functions.csv_fields import raw_fields, unquote
 from tallyfit.functions.dates import utc_date
 from tallyfit.functions.tags import tag_list
 from tallyfit.functions.vectors import rounded
-from tallyfit.session import configured
 from tallyfit.sources.tables import small_frame
 from tests.awkward_rows import NO_NUMBERS, NUMBERS, TITLES, csv_record
+from tests.support import configured
 
 
 def _apply(spark, function, values, kind="string"):
