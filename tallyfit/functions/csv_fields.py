@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the match linear, and off the stack, for fields of any length.
 _FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+_CLEAN_FIELD = r'(?:(?:"[^"]*+")++|[^",][^,]*+)?+'
+_CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,]*+'
 
 
 def raw_fields(record: Column) -> Column:
@@ -22,6 +24,20 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every field that opens with a quote closes with one, right before its comma."""
+    return _consists_of(record, _CLEAN_FIELD)
+
+
+def ends_inside_quotes(record: Column) -> Column:
+    """Whether a field opens with a quote that is never closed."""
+    return ~_consists_of(record, _CLOSED_FIELD)
+
+
+def _consists_of(record: Column, field: str) -> Column:
+    return ~record.contains('"') | record.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
 def field_index(header: Column, name: str) -> Column:
     """Where ``name`` first stands among a header's unquoted fields, from 0; null if nowhere."""
     position = F.array_position(header, name)

@@ -1,13 +1,14 @@
-"""Artist exports: comma-split text with one header line and no quoting.
+"""Artist exports: comma-split text with one header line.
 
-Quotes are ordinary characters in this format, so a quoted comma shifts the later fields. The
-functions on *lines* take ``(file_id, line_id, exported_at, line)`` rows, where ``line_id`` orders
-the lines of a file.
+Quotes are ordinary characters in this format unless a load is told to honour them, so a quoted
+comma shifts the later fields. The functions on *lines* take ``(file_id, line_id, exported_at,
+line)`` rows, where ``line_id`` orders the lines of a file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.csv_fields import is_well_quoted, raw_fields, unquote
 from tallyfit.functions.parsing import computed_once, parse_as
 from tallyfit.operators.joins import attach_group_values
 from tallyfit.sources.tables import SCHEMAS
@@ -31,14 +32,28 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_artists(spark: SparkSession, path: str) -> DataFrame:
+def read_artists(spark: SparkSession, path: str, quote: bool = False) -> DataFrame:
     """One typed row for every non-empty line after the first of each file.
 
-    Extra fields are dropped, and missing or unreadable ones are null. Spark's CSV reader would
-    not do: it takes the first line that is not blank for the header and drops lines of spaces.
+    Extra fields are dropped, and missing or unreadable ones are null. With ``quote``, a field that
+    starts with a double quote runs to its closing quote, and :func:`broken_lines` are left out.
+    Spark's CSV reader would not do: it takes the first line that is not blank for the header and
+    drops lines of spaces.
     """
-    lines = read_export_lines(spark, path).where((F.col("line_id") > 0) & (F.col("line") != ""))
-    return _split(lines).select(*_typed_columns())
+    lines, line = _body(spark, path), F.col("line")
+    if not quote:
+        return _split(lines).select(*_typed_columns())
+    fields = computed_once(F.transform(raw_fields(line), unquote))
+    return lines.where(is_well_quoted(line)).withColumn("fields", fields).select(*_typed_columns())
+
+
+def broken_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines with a quoted field that never closes or is followed by anything but a comma."""
+    return _body(spark, path).where(~is_well_quoted(F.col("line")))
+
+
+def _body(spark: SparkSession, path: str) -> DataFrame:
+    return read_export_lines(spark, path).where((F.col("line_id") > 0) & (F.col("line") != ""))
 
 
 def _split(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyfit.functions.csv_fields import field_index, raw_fields, unquote
 from tallyfit.functions.parsing import parse_as, parse_decimal
 from tallyfit.operators import moments
 from tallyfit.operators.joins import attach_group_values
-from tallyfit.sources.multiline_csv import SPLIT_ABOVE_BYTES, read_csv
+from tallyfit.sources.multiline_csv import read_csv
 
 # The price is the tenth field of an export in the usual layout.
 PRICE_INDEX = 9
@@ -37,14 +37,14 @@ REQUIRED_FIELDS = ("title", "district", "price")
 
 
 def read_prices(
-    spark: SparkSession, path: str, index: int = PRICE_INDEX, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: str, index: int = PRICE_INDEX, multi_line: bool = True
 ) -> DataFrame:
     """One ``price`` per non-empty record of the files, by position; null where it is no number.
 
     Headers are not treated specially: their price is simply unreadable.
     """
     schema = ", ".join(f"field_{position} string" for position in range(index + 1))
-    fields = read_csv(spark, path, schema, options={}, split_above=split_above)
+    fields = read_csv(spark, path, schema, options={}, multi_line=multi_line)
     price = parse_decimal(F.col(f"field_{index}"))
     # In a file with CR LF endings, an empty line is read as a lone CR.
     is_empty = F.col("field_0").eqNullSafe("\r") & price.isNull()
@@ -100,12 +100,15 @@ def check_prices(records: DataFrame, column: str = "price") -> DataFrame:
     """Judge each file as a whole: one value that is no number refuses it.
 
     Returns ``file_id``, ``status`` (``no_price_column``, ``bad_value`` or ``ok``),
-    ``first_bad_record_id`` and, for accepted files only, the summary of the column.
+    ``first_bad_record_id`` and, for accepted files only, the summary of the column. The struct
+    ``by_position`` is the summary that :func:`read_prices` would give for the file.
     """
     is_data = ~F.col("is_header") & F.col("indexes")[0].isNotNull()
     files = (
         _named_fields(records, [column])
         .withColumn(column, F.when(is_data, parse_decimal(F.col(column))))
+        .withColumn("tenth", unquote(F.get("fields", PRICE_INDEX)))
+        .withColumn("tenth", parse_decimal(F.col("tenth")))
         .groupBy("file_id")
         .agg(
             F.bool_or(F.col("indexes")[0].isNotNull()).alias("has_column"),
@@ -113,6 +116,7 @@ def check_prices(records: DataFrame, column: str = "price") -> DataFrame:
                 "first_bad_record_id"
             ),
             *moments.summary_of(column),
+            F.struct(*moments.summary_of("tenth")).alias("by_position"),
         )
     )
     status = (
@@ -121,7 +125,8 @@ def check_prices(records: DataFrame, column: str = "price") -> DataFrame:
         .otherwise("ok")
     )
     summary = [F.when(status == "ok", F.col(name)).alias(name) for name in ("n", "mean", "m2")]
-    return files.select("file_id", status.alias("status"), "first_bad_record_id", *summary)
+    verdict = "file_id", status.alias("status"), "first_bad_record_id"
+    return files.select(*verdict, *summary, "by_position")
 
 
 def type_records(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """All-numeric CSV files with one header line, and the CSV file of predictions."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.sql_text import quoted
 from tallyfit.operators.ranking import number_rows
 from tallyfit.operators.usable import all_present
+from tallyfit.sources import storage
 from tallyfit.sources.text_lines import read_lines
 
 _PREDICTION_SCHEMA = "row_id bigint, prediction double"
@@ -33,12 +35,12 @@ def read_numeric_csv(
     The first line of each file is skipped whatever it looks like. A line is ``accepted`` if it
     has exactly these fields and all are finite numbers; otherwise its values are null. With
     ``strict``, reading such a line fails the job and names its row. With ``by_line`` the files
-    hold no ids, and rows are numbered from 0 in the order of file names and lines.
+    hold no ids, and all lines, even blank ones, are numbered from 1 in the order of the files.
     """
     values = ", ".join([*(f"{quoted(name)} double" for name in columns), "_surplus string"])
     if by_line:
-        body = read_lines(spark, path).where((F.col("position") > 0) & (F.trim("line") != ""))
-        numbered = number_rows(body, ["file", "position"], "row_id").rows
+        body = read_lines(spark, path).where(F.col("position") > 0)
+        numbered = number_rows(body, ["file", "position"], "row_id", start=1).rows
         lines = numbered.select("row_id", F.inline(F.array(F.from_csv("line", values))))
     else:
         lines = spark.read.csv(path, schema=f"row_id bigint, {values}", header=True)
@@ -52,15 +54,44 @@ def read_numeric_csv(
     )
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
+def write_predictions(predictions: DataFrame, path: str, by_line: bool = False) -> None:
     """Write ``row_id,prediction`` lines without a header, in order of ``row_id``.
 
-    The files are written in parallel and follow each other in the order of their names. An
-    existing path is refused.
+    With ``by_line`` a line holds only the prediction, and is blank if there is none. The files are
+    written in parallel and follow each other in the order of their names. An existing path is
+    refused.
     """
-    predictions.select("row_id", "prediction").orderBy("row_id").write.csv(path)
+    ordered = predictions.select("row_id", "prediction").orderBy("row_id")
+    if by_line:
+        ordered.selectExpr("coalesce(string(prediction), '')").write.text(path)
+    else:
+        ordered.write.csv(path)
+
+
+def read_predictions(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
+    """What :func:`write_predictions` wrote to ``path``, or to the last complete run in it."""
+    complete = (run for run in _runs(spark, path)[::-1] if storage.exists(spark, f"{run}/_SUCCESS"))
+    path = next(complete, path)
+    if not by_line:
+        return spark.read.csv(path, schema=_PREDICTION_SCHEMA, mode="FAILFAST")
+    lines = number_rows(read_lines(spark, path), ["file", "position"], "row_id", start=1).rows
+    return lines.selectExpr("row_id AS line_number", "double(nullif(line, '')) AS prediction")
+
+
+def free_output(spark: SparkSession, path: str, replace: bool) -> str:
+    """The folder that the next predictions for ``path`` go to.
+
+    Without ``replace`` that is ``path``, which must be free. With it, ``path`` holds numbered runs,
+    of which only the last complete one counts. So a rerun replaces the predictions all at once,
+    and a failed one leaves them as they were; earlier runs stay until their owner deletes them.
+    """
+    runs = _runs(spark, path)
+    if len(storage.list_names(spark, path)) > len(runs) if replace else storage.exists(spark, path):
+        raise FileExistsError(f"{path} already exists; only a folder of runs can be replaced")
+    number = int(runs[-1].rpartition("-")[2]) + 1 if runs else 1
+    return f"{path}/run-{number:06d}" if replace else path
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`write_predictions` wrote."""
-    return spark.read.csv(path, schema=_PREDICTION_SCHEMA, mode="FAILFAST")
+def _runs(spark: SparkSession, path: str) -> list[str]:
+    names = storage.list_names(spark, path)
+    return [f"{path}/{name}" for name in names if re.fullmatch(r"run-\d{6}", name)]

@@ -1,60 +1,41 @@
-"""Text files as numbered lines. Files of any size are read in parallel splits."""
+"""The rows of text files with their places in those files, numbered without any shuffle of text."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import lookup_side
+from tallyfit.session import rebound, sibling_session
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file``, ``modified_at``, ``line`` and ``position`` for every line.
-
-    ``position`` is 0 for a file's first line and grows, with gaps, in the order of the lines.
-    """
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
-    def number(lines: pa.RecordBatch, first: int) -> pa.RecordBatch:
-        return lines.append_column("position", pa.array(np.arange(first, first + len(lines))))
 
-    schema = "file string, modified_at timestamp, line string, position bigint"
-    return map_line_runs(spark, path, number, schema)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line``, with the columns of :func:`read_numbered`. Large files are read in splits."""
+    lines = read_numbered(spark, lambda reader: reader.text(path))
+    return lines.withColumnRenamed("value", "line")
 
 
-def map_line_runs(
-    spark: SparkSession,
-    path: str,
-    work: Callable[[pa.RecordBatch, int], pa.RecordBatch],
-    schema: str,
-    separator: str | None = None,
-) -> DataFrame:
-    """Call ``work`` on batches of consecutive lines of one file, with the first one's position.
+def read_numbered(spark: SparkSession, read: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The rows of a file scan, with ``file``, ``modified_at`` and ``position``.
 
-    Lines end at ``separator``, or by default at LF, CR or both. They are counted as they pass,
-    which a window could only do after a shuffle. A split holds the lines that begin after its
-    first byte and no later than the next split's, so counting up from that byte never reaches the
-    next split's positions.
+    ``position`` is 0 for a file's first row and grows, with gaps, in the order of the rows. A
+    first scan finds the running number at which each split starts. Counting up from the split's
+    first byte then never reaches the positions of the next split.
     """
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position = None, 0
-        for batch in batches:
-            files, splits = batch["file"], batch["split"].to_numpy()
-            other_file = pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False)
-            changes = np.flatnonzero(other_file | (splits[1:] != splits[:-1])) + 1
-            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-                split = (files[start].as_py(), int(splits[start]))
-                if split != current:
-                    current, position = split, split[1] + (split[1] > 0)
-                yield work(batch[start:end].drop_columns("split"), position)
-                position += end - start
-
-    lines = spark.read.text(path, lineSep=separator).select(
+    # Both scans must cut the files alike, even if executors come or go in between.
+    n_splits = spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism
+    reader = sibling_session(spark, {_LEAST_SPLITS: str(n_splits)}).read
+    scan = read(reader.option("recursiveFileLookup", True)).select(
+        "*",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_number"),
     )
-    return lines.mapInArrow(runs, schema)
+    rows = rebound(scan, spark)
+    starts = lookup_side(rows.groupBy("file", "_split").agg(F.min("_number").alias("_first")))
+    position = F.expr("_split + int(_split > 0) + _number - _first")
+    numbered = rows.join(starts, ["file", "_split"]).withColumn("position", position)
+    return numbered.drop("_split", "_number", "_first")

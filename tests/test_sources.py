@@ -7,16 +7,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyfit.session import configured
+from tallyfit.session import build_session
 from tallyfit.sources import artist_exports, listing_exports, numeric_csv, storage
 from tallyfit.sources.comment_files import read_comment_csv
-from tallyfit.sources.multiline_csv import SPLIT_ABOVE_BYTES, read_records
+from tallyfit.sources.multiline_csv import read_records
 from tallyfit.sources.text_lines import read_lines
-from tallyfit.sources.versioned import VersionedTable
+from tallyfit.sources.versioned import PARTS_PER_MERGE, VersionedTable
 from tests.awkward_rows import csv_record
-from tests.support import assert_rows, write_files
-
-whole_and_split = pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0])
+from tests.support import assert_rows, configured, physical_plan, write_files
 
 
 @pytest.fixture
@@ -48,22 +46,43 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path, tiny_splits):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_records_are_stitched_across_splits(spark, tmp_path, tiny_splits, ending):
+def test_records_come_back_as_they_were_written(spark, tmp_path, tiny_splits, ending):
     records = [csv_record([at, text]) for at, text in enumerate(_random_texts(300))]
     records[100:100] = ["", csv_record(["spans several splits", "line\n" * 500, "end"])]
+    records[200:200] = ["a lone field", '"with, a comma"']
     folder = write_files(tmp_path, big=ending.join(records) + ending)
     found = read_records(spark, folder).orderBy("record_id").collect()
-    assert [row.record for row in found] == records
+    assert [row.record for row in found] == [record for record in records if record]
 
 
-def test_a_file_that_ends_inside_quotes_is_refused(spark, tmp_path):
-    folder = write_files(tmp_path, cut='1,"whole"\n2,"cut off\n')
+@pytest.mark.parametrize(
+    ("text", "multi_line"),
+    [('1,"whole"\n2,"cut off\n', True), ('"cut,1\n2,3\n', True), ('1,"two\nlines"\n', False)],
+)
+def test_a_quote_that_stays_open_is_refused(spark, tmp_path, text, multi_line):
     with pytest.raises(PySparkException, match="unbalanced quotes"):
-        read_records(spark, folder).collect()
+        read_records(spark, write_files(tmp_path, cut=text), multi_line).collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("with_quote", [(10,), (10, 90)])
+def test_a_bare_quote_merges_no_records(spark, tmp_path, tiny_splits, multi_line, with_quote):
+    records = [f"{at},a title" + '" TV' * (at in with_quote) + f",{at}" for at in range(100)]
+    folder = write_files(tmp_path, export="\n".join(records))
+    prices = listing_exports.read_prices(spark, folder, index=2, multi_line=multi_line)
+    assert_rows(prices, [(float(at),) for at in range(100)])
+    assert (prices.rdd.getNumPartitions() == 1) == multi_line
+    found = read_records(spark, folder, multi_line).orderBy("record_id").collect()
+    assert [row.record for row in found] == records
+
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_header_is_known_after_a_blank_line_and_in_any_case(spark, tmp_path, multi_line):
+    folder = write_files(tmp_path, one="\nID,Text\n1,a\n")
+    assert_rows(read_comment_csv(spark, folder, "id string, text string", multi_line), [("1", "a")])
 
-@whole_and_split
-def test_comments_survive_the_round_trip(spark, tmp_path, tiny_splits, split_above):
+
+def test_comments_survive_the_round_trip(spark, tmp_path, tiny_splits):
     texts = _random_texts(400)
     lines = [csv_record([at, text, text]) for at, text in enumerate(texts)]
     folder = write_files(
@@ -73,24 +92,22 @@ def test_comments_survive_the_round_trip(spark, tmp_path, tiny_splits, split_abo
     )
     kept = [text if csv_record([text]) != text else text.strip(" \t") or None for text in texts]
     expected = [(str(at), text, text) for at, text in enumerate(kept)]
-    comments = read_comment_csv(spark, folder, split_above=split_above)
+    comments = read_comment_csv(spark, folder)
     assert comments.columns == ["id", "text", "last"]
     assert_rows(comments, [*expected, ("empty", "", None)])
 
 
-@whole_and_split
-def test_comment_files_must_agree_on_their_header(spark, tmp_path, split_above):
+def test_comment_files_must_agree_on_their_header(spark, tmp_path):
     folder = write_files(tmp_path, one="id,text\n1,a\n", two="text,id\nb,2\n")
     with pytest.raises(Exception, match="CSV header"):
-        read_comment_csv(spark, folder, split_above=split_above).collect()
+        read_comment_csv(spark, folder).collect()
 
 
-@whole_and_split
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_prices_are_read_by_position(spark, tmp_path, split_above, ending):
+def test_prices_are_read_by_position(spark, tmp_path, ending):
     records = ["id,price", '"a,\n""b""",5', 'c," 6 ",x', "", " ", "short", 'd,"1,250"', "e\\,7"]
     folder = write_files(tmp_path, export=ending.join(records))
-    prices = listing_exports.read_prices(spark, folder, index=1, split_above=split_above)
+    prices = listing_exports.read_prices(spark, folder, index=1)
     assert_rows(prices, [(5.0,), (6.0,), (7.0,), *[(None,)] * 4])
 
 
@@ -111,6 +128,20 @@ def test_artist_files_are_split_at_every_comma(spark, tmp_path):
     )
 
 
+def test_a_quoted_comma_shifts_fields_unless_quotes_are_honoured(spark, tmp_path):
+    broken = ['c,"never closed,x', 'd,"closed"early,x', 'e,"""']
+    lines = ["mbid", 'a,"B, ""C""",12" mix', *broken, '"b","","\\N",x\\', ","]
+    folder = write_files(tmp_path, export="\n".join(lines))
+    blind, honoured = (artist_exports.read_artists(spark, folder, x) for x in (False, True))
+    assert tuple(blind.where("mbid = 'a'").first())[:4] == ("a", '"B', ' ""C"""', '12" mix')
+    assert_rows(
+        honoured.select(honoured.columns[:4]),
+        [("a", 'B, "C"', '12" mix', None), ("b", None, None, "x\\"), (None,) * 4],
+    )
+    assert_rows(artist_exports.broken_lines(spark, folder).select("line"), zip(broken))
+    assert "Arrow" not in physical_plan(blind) + physical_plan(honoured)
+
+
 def test_numeric_files_lose_exactly_their_first_line(spark, tmp_path):
     body = f"0,1,2\n0,1,2\n{2**63 - 1},0.1,1e-300\n2,NaN,1\n3,,1\n4,1\n5,1,2,3\n6,x,1\n7,Inf,1\n"
     folder = write_files(tmp_path, one=body, two="0,1,2\n")
@@ -141,12 +172,18 @@ def test_a_versioned_table_can_be_rewritten_from_itself(spark, tmp_path):
     assert_rows(reopened.read(), [(0,), (10,), (50,)])
 
 
-def test_appended_rows_are_skipped_by_their_span(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    for start in (0, 10, 20):
-        table.append(spark.range(start, start + 2), span=(start, start + 1))
-    assert_rows(table.read(overlapping=(1, 10)), [(0,), (1,), (10,), (11,)])
-    assert table.read(overlapping=(2, 9)).select("id").collect() == []
+def test_appends_leave_files_alone_until_they_merge_into_one_part(spark, tmp_path):
+    def table():
+        return VersionedTable(spark, str(tmp_path), ["odd"], fold=lambda rows: rows.distinct())
+
+    files = set()
+    for size in range(PARTS_PER_MERGE):
+        table().append(spark.range(size).selectExpr("id % 2 AS odd", "id"))
+        earlier, files = files, set(table().read().inputFiles())
+        assert (earlier <= files) == (size < PARTS_PER_MERGE - 1)
+    assert len({Path(file).parent.parent for file in files}) == 1
+    assert len(table().unused_parts()) == PARTS_PER_MERGE - 1
+    assert_rows(table().read(), [(at % 2, at) for at in range(PARTS_PER_MERGE - 1)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -173,6 +210,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert storage.exists(spark, folder) and folder != storage.scratch_folder(spark, "trial")
 
 
+def test_a_scratch_table_leaves_the_session_and_other_files_alone(spark):
+    # Fetching a running session records even the settings that come too late to apply.
+    assert build_session(settings={"spark.driver.maxResultSize": "1g"}) is spark
+    settings, other = spark.conf.getAll, storage.stored(spark.range(1))
+    table = storage.ScratchTable(spark.range(2), spark.range(5, 6).repartition(2))
+    assert_rows(table.rows, [(0,), (1,), (5,)])
+    files = table.rows.inputFiles()
+    table.remove()
+    assert not any(storage.exists(spark, file) for file in files)
+    assert spark.conf.getAll == settings and other.count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
