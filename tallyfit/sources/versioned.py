@@ -6,24 +6,34 @@ then makes the rows and the job's progress visible together.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfit.sources import storage
-from tallyfit.sources.tables import small_frame
 
-# The lowest and the highest value of some column, such as a time, among a set of rows.
-Span = tuple[int, int]
+# When this many parts of one generation have been appended, they become one part of the next.
+PARTS_PER_MERGE = 8
 
 
 class VersionedTable:
-    """A table in ``folder`` with one writer at a time and any number of readers."""
+    """A table in ``folder`` with one writer at a time and any number of readers.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+    Parts are partitioned by ``partition_by``, so Spark prunes them by filters on those columns.
+    ``fold`` makes a table of changes: it combines the rows of one key whenever they are read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._spark, self._partition_by, self._fold = spark, partition_by, fold
         self.folder = folder.rstrip("/")
         self._version = 0
         self._commit: dict[str, Any] = {"parts": {}, "schema": None, "progress": None}
@@ -37,57 +47,68 @@ class VersionedTable:
         """What the last writer recorded about its position, or None."""
         return self._latest()["progress"]
 
-    def read(self, overlapping: Span | None = None) -> DataFrame:
-        """The rows of the latest commit, less those appended with a span off ``overlapping``."""
+    def read(self) -> DataFrame:
+        """The rows of the latest commit."""
         commit = self._latest()
         if not commit["parts"]:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        paths = [
-            f"{self.folder}/{name}"
-            for name, span in commit["parts"].items()
-            if not (overlapping and span and (span[1] < overlapping[0] or span[0] > overlapping[1]))
-        ]
-        schema = StructType.fromJson(commit["schema"])
-        if not paths:
-            return small_frame(self._spark, [], schema.toDDL())
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def append(self, rows: DataFrame, progress: Any = None, span: Span | None = None) -> None:
-        """Add rows, and record ``progress`` (any JSON value) in the same commit."""
-        self._write(rows, self._latest()["parts"], progress, span=span)
-
-    def replace(
-        self, rows: DataFrame, progress: Any = None, partition_by: Sequence[str] = ()
-    ) -> None:
+        return self._fold(self._read_parts(list(commit["parts"])))
+
+    def append(self, rows: DataFrame, progress: Any = None) -> None:
+        """Add rows, and record ``progress`` (any JSON value) in the same commit.
+
+        Earlier files stay untouched until a generation is full. So the number of parts, and of
+        times that a row is rewritten, grows only with the logarithm of the number of appends.
+        """
+        kept, generation = dict(self._latest()["parts"]), 0
+        while len(peers := [x for x in kept if kept[x] == generation]) == PARTS_PER_MERGE - 1:
+            rows = self._fold(rows.unionByName(self._read_parts(peers)))
+            kept = {name: kept[name] for name in kept if name not in peers}
+            generation += 1
+        self._write(rows.hint("rebalance", *self._partition_by), kept, progress, generation)
+
+    def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows``, which may be derived from this table, its whole content.
 
-        The previous version stays for readers that are still on it. Older ones are removed if
-        this object wrote them; those of earlier runs are left to the owner of the folder.
+        Appends never rewrite this base. ``replace(read(), progress())`` compacts a table fully.
         """
-        previous = self._latest()["parts"]
-        outdated = [part for part in self._written if part.name not in previous]
-        self._write(rows, {}, progress, partition_by=partition_by)
-        for part in outdated:
-            part.remove()
-            self._written.remove(part)
+        self._write(rows, {}, progress, generation=None)
+
+    def unused_parts(self) -> list[str]:
+        """The sub-folders that are no longer needed. Their owner may delete them between runs."""
+        names, used = storage.list_names(self._spark, self.folder), self._latest()["parts"]
+        return [f"{self.folder}/{x}" for x in names if x.startswith("rows-") and x not in used]
+
+    def _read_parts(self, names: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._commit["schema"])
+        reader, paths = self._spark.read.schema(schema), [f"{self.folder}/{x}" for x in names]
+        if not self._commit.get("is_partitioned"):
+            return reader.parquet(*paths)
+        parts = (reader.parquet(path).select(schema.names) for path in paths)
+        return reduce(DataFrame.union, parts)
 
     def _write(
-        self,
-        rows: DataFrame,
-        kept: dict[str, Span | None],
-        progress: Any,
-        span: Span | None = None,
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, kept: dict[str, int | None], progress: Any, generation: int | None
     ) -> None:
+        """Commit a new part. The previous version stays for readers that are still on it.
+
+        Older parts are removed if this object wrote them; it never removes those of earlier runs.
+        """
+        previous = self._latest()["parts"]
+        outdated = [part for part in self._written if part.name not in previous]
         part = storage.OwnFolder(self._spark, self.folder, "rows")
-        rows.write.partitionBy(*partition_by).parquet(part.path)
+        rows.write.partitionBy(*self._partition_by).parquet(part.path)
         self._written.append(part)
         commit = {
-            "parts": {**kept, part.name: span},
+            "parts": {**kept, part.name: generation},
             "schema": rows.schema.jsonValue(),
+            "is_partitioned": bool(self._partition_by),
             "progress": progress,
         }
         storage.create_text(self._spark, self._commit_path(self._version + 1), json.dumps(commit))
+        for part in outdated:
+            part.remove()
+            self._written.remove(part)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:012d}.json"

@@ -1,13 +1,21 @@
 """Charts kept current from streams of artists and of export lines."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyfit.operators import charts
 from tallyfit.operators.ranking import top_k
 from tallyfit.sources import artist_exports
-from tallyfit.streaming.base import StreamJob
+from tallyfit.streaming.base import LARGE_STATE, StreamJob
+
+# What is remembered of an artist's newest line. Unknown listeners are 0 and not counted.
+_FIGURES = "at bigint, line_id bigint, country_lastfm string, n_counted bigint, listeners bigint"
+_TOTALS = ("n_artists", "n_counted", "listeners")
 
 
 class TopTags(StreamJob):
@@ -18,6 +26,7 @@ class TopTags(StreamJob):
     """
 
     INPUTS = ("artists",)
+    SETTINGS = LARGE_STATE
 
     def _writer(self, artists: DataFrame) -> DataStreamWriter:
         return self._publish(charts.tag_uses(artists), "update", self._chart)
@@ -37,21 +46,55 @@ class CountryListeners(StreamJob):
     """Artists and listeners per country, by each artist's newest export line.
 
     The state holds one line per artist, the greatest by ``exported_at`` and ``line_id``, so a late
-    file cannot overwrite newer figures.
+    file cannot overwrite newer figures. A line that does takes the old figures off the totals and
+    adds its own, so a batch costs what it holds, however many artists are known.
     """
 
     INPUTS = ("artist_csv",)
+    SETTINGS = LARGE_STATE
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        figures = F.struct("exported_at", "line_id", "country_lastfm", "listeners_lastfm")
-        updates = artist_exports.accepted_updates(lines)
-        newest = updates.groupBy("mbid").agg(F.max(figures).alias("newest"))
-        return self._publish(newest, "complete", self._totals)
-
-    @staticmethod
-    def _totals(artists: DataFrame) -> DataFrame:
-        return (
-            charts.with_country(artists.select("newest.*"))
-            .groupBy("country_lastfm")
-            .agg(F.count("*").alias("n_artists"), F.sum("listeners_lastfm").alias("listeners"))
+        updates = artist_exports.accepted_updates(lines).selectExpr(
+            "mbid",
+            "unix_micros(exported_at) AS at",
+            "line_id",
+            "country_lastfm",
+            "bigint(listeners_lastfm IS NOT NULL) AS n_counted",
+            "bigint(coalesce(listeners_lastfm, 0)) AS listeners",
+        )
+        by_artist = updates.mapInPandas(_newest_lines, f"mbid string, {_FIGURES}").groupBy("mbid")
+        schema = ", ".join(["country_lastfm string", *(f"{name} bigint" for name in _TOTALS)])
+        changes = by_artist.applyInPandasWithState(
+            _changes, schema, _FIGURES, "update", GroupStateTimeout.NoTimeout
         )
+        return self._publish(changes, "update", self._totals)
+
+    def _totals(self, changes: DataFrame) -> DataFrame:
+        if self._table("result").exists():
+            changes = changes.unionByName(self._table("result").read())
+        sums = [F.sum(name).alias(name) for name in _TOTALS]
+        totals = charts.with_country(changes).groupBy("country_lastfm").agg(*sums)
+        return totals.where(F.col("n_artists") > 0)
+
+    def result(self) -> DataFrame:
+        listeners = F.when(F.col("n_counted") > 0, F.col("listeners")).alias("listeners")
+        return super().result().select("country_lastfm", "n_artists", listeners)
+
+
+def _newest_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out each artist's lines before the shuffle, so that a hot id overloads no task."""
+    for lines in batches:
+        yield lines.sort_values(["at", "line_id"]).drop_duplicates("mbid", keep="last")
+
+
+def _changes(
+    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Minus an artist's old figures and plus the new ones, if any line is newer."""
+    lines = (line[1:] for batch in batches for line in batch.to_numpy().tolist())
+    old, new = state.getOption, tuple(max(lines, key=lambda line: line[:2]))
+    if old is None or new[:2] > old[:2]:
+        state.update(new)
+        signed = [(1, new), (-1, old)] if old else [(1, new)]
+        rows = [(country, sign, sign * n, sign * total) for sign, (*_, country, n, total) in signed]
+        yield pd.DataFrame(rows, columns=["country_lastfm", *_TOTALS])

@@ -2,20 +2,32 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyfit.session import configured
+from tallyfit.functions.vectors import array_literal
+from tallyfit.session import rebound, sibling_session
 from tallyfit.sources import storage
 from tallyfit.sources.tables import SCHEMAS
-from tallyfit.sources.versioned import Span, VersionedTable
+from tallyfit.sources.versioned import VersionedTable
 
 # For a state of a thousand rows or so, whatever the input: tasks send it only partial sums, and
 # every further partition would cost a few checkpoint files per batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
 
+# For a state that grows with the input: it lives on disk, and a batch stores only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_MICROSECONDS_PER_DAY = 86_400 * 10**6
+
 # On a mounted disk, Spark's default way to rename checkpoint files can start a process per file.
 _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -59,18 +71,17 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until the input so far is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(*streams).trigger(**trigger)
         for_disk = _MOUNTED_CHECKPOINT if storage.is_mounted(self.spark, self.folder) else {}
-        # A query takes its own copy of the session's settings when it starts.
-        with configured(self.spark, {**for_disk, **self.SETTINGS}):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        session = sibling_session(self.spark, {**for_disk, **self.SETTINGS})
+        writer = self._writer(*(rebound(stream, session) for stream in streams)).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(*streams).awaitTermination()
 
-    def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}")
+    def _table(self, name: str, **layout: Any) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", **layout)
 
     def _publish(
         self, aggregate: DataFrame, mode: str, present: Callable[[DataFrame], DataFrame]
@@ -96,23 +107,19 @@ def is_pending(table: VersionedTable, batch_id: int) -> bool:
     return committed != batch_id
 
 
-def append_once(
-    table: VersionedTable, rows: DataFrame, batch_id: int, span: Span | None = None
-) -> None:
+def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless the table already has them."""
     if is_pending(table, batch_id):
-        table.append(rows, progress=batch_id, span=span)
-
+        table.append(rows, progress=batch_id)
 
-def time_span(batch: DataFrame) -> Span:
-    """The first and the last time ``at`` of a batch.
 
-    Times are integer microseconds: Parquet can skip row groups by those, but not by timestamps as
-    Spark writes them by default.
-    """
-    return tuple(batch.agg(F.min("at"), F.max("at")).fillna(0).first())
+def day_of(microseconds: Column) -> Column:
+    """The UTC ``day`` of a time, by which archives are partitioned."""
+    return F.floor(microseconds / _MICROSECONDS_PER_DAY).cast("int").alias("day")
 
 
-def archived_within(archive: VersionedTable, span: Span) -> DataFrame:
-    """The archived rows whose time lies in a span. Other batches' files are not even opened."""
-    return archive.read(overlapping=span).where(F.col("at").between(*span))
+def archived_near(archive: VersionedTable, batch: DataFrame, reach_days: int = 0) -> DataFrame:
+    """The archived rows within so many days of any in the batch. No other day's file is opened."""
+    days = [day for (day,) in batch.select("day").distinct().collect()]
+    near = {day + step for day in days for step in range(-reach_days, reach_days + 1)}
+    return archive.read().where(F.array_contains(array_literal(near, "int"), F.col("day")))

@@ -1,5 +1,6 @@
 """Streams of comments: term weights kept current, and pairing with judgements."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tallyfit.ml import text
 from tallyfit.session import cached
 from tallyfit.sources import comment_files
 from tallyfit.sources.tables import LABELS
-from tallyfit.streaming.base import SMALL_STATE, StreamJob, append_once, archived_within, time_span
+from tallyfit.streaming.base import SMALL_STATE, StreamJob, append_once, archived_near, day_of
 
 # When a judgement may be stamped, relative to its comment. Both ends are included.
 EARLIEST_JUDGEMENT = timedelta(hours=-1)
@@ -39,7 +40,7 @@ class LabelJoin(StreamJob):
 
     Either side may arrive first, and any time later. A stream-stream join would have to choose
     between a watermark, which loses such pairs, and state that grows forever. So past rows wait
-    in a Parquet archive instead. A batch reads only the stretch of it that its own timestamps can
+    in a Parquet archive instead. A batch reads only the days of it that its own timestamps can
     match, and the joins are batch joins, which Spark can broadcast or split around a hot id.
     """
 
@@ -47,7 +48,8 @@ class LabelJoin(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pairs, self._archive = self._table("result"), self._table("archive")
+        self._pairs = self._table("result")
+        self._archive = self._table("archive", partition_by=["day"])
         self._earliest = microseconds(EARLIEST_JUDGEMENT)
         self._latest = microseconds(LATEST_JUDGEMENT)
 
@@ -60,20 +62,19 @@ class LabelJoin(StreamJob):
         both = events(comments, True, "posted_at", "comment_text").unionByName(
             events(scored, False, "labelled_at", *LABELS), allowMissingColumns=True
         )
-        return both.writeStream.foreachBatch(self._store)
+        return both.select("*", day_of(F.col("at"))).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # The archive is committed last, so a repeated batch never finds itself in it.
         with cached(batch):
-            span = time_span(batch)
-            append_once(self._pairs, self._new_pairs(batch, *span).hint("rebalance"), batch_id)
-            append_once(self._archive, batch, batch_id, span)
+            append_once(self._pairs, self._new_pairs(batch), batch_id)
+            append_once(self._archive, batch, batch_id)
 
-    def _new_pairs(self, batch: DataFrame, first: int, last: int) -> DataFrame:
+    def _new_pairs(self, batch: DataFrame) -> DataFrame:
         if not self._archive.exists():
             return self._match(batch, batch)
-        reach = max(-self._earliest, self._latest)
-        earlier = archived_within(self._archive, (first - reach, last + reach))
+        reach = max(-EARLIEST_JUDGEMENT, LATEST_JUDGEMENT)
+        earlier = archived_near(self._archive, batch, math.ceil(reach / timedelta(days=1)))
         return self._match(batch, batch.unionByName(earlier)).unionByName(
             self._match(earlier, batch)
         )

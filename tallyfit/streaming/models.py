@@ -41,7 +41,7 @@ class LeastSquaresRefresh(StreamJob):
 
     def _weights(self, totals: DataFrame) -> DataFrame:
         ((n_used, n_rejected, sums),) = totals.collect()
-        (solved,) = least_squares.solve(np.array([sums]), np.array([n_used]))
+        (solved,) = least_squares.solve(np.array([sums]))
         weights = [None if np.isnan(weight) else weight for weight in solved]
         fit = least_squares.LinearFit(self._features, weights, RowTally(n_used, n_rejected))
         return fit.to_table(self.spark).coalesce(1)

@@ -11,17 +11,11 @@ from tallyfit.functions.parsing import computed_once, parse_decimal
 from tallyfit.operators import moments
 from tallyfit.session import cached
 from tallyfit.sources.listings import price_statistics, priced
-from tallyfit.streaming.base import (
-    SMALL_STATE,
-    StreamJob,
-    append_once,
-    archived_within,
-    is_pending,
-    time_span,
-)
+from tallyfit.streaming.base import StreamJob, append_once, archived_near, day_of
 
 LATE_AFTER = timedelta(hours=48)
 
+_ROOM_KEYS = ["district", "room_type"]
 _DAY_KEYS = ["observed_day", "district"]
 
 # The 64-bit digest only has to tell apart rows of one listing received in the same microsecond.
@@ -29,17 +23,25 @@ _FINGERPRINT = ["at", "listing_id", "digest"]
 
 
 class PriceMoments(StreamJob):
-    """Count, mean and variance of all prices so far, per district and room type."""
+    """Count, mean and variance of all prices so far, per district and room type.
+
+    A batch stores the summaries of its own groups, and they merge with the others when read.
+    """
 
     INPUTS = ("listings",)
-    SETTINGS = SMALL_STATE
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._groups = self._table("result", fold=lambda rows: moments.merge(rows, _ROOM_KEYS))
 
     def _writer(self, listings: DataFrame) -> DataStreamWriter:
-        keys = ["district", "room_type"]
-        summaries = moments.summarize(priced(listings), "price", keys)
-        return self._publish(
-            summaries, "complete", lambda batch: batch.select(*keys, *price_statistics())
-        )
+        def store(batch: DataFrame, batch_id: int) -> None:
+            append_once(self._groups, moments.summarize(batch, "price", _ROOM_KEYS), batch_id)
+
+        return priced(listings).select(*_ROOM_KEYS, "price").writeStream.foreachBatch(store)
+
+    def result(self) -> DataFrame:
+        return self._groups.read().select(*_ROOM_KEYS, *price_statistics())
 
 
 class DailyPrices(StreamJob):
@@ -50,8 +52,8 @@ class DailyPrices(StreamJob):
 
     A watermark would drop rows that arrive out of order and hold back the last days, so there is
     none. Days are merged in the result table, and past rows are remembered in an archive of
-    fingerprints. Copies share their ``received_at``, so a batch reads only the stretch of the
-    archive that it overlaps: next to nothing if rows arrive in order.
+    fingerprints. Copies share their ``received_at``, so a batch reads only the days of the
+    archive on which its own rows were received.
     """
 
     INPUTS = ("listings",)
@@ -59,7 +61,9 @@ class DailyPrices(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = LATE_AFTER):
         super().__init__(spark, folder)
         self._late_after = microseconds(late_after)
-        self._days, self._late, self._seen = map(self._table, ("days", "late", "seen"))
+        self._days = self._table("days", fold=lambda x: moments.merge(x, _DAY_KEYS, ["n_late"]))
+        self._late = self._table("late")
+        self._seen = self._table("seen", partition_by=["day"])
 
     def _writer(self, listings: DataFrame) -> DataStreamWriter:
         received = F.unix_micros("received_at")
@@ -68,6 +72,7 @@ class DailyPrices(StreamJob):
         digest = F.xxhash64(*listings.columns, *map(F.isnull, listings.columns))
         sightings = listings.where(F.col("observed_at").isNotNull()).select(
             received.alias("at"),
+            day_of(received),
             "listing_id",
             digest.alias("digest"),
             utc_date(F.col("observed_at")).alias("observed_day"),
@@ -78,26 +83,23 @@ class DailyPrices(StreamJob):
         return sightings.where(F.col("amount").isNotNull()).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, span = batch.distinct(), time_span(batch)
+        fresh = batch.distinct()
         if self._seen.exists():
-            fresh = fresh.join(archived_within(self._seen, span), _FINGERPRINT, "left_anti")
+            fresh = fresh.join(archived_near(self._seen, batch), _FINGERPRINT, "left_anti")
         # The archive is committed last, so a repeated batch never finds itself in it.
         with cached(fresh):
-            if is_pending(self._days, batch_id):
-                self._days.replace(self._merged_days(fresh), progress=batch_id)
+            append_once(self._days, self._daily_summaries(fresh), batch_id)
             late = fresh.where(F.col("late_row").isNotNull()).select("late_row.*")
-            append_once(self._late, late.hint("rebalance"), batch_id)
-            append_once(self._seen, fresh.select(_FINGERPRINT), batch_id, span)
+            append_once(self._late, late, batch_id)
+            append_once(self._seen, fresh.select(*_FINGERPRINT, "day"), batch_id)
 
-    def _merged_days(self, fresh: DataFrame) -> DataFrame:
-        days = (
+    @staticmethod
+    def _daily_summaries(fresh: DataFrame) -> DataFrame:
+        return (
             fresh.withColumn("amount", F.when(F.col("late_row").isNull(), F.col("amount")))
             .groupBy(_DAY_KEYS)
             .agg(F.count("late_row").alias("n_late"), *moments.summary_of("amount"))
         )
-        if not self._days.exists():
-            return days
-        return moments.merge(days.unionByName(self._days.read()), _DAY_KEYS, summed=["n_late"])
 
     def result(self) -> DataFrame:
         return self._days.read().select(*_DAY_KEYS, "n_late", *price_statistics())

@@ -11,7 +11,7 @@ from tallyfit.plans import comments, estimators
 from tallyfit.sources.tables import read_table
 from tallyfit.sources.versioned import VersionedTable
 from tallyfit.streaming.artists import CountryListeners, TopTags
-from tallyfit.streaming.base import read_stream
+from tallyfit.streaming.base import archived_near, read_stream
 from tallyfit.streaming.comments import IdfRefresh, LabelJoin
 from tallyfit.streaming.models import CommentScoring, LeastSquaresRefresh, VectorScoring
 from tallyfit.streaming.prices import DailyPrices, PriceMoments
@@ -121,6 +121,32 @@ def test_a_newer_line_moves_an_artist_and_a_late_one_does_not(spark, tmp_path):
     assert_rows(job.result(), [("FR", 1, 6), ("US", 1, None)])
 
 
+def test_one_line_changes_the_totals_by_two_rows_however_many_artists_are_known(spark, tmp_path):
+    sizes = []
+
+    class Watched(CountryListeners):
+        def _totals(self, changes):
+            rows = changes.collect()
+            sizes.append(len(rows))
+            return super()._totals(self.spark.createDataFrame(rows, changes.schema))
+
+    feed, settings = Feed(spark, tmp_path, Watched), spark.conf.getAll
+    feed.deliver([(2**62 + at, 1, START, f"{at},,,,UK,,,1,,") for at in range(300)])
+    job = feed.deliver([(2**62 + 8, 2, START, "7,,,,FR,,,5,,")])
+    assert sizes == [300, 2] and spark.conf.getAll == settings
+    assert_rows(job.result(), [("UK", 299, 299), ("FR", 1, 5)])
+
+
+def test_a_batch_opens_only_the_archived_days_it_can_match(spark, tmp_path):
+    archive = VersionedTable(spark, str(tmp_path), partition_by=["day"])
+    days = spark.range(30).selectExpr("id", "int(id) AS day")
+    archive.append(days)
+    for file in tmp_path.glob("rows-*/day=1?/*.parquet"):
+        file.write_text("damaged on purpose, so that opening it fails")
+    near = archived_near(archive, days.where("day IN (0, 25)"), reach_days=1)
+    assert_rows(near.select("id"), zip([0, 1, 24, 25, 26]))
+
+
 @pytest.mark.parametrize("stopped_after", ["result", "archive"])
 def test_pairs_are_found_once_whichever_side_comes_first(spark, tmp_path, stopped_after):
     def comment(key, day=0):
