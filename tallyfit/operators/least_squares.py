@@ -19,6 +19,10 @@ from tallyfit.operators.usable import RowTally, all_present
 from tallyfit.sources.storage import checkpointed
 from tallyfit.sources.tables import small_frame
 
+# Features count as dependent if some mix of them, all scaled to unit length, has a squared length
+# below this share of the longest mix's. That is a thousand roundings, whatever the number of rows.
+RANK_TOLERANCE = 1000 * np.finfo(float).eps
+
 
 class UndeterminedFitError(ValueError):
     """The rows do not determine one set of weights."""
@@ -69,7 +73,7 @@ def mean_absolute_error(prediction: Column, label: Column) -> Column:
     return F.avg(F.abs(prediction - label))
 
 
-def solve(sums: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
+def solve(sums: np.ndarray) -> np.ndarray:
     """The weights for each row of ``sums``, whose last column was the label.
 
     All weights of a system are NaN if its features are linearly dependent. Features are scaled
@@ -81,10 +85,8 @@ def solve(sums: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
     left = matrices[:, :-1, :-1] / lengths[:, :, None] / lengths[:, None, :]
     right = matrices[:, :-1, -1] / lengths
 
-    # Rounding noise in a sum grows with the number of terms that one task adds up.
-    noise = np.finfo(float).eps * np.clip(n_rows, 16, 1_000_000)
     eigenvalues = np.linalg.eigvalsh(left)
-    determined = eigenvalues[:, 0] > noise * eigenvalues[:, -1]
+    determined = eigenvalues[:, 0] > RANK_TOLERANCE * eigenvalues[:, -1]
     weights = np.full_like(right, np.nan)
     weights[determined] = np.linalg.solve(left[determined], right[determined, :, None])[:, :, 0]
     return weights / lengths
@@ -93,7 +95,7 @@ def solve(sums: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
 def _solve_or_raise(sums: np.ndarray, n_rows: np.ndarray) -> list[list[float]]:
     if not n_rows.all():
         raise UndeterminedFitError("there are no usable rows to fit")
-    weights = solve(sums, n_rows)
+    weights = solve(sums)
     if np.isnan(weights).any():
         raise UndeterminedFitError("the features are linearly dependent over the usable rows")
     return weights.tolist()
@@ -145,9 +147,9 @@ def fit_per_group(rows: DataFrame, features: Sequence[str], label: str, key: str
     width = len(features)
 
     @F.arrow_udf("array<double>")
-    def solved(sums: pa.Array, n_used: pa.Array) -> pa.Array:
+    def solved(sums: pa.Array) -> pa.Array:
         triangles = dense_matrix(sums, (width + 1) * (width + 2) // 2)
-        return list_array(solve(triangles, n_used.to_numpy()))
+        return list_array(solve(triangles))
 
     columns = [*features, label]
     status = (
@@ -157,7 +159,7 @@ def fit_per_group(rows: DataFrame, features: Sequence[str], label: str, key: str
     )
     groups = checkpointed(
         gram.column_gram(rows, columns, [key])
-        .select(key, *RowTally._fields, solved("sums", "n_used").alias("weights"))
+        .select(key, *RowTally._fields, solved("sums").alias("weights"))
         .withColumn("status", status)
         .withColumn("weights", F.when(F.col("status") == "fitted", F.col("weights")))
     )

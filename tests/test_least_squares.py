@@ -75,6 +75,13 @@ def test_dependent_features_are_refused(spark, third):
         least_squares.fit(rows.withColumn("c", F.expr(third)), ["a", "b", "c"], "y")
 
 
+@pytest.mark.parametrize("copies", [1, 100, 1000])
+def test_repeating_rows_does_not_make_close_features_dependent(spark, copies):
+    rows = spark.range(1000 * copies).selectExpr("sin(id % 1000) AS a", "cos(id % 1000) AS gap")
+    rows = rows.selectExpr("a", "a + 1e-5 * gap AS b", "2 * a + 3 * b AS y")
+    assert least_squares.fit(rows, ["a", "b"], "y").weights == pytest.approx([2, 3], abs=0.02)
+
+
 def test_units_do_not_make_features_dependent(spark):
     rows = spark.range(100).selectExpr("1e-9 * sin(id) AS a", "1e9 * cos(id) AS b", "sin(id) AS y")
     assert least_squares.fit(rows, ["a", "b"], "y").weights == pytest.approx([1e9, 0])
