@@ -3,89 +3,81 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import lookup_side
 from tallyfit.operators.ranking import top_k_per_group
-from tallyfit.session import configured
 from tallyfit.sources.storage import checkpointed
 
-SHORT_LIST = 256
+BLOCK_ITEMS = 256
 
 
-def top_partners(rows: DataFrame, items: str, k: int, short_list: int = SHORT_LIST) -> DataFrame:
+def top_partners(rows: DataFrame, items: str, k: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """For every ``item``, the k other items that share the most rows with it, exactly.
 
     Returns ``item``, ``partner``, ``n_shared`` and ``rank``; ties go to the lower partner.
 
-    Equal lists are counted once, with a weight. In a list of up to ``short_list`` items each item
-    meets a bounded number of others, and these meetings are summed before any shuffle. Longer
-    lists are never unfolded item by item: see :func:`_with_long_lists`.
+    Equal lists are counted once, with a weight. Every list is cut into blocks of about
+    ``block_items`` items, and its pairs of blocks are dealt over all tasks, where the meetings of
+    items are summed before any shuffle. So no task unfolds a long list, and no pair is stored.
     """
-    weighted = (
-        rows.groupBy(F.sort_array(F.array_distinct(items)).alias("items"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("size", F.array_size("items"))
+    lists = rows.groupBy(F.sort_array(F.array_distinct(items)).alias("items")).count()
+    holdings = checkpointed(lists.withColumn("list", F.monotonically_increasing_id())).select(
+        "list", F.col("count").alias("copies"), F.explode("items").alias("item")
     )
-    # Lists are few bytes but much work, so their partitions must not be merged by size.
-    with configured(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lists = checkpointed(weighted)
-    shared = _count_shared(lists.where(F.col("size") <= short_list))
-    shared = shared.where(F.col("item") != F.col("partner"))
-    long_lists = lists.where(F.col("size") > short_list)
-    if long_lists.count():
-        shared = _with_long_lists(shared, long_lists, k)
-    return _best(shared, "item", k)
+    twins = lookup_side(_surplus_twins(holdings, k))
+    shared = _count_shared(_tiles(holdings.join(twins, "item", "left_anti"), block_items))
+    best = top_k_per_group(shared, ["item"], [F.desc("n_shared"), "partner"], k)
 
-
-def _best(shared: DataFrame, per: str, k: int) -> DataFrame:
-    return top_k_per_group(shared, [per], [F.desc("n_shared"), "partner"], k)
-
-
-def _count_shared(lists: DataFrame) -> DataFrame:
-    """``n_shared`` of items that meet, each with itself too. It is counted once and mirrored."""
-    from_here_on = F.slice("items", F.col("at") + 1, F.size("items"))
-    ordered = (
-        lists.select("copies", "items", F.posexplode("items").alias("at", "low"))
-        .select("copies", "low", F.explode(from_here_on).alias("high"))
-        .groupBy("low", "high")
-        .agg(F.sum("copies").alias("n_shared"))
+    stand_ins = twins.select(F.col("stand_in").alias("item"), "stand_in").distinct()
+    answered = twins.union(stand_ins).toDF("twin", "item")
+    return best.join(answered, "item", "left").select(
+        F.coalesce("twin", "item").alias("item"), "partner", "n_shared", "rank"
     )
-    both_ways = F.expr("stack(2, low, high, nullif(high, low), low) AS (item, partner)")
-    return ordered.select(both_ways, "n_shared").where(F.col("item").isNotNull())
 
 
-def _with_long_lists(shared: DataFrame, long_lists: DataFrame, k: int) -> DataFrame:
-    """Add what long lists contribute, in time that depends on their groups, not their items.
+def _surplus_twins(holdings: DataFrame, k: int) -> DataFrame:
+    """Each ``item`` that need not be counted, with the ``stand_in`` that has the same partners.
 
-    Items that stand in exactly the same long lists form a group, and long lists give every item of
-    one group the same count with every item of another. That count is added to the partners known
-    from short lists. Among all other partners only a group's best k + 1 can reach an item's top k.
+    Items that stand in exactly the same lists tie everywhere, so only the first k + 1 of them can
+    be anyone's partners, and the last of those speaks for the rest.
     """
-    # A group is named by two sums of hashes of its lists, which no single task has to gather.
-    hashes = [F.xxhash64(F.lit(seed), "items").cast("decimal(20)") for seed in (0, 1)]
-    holdings = long_lists.withColumn("list", F.array(*hashes)).select(
-        "list", "copies", F.explode("items").alias("item")
-    )
-    name = F.concat_ws("/", F.sum(F.col("list")[0]), F.sum(F.col("list")[1]))
-    groups = checkpointed(holdings.groupBy("item").agg(name.alias("group")))
-    partner_groups = groups.toDF("partner", "partner_group")
-    lists_of_groups = (
-        holdings.join(groups, "item")
-        .groupBy("list", "copies")
-        .agg(F.sort_array(F.collect_set("group")).alias("items"))
-    )
-    links = checkpointed(_count_shared(lists_of_groups).toDF("group", "partner_group", "n_long"))
+    # Such items are known by two sums of hashes of their lists, which no task has to gather.
+    sums = [F.sum(F.xxhash64(F.lit(seed), "list").cast("decimal(20)")) for seed in (0, 1)]
+    items = checkpointed(holdings.groupBy("item").agg(F.concat_ws("/", *sums).alias("lists")))
+    leaders = top_k_per_group(items, ["lists"], ["item"], k + 1).where(F.col("rank") > k)
+    stand_ins = lookup_side(leaders.selectExpr("lists", "item AS stand_in"))
+    twins = items.join(stand_ins, "lists")
+    return twins.where(F.col("item") > F.col("stand_in")).select("item", "stand_in")
 
-    known = (
-        shared.join(groups, "item", "left")
-        .join(partner_groups, "partner", "left")
-        .join(links, ["group", "partner_group"], "left")
-        .withColumn("n_shared", F.col("n_shared") + F.coalesce("n_long", F.lit(0)))
-    )
-    first_members = top_k_per_group(partner_groups, ["partner_group"], ["partner"], k + 1)
-    offers = links.join(first_members, "partner_group").withColumnRenamed("n_long", "n_shared")
-    others = groups.join(_best(offers, "group", k + 1), "group")
+
+def _tiles(holdings: DataFrame, block_items: int) -> DataFrame:
+    """A row per pair of a list's blocks, with the items of its ``low`` and its ``high`` one."""
+    sizes = holdings.groupBy("list").agg(F.ceil(F.count("*") / block_items).alias("n_blocks"))
+    sized = holdings.join(lookup_side(sizes.where("n_blocks > 1")), "list", "left")
+    seats = sized.fillna(1, "n_blocks").withColumn("own", F.pmod(F.xxhash64("item"), "n_blocks"))
+    seats = seats.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
+    seats = seats.selectExpr("*", "least(own, other) * n_blocks + greatest(own, other) AS tile")
+    # Tiles are few bytes but much work, so their partitions must not be merged by size.
+    n_tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_low, item = F.col("own") <= F.col("other"), F.col("item")
     return (
-        known.select(*shared.columns)
-        .union(others.select(*shared.columns).where(F.col("item") != F.col("partner")))
-        .groupBy("item", "partner")
-        .agg(F.max("n_shared").alias("n_shared"))
+        seats.repartition(n_tasks, "list", "tile")
+        .groupBy("list", "tile", "copies")
+        .agg(
+            F.collect_list(F.when(is_low, item)).alias("low"),
+            F.collect_list(F.when(~is_low, item)).alias("high"),
+            F.bool_or(F.col("own") == F.col("other")).alias("is_one_block"),
+        )
+    )
+
+
+def _count_shared(tiles: DataFrame) -> DataFrame:
+    """``n_shared`` of the items that meet. It is counted once and mirrored."""
+    later = F.slice("low", F.col("at") + 2, F.size("low"))
+    others = F.when(F.col("is_one_block"), later).otherwise(F.col("high"))
+    counted = (
+        tiles.select("*", F.posexplode("low").alias("at", "one"))
+        .select("copies", "one", F.explode(others).alias("other"))
+        .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+        .agg(F.sum("copies").alias("n_shared"))
     )
+    return counted.selectExpr("stack(2, low, high, high, low) AS (item, partner)", "n_shared")

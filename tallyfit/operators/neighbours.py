@@ -4,114 +4,49 @@ Similarities are matrix products inside tasks, and a task passes on only each ve
 so pairs of vectors never become rows.
 """
 
-import logging
 import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.matrices import dense_matrix, list_array
-from tallyfit.functions.vectors import all_finite, array_literal
+from tallyfit.functions.matrices import dense_matrix
+from tallyfit.functions.vectors import all_finite
 from tallyfit.operators.ranking import top_k_per_group
 from tallyfit.operators.shards import per_shard
-from tallyfit.sources.storage import checkpointed
 
-logger = logging.getLogger(__name__)
-
-_MAX_CELLS = 16_384
-_MIN_TILE, _MAX_TILE = 2048, 65_536
+_MIN_BLOCK, _MAX_BLOCK = 2048, 65_536
 _PRODUCTS_AT_ONCE = 2**22
 
 
-def nearest_by_cosine(
-    rows: DataFrame,
-    key: str,
-    vector: str,
-    k: int,
-    cell_size: int = 16_384,
-    probes: int | None = 64,
-) -> DataFrame:
+def nearest_by_cosine(rows: DataFrame, key: str, vector: str, k: int) -> DataFrame:
     """For each unique string ``key``: ``rank``, ``neighbour`` and ``similarity`` of its k nearest.
 
-    The result is exact for up to ``probes * cell_size`` vectors, about a million by default, and
-    for any number with ``probes=None``. Beyond that the vectors are clustered into cells and each
-    searches its ``probes`` nearest cells, which keeps the work linear but can miss a neighbour;
-    the column ``is_exact`` tells which applied. Vectors without a direction take no part.
+    The result is exact for any number of vectors. They are cut into blocks of bounded size, and a
+    task compares one block with another, so the arithmetic grows with the square of their number
+    but no task's memory does. Vectors without a direction take no part.
     """
     has_direction = (F.array_max("vector") > 0) | (F.array_min("vector") < 0)
     vectors = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector")).where(
         all_finite(F.col("vector")) & has_direction
     )
-    n_vectors = vectors.count()
-    is_exact = probes is None or n_vectors <= probes * cell_size
-    if is_exact:
-        routed, loads = vectors.withColumn("cells", F.lit([0])), np.array([[n_vectors, n_vectors]])
-    else:
-        n_cells = min(math.ceil(n_vectors / cell_size), _MAX_CELLS)
-        logger.warning("%d vectors: searching %d of %d cells for each", n_vectors, probes, n_cells)
-        routed, loads = _route_to_cells(vectors, n_cells, probes)
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tile_size = np.clip(n_vectors / math.sqrt(2 * cores), _MIN_TILE, _MAX_TILE)
-    candidates = _search_cells(routed, np.ceil(loads / tile_size).astype(int).clip(1), k)
-    return (
-        top_k_per_group(candidates, ["key"], [F.desc("similarity"), "neighbour"], k)
-        .select(F.col("key").alias(key), "rank", "neighbour", "similarity")
-        .withColumn("is_exact", F.lit(is_exact))
-    )
-
-
-def _route_to_cells(vectors: DataFrame, n_cells: int, probes: int) -> tuple[DataFrame, np.ndarray]:
-    """Add ``cells``, nearest first, and count each cell's members and visitors."""
-    clustering = KMeans(k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=0)
-    model = clustering.fit(vectors.select(array_to_vector("vector").alias("features")))
-    centres = np.array(model.clusterCenters(), np.float32)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        return list_array(_best_matches(_directions(batch), centres, probes)[0].astype(np.int32))
-
-    routed = checkpointed(vectors.withColumn("cells", nearest_cells("vector")))
-    visits = routed.select(F.posexplode("cells").alias("choice", "cell"))
-    counts = visits.groupBy("cell").agg(F.count_if(F.col("choice") == 0), F.count("*"))
-    loads = np.zeros((n_cells, 2), int)
-    for cell, *load in counts.collect():
-        loads[cell] = load
-    return routed, loads
-
-
-def _search_cells(routed: DataFrame, tiling: np.ndarray, k: int) -> DataFrame:
-    """Compare each cell's visitors with its members, a tile of each per task.
-
-    ``tiling`` holds the number of member tiles and of visitor tiles for every cell, so a crowded
-    cell takes more tasks instead of more memory.
-    """
-    first_shards = np.append(0, np.cumsum(tiling.prod(axis=1)))
-    first, n_member_tiles, n_visitor_tiles = (
-        array_literal(values.tolist(), "int")[F.col("cell")] for values in (first_shards, *tiling.T)
-    )
-    row_start = first + F.pmod(F.hash("key"), n_member_tiles) * n_visitor_tiles
-    column_start = first + F.pmod(F.hash("key"), n_visitor_tiles)
-    column_end = column_start + (n_member_tiles - 1) * n_visitor_tiles
-    members = routed.withColumn("cell", F.col("cells")[0]).withColumn(
-        "shard", F.explode(F.sequence(row_start, row_start + n_visitor_tiles - 1))
-    )
-    visitors = routed.withColumn("cell", F.explode("cells")).withColumn(
-        "shard", F.explode(F.sequence(column_start, column_end, n_visitor_tiles))
-    )
-    return per_shard(
-        partial(_search_tile, k=k),
-        visitors.select("shard", "key", "vector"),
-        members.select("shard", "key", "vector"),
-        int(first_shards[-1]),
-        "key string, neighbour string, similarity double",
+    n_vectors, cores = vectors.count(), rows.sparkSession.sparkContext.defaultParallelism
+    block_size = np.clip(n_vectors / math.sqrt(2 * cores), _MIN_BLOCK, _MAX_BLOCK)
+    n_blocks = max(math.ceil(n_vectors / block_size), 1)
+
+    own, other = F.pmod(F.hash("key"), F.lit(n_blocks)), F.col("other")
+    seats = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    visitors, members = (
+        seats.select(shard.alias("shard"), "key", "vector")
+        for shard in (own * n_blocks + other, other * n_blocks + own)
     )
+    schema = "key string, neighbour string, similarity double"
+    candidates = per_shard(partial(_search_tile, k=k), visitors, members, n_blocks**2, schema)
+    best = top_k_per_group(candidates, ["key"], [F.desc("similarity"), "neighbour"], k)
+    return best.select(F.col("key").alias(key), "rank", "neighbour", "similarity")
 
 
 def _search_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:

@@ -1,16 +1,18 @@
 """Approximate aggregates whose memory does not grow with the data. Every row contributes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.ranking import top_k
 from tallyfit.sources.tables import small_frame
 
-# With this many counters an estimated count is off by less than 0.0005 of all occurrences.
+# With this many counters an estimated count is short by less than 0.0002 of all occurrences.
 _TRACKED_ITEMS = 10_000
-_MERGING_TASKS = 256
 
 # 2^14 registers give a standard error of 0.8%; small sets are counted almost exactly.
 _REGISTER_BITS = 14
@@ -19,32 +21,40 @@ _REGISTER_BITS = 14
 def frequent_items(rows: DataFrame, item: str, k: int) -> DataFrame:
     """The ``k`` most frequent non-null strings: ``rank``, the item, ``estimate`` and ``total``.
 
-    Every task fills a frequent-items sketch. The sketches are merged in a fixed number of groups,
-    whose estimates are then added up. A sketch names only items that stand out from its error, so
-    if counts are so even that fewer than k do, they are counted exactly, spilling to disk.
+    Every task keeps a fixed number of counters, and the counters that it ends with are dealt out
+    by item and sketched again. Counters stay filled, so even flat counts give a full chart.
     """
-    tracked, order = max(_TRACKED_ITEMS, k), [F.desc("count"), "item"]
-    items = rows.select(F.col(item).alias("item")).dropna()
-    # A null item carries the exact total. It sorts ahead of all others.
-    total_entry = F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count"))
-    entries = F.array_append(F.expr(f"approx_top_k(item, {tracked}, {tracked})"), total_entry)
-    leaders = dict(
-        items.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)))
-        .groupBy("merger")
-        .agg(entries.alias("entries"))
-        .select(F.inline("entries"))
-        .groupBy("item")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.col("item").isNotNull(), *order)
-        .take(k + 1)
-    )
-    total = leaders.pop(None, 0)
-    if len(leaders) == k:
-        counts = small_frame(rows.sparkSession, leaders.items(), "item string, count bigint")
-    else:
-        counts = items.groupBy("item").count()
-    chart = top_k(counts, order, k).toDF("rank", item, "estimate")
-    return chart.withColumn("total", F.lit(total).cast("bigint"))
+    sketch, schema = partial(_sketch, size=max(_TRACKED_ITEMS, k)), "item string, count bigint"
+    items = rows.select(F.col(item).alias("item"), F.lit(1).cast("bigint").alias("count")).dropna()
+    counters = items.mapInArrow(partial(sketch, totals=True), schema)
+    merged = counters.repartition("item").mapInArrow(partial(sketch, totals=False), schema)
+    leaders = merged.orderBy(F.col("item").isNotNull(), F.desc("count"), "item").take(k + 1)
+    chart = [(rank, *leader, leaders[0]["count"]) for rank, leader in enumerate(leaders[1:], 1)]
+    columns = "rank int, item string, estimate bigint, total bigint"
+    return small_frame(rows.sparkSession, chart, columns).withColumnRenamed("item", item)
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], size: int, totals: bool) -> Iterator[pa.RecordBatch]:
+    """A Misra-Gries summary. With ``totals``, a null item carries the exact sum of the counts.
+
+    When there are too many items, all lose as much credit as the best one that has to go. An item's
+    count is what it gathered while it had a counter.
+    """
+    kept, total = [], 0
+    for batch in batches:
+        total += pc.sum(batch["count"], min_count=0).as_py()
+        new = pa.table({"item": batch["item"], "count": batch["count"], "credit": batch["count"]})
+        groups = pa.concat_tables([*kept, new]).group_by("item", use_threads=False)
+        sums = groups.aggregate([("count", "sum"), ("credit", "sum")])
+        credits = sums["credit_sum"].to_numpy()
+        order = np.argsort(-credits, kind="stable")
+        best, loss = order[:size], credits[order[size : size + 1]].sum()
+        columns = sums["item"].take(best), sums["count_sum"].take(best), credits[best] - loss
+        kept = [pa.table(columns, schema=new.schema)]
+    for counters in kept:
+        yield from counters.drop_columns("credit").to_batches()
+    if totals:
+        yield pa.record_batch({"item": pa.nulls(1, pa.string()), "count": [total]})
 
 
 def distinct_estimate(value: Column) -> Column:

@@ -102,9 +102,9 @@ def test_a_hot_group_is_sliced_when_groups_are_too_many_to_broadcast(spark):
     assert tasks.agg(F.max("count")).first()[0] < 600
 
 
-@pytest.mark.parametrize("short_list", [0, 6, 100])
-def test_top_partners_are_exact_wherever_lists_count_as_long(spark, short_list):
-    rng = random.Random(short_list)
+@pytest.mark.parametrize("block_items", [1, 6, 100])
+def test_top_partners_are_exact_however_lists_are_cut(spark, block_items):
+    rng = random.Random(block_items)
     lists = [rng.choices(ascii_lowercase, k=rng.choice([0, 1, 4, 5])) for _ in range(30)]
     lists += [list("abcdefghijKLMNOPQ")] * 2 + [list("ghijklmnOPQRSTUVW"), None]
     shared = defaultdict(Counter)
@@ -117,7 +117,20 @@ def test_top_partners_are_exact_wherever_lists_count_as_long(spark, short_list):
         for rank, partner in enumerate(sorted(counts, key=lambda p: (-counts[p], p))[:3], 1)
     ]
     rows = small_frame(spark, [(items,) for items in lists], "items array<string>")
-    assert_rows(top_partners(rows, "items", 3, short_list), expected)
+    assert_rows(top_partners(rows, "items", 3, block_items), expected)
+
+
+def test_top_partners_of_long_overlapping_lists(spark):
+    holds = np.random.default_rng(0).random((8, 1250)) < 0.8
+    shared = holds.T.astype(int) @ holds * (1 - np.eye(1250, dtype=int))
+    expected = [
+        (item, int(partner), int(shared[item, partner]), rank)
+        for item in range(1250)
+        for rank, partner in enumerate(np.argsort(-shared[item], kind="stable")[:3], 1)
+        if shared[item, partner]
+    ]
+    rows = small_frame(spark, [(np.flatnonzero(row).tolist(),) for row in holds], "x array<int>")
+    assert_rows(top_partners(rows, "x", 3), expected)
 
 
 def test_top_partners_do_not_unfold_a_giant_list(spark):
@@ -162,6 +175,12 @@ def test_frequent_items_fill_the_chart_when_nothing_stands_out(spark, n_items):
     assert_rows(chart, [(rank + 1, 1, n_items) for rank in range(min(n_items, 10))])
 
 
+def test_a_frequent_item_is_found_among_far_more_items_than_counters(spark):
+    numbers = spark.range(400_000, numPartitions=2)
+    items = numbers.selectExpr("string(if(id % 500 = 0, -1, id)) AS x")
+    assert tuple(sketches.frequent_items(items, "x", 3).first()) == (1, "-1", 800, 400_000)
+
+
 def test_approximate_names_per_tag_stay_within_their_error(spark, any_tables):
     names = f"""
         SELECT tag, count(DISTINCT nullif(artist_lastfm, '')) AS n
@@ -204,12 +223,4 @@ def _neighbour_case(spark, n_vectors):
 @pytest.mark.parametrize("n_vectors", [0, 1, 2, 2500])
 def test_nearest_neighbours_are_exact_across_tiles(spark, n_vectors):
     vectors, expected = _neighbour_case(spark, n_vectors)
-    assert_rows(nearest_by_cosine(vectors, "word", "vector", 3), [(*row, True) for row in expected])
-
-
-def test_nearest_neighbours_of_a_huge_vocabulary_are_marked_and_mostly_found(spark):
-    vectors, expected = _neighbour_case(spark, 1000)
-    found = nearest_by_cosine(vectors, "word", "vector", 3, cell_size=100, probes=3).collect()
-    hits = {(row.word, row.neighbour) for row in found} & {(row[0], row[2]) for row in expected}
-    assert len(found) == len(expected) and len(hits) >= 0.98 * len(expected)
-    assert not any(row.is_exact for row in found)
+    assert_rows(nearest_by_cosine(vectors, "word", "vector", 3), expected)
