@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,18 @@ from tallyfit.functions.matrices import RowBatch, row_batch
 from tallyfit.functions.vectors import VectorColumn
 from tallyfit.operators.usable import RowTally
 
+T = TypeVar("T")
+
 _TREE_FAN_IN = 64
 
 # With less work than this, starting a task costs more than running it.
 _MIN_PRODUCTS_PER_TASK = 1_000_000
 
+# For vectors up to this width, the box around the examples leaves out so many at either end of
+# each feature. Wider ones get no box.
+MAX_BOXED_WIDTH = 8
+_FAR_ROWS = 64
+
 
 class Examples(NamedTuple):
     """Feature vectors of one ``width``, with one label expression for each model to be trained.
@@ -74,7 +81,10 @@ class HasVectorWidth(HasFeaturesCol):
 
 
 class Profile(NamedTuple):
-    """Sums over the examples, one row per model; a vector counts as ending in a constant 1."""
+    """Sums over the examples, one row per model; a vector counts as ending in a constant 1.
+
+    ``lowest`` and ``highest`` span a box that holds all but a bounded number of the vectors.
+    """
 
     tally: RowTally
     sum_x: np.ndarray
@@ -112,21 +122,26 @@ class Blocks:
 
     def __init__(self, blocks: RDD, width: int, n_models: int):
         totals = blocks.map(_profile).treeAggregate(None, _combine, _combine, _tree_depth(blocks))
-        empty = (np.zeros(3, int), np.zeros((3, n_models, width + 1)), np.full((2, width), np.inf))
-        counts, sums, bounds = totals or empty
+        empty = (np.zeros(3, int), np.zeros((3, n_models, width + 1)), np.zeros((0, 2 * width)))
+        counts, sums, extremes = totals or empty
         *tally, n_values = counts.tolist()
-        self.width = width
-        self.profile = Profile(RowTally(*tally), *sums, bounds[0], -bounds[1])
+        n_far = min(_FAR_ROWS, tally[0] // (4 * width))
+        bounds = extremes[n_far] if len(extremes) else np.zeros(2 * width)
+        self.width, self.n_passes = width, 1
+        self.profile = Profile(RowTally(*tally), *sums, bounds[:width], -bounds[width:])
         n_tasks = 1 + n_values * n_models // _MIN_PRODUCTS_PER_TASK
         if n_tasks < blocks.getNumPartitions():
             blocks = blocks.coalesce(n_tasks)
         self._filled = blocks.filter(lambda block: block.labels.size)
         self._depth = _tree_depth(blocks)
 
-    def sum(self, term: Callable[[RowBatch, np.ndarray], np.ndarray]) -> np.ndarray:
+    def sum(
+        self, term: Callable[[RowBatch, np.ndarray], T], add: Callable[[T, T], T] = np.add
+    ) -> T:
         """Add up ``term(vectors, labels)`` over all blocks. Absent labels are NaN."""
+        self.n_passes += 1
         terms = self._filled.map(lambda block: term(block.vectors, block.labels))
-        return terms.treeReduce(np.add, self._depth)
+        return terms.treeReduce(add, self._depth)
 
 
 def _tree_depth(terms: RDD) -> int:
@@ -160,7 +175,7 @@ def packed(examples: Examples) -> Iterator[Blocks]:
 
 
 def _profile(block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of rows and values, sums, and the minima of the features and of their negatives."""
+    """Counts of rows and values, sums, and the least of the features and of their negatives."""
     batch, labels, n_rejected = block
     known = (~np.isnan(labels)).astype(float)
     sums = [
@@ -168,15 +183,19 @@ def _profile(block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         extended_sums(batch._replace(values=batch.values**2), known),
         extended_sums(batch, np.nan_to_num(labels)),
     ]
-    if batch.indices is None:
-        bounds = [(sign * batch.values).min(axis=0, initial=np.inf) for sign in (1, -1)]
-    else:
-        bounds = [np.full(batch.width, (sign * batch.values).min(initial=0)) for sign in (1, -1)]
+    extremes = np.zeros((0, 2 * batch.width))
+    if batch.width <= MAX_BOXED_WIDTH:
+        features = batch.times(np.eye(batch.width)).T
+        extremes = _least(np.hstack([features, -features]))
     counts = np.array([labels.shape[1], n_rejected, batch.values.size])
-    return counts, np.stack(sums), np.stack(bounds)
+    return counts, np.stack(sums), extremes
+
+
+def _least(*values: np.ndarray) -> np.ndarray:
+    return np.sort(np.vstack(values), axis=0)[: _FAR_ROWS + 1].copy()
 
 
 def _combine(left: tuple | None, right: tuple | None) -> tuple | None:
     if left is None or right is None:
         return left or right
-    return left[0] + right[0], left[1] + right[1], np.minimum(left[2], right[2])
+    return left[0] + right[0], left[1] + right[1], _least(left[2], right[2])

@@ -12,6 +12,7 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.ml import Estimator
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasHandleInvalid,
     HasLabelCol,
@@ -38,10 +39,15 @@ class DivergenceError(ArithmeticError):
 
 
 class TrainingSummary(NamedTuple):
-    """The rows a fit used, and the loss at the start and after every step."""
+    """The rows a fit used, and the loss at the start and after every step.
+
+    ``method`` is how the last gradient was summed, and ``n_passes`` how often all rows were read.
+    """
 
     tally: RowTally
     loss_history: list[float]
+    method: str
+    n_passes: int
 
 
 class _DescentParams(
@@ -156,14 +162,20 @@ class DescentEstimator(Estimator, _DescentParams, StoredSettings):
 
     A row with an invalid vector or label stops the fit by default. With ``handleInvalid="skip"``
     such rows are left out, logged, and counted in the model's ``summary``.
+
+    With ``method="rows"`` every step is a pass over the rows. The default, ``"auto"``, gets the
+    same gradients to rounding from a summary where there is one: sums of products for the linear
+    model, and a grid for the logistic one with up to about four features of moderate range.
     """
 
+    method = Param(Params._dummy(), "method", "auto or rows", TypeConverters.toString)
+
     _MODEL: type[DescentModel]
     _DEFAULTS: dict[str, Any]
 
     def __init__(self, **params: Any):
         super().__init__()
-        self._setDefault(handleInvalid="error", **self._DEFAULTS)
+        self._setDefault(handleInvalid="error", method="auto", **self._DEFAULTS)
         self._set(**params)
 
     def setMaxIter(self, value: int) -> Self:
@@ -175,7 +187,7 @@ class DescentEstimator(Estimator, _DescentParams, StoredSettings):
         return self._set(stepSize=value)
 
     @abstractmethod
-    def _loss_of(self, examples: Examples) -> AbstractContextManager[losses.Loss]:
+    def _loss_of(self, examples: Examples, by_rows: bool) -> AbstractContextManager[losses.Loss]:
         """The loss that this estimator descends."""
 
     def examples(self, dataset: DataFrame) -> Examples:
@@ -187,9 +199,12 @@ class DescentEstimator(Estimator, _DescentParams, StoredSettings):
         """The loss over the usable examples, after accounting for the others."""
         if self.getHandleInvalid() not in ("error", "skip"):
             raise ValueError("handleInvalid must be 'error' or 'skip'")
+        method = self.getOrDefault(self.method)
+        if method not in ("auto", "rows"):
+            raise ValueError("method must be 'auto' or 'rows'")
         if self.getMaxIter() < 0 or not self.getStepSize() > 0:
             raise ValueError("maxIter must not be negative, and stepSize must be positive")
-        with self._loss_of(examples) as loss:
+        with self._loss_of(examples, by_rows=method == "rows") as loss:
             n_used, n_rejected = loss.tally
             if n_rejected and self.getHandleInvalid() == "error":
                 raise ValueError(
@@ -215,7 +230,7 @@ class DescentEstimator(Estimator, _DescentParams, StoredSettings):
                 if not np.isfinite(step.coefficients).all():
                     break
         model = self.to_model(step.coefficients[0])
-        model.summary = TrainingSummary(loss.tally, history)
+        model.summary = TrainingSummary(loss.tally, history, loss.method, loss.n_passes)
         return model
 
 
@@ -225,8 +240,8 @@ class LinearDescent(DescentEstimator, _LinearParams):
     _MODEL = LinearDescentModel
     _DEFAULTS = {"maxIter": 1500, "stepSize": 0.05}
 
-    def _loss_of(self, examples: Examples) -> AbstractContextManager[losses.Loss]:
-        return losses.squared_loss_of(examples)
+    def _loss_of(self, examples: Examples, by_rows: bool) -> AbstractContextManager[losses.Loss]:
+        return losses.squared_loss_of(examples, by_rows)
 
 
 class LogisticDescent(DescentEstimator, _LogisticParams):
@@ -235,5 +250,5 @@ class LogisticDescent(DescentEstimator, _LogisticParams):
     _MODEL = LogisticDescentModel
     _DEFAULTS = {"maxIter": 1000, "stepSize": 0.75}
 
-    def _loss_of(self, examples: Examples) -> AbstractContextManager[losses.Loss]:
-        return losses.log_loss_of(examples)
+    def _loss_of(self, examples: Examples, by_rows: bool) -> AbstractContextManager[losses.Loss]:
+        return losses.log_loss_of(examples, by_rows)

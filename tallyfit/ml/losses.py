@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.matrices import RowBatch
 from tallyfit.ml import quadrature
-from tallyfit.ml.examples import Blocks, Examples, extended_sums, packed
+from tallyfit.ml.examples import MAX_BOXED_WIDTH, Blocks, Examples, extended_sums, packed
 from tallyfit.operators import gram
 from tallyfit.operators.usable import RowTally
 
@@ -23,7 +23,6 @@ MAX_AGGREGATED_WIDTH = 10
 MAX_GRAM_WIDTH = 1024
 
 MAX_GRID_NODES = 2**17
-_MAX_GRID_WIDTH = 8
 
 # A new grid leaves the weights room to grow, so that a whole descent needs only a few grids.
 _HEADROOMS = (2.5, 1.25)
@@ -33,9 +32,14 @@ Pointwise = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class Loss(Protocol):
-    """What the optimisers minimise."""
+    """What the optimisers minimise, with how its last value was found and the passes made so far.
+
+    The ``method`` is ``products``, ``grid`` or ``rows``.
+    """
 
     tally: RowTally
+    method: str
+    n_passes: int
 
     def __call__(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]: ...
 
@@ -60,6 +64,8 @@ class GramLoss(NamedTuple):
 
     products: np.ndarray
     tally: RowTally
+    n_passes: int = 1
+    method: str = "products"
 
     def __call__(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         residual_form = np.column_stack([coefficients, -np.ones(len(coefficients))])
@@ -73,11 +79,17 @@ class BlockLoss:
     def __init__(self, blocks: Blocks, pointwise: Pointwise):
         self.blocks = blocks
         self.tally = blocks.profile.tally
+        self.method = "rows"
         self._pointwise = pointwise
         self._n_rows = np.maximum(blocks.profile.n_rows, 1)
         # Most hash buckets of a wide model are empty; only the others travel to and from tasks.
         self.occupied = np.flatnonzero(blocks.profile.sum_xx.any(axis=0))
 
+    @property
+    def n_passes(self) -> int:
+        """How often all rows have been read, packing them included."""
+        return self.blocks.n_passes
+
     def __call__(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pointwise, occupied, shape = self._pointwise, self.occupied, coefficients.shape
         sent = coefficients[:, occupied]
@@ -110,7 +122,8 @@ class LogLoss(BlockLoss):
         self._grid: quadrature.Grid | None = None
 
     def __call__(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        grid = self._grid_for(coefficients) if self.blocks.width <= _MAX_GRID_WIDTH else None
+        grid = self._grid_for(coefficients) if self.blocks.width <= MAX_BOXED_WIDTH else None
+        self.method = "grid" if grid else "rows"
         if grid is None:
             return super().__call__(coefficients)
         # Labels enter the loss only through sum(x * y), which the profile holds exactly.
@@ -138,25 +151,25 @@ class LogLoss(BlockLoss):
 
 
 @contextmanager
-def log_loss_of(examples: Examples) -> Iterator[LogLoss]:
+def log_loss_of(examples: Examples, by_rows: bool = False) -> Iterator[LogLoss]:
     """The log loss of the examples, for the length of a ``with`` block."""
     with packed(examples) as blocks:
-        yield LogLoss(blocks)
+        yield LogLoss(blocks, 0 if by_rows else MAX_GRID_NODES)
 
 
 @contextmanager
-def squared_loss_of(examples: Examples) -> Iterator[Loss]:
+def squared_loss_of(examples: Examples, by_rows: bool = False) -> Iterator[Loss]:
     """The squared loss of examples with one label, for the length of a ``with`` block.
 
     Its gradient is linear in the weights, so one pass serves any number of steps unless the
     features are too wide for a matrix of their products.
     """
-    if examples.width <= MAX_AGGREGATED_WIDTH:
+    if examples.width <= MAX_AGGREGATED_WIDTH and not by_rows:
         yield _aggregated_gram_loss(examples)
         return
     with packed(examples) as blocks:
-        if examples.width <= MAX_GRAM_WIDTH and blocks.profile.tally.n_used:
-            yield GramLoss(blocks.sum(_block_products), blocks.profile.tally)
+        if examples.width <= MAX_GRAM_WIDTH and blocks.profile.tally.n_used and not by_rows:
+            yield GramLoss(blocks.sum(_block_products), blocks.profile.tally, blocks.n_passes)
         else:
             yield BlockLoss(blocks, _squared)
 

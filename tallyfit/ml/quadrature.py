@@ -4,6 +4,7 @@ On the box around the vectors, a smooth function equals its polynomial interpola
 grid up to rounding. The interpolant is linear in the function's values at the nodes, so its sum
 over all vectors is ``sum(mass * f(node))`` with masses that do not depend on f. One pass finds
 the masses; they play the part for the log loss that sums of products play for the squared loss.
+The few vectors outside the box are nodes of their own, so far rows do not stretch the grid.
 The error bound is in Trefethen, *Approximation Theory and Approximation Practice*, chapter 8.
 """
 
@@ -46,25 +47,30 @@ def build_grid(blocks: Blocks, shape: np.ndarray) -> Grid:
     middle = (blocks.profile.highest + blocks.profile.lowest) / 2
     radius = (blocks.profile.highest - blocks.profile.lowest) / 2
     divisor = np.where(radius > 0, radius, 1.0)
+    lowest, highest = blocks.profile.lowest[:, None], blocks.profile.highest[:, None]
 
-    def polynomial_sums(batch: RowBatch, labels: np.ndarray) -> np.ndarray:
-        unit = (batch.times(np.eye(batch.width)) - middle[:, None]) / divisor[:, None]
+    def polynomial_sums(batch: RowBatch, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        features, is_known = batch.times(np.eye(batch.width)), ~np.isnan(labels)
+        is_inside = ((features >= lowest) & (features <= highest)).all(axis=0)
+        unit = (features.clip(lowest, highest) - middle[:, None]) / divisor[:, None]
         bases = [chebyshev.chebvander(x, size - 1).T for x, size in zip(unit, sizes)]
-        factors = [(~np.isnan(labels)).astype(float), *bases]
+        factors = [(is_known & is_inside).astype(float), *bases]
         half, total = (len(factors) + 1) // 2, 0.0
         for start in range(0, labels.shape[1], _ROWS_AT_ONCE):
             parts = [factor[:, start : start + _ROWS_AT_ONCE] for factor in factors]
             total += reduce(_outer_per_row, parts[:half]) @ reduce(_outer_per_row, parts[half:]).T
-        return total
+        return total, np.vstack([features, is_known])[:, ~is_inside]
 
-    masses = blocks.sum(polynomial_sums).reshape(-1, *sizes)
+    sums, far = blocks.sum(polynomial_sums, lambda a, b: (a[0] + b[0], np.hstack([a[1], b[1]])))
+    masses, (far_nodes, far_masses) = sums.reshape(-1, *sizes), np.split(far, [len(sizes)])
     points = [chebyshev.chebpts1(size) for size in sizes]
     for along in points:
         to_nodes = np.linalg.inv(chebyshev.chebvander(along, len(along) - 1))
         masses = np.tensordot(masses, to_nodes, axes=(1, 0))
     unit_nodes = np.reshape(np.meshgrid(*points, indexing="ij"), (len(sizes), -1))
-    nodes = np.vstack([middle[:, None] + radius[:, None] * unit_nodes, np.ones(math.prod(sizes))])
-    return Grid(nodes, masses.reshape(len(masses), -1), shape)
+    nodes = np.hstack([middle[:, None] + radius[:, None] * unit_nodes, far_nodes])
+    masses = np.hstack([masses.reshape(len(masses), -1), far_masses])
+    return Grid(np.vstack([nodes, np.ones(nodes.shape[1])]), masses, shape)
 
 
 def _outer_per_row(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -212,14 +212,24 @@ def test_lost_blocks_are_packed_again(planted):
         np.testing.assert_array_equal(loss(np.ones((1, 3)))[1], before)
 
 
-def test_an_outlier_sends_the_descent_back_to_the_rows(spark, passes):
+@pytest.mark.parametrize(("method", "used", "most"), [("auto", "grid", 3), ("rows", "rows", 32)])
+def test_a_far_row_costs_no_pass_per_step(spark, method, used, most):
+    rng = np.random.default_rng(0)
+    x, y = np.vstack([rng.random((4000, 3)), [100, 100, 100]]), rng.random(4001)
+    model = LogisticDescent(maxIter=30, method=method).fit(_frame(spark, x, y))
+    expected = descent_path(x, y, 30, 0.75, sigmoid)[-1]
+    assert [*model.weights, model.bias] == pytest.approx(expected, abs=1e-11)
+    assert model.summary.method == used and most - 1 <= model.summary.n_passes <= most
+
+
+def test_weights_too_steep_for_a_grid_send_the_descent_back_to_the_rows(spark, passes):
     rng = np.random.default_rng(0)
     x, y = rng.random((50, 3)), rng.random(50)
     x[0] = [1e4, -1e4, 1e4]
     model = LogisticDescent(maxIter=4).fit(_frame(spark, x, y))
     expected = descent_path(x, y, 4, 0.75, sigmoid)[-1]
     assert [*model.weights, model.bias] == pytest.approx(expected, rel=1e-9)
-    assert len(passes) == 5
+    assert len(passes) == 5 and model.summary.method == "rows"
 
 
 @pytest.mark.parametrize("width", [2, 20, 2000])
