@@ -14,10 +14,9 @@ from tallyfit.ml.comment_models import HashedTfIdf, MeanWordVectors
 from tallyfit.ml.multilabel import MultiLabelClassifier
 from tallyfit.ml.skip_gram import SkipGram
 from tallyfit.plans import comments
-from tallyfit.session import configured
 from tallyfit.sources.tables import LABELS, read_table, small_frame
 from tests import brute_force
-from tests.support import assert_rows, read_rows, write_tables
+from tests.support import assert_rows, configured, read_rows, write_tables
 
 COMMENT_TABLES = ("comments_train", "comments_test", "comments_test_labels")
 
@@ -144,8 +143,8 @@ def test_neighbours_are_the_nearest_of_the_learned_vectors(spark, tables):
     best = -np.sort(-similarity)
     found = comments.word2vec_neighbours(spark, tables).collect()
     assert len({(row.word, row.neighbour) for row in found}) == len(found) == 10 * len(words)
-    for word, rank, neighbour, value, is_exact in found:
-        assert is_exact and abs(value - similarity[index[word], index[neighbour]]) < 1e-5
+    for word, rank, neighbour, value in found:
+        assert abs(value - similarity[index[word], index[neighbour]]) < 1e-5
         assert abs(value - best[index[word], rank - 1]) < 1e-5
 
 
@@ -160,7 +159,7 @@ def topics(spark):
 
 
 @pytest.mark.parametrize(
-    "settings", [{}, {"tokensPerShard": 4000}, {"tokensPerShard": 2500, "shardsPerWave": 2}]
+    "settings", [{}, {"tokensPerShard": 4000}, {"tokensPerShard": 2500, "numRounds": 3}]
 )
 def test_words_of_a_topic_end_up_together_however_training_is_sharded(topics, settings):
     words = sorted(SkipGram(**settings).fit(topics).vectors.collect())
@@ -170,6 +169,33 @@ def test_words_of_a_topic_end_up_together_however_training_is_sharded(topics, se
     assert (nearest // 10 == np.arange(40)[:, None] // 10).all()
 
 
+def test_rare_words_learn_as_much_when_they_are_spread_over_many_shards(spark):
+    # Made-up texts: each rare word occurs twenty times, among the common words of its topic.
+    rng = random.Random(0)
+    common = [[f"{topic}{number}" for number in range(10)] for topic in "abcd"]
+    texts = [rng.choices(common[at % 4], k=10) for at in range(4000)]
+    texts = [[*text[:5], f"rare{at % 200}", *text[5:]] for at, text in enumerate(texts)]
+    rows = small_frame(spark, enumerate(texts), "id int, tokens array<string>")
+
+    def typical_length(tokens_per_shard):
+        words = SkipGram(tokensPerShard=tokens_per_shard).fit(rows).vectors.collect()
+        return np.median([np.linalg.norm(row.vector) for row in words if "rare" in row.word])
+
+    assert 0.7 < typical_length(900) / typical_length(10**6) < 2
+
+
+def test_fifty_shards_predict_as_well_as_one(spark, large_tables, monkeypatch):
+    sets = CommentSets(*(read_table(spark, large_tables, name) for name in COMMENT_TABLES))
+    monkeypatch.setattr("tallyfit.ml.skip_gram._SMALL_CORPUS_SHARDS", 1)
+
+    def mean_auc(shards_per_round):
+        monkeypatch.setattr(SkipGram, "shards_for", lambda *_: shards_per_round)
+        (study,) = run_studies(sets, [MeanWordVectors()])
+        return np.mean([label.auc for label in study.quality])
+
+    assert mean_auc(25) > mean_auc(1) - 0.01
+
+
 def test_vectors_depend_on_the_seed_and_not_on_partitioning(topics):
     def fit(rows, seed):
         return sorted(SkipGram(seed=seed, tokensPerShard=4000).fit(rows).vectors.collect())
