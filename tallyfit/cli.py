@@ -8,15 +8,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.jobs import artists, prices, regression, toxicity
+from tallyfit.jobs import artists, flagging, prices, regression, toxicity
 from tallyfit.ml.comment_models import HashedTfIdf, MeanWordVectors
 from tallyfit.plans.catalog import named_queries
 from tallyfit.session import build_session
 from tallyfit.sources import artist_exports, listing_exports
+from tallyfit.sources.comment_files import read_comment_csv
 from tallyfit.sources.listings import price_statistics
 from tallyfit.sources.multiline_csv import read_records
-from tallyfit.sources.tables import store_result
-from tallyfit.sources.versioned import VersionedTable
+from tallyfit.sources.tables import LABELS, store_result
 from tallyfit.streaming.artists import CountryListeners, TopTags
 from tallyfit.streaming.base import read_stream
 from tallyfit.streaming.comments import IdfRefresh, LabelJoin
@@ -38,23 +38,27 @@ STREAM_JOBS = {
 _SHOWN_ROWS = 50
 
 
-def _price_check(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def _price_check(
+    spark: SparkSession, input_dir: str, output_dir: str, multi_line: bool
+) -> DataFrame:
     """Accept or refuse each listing export as a whole, by the prices under its own header."""
-    files = listing_exports.check_prices(read_records(spark, input_dir))
+    files = listing_exports.check_prices(read_records(spark, input_dir, multi_line))
     verdicts = files.select("file_id", "status", "first_bad_record_id", *price_statistics())
     return store_result(verdicts, f"{output_dir}/price_check")
 
 
-def _listing_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def _listing_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str, multi_line: bool
+) -> DataFrame:
     """Turn listing exports into a typed table and a quarantine."""
-    accepted, quarantine = prices.ingest_listings(read_records(spark, input_dir), output_dir)
+    records = read_records(spark, input_dir, multi_line)
+    accepted, quarantine = prices.ingest_listings(records, output_dir)
     return accepted.select("status").union(quarantine.select("status")).groupBy("status").count()
 
 
 def _host_prices(spark: SparkSession, delivery: str, input_dir: str, table_dir: str) -> DataFrame:
     """Merge one delivery of listings, in Parquet, into the stored statistics per host."""
-    table = VersionedTable(spark, table_dir)
-    return prices.merge_host_deliveries(table, spark.read.parquet(input_dir), F.lit(delivery))
+    return prices.merge_host_deliveries(table_dir, spark.read.parquet(input_dir), F.lit(delivery))
 
 
 def _artist_audit(spark: SparkSession, export_path: str, output_dir: str) -> DataFrame:
@@ -70,26 +74,48 @@ def _artist_merge(spark: SparkSession, export_path: str, store_dir: str) -> Data
     return store.artists().groupBy("origin").count()
 
 
-def _regression(spark: SparkSession, *paths: str, by_line: bool) -> DataFrame:
+def _regression(spark: SparkSession, *paths: str, **modes: bool) -> DataFrame:
     """Cross-validate and fit least squares, and write a prediction for every test row."""
-    return regression.run_regression(spark, *paths, by_line=by_line).predictions_with_errors()
+    return regression.run_regression(spark, *paths, **modes).predictions_with_errors()
 
 
 def _toxicity(
-    spark: SparkSession, *paths: str, buckets: int, word_vectors: bool, seed: int
+    spark: SparkSession,
+    *paths: str,
+    buckets: int,
+    word_vectors: bool,
+    seed: int,
+    labels: Sequence[str],
 ) -> DataFrame:
-    """Train and evaluate the six comment classifiers, and save them with their scores."""
+    """Train and evaluate the comment classifiers, and save them with their scores."""
     *inputs, output_dir = paths
     featurizer = MeanWordVectors(seed=seed) if word_vectors else HashedTfIdf(buckets)
-    study = toxicity.run_toxicity_study(spark, *inputs, featurizer).study
+    study = toxicity.run_toxicity_study(spark, *inputs, featurizer, labels).study
     study.model.stages.save(f"{output_dir}/model")
     store_result(study.pairs, f"{output_dir}/scores")
     return store_result(study.quality_table(), f"{output_dir}/quality")
 
 
-def _compare_featurizers(spark: SparkSession, *paths: str, seed: int) -> DataFrame:
+def _compare_featurizers(
+    spark: SparkSession, *paths: str, seed: int, labels: Sequence[str]
+) -> DataFrame:
     """Compare TF-IDF and word vectors as features for the comment classifiers."""
-    return toxicity.run_featurizer_comparison(spark, *paths, seed=seed).table
+    return toxicity.run_featurizer_comparison(spark, *paths, seed=seed, labels=labels).table
+
+
+def _train_flagger(
+    spark: SparkSession, *paths: str, labels: Sequence[str], scored_if: str | None
+) -> DataFrame:
+    """Train comment classifiers, choose each label's threshold, and save both."""
+    *inputs, model_dir = paths
+    comments = toxicity.CommentSets.from_csv(spark, *inputs, labels=labels)
+    return flagging.train_flagger(comments, scored_if or labels[0], model_dir)
+
+
+def _flag(spark: SparkSession, comments_path: str, model_dir: str, output_dir: str) -> DataFrame:
+    """Flag new comments with saved classifiers and thresholds."""
+    flags = flagging.flag_comments(read_comment_csv(spark, comments_path), model_dir)
+    return store_result(flags, f"{output_dir}/flags")
 
 
 def _query(spark: SparkSession, *, name: str, tables_dir: str, output: str | None) -> DataFrame:
@@ -139,18 +165,33 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument("operands", metavar=operand, action="append")
         return subparser
 
-    command("price-mean", prices.run_price_mean, "input_dir", "output_dir")
-    command("price-variance", prices.run_price_variance, "input_dir", "output_dir")
-    command("price-check", _price_check, "input_dir", "output_dir")
-    command("listing-ingest", _listing_ingest, "input_dir", "output_dir")
+    on_exports = {
+        "price-mean": prices.run_price_mean,
+        "price-variance": prices.run_price_variance,
+        "price-check": _price_check,
+        "price-cross-check": prices.run_price_cross_check,
+        "listing-ingest": _listing_ingest,
+    }
+    for name, action in on_exports.items():
+        command(name, action, "input_dir", "output_dir").add_argument(
+            "--single-line",
+            dest="multi_line",
+            action="store_false",
+            help="no field holds a line break, so large files can be split",
+        )
+    commands.choices["price-cross-check"].add_argument("--fail-on-refusal", action="store_true")
     command("host-prices", _host_prices, "delivery_name", "input_dir", "table_dir")
     command("artist-audit", _artist_audit, "export", "output_dir")
-    command("artist-load", artists.load_artists, "export", "table")
-    command("artist-report", artists.run_artist_report, "export", "table")
+    for load in (
+        command("artist-load", artists.load_artists, "export", "table"),
+        command("artist-report", artists.run_artist_report, "export", "table"),
+    ):
+        load.add_argument("--quote", action="store_true", help="quoted fields keep their commas")
     command("artist-merge", _artist_merge, "export", "store_dir")
 
     fit = command("regression", _regression, "train", "test", "output")
     fit.add_argument("--by-line", action="store_true", help="the files have no row id column")
+    fit.add_argument("--replace", action="store_true", help="keep runs, of which the last counts")
 
     comment_files = ("train", "test", "test_labels")
     study = command("toxicity", _toxicity, *comment_files, "output_dir")
@@ -160,6 +201,11 @@ def _parser() -> argparse.ArgumentParser:
     comparison = command("compare-featurizers", _compare_featurizers, *comment_files)
     for subparser in (study, comparison):
         subparser.add_argument("--seed", type=int, default=0, help="seed of the word vectors")
+    flagger = command("train-flagger", _train_flagger, *comment_files, "model_dir")
+    flagger.add_argument("--scored-if", help="column that is 0 or 1 in scored rows")
+    for subparser in (study, comparison, flagger):
+        subparser.add_argument("--labels", nargs="+", default=LABELS, help="label columns")
+    command("flag", _flag, "comments", "model_dir", "output_dir")
 
     query = command("query", _query)
     _add_choice(query, named_queries())

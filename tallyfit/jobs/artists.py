@@ -1,16 +1,20 @@
 """Jobs on the artist table: loading an export, reporting on it, and merging later exports."""
 
+import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.operators import charts
+from tallyfit.operators.ranking import top_k_per_group
 from tallyfit.sources import artist_exports, storage
 from tallyfit.sources.tables import SCHEMAS
 from tallyfit.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 
 def declare_artist_table(spark: SparkSession, table: str, location: str | None = None) -> None:
     """Create the catalog table with its ten typed columns, or check those of an existing one.
@@ -29,19 +33,31 @@ def declare_artist_table(spark: SparkSession, table: str, location: str | None =
         raise ValueError(f"table {table} exists and is not an artist table")
 
 
-def load_artists(spark: SparkSession, export_path: str, table: str) -> DataFrame:
-    """Replace the whole content of a catalog table with an export, and return the table."""
+def load_artists(
+    spark: SparkSession, export_path: str, table: str, quote: bool = False
+) -> DataFrame:
+    """Replace the whole content of a catalog table with an export, and return the table.
+
+    With ``quote``, quoted fields keep their commas, and lines with broken quoting are reported.
+    """
     declare_artist_table(spark, table)
-    artist_exports.read_artists(spark, export_path).write.insertInto(table, overwrite=True)
+    if quote:
+        broken = artist_exports.broken_lines(spark, export_path)
+        n_broken, first = broken.agg(F.count("*"), F.min(F.struct("file_id", "line"))).first()
+        if n_broken:
+            logger.warning("left out %d broken lines, as this one of %s: %.200s", n_broken, *first)
+    artist_exports.read_artists(spark, export_path, quote).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 
-def run_artist_report(spark: SparkSession, export_path: str, table: str) -> DataFrame:
+def run_artist_report(
+    spark: SparkSession, export_path: str, table: str, quote: bool = False
+) -> DataFrame:
     """Load an export and answer the four standard questions from the stored table.
 
     Returns ``report``, ``rank``, ``name`` and ``amount`` for every row of every answer.
     """
-    artists = load_artists(spark, export_path, table)
+    artists = load_artists(spark, export_path, table, quote)
     answers = {
         "top_artist": charts.most_scrobbled(artists),
         "top_tag": charts.top_tags(artists, 1),
@@ -57,20 +73,30 @@ def run_artist_report(spark: SparkSession, export_path: str, table: str) -> Data
     return reduce(DataFrame.unionByName, sections)
 
 
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    """Each artist's newest line and its seeded row. Tasks thin out a hot id before the shuffle."""
+    newest_first = [F.desc("exported_at"), F.desc("line_id"), F.xxhash64(*rows.columns)]
+    return top_k_per_group(rows, ["mbid", "is_seeded"], newest_first, 1).drop("rank")
+
+
 class ArtistStore:
     """A stored table with one row per artist, into which exports are merged by id.
 
     Each row remembers the line it came from, and a line replaces it only if it is newer: by
     ``exported_at``, then ``line_id``. Exports can therefore be merged late, twice or in any order.
+    A merge stores only the export's own artists, and the newest version is chosen on reading.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._artists = VersionedTable(spark, f"{folder}/artists")
-        self._quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self._artists = VersionedTable(spark, f"{folder}/artists", fold=_newest_versions)
+        self._quarantine = VersionedTable(
+            spark, f"{folder}/quarantine", fold=lambda lines: lines.distinct()
+        )
 
     def seed(self, artists: DataFrame) -> None:
         """Add the initial catalogue, which any exported line supersedes."""
-        self._merge(
+        store = self._artists.append if self._artists.exists() else self._artists.replace
+        store(
             artists.select(
                 *artist_exports.COLUMN_TYPES,
                 F.lit(None).cast("timestamp").alias("exported_at"),
@@ -81,32 +107,20 @@ class ArtistStore:
 
     def merge_export(self, lines: DataFrame) -> None:
         """Update and insert artists from export lines, and quarantine the lines that cannot."""
-        refused = artist_exports.refused_updates(lines)
-        if self._quarantine.exists():
-            known = ["file_id", "exported_at", "line_id"]
-            refused = refused.join(self._quarantine.read(), known, "left_anti")
-        self._quarantine.append(refused.select(*lines.columns, "reason"))
-        self._merge(artist_exports.accepted_updates(lines).withColumn("is_seeded", F.lit(False)))
-
-    def _merge(self, rows: DataFrame) -> None:
-        if self._artists.exists():
-            rows = rows.unionByName(self._artists.read())
-        # An aggregate, not a window: each task reduces an artist's lines before the shuffle.
-        values = [name for name in artist_exports.COLUMN_TYPES if name != "mbid"]
-        newest = rows.groupBy("mbid").agg(
-            F.max(F.struct("exported_at", "line_id", *values)).alias("newest"),
-            F.bool_or("is_seeded").alias("is_seeded"),
-        )
-        self._artists.replace(newest.select("mbid", "newest.*", "is_seeded"))
+        self._quarantine.append(artist_exports.refused_updates(lines))
+        updates = artist_exports.accepted_updates(lines).withColumn("is_seeded", F.lit(False))
+        self._artists.append(_newest_versions(updates))
 
     def artists(self) -> DataFrame:
         """The current rows, with their ``origin``: ``kept``, ``updated`` or ``inserted``."""
+        n_versions, is_seeded = F.count("*").over(Window.partitionBy("mbid")), F.col("is_seeded")
         origin = (
-            F.when(F.col("line_id").isNull(), "kept")
-            .when(F.col("is_seeded"), "updated")
-            .otherwise("inserted")
+            F.when(n_versions == 1, F.when(is_seeded, "kept").otherwise("inserted"))
+            .when(~is_seeded, "updated")
+            .alias("origin")
         )
-        return self._artists.read().select(*artist_exports.COLUMN_TYPES, origin.alias("origin"))
+        versions = self._artists.read().select(*artist_exports.COLUMN_TYPES, origin)
+        return versions.where(F.col("origin").isNotNull())
 
     def quarantine(self) -> DataFrame:
         """Every refused line, once, with the ``reason``."""

@@ -10,7 +10,7 @@ from tallyfit.functions.parsing import parse_decimal
 from tallyfit.operators import moments
 from tallyfit.sources import listing_exports
 from tallyfit.sources.listings import price_statistics
-from tallyfit.sources.multiline_csv import SPLIT_ABOVE_BYTES
+from tallyfit.sources.multiline_csv import read_records
 from tallyfit.sources.storage import checkpointed
 from tallyfit.sources.tables import store_result
 from tallyfit.sources.versioned import VersionedTable
@@ -19,10 +19,10 @@ logger = logging.getLogger(__name__)
 
 
 def run_price_mean(
-    spark: SparkSession, input_dir: str, output_dir: str, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, input_dir: str, output_dir: str, multi_line: bool = True
 ) -> DataFrame:
     """Average the readable prices of CSV exports and write one row to ``price_mean``."""
-    result = listing_exports.read_prices(spark, input_dir, split_above=split_above).agg(
+    result = listing_exports.read_prices(spark, input_dir, multi_line=multi_line).agg(
         F.count("price").alias("n_prices"),
         F.count_if(F.col("price").isNull()).alias("n_skipped"),
         F.avg("price").alias("mean_price"),
@@ -31,13 +31,13 @@ def run_price_mean(
 
 
 def run_price_variance(
-    spark: SparkSession, input_dir: str, output_dir: str, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, input_dir: str, output_dir: str, multi_line: bool = True
 ) -> DataFrame:
     """Write the variance of the readable prices of CSV exports to ``price_variance``.
 
     Tasks exchange squared deviations, not variances, so the split into files does not matter.
     """
-    prices = listing_exports.read_prices(spark, input_dir, split_above=split_above)
+    prices = listing_exports.read_prices(spark, input_dir, multi_line=multi_line)
     result = moments.summarize(prices, "price").select(
         F.col("n").alias("n_prices"),
         F.col("mean").alias("mean_price"),
@@ -47,6 +47,47 @@ def run_price_variance(
     return store_result(result, f"{output_dir}/price_variance")
 
 
+class RefusedFilesError(ValueError):
+    """Some exports lack a price column or hold a price that is no number."""
+
+
+def run_price_cross_check(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    multi_line: bool = True,
+    fail_on_refusal: bool = False,
+) -> DataFrame:
+    """Compare the prices under each export's own header with those in the tenth field.
+
+    Only files that pass the strict check count. One row per method goes to ``price_cross_check``,
+    and the other files go to ``refused_files`` with their reason. With ``fail_on_refusal``, any
+    such file ends the job once that report is written.
+    """
+    files = checkpointed(listing_exports.check_prices(read_records(spark, input_dir, multi_line)))
+    is_ok = F.col("status") == "ok"
+    report = f"{output_dir}/refused_files"
+    store_result(files.where(~is_ok).select("file_id", "status", "first_bad_record_id"), report)
+    n_accepted, n_refused = files.agg(F.count_if(is_ok), F.count_if(~is_ok)).first()
+    if n_refused:
+        complaint = f"refused {n_refused} of {n_accepted + n_refused} files; see {report}"
+        if fail_on_refusal:
+            raise RefusedFilesError(complaint)
+        logger.warning(complaint)
+
+    summaries = {"by_name": ["n", "mean", "m2"], "by_position": ["by_position.*"]}
+    by_name, by_position = (
+        moments.merge(files.where(is_ok).select(*summary)).select(
+            F.lit(method).alias("method"),
+            F.lit(n_accepted).cast("bigint").alias("n_accepted"),
+            F.lit(n_refused).cast("bigint").alias("n_refused"),
+            *price_statistics(),
+        )
+        for method, summary in summaries.items()
+    )
+    return store_result(by_name.union(by_position), f"{output_dir}/price_cross_check")
+
+
 class IngestedListings(NamedTuple):
     """The two stored outcomes of an ingestion."""
 
@@ -62,7 +103,7 @@ def ingest_listings(records: DataFrame, output_dir: str) -> IngestedListings:
     """
     outcome = F.when(F.col("status") == "ok", "accepted").otherwise("quarantine")
     typed = listing_exports.type_records(records).withColumn("outcome", outcome)
-    VersionedTable(records.sparkSession, output_dir).replace(typed, partition_by=["outcome"])
+    VersionedTable(records.sparkSession, output_dir, partition_by=["outcome"]).replace(typed)
     return read_ingested_listings(records.sparkSession, output_dir)
 
 
@@ -76,15 +117,22 @@ def read_ingested_listings(spark: SparkSession, output_dir: str) -> IngestedList
     )
 
 
-def merge_host_deliveries(
-    table: VersionedTable, listings: DataFrame, delivery: Column
-) -> DataFrame:
+def host_summaries(spark: SparkSession, folder: str) -> VersionedTable:
+    """The stored price summaries per host. Those of several deliveries merge as they are read."""
+    return VersionedTable(
+        spark, folder, fold=lambda rows: moments.merge(rows, ["host_id"], ["n_deliveries"])
+    )
+
+
+def merge_host_deliveries(folder: str, listings: DataFrame, delivery: Column) -> DataFrame:
     """Merge deliveries of listings into stored price summaries per host, and return those.
 
     ``delivery`` names each row's delivery, and deliveries are applied in the order of their names,
     one commit each. A commit also records the names applied so far, so a delivery offered again,
-    after a stop or by mistake, is skipped. The new rows are read once and earlier ones never.
+    after a stop or by mistake, is skipped. The new rows are read once and earlier ones never, and
+    a delivery writes only the summaries of its own hosts.
     """
+    table = host_summaries(listings.sparkSession, folder)
     applied = table.progress() or []
     prices = listings.select(
         delivery.cast("string").alias("delivery"),
@@ -99,10 +147,8 @@ def merge_host_deliveries(
     )
     for (name,) in sorted(pending.select("delivery").distinct().collect()):
         hosts = pending.where(F.col("delivery") == name).drop("delivery")
-        if applied:
-            hosts = moments.merge(hosts.unionByName(table.read()), ["host_id"], ["n_deliveries"])
         applied = [*applied, name]
-        table.replace(hosts, progress=applied)
+        table.append(hosts, progress=applied)
         logger.info("merged delivery %s into %s", name, table.folder)
     hosts = table.read() if applied else pending
     return hosts.select("host_id", "n_deliveries", *price_statistics())

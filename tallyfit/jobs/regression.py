@@ -33,15 +33,23 @@ class RegressionReport(NamedTuple):
 
 
 def run_regression(
-    spark: SparkSession, train_path: str, test_path: str, output_path: str, *, by_line: bool = False
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_path: str,
+    *,
+    by_line: bool = False,
+    replace: bool = False,
 ) -> RegressionReport:
     """Cross-validate on five folds, fit on all rows, and write a prediction per test row.
 
     Training lines hold a unique row id, any number of features and the label; test lines lack
-    the label. With ``by_line`` neither holds an id, and a row is known by its line's number.
+    the label. With ``by_line`` no file holds an id, and a row is known by its line's number.
     Unusable training rows are reported and left out, and unusable test rows are reported and get
-    an empty prediction. Sizes and errors are logged as well as returned.
+    an empty prediction. Sizes and errors are logged as well as returned. An output that
+    already exists is refused before any work is done, unless all runs into it say ``replace``.
     """
+    output_path = numeric_csv.free_output(spark, output_path, replace)
     n_fields = numeric_csv.count_fields(spark, test_path)
     features = [f"x{at}" for at in range(n_fields if by_line else n_fields - 1)]
     if not features or numeric_csv.count_fields(spark, train_path) != n_fields + 1:
@@ -49,6 +57,8 @@ def run_regression(
 
     train = numeric_csv.read_numeric_csv(spark, train_path, [*features, "label"], by_line=by_line)
     with cached(train):
+        if not by_line and train.where(F.col("row_id").isNotNull()).isEmpty():
+            raise ValueError("no usable rows: none starts with an id; try by_line, or --by-line")
         validation = least_squares.cross_validate(train, features, "label", key="row_id")
     logger.info("training set: %d rows, %d features", sum(validation.fit.tally), len(features))
     for fold in validation.folds:
@@ -58,7 +68,14 @@ def run_regression(
     test = numeric_csv.read_numeric_csv(spark, test_path, features, by_line=by_line)
     with cached(test.select("row_id", validation.fit.prediction().alias("prediction"))) as scored:
         test_tally = RowTally(*scored.agg(*tally_of(F.col("prediction").isNotNull())).first())
-        numeric_csv.write_predictions(scored, output_path)
+        numeric_csv.write_predictions(scored, output_path, by_line)
     logger.info("test set: %d rows, written to %s", sum(test_tally), output_path)
-    predictions = numeric_csv.read_predictions(spark, output_path)
+    predictions = numeric_csv.read_predictions(spark, output_path, by_line)
     return RegressionReport(validation, test_tally.report("scoring"), predictions)
+
+
+def run_regression_by_line(
+    spark: SparkSession, train_path: str, test_path: str, output_path: str
+) -> RegressionReport:
+    """Run the job on files without ids, replacing the predictions of any earlier run."""
+    return run_regression(spark, train_path, test_path, output_path, by_line=True, replace=True)

@@ -6,7 +6,7 @@ Features and models are always fitted on the training comments alone.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.jobs import toxicity
+from tallyfit.jobs import flagging, toxicity
 from tallyfit.ml import comment_models, text
 from tallyfit.ml.comment_models import HashedTfIdf, training_rows
 from tallyfit.ml.gradient_descent import LogisticDescent
@@ -190,6 +190,12 @@ def tfidf_bucket_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
+def comment_threshold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each label's flagging threshold with the best F1 on the judged held-out comments."""
+    comments = _comment_sets(spark, sf_dir)
+    return flagging.train_flagger(comments, "toxic", scratch_folder(spark, "flagger"))
+
+
 def word2vec_fit(spark: SparkSession, sf_dir: str, seed: int = 0) -> DataFrame:
     """A 200-dimensional skip-gram vector for every token used at least five times."""
     vectors = SkipGram(seed=seed).fit(_tokens(spark, sf_dir)).vectors

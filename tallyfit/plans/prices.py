@@ -17,7 +17,6 @@ from tallyfit.sources.listings import price_statistics, priced
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.summary_lines import parse_summary_lines
 from tallyfit.sources.tables import read_table, store_result
-from tallyfit.sources.versioned import VersionedTable
 
 PLACE_LEVELS = ("district", "neighbourhood", "room_type")
 OUTLIER_DEVIATIONS = 3
@@ -120,9 +119,9 @@ def price_running_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the stored statistics per host from one delivery per month of arrival."""
-    table = VersionedTable(spark, scratch_folder(spark, "host-prices"))
+    folder = scratch_folder(spark, "host-prices")
     month = F.trunc(utc_date(F.col("received_at")), "month")
-    return price_jobs.merge_host_deliveries(table, read_table(spark, sf_dir, "listings"), month)
+    return price_jobs.merge_host_deliveries(folder, read_table(spark, sf_dir, "listings"), month)
 
 
 def price_outliers_by_host(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,6 +51,17 @@ PRICE_STRICT_CHECK = f"""
     FROM files
 """
 
+PRICE_CROSS_CHECK = f"""
+    WITH files AS ({PRICE_STRICT_CHECK}),
+    counts AS (SELECT count(*) FILTER (status = 'ok') AS n_accepted,
+                      count(*) FILTER (status <> 'ok') AS n_refused FROM files),
+    accepted AS (SELECT file_id FROM files WHERE status = 'ok')
+    SELECT 'by_name' AS method, * FROM counts, (
+        SELECT {STATISTICS} FROM ({_RECORDS_WITH_HEADER}) JOIN accepted USING (file_id))
+    UNION ALL SELECT 'by_position', * FROM counts, (
+        SELECT {STATISTICS} FROM ({TENTH_FIELD_PRICES}) JOIN accepted USING (file_id))
+"""
+
 LISTING_INGEST = f"""
     SELECT record_id, file_id,
            CASE WHEN NOT list_has_all(names, ['title', 'district', 'price']) THEN 'bad_header'

@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 
 from tallyfit.cli import main
 from tallyfit.jobs import artists, prices, regression, toxicity
-from tallyfit.sources.tables import LABELS, SCHEMAS, small_frame
-from tallyfit.sources.versioned import VersionedTable
+from tallyfit.plans import comments
+from tallyfit.sources import numeric_csv
+from tallyfit.sources.tables import LABELS, SCHEMAS, read_table, small_frame
 from tests import brute_force
 from tests.awkward_rows import ARTIST_FIELDS, LISTING_FIELDS, START, csv_record
 from tests.support import assert_rows, read_rows, write_files, write_rows
@@ -40,12 +41,27 @@ def test_price_statistics_are_written_and_never_overwritten(spark, run, exports,
     assert_rows(spark.read.parquet(f"{tmp_path}/price_variance"), [(5, 7.2, 50.96, 63.7)])
     assert_rows(
         spark.read.parquet(f"{tmp_path}/price_check").drop("file_id"),
-        [("ok", None, 3, 2.0, 1.0), ("bad_value", 3, None, None, None)],
+        [("ok", None, 3, 2.0, 1.0), ("bad_value", 2, None, None, None)],
     )
     with pytest.raises(AnalysisException, match="already exists"):
         run("price-mean", exports, tmp_path)
 
 
+def test_the_cross_check_shows_a_shifted_price_column(spark, run, tmp_path):
+    files = {"a": _listing_export(1, 2, 3), "b": "\nprice,title\n10,x\n20,y", "d": "rate\n4"}
+    folder = write_files(tmp_path / "in", c=_listing_export(5, "n/a"), **files)
+    run("price-cross-check", folder, tmp_path)
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/price_cross_check"),
+        [("by_name", 2, 2, 5, 7.2, 63.7), ("by_position", 2, 2, 3, 2.0, 1.0)],
+    )
+    refused = spark.read.parquet(f"{tmp_path}/refused_files").collect()
+    assert {x.file_id[-1]: x.status for x in refused} == {"c": "bad_value", "d": "no_price_column"}
+    modes = "--single-line", "--fail-on-refusal"
+    with pytest.raises(prices.RefusedFilesError, match="refused 1 of 1"):
+        run("price-cross-check", f"{folder}/d", tmp_path / "strict", *modes)
+
+
 def test_ingesting_twice_leaves_no_duplicates(spark, run, exports, tmp_path):
     for _ in range(2):
         run("listing-ingest", exports, tmp_path / "out")
@@ -64,7 +80,7 @@ def test_a_delivery_offered_again_changes_nothing(spark, run, tmp_path):
         write_rows(tmp_path / name, "listings", rows)
     for name in ("march", "march", "april", "march"):
         run("host-prices", name, tmp_path / name, tmp_path / "hosts")
-    hosts = VersionedTable(spark, f"{tmp_path}/hosts").read()
+    hosts = prices.host_summaries(spark, f"{tmp_path}/hosts").read()
     assert_rows(
         hosts.select("host_id", "n_deliveries", "n", "mean", "m2"),
         [(1, 2, 3, 4.0, 26.0), (2, 1, 1, 5.0, 0.0)],
@@ -140,6 +156,18 @@ def test_a_late_or_repeated_export_never_overwrites_newer_data(spark, tmp_path):
     assert_rows(store.quarantine().select("line", "reason"), [("broken", "field_count")])
 
 
+def test_merging_one_artist_writes_one_row_and_copies_nothing(spark, tables, tmp_path):
+    artists.ArtistStore(spark, str(tmp_path)).seed(read_table(spark, tables, "artists"))
+    seeded = set(tmp_path.glob("artists/rows-*/*.parquet"))
+    for number in range(5):
+        line = (number, 1, START, f"a,,{number},,,,,,,")
+        store = artists.ArtistStore(spark, str(tmp_path))
+        store.merge_export(small_frame(spark, [line], SCHEMAS["artist_csv"]))
+    files = set(tmp_path.glob("artists/rows-*/*.parquet"))
+    assert seeded < files and spark.read.parquet(*map(str, files - seeded)).count() == 5
+    assert_rows(store.artists().where("mbid = 'a'").select("artist_lastfm"), [("4",)])
+
+
 @pytest.mark.parametrize("by_line", [False, True])
 def test_regression_writes_predictions_in_order(spark, tmp_path, by_line):
     def lay_out(name, rows):
@@ -163,12 +191,31 @@ def test_regression_writes_predictions_in_order(spark, tmp_path, by_line):
     assert (report.validation.fit.tally, report.test_tally) == ((43, 1), (30, 1))
     assert report.validation.train_mae == pytest.approx(np.abs(x @ weights - y).mean())
     assert [f.mae for f in report.validation.folds] == pytest.approx(brute_force.fold_errors(x, y))
-    written = "".join(part.read_text() for part in sorted(tmp_path.glob("out/part-*"))).split()
-    assert written.pop() == "30,"
-    expected = np.column_stack([np.arange(30), test @ weights])
+    written = "".join(part.read_text() for part in sorted(tmp_path.glob("out/part-*"))).splitlines()
+    assert written.pop() == ("" if by_line else "30,")
+    expected = test @ weights if by_line else np.column_stack([np.arange(30), test @ weights])
     np.testing.assert_allclose(np.loadtxt(written, delimiter=","), expected)
 
 
+def test_a_rerun_by_line_replaces_the_predictions_and_others_are_refused_early(spark, tmp_path):
+    train = write_files(tmp_path / "train", a="\n".join(f"{n}.5,{2 * n + 1}" for n in range(9)))
+    longer = write_files(tmp_path / "longer", a="0\n1\n\n3\n", b="0\n4")
+    shorter, output = write_files(tmp_path / "shorter", a="0\n5"), f"{tmp_path}/out"
+    report = regression.run_regression_by_line(spark, train, longer, output)
+    assert_rows(report.predictions, [(1, 2.0), (2, None), (3, 6.0), (4, 8.0)])
+    regression.run_regression_by_line(spark, train, shorter, output)
+    write_files(tmp_path / "out" / "run-000003", unfinished="7")
+    assert_rows(numeric_csv.read_predictions(spark, output, by_line=True), [(1, 10.0)])
+    with pytest.raises(FileExistsError, match="already exists"):
+        regression.run_regression(spark, "never read", "never read", output)
+
+
+def test_files_without_ids_get_a_hint(run, tmp_path):
+    train = write_files(tmp_path / "train", a="0,1,2\n1.5,2,3")
+    with pytest.raises(ValueError, match="--by-line"):
+        run("regression", train, write_files(tmp_path / "test", a="0,1"), tmp_path / "out")
+
+
 def test_regression_refuses_inputs_of_different_widths(run, tmp_path):
     rows = write_files(tmp_path, rows="0,1,2\n")
     with pytest.raises(ValueError, match="and then the label"):
@@ -198,10 +245,13 @@ def test_the_toxicity_study_stores_model_scores_and_quality(
     assert (tmp_path / "model" / "stages").is_dir()
 
 
-def test_the_comparison_marks_one_best_featurizer_per_judged_label(spark, comment_paths):
+def test_the_comparison_has_the_exact_areas_and_one_best(spark, comment_paths, awkward_tables):
     comparison = toxicity.run_featurizer_comparison(spark, *comment_paths)
     assert [row.n_rows for row in comparison.label_statistics] == [120] * 6
     table = comparison.table.collect()
+    for size in (100, 1000):
+        exact = [(*row[:3], row[4]) for row in brute_force.exact_quality(awkward_tables, size)]
+        assert_rows([row[1:5] for row in table if row[0] == f"tfidf_{size}"], exact, 0.005)
     for label in LABELS:
         rivals = [row for row in table if row.label == label]
         assert [row.featurizer for row in rivals] == ["tfidf_100", "tfidf_1000", "word2vec_200"]
@@ -210,6 +260,44 @@ def test_the_comparison_marks_one_best_featurizer_per_judged_label(spark, commen
         assert [row.auc for row in rivals if row.is_best] == areas[-1:]
 
 
+def test_the_study_takes_a_callers_labels(spark, run, comment_paths, awkward_tables, tmp_path):
+    run("toxicity", *comment_paths, tmp_path, "--buckets", 100, "--labels", "toxic", "obscene")
+    toxic, _, obscene, *_ = brute_force.exact_quality(awkward_tables, 100)
+    assert_rows(spark.read.parquet(f"{tmp_path}/quality"), [toxic, obscene], tolerance=0.005)
+
+
+def test_thresholds_give_the_best_f1(spark, any_tables):
+    exact, rows = brute_force.exact_probabilities(any_tables), brute_force.judged_pairs(any_tables)
+    found = comments.comment_threshold_job(spark, any_tables).collect()
+    assert [row.label for row in found] == list(LABELS)
+    for label, n_test, n_positive, threshold, hits, false_alarms, f1 in found:
+        probability, trained_on = exact[label]
+        judged = [row for row in rows if row[label] in ("0", "1")]
+        pairs = [(probability.get(row["id"]), row[label] == "1") for row in judged]
+        assert (n_test, n_positive) == (len(pairs), sum(y for _, y in pairs))
+        if len(set(trained_on)) < 2 or n_positive in (0, n_test):
+            assert threshold is hits is false_alarms is f1 is None
+            continue
+        p, y = np.array(pairs).T
+        best = max(2 * y[p >= cut].sum() / ((p >= cut).sum() + y.sum()) for cut in p)
+        assert f1 == 2 * hits / (hits + false_alarms + n_positive) == pytest.approx(best, abs=0.01)
+        assert (p >= threshold + 1e-3).sum() <= hits + false_alarms <= (p >= threshold - 1e-3).sum()
+
+
+def test_comments_are_flagged_from_the_saved_folder_under_any_label_names(spark, run, tmp_path):
+    names = ["off topic", "a.b"]
+    lines = [f"{at},{('cats purr', 'dogs bark')[at % 2]},{at % 2},0" for at in range(20)]
+    train = write_files(tmp_path / "train", a="\n".join(["id,comment_text,off topic,a.b", *lines]))
+    test = write_files(tmp_path / "test", a="id,comment_text\nc,cats\nd,dogs\nu,cats")
+    judged = write_files(tmp_path / "judged", a="id,off topic,a.b,seen\nc,0,0,1\nd,1,1,0\nu,1,1,-1")
+    model = tmp_path / "model"
+    run("train-flagger", train, test, judged, model, "--scored-if", "seen", "--labels", *names)
+    run("flag", test, model, tmp_path)
+    flags = spark.read.parquet(f"{tmp_path}/flags")
+    assert flags.count() == 6
+    assert_rows(flags.where("flagged").select("id", "label"), [("d", "off topic")])
+
+
 def test_a_named_query_is_stored_and_shown(spark, run, tables, tmp_path, capsys):
     run("query", "top_countries", tables, "--output", tmp_path / "chart")
     assert spark.read.parquet(f"{tmp_path}/chart").count() == 20
