@@ -20,8 +20,11 @@ from tallyfit.llm.words import (
     split_words,
 )
 from tallyfit.ml.optimize import minimize
+from tallyfit.sources.storage import checkpointed
 
 _FEATURE_BITS = 31
+# Beginnings of terms are features too, so that rare forms of a word share what is learned.
+_STEM_LENGTHS = (4, 6)
 # A trait of words becomes one feature for each of these shares of a text's words that it reaches.
 _SHARE_STEPS = np.array([0.05, 0.1, 0.2, 0.4, 0.8])
 # The classes of a word's first and last byte; all other bytes are symbols, in class 0.
@@ -98,14 +101,15 @@ def fit_ordinal(
     ratings: DataFrame,
     n_grades: int,
     max_examples: int = 20_000,
+    max_features: int = 2048,
     penalty: float = 0.5,
 ) -> OrdinalModel:
     """Fit on at most ``max_examples`` of the ``ratings``: ``doc_id`` and a ``grade`` from 0 up.
 
-    Spark finds the examples' features, and the small fit runs in one process. Features without
-    evidence of mattering are screened out, and the rest carry a lasso ``penalty``. Ratings that are
-    null or out of range, or whose text is missing or wordless, are ignored; a document rated twice
-    has its lowest grade. Without any example, every text with words gets the top grade.
+    Spark finds the examples' features and keeps up to ``max_features`` that bear on the grade. The
+    small fit that follows runs in one process, with a lasso ``penalty``. Ratings that are null or
+    out of range, or whose text is missing or wordless, are ignored; a document rated twice has its
+    lowest grade. Without any example, every text with words gets the top grade.
     """
     rated = ratings.where(F.col("grade").between(0, n_grades - 1) & F.col("doc_id").isNotNull())
     grades = rated.groupBy("doc_id").agg(F.min(F.col("grade").cast("int")).alias("grade"))
@@ -119,20 +123,44 @@ def fit_ordinal(
     examples = identified_texts(docs).join(sample, "doc_id")
     examples = examples.mapInArrow(featurize, "doc_id bigint, grade int, features array<int>")
     examples = examples.groupBy("doc_id", "grade").agg(F.max("features").alias("features"))
-    table = examples.where(F.size("features") > 0).toArrow().sort_by("doc_id")
-    if not len(table):
+    examples = checkpointed(examples.where(F.size("features") > 0))
+    n_by_grade = dict(examples.groupBy("grade").count().collect())
+    if not n_by_grade:
         return OrdinalModel(np.zeros(0, np.int32), np.zeros(0), np.full(n_grades - 1, -np.inf))
-    lists = table["features"].combine_chunks()
-    owners, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    return _fit(owners, features, table["grade"].to_numpy(), n_grades, penalty)
+    features = _telling_features(examples, n_by_grade, max_features)
+
+    @F.arrow_udf("array<int>")
+    def positions(lists: pa.Array) -> pa.Array:
+        found = pd.Index(features).get_indexer(lists.flatten().to_numpy()).astype(np.int32)
+        bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        return lists_of(found[found >= 0], np.searchsorted(np.flatnonzero(found >= 0), bounds))
+
+    table = examples.withColumn("features", positions("features")).toArrow().sort_by("doc_id")
+    lists, grades = table["features"].combine_chunks(), table["grade"].to_numpy()
+    owners, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    return OrdinalModel(features, *_fit(owners, columns.astype(np.intp), grades, n_grades, penalty))
+
+
+def _telling_features(examples: DataFrame, n_by_grade: dict[int, int], most: int) -> np.ndarray:
+    """The features whose count in some grade is the most standard errors away from chance."""
+    n_examples, uses, evidence = sum(n_by_grade.values()), F.count("*"), [F.lit(0.0)]
+    for grade, n_graded in n_by_grade.items():
+        share = n_graded / n_examples
+        excess = F.abs(F.count_if(F.col("grade") == grade) - uses * share) - 0.5
+        variance = share * (1 - share) * uses * (1 - uses / n_examples)
+        evidence.append(F.try_divide(excess, F.sqrt(variance)))
+    by_feature = examples.select("grade", F.explode("features").alias("feature")).groupBy("feature")
+    judged = by_feature.agg(F.greatest(*evidence).alias("evidence"))
+    best = judged.where(F.col("evidence") > _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature")
+    return best.limit(most).toArrow()["feature"].to_numpy()
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed features of each text, end to end, and the bounds between the texts.
 
-    They are its terms, and how many of its words begin or end alike, or echo the word before.
+    They are its terms and stems, and how many words begin or end alike or echo the one before.
     """
-    terms, words = split_terms(texts), split_words(texts)
+    terms, words = split_terms(texts, _STEM_LENGTHS), split_words(texts)
     owners, n_classes = owners_of(words.bounds), len(_BYTE_CLASSES) + 1
     echoes = np.zeros(len(owners), np.intp)
     echoes[1:] = (words.hashes[1:] == words.hashes[:-1]) & (owners[1:] == owners[:-1])
@@ -148,8 +176,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shares = counts / np.maximum(np.diff(words.bounds), 1)[:, None]
     shaped, traits, steps = np.nonzero(shares[:, :, None] >= _SHARE_STEPS)
 
-    hashes = np.append(terms.hashes, combine(traits, steps)) & (2**_FEATURE_BITS - 1)
-    keys = np.sort(np.append(owners_of(terms.bounds), shaped) << _FEATURE_BITS | hashes)
+    hashes = np.concatenate([terms.hashes, *terms.stems, combine(traits, steps)])
+    owners = np.append(np.tile(owners_of(terms.bounds), 1 + len(terms.stems)), shaped)
+    keys = np.sort(owners << _FEATURE_BITS | hashes & (2**_FEATURE_BITS - 1))
     keys = keys[np.diff(keys, prepend=-1) > 0]
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << _FEATURE_BITS)
     return (keys & (2**_FEATURE_BITS - 1)).astype(np.int32), bounds
@@ -170,21 +199,11 @@ def ordinal_loss(
 
 
 def _fit(
-    owners: np.ndarray, hashes: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float
-) -> OrdinalModel:
-    columns, features = pd.factorize(hashes)
+    owners: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds for examples that have the features in ``columns``."""
     uses = np.bincount(columns)
-    is_telling = np.zeros(len(features), bool)
-    for grade in range(n_grades):
-        has_grade = grades == grade
-        excess = np.bincount(columns[has_grade[owners]], minlength=len(uses))
-        excess = excess - uses * has_grade.mean()
-        variance = has_grade.var() * uses * (1 - uses / len(grades))
-        is_telling |= np.abs(excess) - 0.5 > _LEAST_EVIDENCE * np.sqrt(variance)
-    entries = is_telling[columns]
-    owners, columns = owners[entries], (np.cumsum(is_telling) - 1)[columns[entries]]
-    n_weights = int(is_telling.sum())
-
+    n_weights = len(uses)
     importance = np.append(np.ones(len(grades)), np.full(n_grades, _PRIOR_EXAMPLES))
     grades = np.append(grades, np.arange(n_grades))
 
@@ -205,6 +224,5 @@ def _fit(
     lower = np.cumsum(np.bincount(grades, importance))[:-1] / importance.sum()
     odds = np.log(lower / (1 - lower))
     start = np.concatenate([np.zeros(n_weights), odds[:1], np.log(np.diff(odds))])
-    curvature = np.append(uses[is_telling], np.full(n_grades - 1, len(grades))) / 100 + 1
-    best = minimize(objective, start, curvature, max_iter=300, tolerance=0.01)
-    return OrdinalModel(features[is_telling], *unpack(best))
+    curvature = np.append(uses, np.full(n_grades - 1, len(grades))) / 100 + 1
+    return unpack(minimize(objective, start, curvature, max_iter=300, tolerance=0.01))

@@ -2,7 +2,7 @@
 
 import hashlib
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,11 +34,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def combine(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
-    """One hash of several, element by element. Their order matters."""
+def chained(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
+    """One hash of several values that are hashes already, element by element and in order."""
     for other in others:
         first = first * _MULTIPLIER + other
-    return mix(first)
+    return first
+
+
+def combine(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
+    """One hash of any integers, element by element and in order."""
+    return mix(chained(first, *others))
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -74,6 +79,17 @@ def lists_of(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values.ravel())
 
 
+def binary_parts(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value of a string or binary column starts, and the bytes of all, end to end."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    if not len(column):
+        return np.zeros(1, np.int32), np.zeros(0, np.uint8)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
 class Words(NamedTuple):
     """The words of some texts, end to end. Text ``i`` has those from ``bounds[i]`` to the next."""
 
@@ -89,14 +105,8 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
 
     ``starts`` and ``ends`` point into ``data``, the unchanged UTF-8 bytes.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
-    offsets = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1)
-    data, lowered = (
-        np.frombuffer(column.buffers()[2] or b"", np.uint8, offsets[-1])
-        for column in (spaced, pc.ascii_lower(spaced))
-    )
+    (offsets, data), (_, lowered) = binary_parts(spaced), binary_parts(pc.ascii_lower(spaced))
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
     hashes = _hash_spans(lowered, starts, ends)
@@ -112,6 +122,7 @@ class Terms(NamedTuple):
     ends: np.ndarray
     is_number: np.ndarray
     is_capitalised: np.ndarray
+    stems: list[np.ndarray]
 
 
 def _character_class(character: str) -> int:
@@ -132,10 +143,11 @@ def decoded(texts: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
 
 
-def split_terms(texts: pa.Array) -> Terms:
+def split_terms(texts: pa.Array, stem_lengths: Sequence[int] = ()) -> Terms:
     """Cut into runs of letters, numbers such as ``1,250.5`` and single ideographs, ignoring case.
 
     Punctuation, symbols and characters beyond the basic multilingual plane only separate terms.
+    ``stems`` has the hashes of the terms' beginnings, for each of the ``stem_lengths``.
     """
     strings = decoded(texts)
     offsets = np.cumsum([1, *(len(string) + 1 for string in strings)])
@@ -154,6 +166,7 @@ def split_terms(texts: pa.Array) -> Terms:
     folded = _LOWER_CASE.take(points, mode="clip").view(np.uint8)
     bounds = np.searchsorted(starts, offsets)
     origins = np.repeat(offsets[:-1], np.diff(bounds))
+    stem_ends = (np.minimum(ends, starts + length) for length in stem_lengths)
     return Terms(
         _hash_spans(folded, 2 * starts, 2 * ends),
         bounds,
@@ -161,6 +174,7 @@ def split_terms(texts: pa.Array) -> Terms:
         ends - origins,
         is_number=classes[starts] == DIGIT,
         is_capitalised=(classes[starts] == CAPITAL) & (classes[starts + 1] == SMALL),
+        stems=[_hash_spans(folded, 2 * starts, 2 * stem_end) for stem_end in stem_ends],
     )
 
 
