@@ -1,5 +1,6 @@
 """Reading tag soup into trees of block elements whose leaves are blocks of text."""
 
+import copy
 import re
 from collections.abc import Iterable
 from html import unescape
@@ -100,7 +101,14 @@ class Forest:
         self.chars = np.array([len(text) for text in self.texts], np.intp)
         self.roots = np.flatnonzero(self.parents < 0)
         self.pages = np.cumsum(self.parents < 0) - 1
-        self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
+        by_depth = np.argsort(depths, kind="stable")
+        self.levels = np.split(by_depth, np.cumsum(np.bincount(depths))[:-1])
+
+    def disguised(self, **arrays: np.ndarray) -> "Forest":
+        """The same trees with other ``cues``, ``kinds``, ``chars`` or ``link_chars``."""
+        forest = copy.copy(self)
+        vars(forest).update(arrays)
+        return forest
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over itself and everything below it."""

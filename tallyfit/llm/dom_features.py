@@ -23,10 +23,10 @@ _BLOCK_STEPS = (1, 2, 3, 5, 9)
 _NOTICE = re.compile("©|advertisement|all rights reserved|cookies|privacy policy|sign up|subscribe")
 
 
-def zones(forest: dom.Forest, cues: np.ndarray) -> np.ndarray:
-    """The zone of every node, going by ``cues``."""
+def zones(forest: dom.Forest) -> np.ndarray:
+    """The zone of every node, going by the cues in the markup."""
     chars, linked = forest.subtree_sums(forest.chars), forest.subtree_sums(forest.link_chars)
-    page = forest.roots[forest.pages]
+    cues, page = forest.cues, forest.roots[forest.pages]
     has_headline = forest.subtree_sums(forest.kinds == dom.HEADLINE) > 0
     has_landmark = forest.subtree_sums(cues >= dom.NAMED_CONTENT) > 0
 
@@ -51,9 +51,9 @@ def zones(forest: dom.Forest, cues: np.ndarray) -> np.ndarray:
     return np.where(in_furniture, FURNITURE, result)
 
 
-def node_features(forest: dom.Forest, cues: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+def node_features(forest: dom.Forest) -> np.ndarray:
     """For every node and trait, a position in the flattened ``SHAPE``."""
-    is_block, page = forest.chars > 0, forest.roots[forest.pages]
+    is_block, kinds, page = forest.chars > 0, forest.kinds, forest.roots[forest.pages]
     chars, linked = forest.subtree_sums(forest.chars), forest.subtree_sums(forest.link_chars)
     prose = chars - linked
 
@@ -61,9 +61,9 @@ def node_features(forest: dom.Forest, cues: np.ndarray, kinds: np.ndarray) -> np
     is_last = blocks[forest.ends] == blocks[forest.ends[page]]
     seen, in_all = headlines[forest.ends], headlines[forest.ends[page]]
     precedes_headline = (seen == headlines[page]) & (in_all > seen)
-    is_notice = [0 < len(text) <= 200 and bool(_NOTICE.search(text.lower())) for text in forest.texts]
+    is_notice = [len(text) <= 200 and bool(_NOTICE.search(text.lower())) for text in forest.texts]
 
-    values = np.zeros((len(cues), SHAPE[2]), np.intp)
+    values = np.zeros((len(kinds), SHAPE[2]), np.intp)
     values[:, KIND] = kinds
     values[:, LENGTH] = np.digitize(prose, _LENGTH_STEPS)
     values[:, LINKS] = np.digitize(linked / np.maximum(chars, 1), _LINK_STEPS)
@@ -71,5 +71,5 @@ def node_features(forest: dom.Forest, cues: np.ndarray, kinds: np.ndarray) -> np
     values[:, BLOCKS] = np.digitize(forest.subtree_sums(is_block), _BLOCK_STEPS)
     values[:, PLACE] = is_last + 2 * precedes_headline
     values[:, WORDING] = is_notice
-    axes = zones(forest, cues)[:, None], is_block[:, None], np.arange(SHAPE[2]), values
+    axes = zones(forest)[:, None], is_block[:, None], np.arange(SHAPE[2]), values
     return np.ravel_multi_index(axes, SHAPE)

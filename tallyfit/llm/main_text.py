@@ -32,7 +32,7 @@ class ContentModel:
 
     def marginals(self, forest: dom.Forest) -> np.ndarray:
         """Every node's probability of being content."""
-        potentials = _potentials(self.weights, _views(forest, 1)[0])
+        potentials = _potentials(self.weights, features.node_features(forest))
         return pair_marginals(forest.parents, forest.levels, potentials)[0][:, :, 1].sum(axis=1)
 
     def blocks(self, pages: DataFrame) -> DataFrame:
@@ -74,13 +74,13 @@ def fit_content_model(
 ) -> ContentModel:
     """Fit by maximum likelihood on at most ``max_pages`` pages of up to ``max_page_bytes`` each.
 
-    ``label`` names a column with each page's main text, its blocks separated by empty lines. Without
-    it, pages label themselves where they have a landmark such as ``<article>``. Pages without
-    labelled content are ignored.
+    ``label`` names a column with each page's main text, its blocks separated by empty lines.
+    Without it, pages label themselves where they have a landmark such as ``<article>``. Pages
+    without labelled content are ignored.
 
-    Each page is also learned from with its landmarks, all its cues, and then its tags hidden, which
-    prepares the model for pages that lack them. Weights are drawn towards a prior that trusts
-    cues and prefers prose to links; with nothing to learn from, that prior is the model.
+    Each page is also learned from with its landmarks, cues, tags and furniture hidden in turn,
+    which prepares the model for pages that lack them. Weights are drawn towards a prior that
+    trusts cues and prefers prose to links; with nothing to learn from, that prior is the model.
     """
     wanted = F.col(label) if label else F.lit(None)
     rows = pages.select(F.col("html").cast("string"), wanted.cast("string").alias("wanted"))
@@ -96,7 +96,7 @@ def fit_content_model(
     if label:
         is_content = _is_listed(forest, decoded(sample["wanted"]))
     else:
-        is_content = features.zones(forest, forest.cues) == features.INSIDE
+        is_content = features.zones(forest) == features.INSIDE
     return ContentModel(_fit(forest, is_content & (forest.chars > 0), prior, prior_strength))
 
 
@@ -110,21 +110,21 @@ def _prior() -> np.ndarray:
     unmarked_block = weights[features.UNMARKED, 1, :, :, :, 1]
     unmarked_block[features.LENGTH] += np.linspace(0, 3, features.N_VALUES)[:, None]
     unmarked_block[features.LINKS, 2:] -= 3
-    unmarked_block[features.SHARE, 5:] += 2
+    unmarked_block[features.SHARE, 5:7] += [[2], [7]]
     unmarked_block[features.WORDING, 1] -= 3
     return weights.reshape(-1, 2, 2)
 
 
-def _views(forest: dom.Forest, n_views: int) -> list[np.ndarray]:
-    """The nodes' features as the pages stand, and with more and more of their markup hidden."""
+def _views(forest: dom.Forest, is_content: np.ndarray) -> list[np.ndarray]:
+    """The nodes' features as the pages stand, and with more and more of them hidden."""
     blank = np.zeros_like(forest.cues)
-    markups = [
-        (forest.cues, forest.kinds),
-        (np.where(forest.cues >= dom.NAMED_CONTENT, blank, forest.cues), forest.kinds),
-        (blank, forest.kinds),
-        (blank, blank),
-    ]
-    return [features.node_features(forest, *markup) for markup in markups[:n_views]]
+    no_landmarks = forest.disguised(cues=forest.cues * (forest.cues < dom.NAMED_CONTENT))
+    no_cues = forest.disguised(cues=blank)
+    no_tags = no_cues.disguised(kinds=blank)
+    bare = {"chars": forest.chars * is_content, "link_chars": forest.link_chars * is_content}
+    only_content = [view.disguised(**bare) for view in (no_cues, no_tags)]
+    views = [forest, no_landmarks, no_cues, no_tags, *only_content]
+    return [features.node_features(view) for view in views]
 
 
 def _potentials(weights: np.ndarray, view: np.ndarray) -> np.ndarray:
@@ -147,7 +147,7 @@ def _fit(
     is_labelled = (in_all > 0)[:, None, None]
     observed = np.zeros((len(held), 2, 2))
     observed[np.arange(len(held)), states[forest.parents], states[:-1]] = 1
-    views = _views(forest, 4)
+    views = _views(forest, is_content)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         offsets = point.reshape(prior.shape)
