@@ -127,7 +127,8 @@ def read_records(places: DataFrame, split_bytes: int = 256 * 2**10) -> DataFrame
     n_tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = places.select("path", "offset", "length")
     dealt = ranges.repartition(n_tasks, "path", F.floor(F.col("offset") / split_bytes))
-    return dealt.sortWithinPartitions("path", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
+    in_order = dealt.sortWithinPartitions("path", "offset")
+    return in_order.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def payload_summaries(records: DataFrame) -> DataFrame:

@@ -30,8 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         stars = links.mapInArrow(_as_stars, links.schema.toNullable())
         nodes = checkpointed(stars.groupBy("node").agg(F.collect_set("parent").alias("parents")))
+        followers = F.array_append(F.array_remove("parents", least), F.col("node"))
         tied = nodes.select(
-            F.explode(F.array_append(F.array_remove("parents", least), F.col("node"))).alias("node"),
+            F.explode(followers).alias("node"),
             least.alias("parent"),
             (F.size("parents") > 1).alias("forked"),
         )

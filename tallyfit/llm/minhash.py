@@ -50,7 +50,7 @@ def set_digests(sets: ShingleSets) -> pa.Array:
 
 
 def probe_orders(n_bins: int, seed: int) -> np.ndarray:
-    """Entry ``[attempt, bin]``: where an empty bin looks for a value. Each bin has its own order."""
+    """Entry ``[attempt, bin]``: where an empty bin looks for a value, in an order of its own."""
     bins = mix(np.arange(n_bins))
     return np.argsort(combine(bins[:, None], bins, seed), axis=0)
 

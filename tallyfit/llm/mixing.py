@@ -33,7 +33,7 @@ _SOURCE_SCHEMA = (
 class Mix(NamedTuple):
     """A planned mix.
 
-    ``documents``: ``doc_id``, ``source``, ``size``, and the source's ``source_size`` and ``target``.
+    ``documents``: ``doc_id``, ``source``, ``size``, ``source_size`` and its ``target``.
     ``quotas``: the whole number of blocks, ``quota``, that each ``shard`` takes from a ``source``.
     ``pieces``: the ``n_words`` from ``first_word`` on that a ``doc_id`` gives to a ``shard`` in
     some ``epoch``. Most pieces are whole documents.
@@ -62,7 +62,8 @@ class Mix(NamedTuple):
         rows = one_row_per_id(docs, _version()).join(wanted.hint("merge"), "doc_id")
         cut = F.arrow_udf(_cut_pieces, "array<string>")
         texts = cut(F.col("text").cast("string"), piece["first_word"], piece["n_words"])
-        rows = rows.withColumn(name, F.explode(F.arrays_zip(piece.alias("at"), texts.alias("text"))))
+        with_texts = F.arrays_zip(piece.alias("at"), texts.alias("text"))
+        rows = rows.withColumn(name, F.explode(with_texts))
         fields = {column: piece["at"][column] for column in _PIECE_COLUMNS}
         return rows.withColumns({"text": piece["text"], **fields}).drop(name)
 

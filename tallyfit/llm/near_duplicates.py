@@ -121,7 +121,8 @@ def _spokes(sets: DataFrame) -> DataFrame:
         "doc_id",
         (F.col("n_shingles") + _SHINGLES_PER_ROW).alias("weight"),
     )
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
+    centre = F.min("doc_id").alias("centre")
+    buckets = entries.groupBy("bucket").agg(centre, F.count("*").alias("n"))
     shared = lookup_side(buckets.where("n > 1").select("bucket", "centre"))
     members = entries.join(shared, "bucket").where(F.col("doc_id") != F.col("centre"))
     return members.select("centre", "doc_id", "weight").distinct()

@@ -30,21 +30,21 @@ _REFRESH = (
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``reason``, ``alias_group``.
+    """Each ``page_id`` with ``host``, ``path``, ``rule``, ``verdict``, ``reason``, ``alias_group``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains where
     the path starts with its own; the longest wins, and allow wins a tie. Rules without a host or
     verdict are ignored, and a null path fits every path.
 
     URLs are aliases if a chain of edges joins them: canonical links and meta refreshes in the
-    ``html``, rows ``(url, target)`` of ``redirects``, and the step from a URL to the same one without
-    tracking parameters. Scheme and fragment never matter. A URL keeps the verdict of its own rule
-    (``reason`` is ``rule``). Otherwise an explicitly allowed alias allows it, failing that a
-    blocked one blocks it (``alias``), and failing both it is allowed (``default``). An alias need
-    not be among the pages.
+    ``html``, rows ``(url, target)`` of ``redirects``, and the step from a URL to the same one
+    without tracking parameters. Scheme and fragment never matter, and an alias need not be among
+    the pages. A URL keeps the verdict of its own rule (``reason`` is ``rule``). Otherwise an
+    explicitly allowed alias allows it, failing that a blocked one blocks it (``alias``), and
+    failing both it is allowed (``default``).
 
     Every row gets a result row, whether repeated or without an id. A URL that is null or lacks
-    ``://`` has an empty host and path and no aliases. Null html has no links; the rest is read whole.
+    ``://`` has an empty host and path and no aliases. Html is read whole, and null has no links.
     """
     rules, n_labels = _prepared(rules)
     tags = F.regexp_extract_all(F.col("html").cast("string"), F.lit(_HEAD_TAGS))
@@ -134,14 +134,15 @@ def _prepared(rules: DataFrame) -> tuple[DataFrame, int]:
     )
     rules = lookup_side(rules)
     unknown = F.when(~F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))
-    n_labels, verdict = rules.agg(F.max(F.size(F.split("rule_host", r"\."))), F.max(unknown)).first()
+    labels = F.split("rule_host", r"\.")
+    n_labels, verdict = rules.agg(F.max(F.size(labels)), F.max(unknown)).first()
     if verdict is not None:
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}, not {verdict!r}")
     return rules, n_labels or 1
 
 
 def _with_longest_rule(addresses: DataFrame, rules: DataFrame, n_labels: int) -> DataFrame:
-    """Each distinct address with ``rule`` and ``verdict``, by an equi-join on its host's suffixes."""
+    """Each distinct address with ``rule`` and ``verdict``, by a join on its host's suffixes."""
     url = F.concat(F.lit("://"), "address")
     parts = addresses.select("address", _host(url).alias("host"), _part(url, 2).alias("path"))
     suffixes = [F.substring_index("host", ".", -n) for n in range(1, n_labels + 1)]

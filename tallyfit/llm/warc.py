@@ -10,7 +10,9 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 class Record(NamedTuple):
@@ -48,7 +50,9 @@ def format_record(
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
 
 
-def format_index_line(url: str | None, date: datetime, member: str, offset: int, length: int) -> str:
+def format_index_line(
+    url: str | None, date: datetime, member: str, offset: int, length: int
+) -> str:
     """A CDXJ line, which sorts by the labels of the host from right to left."""
     target = _target(url)
     host, _, path = target.lower().split("://", 1)[-1].partition("/")
