@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 corpus. Extra columns pass through whatever their names, and no documents in gives none out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallyfit.llm.decontamination import TemplateMatcher
 from tallyfit.llm.near_duplicates import MinHash
 from tallyfit.llm.queries import CLEAN, quality_model, standard_mix
 from tallyfit.llm.rows import read_table
+from tallyfit.session import build_session
 from tallyfit.sources.storage import ScratchTable
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = output.rows, output
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables_dir", help="holds documents, labels and benchmark, in Parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables_dir).write.parquet(arguments.output)
