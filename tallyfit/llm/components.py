@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("node", "parent").where(F.col("node") != F.col("parent"))
     least = F.array_min("parents")
     while True:
-        stars = links.mapInArrow(_as_stars, links.schema.toNullable())
+        # In a fixed order, a task that is run again cuts the same chunks and gives the same stars.
+        in_order = links.sortWithinPartitions("parent", "node")
+        stars = in_order.mapInArrow(_as_stars, links.schema.toNullable())
         nodes = checkpointed(stars.groupBy("node").agg(F.collect_set("parent").alias("parents")))
         followers = F.array_append(F.array_remove("parents", least), F.col("node"))
         tied = nodes.select(

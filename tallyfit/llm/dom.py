@@ -67,6 +67,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# References beyond Unicode, whose digits may be too many for Python to read as a number.
+_NO_CHARACTER = re.compile(r"&#\d{20,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -152,7 +154,7 @@ class Forest:
         parts = iter([*_MARKUP.split(html), None, None, None, None])
         for text, _, closes, tag, attributes in zip(*[parts] * 5):
             if text and (pending or not text.isspace()):
-                pending.append(unescape(text))
+                pending.append(unescape(_NO_CHARACTER.sub("&#0;", text)) if "&" in text else text)
                 link_chars += len(text) * in_link
             if not tag:
                 continue

@@ -69,6 +69,7 @@ def test_messages_give_the_marginals_of_all_labellings():
         ("<p title='a>b'>1 < 2 &lt;p&gt; &amp;amp; &#x1F600;", ["1 < 2 <p> &amp; \U0001f600"]),
         ("<title>t</title><script>'</p><p>'</SCRIPT >a<!-- <p>x -->b<style>p{}", ["ab"]),
         ("<?xml?><!DOCTYPE html></div></p>a<hr>b<a href='", ["a", "b"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\N{REPLACEMENT CHARACTER}b"], id="huge reference"),
         ("<pre>x <span class=comment>y</span></pre>", ["x y"]),
     ],
 )
