@@ -5,36 +5,52 @@ every word and restaurant to that key's keeper, get the totals back, and reseat
 Each step is stored in shared scratch space, so a lost executor costs only its own tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.packets import deal, distinct, entries, sending_order, shard_of, sum_by
+from tallyfit.llm.packets import (
+    deal,
+    distinct,
+    entries,
+    packed,
+    sending_order,
+    shard_of,
+    stacked,
+    sum_by,
+)
 from tallyfit.llm.perplexity import (
     SHARD_BYTES,
     WEIGHT_SCHEMA,
     LanguageModel,
     count_shards,
-    shard_ranges,
+    halves,
     token_columns,
     weight_rows,
 )
 from tallyfit.llm.pitman_yor import PitmanYor, Root, Seats, Shard, ngram_keys
-from tallyfit.llm.words import lists_of, runs
+from tallyfit.llm.words import runs
 from tallyfit.operators.shards import deal_shards, per_shard
 from tallyfit.session import spread
-from tallyfit.sources.storage import ScratchTable
+from tallyfit.sources.storage import ScratchTable, stored
+
+Work = Callable[[pa.Table], pa.Table]
 
-_NGRAMS = "shard int, grams array<bigint>, counts array<bigint>"
-_SEATING = f"{_NGRAMS}, tables array<bigint>"
-_REPORTS = "shard int, sender int, keys array<bigint>, totals array<bigint>"
+_NGRAMS = "shard int, grams binary, counts binary"
+_SEATING = f"{_NGRAMS}, tables binary"
+_REPORTS = "shard int, sender int, keys binary, uses binary, seats binary"
 _REPLIES = f"{_REPORTS}, root array<bigint>"
 
-# The address of a keeper's ledger, the row with all its keys, and of reports that want no reply.
+# The address of what a keeper notes for itself, and the sender of reports that want no reply.
 _NOBODY = -1
+# Customers and tables travel in this type. It is exact to 16 million, and near enough beyond.
+_SEATS = np.float32
 
 
 def train_language_model(
@@ -59,160 +75,211 @@ class _Training:
 
     def __init__(self, model: PitmanYor, n_shards: int):
         self._model, self._n_shards = model, n_shards
-        self._width = 1 + 2 * model.chains
 
     def run(self, texts: DataFrame, shard_bytes: int) -> LanguageModel:
         shard, n_shards = F.col("shard"), self._n_shards
-        counted = ScratchTable(self._count(texts))
-        moving, fixed = counted.rows.where(shard < n_shards), counted.rows.where(shard >= n_shards)
-        unanswered = self._reports(fixed).withColumn("sender", F.lit(_NOBODY))
-        ledgers = ScratchTable(self._add_up(unanswered, None, 0))
-        standing = ledgers.rows.selectExpr("sender AS shard", "shard AS sender", "keys", "totals")
+        counted = {part: ScratchTable(self._count(texts, part)) for part in halves(range(n_shards))}
+        ngrams = reduce(DataFrame.union, (table.rows for table in counted.values()))
+        moving, fixed = ngrams.where(shard < n_shards), ngrams.where(shard >= n_shards)
+        # What the unique pairs add to the totals never changes, so it is summed up only once.
+        standing = ScratchTable(self._merged(self._reports(fixed)))
 
-        root, seating = None, ScratchTable(moving)
+        root, seating, saved = None, moving, []
         for sweep in range(self._model.sweeps):
-            reports = self._reports(seating.rows).union(standing)
-            replies = ScratchTable(self._add_up(reports, root, sweep))
-            root, earlier = self._root(replies.rows), seating
-            seating = ScratchTable(self._reseat(seating.rows, replies.rows, root, sweep))
-            earlier.remove()
-            replies.remove()
-        ledgers.remove()
-
-        everything = seating.rows.union(fixed)
-        replies = ScratchTable(self._add_up(self._reports(everything), root, self._model.sweeps))
+            reports = self._reports(seating).union(standing.rows)
+            replies = ScratchTable(self._replies(reports, root, sweep))
+            root = self._root(replies.rows)
+            reseated = ScratchTable(self._reseat(seating, replies.rows, root, sweep))
+            for table in (*saved, replies):
+                table.remove()
+            seating, saved = reseated.rows, [reseated]
+        standing.remove()
+
+        reports = self._reports(seating.union(fixed))
+        replies = ScratchTable(self._replies(reports, root, self._model.sweeps))
         root = self._root(replies.rows)
-        parts = [self._ledger_weights(replies.rows.where(shard == _NOBODY), root)]
-        for shards in shard_ranges(n_shards):
-            chosen = (shard != _NOBODY) & (shard % n_shards).between(shards[0], shards[-1])
-            parts.append(self._weights(everything.where(chosen), replies.rows.where(chosen), root))
-        weights = ScratchTable(*parts)
-        for table in (counted, seating, replies):
+        weights = [stored(self._key_weights(replies.rows.where(shard == _NOBODY), root))]
+        for half, table in counted.items():
+            seated = seating.union(table.rows.where(shard >= n_shards))
+            for part in halves(half):
+                chosen = shard.between(part[0], part[-1]) | shard.between(
+                    n_shards + part[0], n_shards + part[-1]
+                )
+                weights.append(stored(self._gains(seated, replies.rows, chosen, root)))
+            table.remove()
+        for table in (*saved, replies):
             table.remove()
-        unknown = float(np.log10(self._unknown(root)))
-        return LanguageModel(
-            weights.rows, self._model.order, n_shards, shard_bytes, *root[:2], unknown
-        )
+        sizes = self._model.order, n_shards, shard_bytes, root.n_words, root.n_tokens
+        return LanguageModel(reduce(DataFrame.union, weights), *sizes, log10(self._unknown(root)))
 
-    def _count(self, texts: DataFrame) -> DataFrame:
+    def _count(self, texts: DataFrame, part: range) -> DataFrame:
         order, n_shards = self._model.order, self._n_shards
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in runs(batches, run_bytes=4 * 2**20):
+            for run in runs(batches):
                 columns, _ = token_columns(run["text"], order)
                 dishes, _ = ngram_keys(columns)
-                places, groups = distinct(dishes[-1])
-                grams = np.column_stack([column[places] for column in columns])
-                shards = shard_of(dishes[1][places], n_shards)
-                yield deal(shards, grams=grams, counts=np.bincount(groups))
+                shards = shard_of(dishes[1], n_shards)
+                chosen = np.flatnonzero((shards >= part.start) & (shards < part.stop))
+                places, groups = distinct(dishes[-1][chosen])
+                places, counts = chosen[places], np.bincount(groups).astype(np.int32)
+                grams = np.stack([column[places] for column in columns])
+                yield from deal(shards[places], grams=grams, counts=counts).to_batches()
 
         def merge(rows: pa.Table) -> pa.Table:
-            grams, counts = entries(rows, "grams", order), entries(rows, "counts")
-            dishes, _ = ngram_keys(list(grams.T))
+            grams = entries(rows, "grams", order)
+            dishes, _ = ngram_keys(list(grams))
             places, groups = distinct(dishes[-1])
-            counts, (_, pairs) = sum_by(groups, counts), distinct(dishes[1][places])
-            shards = rows["shard"][0].as_py() + n_shards * (sum_by(pairs, counts)[pairs] == 1)
-            # Equal contexts side by side take much less space.
-            by_context = np.argsort(grams[places, 1])
-            grams, counts = grams[places[by_context]], counts[by_context]
-            merged = pa.table(deal(shards[by_context], grams=grams, counts=counts))
-            return merged.append_column("tables", pa.nulls(len(merged), pa.list_(pa.int64())))
-
-        dealt = deal_shards(texts.mapInArrow(count, _NGRAMS), n_shards)
+            counts = pair_uses = sum_by(groups, entries(rows, "counts", dtype=np.int32).astype(int))
+            if order > 2:
+                _, pairs = distinct(dishes[1][places])
+                pair_uses = sum_by(pairs, counts)[pairs]
+            shards = rows["shard"][0].as_py() + n_shards * (pair_uses == 1)
+            # Equal contexts close together take much less space.
+            close = sending_order(grams[1][places] & 0xFFFF)
+            merged = deal(shards[close], grams=grams.take(places[close], 1), counts=counts[close])
+            return merged.append_column("tables", pa.nulls(len(merged), pa.binary()))
+
+        dealt = deal_shards(texts.mapInArrow(count, _NGRAMS), len(part))
         return dealt.groupBy("shard").applyInArrow(merge, _SEATING)
 
-    def _load(self, row: pa.Table | pa.RecordBatch) -> Shard:
-        model = self._model
-        tables = entries(row, "tables", model.chains) if row["tables"][0].is_valid else None
-        return Shard(model, entries(row, "grams", model.order), entries(row, "counts"), tables)
+    def _shard(self, row: pa.Table) -> Shard:
+        return Shard(self._model, entries(row, "grams", self._model.order), entries(row, "counts"))
+
+    def _seated(self, row: pa.Table) -> Shard:
+        is_sampled = row["tables"][0].is_valid
+        tables = _counts_in(row, "tables", self._model.chains) if is_sampled else None
+        return self._shard(row).seat(tables)
 
-    def _seats(self, totals: np.ndarray) -> Seats:
-        return Seats(*np.hsplit(totals[:, 1:], 2))
+    def _seats(self, rows: pa.Table) -> Seats:
+        return Seats(*np.split(_counts_in(rows, "seats", 2 * self._model.chains), 2))
 
     def _received(self, shard: Shard, replies: pa.Table) -> Seats:
         """Replies carry no keys: they come in the order in which the shard reported."""
-        totals = np.empty((len(shard.keys), self._width), np.int64)
-        order = sending_order(shard_of(shard.keys, self._n_shards))
-        totals[order] = entries(replies.sort_by("sender"), "totals", self._width)
-        return self._seats(totals)
+        arrival = np.empty(len(shard.keys), np.intp)
+        arrival[sending_order(shard_of(shard.keys, self._n_shards))] = np.arange(len(arrival))
+        return self._seats(replies.sort_by("sender")).take(arrival)
 
     def _reports(self, seating: DataFrame) -> DataFrame:
-        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row, sender in enumerate(batch["shard"].to_numpy()):
-                    shard = self._load(batch.slice(row, 1))
-                    keepers = shard_of(shard.keys, self._n_shards)
-                    yield deal(keepers, sender=sender, keys=shard.keys, totals=shard.totals())
+        """What each shard holds of its keys. Unique pairs have a table per use and omit seats."""
 
-        return seating.mapInArrow(report, _REPORTS)
+        def report(row: pa.Table) -> pa.Table:
+            sender = row["shard"].to_numpy()[0]
+            is_fixed = sender >= self._n_shards
+            shard = self._shard(row) if is_fixed else self._seated(row)
+            seats = np.empty((0, len(shard.keys))) if is_fixed else np.vstack(shard.totals())
+            seats = seats.astype(_SEATS)
+            keepers = shard_of(shard.keys, self._n_shards)
+            return deal(keepers, sender=sender, keys=shard.keys, uses=shard.uses(), seats=seats)
 
-    def _add_up(self, reports: DataFrame, root: Root | None, sweep: int) -> DataFrame:
-        """Each keeper's replies and ledger. It also reseats its words in the root restaurant."""
+        return _per_row(report, seating, _REPORTS)
 
-        def add_up(rows: pa.Table) -> pa.Table:
-            reported = entries(rows, "keys")
-            places, groups = distinct(reported)
-            keys, totals = reported[places], sum_by(groups, entries(rows, "totals", self._width))
-            words, seats = np.flatnonzero(keys & 1 == 0), self._seats(totals)
-            seats.tables[words] = self._model.root_tables(
-                keys[words], seats.customers[words], root, sweep
-            )
-            keeper = rows["shard"].to_numpy()[0]
-            ledger = deal(np.zeros_like(keys), sender=keeper, keys=keys, totals=totals)
-            ledger = ledger.set_column(0, "shard", pa.array([_NOBODY], pa.int32()))
-            sums = np.append(len(words), totals[words].sum(axis=0))
-            ledger = ledger.append_column("root", lists_of(sums[None]))
+    def _per_keeper(self, work: Work, reports: DataFrame, schema: str) -> DataFrame:
+        return deal_shards(reports, self._n_shards).groupBy("shard").applyInArrow(work, schema)
+
+    def _merged(self, reports: DataFrame) -> DataFrame:
+        def merge(rows: pa.Table) -> pa.Table:
+            keys = entries(rows, "keys")
+            places, groups = distinct(keys)
+            totals = keys[places], sum_by(groups, entries(rows, "uses")), np.empty(0)
+            columns = [rows["shard"][:1], [_NOBODY], *map(packed, totals)]
+            return pa.table(columns, schema=rows.schema)
+
+        return self._per_keeper(merge, reports, _REPORTS)
+
+    def _replies(self, reports: DataFrame, root: Root | None, sweep: int) -> DataFrame:
+        """The keepers' totals for all who reported. Keepers also reseat their words in the root.
 
-            lengths = rows["keys"].combine_chunks().value_lengths().to_numpy()
+        Each notes its part of the root's totals, and after the last sweep all its keys' totals.
+        """
+        model = self._model
+
+        def reply(rows: pa.Table) -> pa.Table:
+            reported, given = entries(rows, "keys"), entries(rows, "uses")
+            places, groups = distinct(reported)
+            lengths = pc.binary_length(rows["keys"]).to_numpy() // reported.itemsize
+            has_seats = np.repeat(pc.binary_length(rows["seats"]).to_numpy() > 0, lengths)
+            keys, uses = reported[places], sum_by(groups, given)
+            seats = sum_by(groups[has_seats], np.vstack(self._seats(rows)), len(keys))
+            seats += sum_by(groups, given * ~has_seats)
+
+            words = np.flatnonzero(keys & 1 == 0)
+            customers = seats[: model.chains].take(words, 1)
+            tables = model.root_tables(keys[words], customers, root, sweep)
+            seats[model.chains :, words] = tables
+            sums = [len(words), uses[words].sum(), *customers.sum(axis=1), *tables.sum(axis=1)]
+
+            seats, noted = seats.astype(_SEATS), slice(None if sweep == model.sweeps else 0)
+            totals = (packed(values[..., noted]) for values in (keys, uses, seats))
+            note = pa.table([[_NOBODY], rows["shard"][:1], *totals], schema=rows.schema)
             senders = np.repeat(rows["sender"].to_numpy(), lengths)
-            asked = senders != _NOBODY
-            replies = deal(senders[asked], sender=keeper, totals=totals[groups[asked]])
-            return pa.concat_tables(map(pa.table, [ledger, replies]), promote_options="default")
+            asked, keeper = senders != _NOBODY, rows["shard"].to_numpy()[0]
+            replies = deal(senders[asked], sender=keeper, seats=seats.take(groups[asked], 1))
+            return stacked(note.append_column("root", pa.array([sums])), replies)
 
-        return deal_shards(reports, self._n_shards).groupBy("shard").applyInArrow(add_up, _REPLIES)
+        return self._per_keeper(reply, reports, _REPLIES)
 
     def _root(self, replies: DataFrame) -> Root:
-        sums = replies.agg(*(F.sum(F.col("root")[at]) for at in range(1 + self._width))).first()
-        n_words, *totals = (value or 0 for value in sums)
-        return Root(n_words, totals[0], self._seats(np.array([totals])))
+        sums = [F.sum(F.col("root")[at]) for at in range(2 + 2 * self._model.chains)]
+        n_words, n_tokens, *seats = (value or 0 for value in replies.agg(*sums).first())
+        return Root(n_words, n_tokens, Seats(*np.reshape(seats, (2, -1, 1))))
 
     def _unknown(self, root: Root) -> float:
         return self._model.back_off(root.seats).mean() * root.base
 
     def _reseat(self, seating: DataFrame, replies: DataFrame, root: Root, sweep: int) -> DataFrame:
         def reseat(row: pa.Table, received: pa.Table) -> pa.Table:
-            shard = self._load(row)
+            shard = self._seated(row)
             shard.reseat(self._received(shard, received), root, sweep)
-            tables = lists_of(shard.tables().reshape(1, -1))
+            tables = packed(shard.tables().astype(_SEATS))
             return row.drop_columns("tables").append_column("tables", tables)
 
-        replies = replies.where(F.col("shard") != _NOBODY).select("shard", "sender", "totals")
+        replies = replies.where(F.col("shard") != _NOBODY).select("shard", "sender", "seats")
         return per_shard(reseat, seating, replies, self._n_shards, _SEATING)
 
-    def _weights(self, seating: DataFrame, replies: DataFrame, root: Root) -> DataFrame:
+    def _gains(
+        self, seating: DataFrame, replies: DataFrame, chosen: Column, root: Root
+    ) -> DataFrame:
+        """The weights of the n-grams in the ``chosen`` shards."""
+
         def weigh(row: pa.Table, received: pa.Table) -> pa.Table:
-            shard = self._load(row)
+            shard = self._seated(row)
             keys, uses, gains = shard.gains(self._received(shard, received), root)
-            no_word = np.zeros(len(keys), bool)
-            return weight_rows(keys, gains, uses, no_word, root.n_tokens, self._n_shards)
-
-        replies = replies.select("shard", "sender", "totals")
-        return per_shard(weigh, seating, replies, self._n_shards, WEIGHT_SCHEMA)
-
-    def _ledger_weights(self, ledgers: DataFrame, root: Root) -> DataFrame:
-        """The weights of single words, against the unknown one, and of backing off from contexts."""
-
-        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in (batch.slice(at, 1) for at in range(len(batch))):
-                    keys, totals = entries(row, "keys"), entries(row, "totals", self._width)
-                    is_word, seats = keys & 1 == 0, self._seats(totals)
-                    odds = self._model.back_off(seats)
-                    known = self._model.predictive(seats.take(is_word), root.seats, root.base)
-                    odds[is_word] = known / self._unknown(root)
-                    weights = np.log10(odds.mean(axis=1))
-                    yield from weight_rows(
-                        keys, weights, totals[:, 0], is_word, root.n_tokens, self._n_shards
-                    ).to_batches()
-
-        return ledgers.mapInArrow(weigh, WEIGHT_SCHEMA)
+            return weight_rows(keys, gains, uses, False, root.n_tokens, self._n_shards)
+
+        replies = replies.where(chosen).select("shard", "sender", "seats")
+        return per_shard(weigh, seating.where(chosen), replies, self._n_shards, WEIGHT_SCHEMA)
+
+    def _key_weights(self, notes: DataFrame, root: Root) -> DataFrame:
+        """The weights of single words, against the unknown one, and of backing off."""
+
+        def weigh(row: pa.Table) -> pa.Table:
+            keys, uses, seats = entries(row, "keys"), entries(row, "uses"), self._seats(row)
+            words, contexts = np.flatnonzero(keys & 1 == 0), np.flatnonzero(keys & 1)
+            known = self._model.predictive(seats.take(words), root.seats, root.base)
+            kinds = [
+                (words, known / self._unknown(root), True),
+                (contexts, self._model.back_off(seats.take(contexts)), False),
+            ]
+            sizes = root.n_tokens, self._n_shards
+            return stacked(
+                *(
+                    weight_rows(keys[at], np.log10(odds.mean(axis=0)), uses[at], are_words, *sizes)
+                    for at, odds, are_words in kinds
+                )
+            )
+
+        return _per_row(weigh, notes, WEIGHT_SCHEMA)
+
+
+def _counts_in(rows: pa.Table, name: str, width: int) -> np.ndarray:
+    return entries(rows, name, width, _SEATS).astype(np.int64, order="C")
+
+
+def _per_row(work: Work, rows: DataFrame, schema: str) -> DataFrame:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                yield from work(pa.table(batch.slice(at, 1))).to_batches()
+
+    return rows.mapInArrow(each, schema)

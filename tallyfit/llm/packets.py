@@ -1,11 +1,14 @@
-"""Shuffling many small entries as a few rows of parallel arrays, one row per receiving shard."""
+"""Shuffling many small entries as a few rows, one per receiving shard.
+
+A row holds the raw bytes of parallel NumPy arrays. Spark copies those whole, where it would visit
+every element of an array column. Entries run along the last axis.
+"""
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tallyfit.llm.words import lists_of
+from tallyfit.llm.words import binary_parts
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -18,24 +21,39 @@ def sending_order(shards: np.ndarray) -> np.ndarray:
     return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
 
 
-def deal(shards: np.ndarray, **columns: np.ndarray | np.generic) -> pa.RecordBatch:
+def deal(shards: np.ndarray, **columns: np.ndarray | np.generic) -> pa.Table:
     """A row per ``shard`` with the entries meant for it. A scalar is repeated in every row."""
     order = sending_order(shards)
-    firsts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    bounds = np.append(firsts, len(order))
+    firsts = np.flatnonzero(np.diff(shards.take(order), prepend=-1))
     rows = {"shard": shards[order[firsts]].astype(np.int32)}
     for name, column in columns.items():
-        if np.ndim(column):
-            rows[name] = lists_of(column[order], bounds * int(np.prod(column.shape[1:])))
-        else:
-            rows[name] = np.full(len(firsts), column)
-    return pa.record_batch(rows)
+        is_scalar = not np.ndim(column)
+        rows[name] = (
+            np.full(len(firsts), column) if is_scalar else packed(column.take(order, -1), firsts)
+        )
+    return pa.table(rows)
+
+
+def packed(values: np.ndarray, firsts: np.ndarray | int = 0) -> pa.Array:
+    """A binary column whose rows begin at the entries ``firsts``; by default just one row."""
+    data = np.ascontiguousarray(values.T)
+    entry_bytes = data.itemsize * int(np.prod(data.shape[1:]))
+    offsets = pa.array(np.append(firsts, len(data)) * entry_bytes, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(data.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def entries(rows: pa.Table | pa.RecordBatch, name: str, width: int | None = None) -> np.ndarray:
+def entries(
+    rows: pa.Table | pa.RecordBatch, name: str, width: int | None = None, dtype: type = np.int64
+) -> np.ndarray:
     """A column's entries from all rows, end to end; as a matrix if each has ``width`` values."""
-    values = pc.list_flatten(rows[name]).to_numpy()
-    return values.reshape(-1, width) if width else values
+    values = binary_parts(rows[name])[1].view(dtype)
+    return values.reshape(-1, width).T if width else values
+
+
+def stacked(*tables: pa.Table) -> pa.Table:
+    """The rows of several tables, with nulls for the columns that some of them lack."""
+    return pa.concat_tables(tables, promote_options="default")
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,8 +64,8 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, groups
 
 
-def sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The sums of the rows of a matrix, or of single values, for groups that are numbered from 0."""
+def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int = 0) -> np.ndarray:
+    """The sums of the entries in each group. Groups are numbered from 0."""
     if values.ndim == 1:
-        return np.bincount(groups, values).astype(values.dtype)
-    return np.stack([sum_by(groups, column) for column in values.T], axis=1)
+        return np.bincount(groups, values, n_groups).astype(values.dtype)
+    return np.stack([sum_by(groups, row, n_groups) for row in values])

@@ -6,16 +6,18 @@ plus the weights of the token, of its contexts and of the n-grams it ends, as fa
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyfit.llm.packets import deal, distinct, entries, shard_of, sum_by
+from tallyfit.llm.packets import deal, distinct, entries, shard_of, stacked, sum_by
 from tallyfit.llm.pitman_yor import ngram_keys
 from tallyfit.llm.rows import identified_texts
 from tallyfit.llm.words import mix, owners_of, runs, split_words
@@ -24,29 +26,18 @@ from tallyfit.sources.storage import ScratchTable
 from tallyfit.sources.tables import small_frame
 
 SHARD_BYTES = 8 * 2**20
-WEIGHT_SCHEMA = (
-    "shard int, is_frequent boolean, keys array<bigint>, weights array<float>, "
-    "word_counts array<bigint>"
-)
+WEIGHT_SCHEMA = "shard int, is_frequent boolean, keys binary, weights binary, word_counts binary"
 
 # Added to every word's count in the unigram model that serves as a yardstick.
 _BASE_SMOOTHING = 0.1
 # A key is frequent if it is used once in this many tokens, so no kind of key has more than this.
 _FREQUENT_ONE_IN = 2**20
-# The model is worked through in this many parts, which divides the scratch space needed.
-_N_PARTS = 3
 
 _START, _END = mix(np.arange(2))
 _SUMS = ("n_tokens", "n_known", "base_gain", "gain")
 _REQUESTS = pa.schema(
-    {
-        "shard": pa.int32(),
-        "doc_ids": pa.list_(pa.int64()),
-        "keys": pa.list_(pa.int64()),
-        "sums": pa.list_(pa.float64()),
-    }
+    {"shard": pa.int32(), "doc_ids": pa.binary(), "keys": pa.binary(), "sums": pa.binary()}
 )
-_REQUEST_SCHEMA = "shard int, doc_ids array<bigint>, keys array<bigint>, sums array<double>"
 _SETTINGS_SCHEMA = (
     "order int, n_shards int, shard_bytes bigint, n_words bigint, n_tokens bigint, unknown double"
 )
@@ -70,52 +61,53 @@ def count_shards(texts: DataFrame, shard_bytes: int) -> int:
     return (n_bytes or 0) // shard_bytes + 1
 
 
-def shard_ranges(n_shards: int) -> list[range]:
-    """The parts in which the shards are worked through."""
-    bounds = sorted({n_shards * part // _N_PARTS for part in range(_N_PARTS + 1)})
-    return [range(*pair) for pair in pairwise(bounds)]
+def halves(shards: range) -> list[range]:
+    """Working through the shards half by half takes half the scratch space."""
+    middle = len(shards) // 2
+    return [half for half in (shards[:middle], shards[middle:]) if half]
 
 
 def weight_rows(
     keys: np.ndarray,
     weights: np.ndarray,
     uses: np.ndarray,
-    is_word: np.ndarray,
+    are_words: bool,
     n_tokens: int,
     n_shards: int,
 ) -> pa.Table:
     """Rows of ``WEIGHT_SCHEMA`` for keys that were used ``uses`` times in ``n_tokens`` tokens."""
     is_frequent = uses >= n_tokens / _FREQUENT_ONE_IN
-    batches = [
+    word_counts = uses[None][: int(are_words)]
+    parts = [
         deal(
             shard_of(keys[chosen], n_shards),
             is_frequent=flag,
             keys=keys[chosen],
             weights=weights[chosen].astype(np.float32),
-            word_counts=(uses * is_word)[chosen],
+            word_counts=word_counts[:, chosen],
         )
         for flag, chosen in ((np.True_, is_frequent), (np.False_, ~is_frequent))
     ]
-    return pa.Table.from_batches(batches)
+    return stacked(*parts)
 
 
 class _Lookup:
-    """Some of the model's weights, in memory."""
+    """Some rows of the model's weights, in memory. The words come first."""
 
-    def __init__(self, keys: np.ndarray, weights: np.ndarray, word_counts: np.ndarray):
-        self.find = pd.Index(keys).get_indexer
-        self._values = word_counts > 0, np.log10(1 + word_counts / _BASE_SMOOTHING), weights
+    def __init__(self, rows: pa.Table):
+        rows = rows.take(np.argsort(pc.binary_length(rows["word_counts"]).to_numpy() == 0))
+        self.find = pd.Index(entries(rows, "keys")).get_indexer
+        self._weights = np.append(entries(rows, "weights", dtype=np.float32), np.float32(0))
+        self._base_gains = np.log10(1 + entries(rows, "word_counts") / _BASE_SMOOTHING)
 
     def sums(self, found: np.ndarray, owners: np.ndarray, n_docs: int) -> np.ndarray:
-        """A row of ``_SUMS`` per document, from the positions that ``find`` gave for its keys."""
-        known = np.flatnonzero(found >= 0)
-        found, owners = found[known], owners[known]
-        sums = [np.bincount(owners, values[found], n_docs) for values in self._values]
-        return np.column_stack([np.zeros(n_docs), *sums])
-
-
-def _weight_arrays(rows: pa.Table) -> list[np.ndarray]:
-    return [entries(rows, name) for name in ("keys", "weights", "word_counts")]
+        """The ``_SUMS`` of each document, from the positions that ``find`` gave for its keys."""
+        words = np.flatnonzero((found >= 0) & (found < len(self._base_gains)))
+        sums = np.zeros((len(_SUMS), n_docs))
+        sums[1] = np.bincount(owners[words], minlength=n_docs)
+        sums[2] = np.bincount(owners[words], self._base_gains[found[words]], n_docs)
+        sums[3] = np.bincount(owners, self._weights[found], n_docs)
+        return sums
 
 
 @dataclass(frozen=True)
@@ -156,9 +148,10 @@ class LanguageModel:
         texts = identified_texts(docs)
         # A corpus larger than the one learned from is shared out among copies of each shard.
         n_copies = max(count_shards(texts, self.shard_bytes) // self.n_shards, 1)
-        frequent = _weight_arrays(self.weights.where("is_frequent").toArrow())
+        frequent = self.weights.where("is_frequent").toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(frequent)
-        parts = [self._sums(texts, shared, part, n_copies) for part in shard_ranges(self.n_shards)]
+        shards = range(self.n_shards)
+        parts = [self._sums(texts, shared, part, n_copies) for part in halves(shards)]
         sums = _added_up(ScratchTable(*parts).rows)
         shared.destroy()
 
@@ -179,32 +172,31 @@ class LanguageModel:
         order, n_shards = self.order, self.n_shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lookup = _Lookup(*frequent.value)
-            for run in runs(batches, run_bytes=2 * 2**20):
+            lookup = _Lookup(frequent.value)
+            for run in runs(batches):
                 ids = run["doc_id"].to_numpy()
                 columns, owners = token_columns(run["text"], order)
-                n_tokens = np.bincount(owners)
-                dishes, contexts = ngram_keys(columns)
-                keys = np.column_stack(dishes + contexts).ravel()
-                shards = shard_of(keys, n_shards)
-                chosen = np.flatnonzero((shards >= part.start) & (shards < part.stop))
-                keys, owners = keys[chosen], owners[chosen // (2 * order - 1)]
-
-                found = lookup.find(keys)
-                sums = lookup.sums(found, owners, len(ids))
-                sums[:, 0] = n_tokens * (part.start == 0)
+                sums, rare = np.zeros((len(_SUMS), len(ids))), []
+                if part.start == 0:
+                    sums[0] = np.bincount(owners)
+                for keys in chain(*ngram_keys(columns)):
+                    shards = shard_of(keys, n_shards)
+                    chosen = np.flatnonzero((shards >= part.start) & (shards < part.stop))
+                    found = lookup.find(keys[chosen])
+                    sums += lookup.sums(found, owners[chosen], len(ids))
+                    chosen = chosen[np.flatnonzero(found < 0)]
+                    rare.append((shards[chosen], ids[owners[chosen]], keys[chosen]))
+
+                shards, askers, keys = map(np.concatenate, zip(*rare))
                 anywhere = mix(ids[:1]) % (len(part) * n_copies) + part.start * n_copies
                 settled = deal(np.repeat(anywhere, len(ids)), doc_ids=ids, sums=sums)
-                rare = np.flatnonzero(found < 0)
-                targets = shards[chosen[rare]] * n_copies + anywhere % n_copies
-                asked = deal(targets, doc_ids=ids[owners[rare]], keys=keys[rare])
-                both = [_REQUESTS.empty_table(), pa.table(settled), pa.table(asked)]
-                yield from pa.concat_tables(both, promote_options="default").to_batches()
+                asked = deal(shards * n_copies + anywhere % n_copies, doc_ids=askers, keys=keys)
+                yield from stacked(_REQUESTS.empty_table(), settled, asked).to_batches()
 
         shard = F.col("shard")
         weights = self.weights.where(~F.col("is_frequent") & shard.between(part[0], part[-1]))
         copies = F.explode(F.sequence(shard * n_copies, (shard + 1) * n_copies - 1))
-        rows = texts.mapInArrow(ask, _REQUEST_SCHEMA).unionByName(
+        rows = texts.mapInArrow(ask, from_arrow_schema(_REQUESTS)).unionByName(
             weights.withColumn("shard", copies).drop("is_frequent"), allowMissingColumns=True
         )
         dealt = deal_shards(rows, len(part) * n_copies)
@@ -234,13 +226,13 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held.append(rows[:n_weights])
             if n_weights == len(rows):
                 continue
-            lookup = lookup or _Lookup(*_weight_arrays(pa.Table.from_batches(held)))
+            lookup = lookup or _Lookup(pa.Table.from_batches(held))
             requests = rows[n_weights:]
             settled, asked = (requests.filter(requests[x].is_valid()) for x in ("sums", "keys"))
+            given = entries(settled, "sums", len(_SUMS), float)
             ids = np.append(entries(settled, "doc_ids"), entries(asked, "doc_ids"))
             places, owners = distinct(ids)
-            given = entries(settled, "sums", len(_SUMS))
-            sums = lookup.sums(lookup.find(entries(asked, "keys")), owners[len(given) :], len(places))
-            given = sum_by(owners[: len(given)], given)
-            sums[: len(given)] += given
-            yield pa.record_batch([ids[places], *sums.T], names=["doc_id", *_SUMS])
+            givers, askers = np.split(owners, [given.shape[1]])
+            sums = lookup.sums(lookup.find(entries(asked, "keys")), askers, len(places))
+            sums += sum_by(givers, given, len(places))
+            yield pa.record_batch([ids[places], *sums], names=["doc_id", *_SUMS])

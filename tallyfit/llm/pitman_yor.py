@@ -10,29 +10,30 @@ of a word, all dishes are independent, and a sweep of blocked Gibbs sampling red
 All randomness is hashed from the keys, so shards agree on what they share without talking.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from tallyfit.llm.packets import distinct, sum_by
-from tallyfit.llm.words import combine, mix
+from tallyfit.llm.words import chained, combine, mix
 
 # Up to this many customers a dish's tables are drawn exactly, from a table of Stirling numbers.
 EXACT_CUSTOMERS = 256
 
-_FOR_TABLES, _FOR_RESTAURANT, _FOR_SHARE, _FOR_REST = range(4)
+_FOR_TABLES, _FOR_RESTAURANT, _FOR_SHARE = range(3)
 _ROOT_KEY = np.ones(1, np.int64)
 
 
 class Seats(NamedTuple):
-    """Customers and tables of some dishes or restaurants, with a column per chain."""
+    """Customers and tables of some dishes or restaurants, with a row per chain."""
 
     customers: np.ndarray
     tables: np.ndarray
 
-    def take(self, rows: np.ndarray | slice) -> "Seats":
-        return Seats(self.customers[rows], self.tables[rows])
+    def take(self, places: np.ndarray) -> "Seats":
+        return Seats(self.customers.take(places, 1), self.tables.take(places, 1))
 
 
 class Root(NamedTuple):
@@ -81,18 +82,21 @@ class PitmanYor:
     def shares(
         self, keys: np.ndarray, means: np.ndarray, restaurants: Seats, sweep: int
     ) -> np.ndarray:
-        """Draw the dishes' shares of their restaurants, from the beta with the predictive mean."""
+        """Draw the dishes' shares of their restaurants, around their predictive means."""
         weight = self.strength + restaurants.customers
         own = draw_gamma(means * weight, self._noise(keys, sweep, _FOR_SHARE))
-        return own / (own + draw_gamma((1 - means) * weight, self._noise(keys, sweep, _FOR_REST)))
+        return own / (own + (1 - means) * weight)
 
     def tables(
         self, keys: np.ndarray, customers: np.ndarray, rates: np.ndarray, sweep: int
     ) -> np.ndarray:
         """Draw how many tables each dish's customers sit at."""
-        noise = self._noise(keys, sweep, _FOR_TABLES)
-        flat = (np.broadcast_to(each, noise.shape).ravel() for each in (customers, rates, noise))
-        return draw_tables(*flat, self.discount).reshape(noise.shape)
+        tables, shared = np.ones_like(customers), np.flatnonzero(customers.max(axis=0) > 1)
+        given = (np.broadcast_to(each, tables.shape).take(shared, 1) for each in (customers, rates))
+        noise = self._noise(keys[shared], sweep, _FOR_TABLES)
+        drawn = draw_tables(*map(np.ravel, (*given, noise)), self.discount)
+        tables[:, shared] = drawn.reshape(noise.shape)
+        return tables
 
     def root_tables(
         self, words: np.ndarray, customers: np.ndarray, before: Root | None, sweep: int
@@ -104,7 +108,7 @@ class PitmanYor:
         return self.tables(words, customers, rates, sweep)
 
     def _noise(self, keys: np.ndarray, sweep: int, purpose: int) -> np.ndarray:
-        return combine(keys[:, None], combine(np.arange(self.chains), self.seed, sweep, purpose))
+        return combine(keys, combine(np.arange(self.chains)[:, None], self.seed, sweep, purpose))
 
 
 def ngram_keys(columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -114,8 +118,8 @@ def ngram_keys(columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.nda
     """
     dishes, contexts = [columns[0] & -2], []
     for earlier in columns[1:]:
-        contexts.append((combine(contexts[-1], earlier) if contexts else mix(earlier)) | 1)
-        dishes.append(combine(contexts[-1], columns[0]) & -2)
+        contexts.append(chained(*contexts[-1:], earlier) | 1)
+        dishes.append(chained(contexts[-1], columns[0]) & -2)
     return dishes, contexts
 
 
@@ -135,16 +139,15 @@ class Shard:
     a shard needs from the others are the totals for its ``keys``: its words, then its contexts.
     """
 
-    def __init__(
-        self, model: PitmanYor, grams: np.ndarray, counts: np.ndarray, tables: np.ndarray | None
-    ):
+    def __init__(self, model: PitmanYor, grams: np.ndarray, counts: np.ndarray):
         self._model, self._levels = model, []
-        dishes, contexts = ngram_keys(list(grams.T))
+        dishes, contexts = ngram_keys(list(grams))
         places, below = distinct(dishes[0])
         keys = [dishes[0][places]]
-        self._n_words = len(places)
+        self._words = np.arange(len(places))
         for dish_keys, context_keys in zip(dishes[1:], contexts):
-            places, groups = distinct(dish_keys)
+            is_longest = dish_keys is dishes[-1]
+            places, groups = [np.arange(len(counts))] * 2 if is_longest else distinct(dish_keys)
             firsts, restaurants = distinct(context_keys[places])
             restaurants += sum(map(len, keys))
             keys.append(context_keys[places[firsts]])
@@ -153,47 +156,53 @@ class Shard:
             below = groups
         self.keys = np.concatenate(keys)
 
+    def seat(self, tables: np.ndarray | None) -> Self:
+        """Take a seating from ``tables()``, or else start where large dishes tend to end up."""
         if tables is None:
-            # The number of tables grows as the power ``discount`` of the customers.
-            self._seat(lambda _, customers: np.rint(customers**model.discount).astype(np.int64))
+            discount = self._model.discount
+            self._seat(lambda _, customers: _typical_tables(customers, discount))
         else:
-            given = np.split(tables, np.cumsum([len(level.dishes) for level in self._levels]))
+            given = np.hsplit(tables, np.cumsum([len(level.dishes) for level in self._levels]))
             self._seat(lambda depth, _: given[depth])
+        return self
 
-    def _seat(self, tables_at) -> None:
+    def _seat(self, tables_at: Callable[[int, np.ndarray], np.ndarray]) -> None:
         """From the longest n-grams down, seat customers and send one per table to the parent."""
-        customers = np.repeat(self._levels[-1].counts[:, None], self._model.chains, axis=1)
-        self._seats = []
-        for depth in reversed(range(len(self._levels))):
+        customers, self._seats = np.tile(self._levels[-1].counts, (self._model.chains, 1)), []
+        for depth, level in reversed(list(enumerate(self._levels))):
             self._seats.insert(0, Seats(customers, tables_at(depth, customers)))
-            customers = sum_by(self._levels[depth].parents, self._seats[0].tables)
-        self._root_customers = customers
+            customers = sum_by(level.parents, self._seats[0].tables) if depth else None
 
     def tables(self) -> np.ndarray:
-        """The seating, in the form that the constructor takes."""
-        return np.concatenate([seats.tables for seats in self._seats])
-
-    def totals(self) -> np.ndarray:
-        """This shard's part of the totals per key: uses, customers per chain, tables per chain."""
-        bigrams, customers = self._levels[0], self._root_customers
-        uses = sum_by(bigrams.parents, bigrams.counts)
-        parts = [np.column_stack([uses, customers, np.zeros_like(customers)])]
+        """The number of tables of every dish, per chain."""
+        return np.hstack([seats.tables for seats in self._seats])
+
+    def uses(self) -> np.ndarray:
+        """How often each key occurs in this shard's n-grams."""
+        uses = sum_by(self._levels[0].parents, self._levels[0].counts, len(self.keys))
+        return uses + sum(sum_by(x.restaurants, x.counts, len(self.keys)) for x in self._levels)
+
+    def totals(self) -> Seats:
+        """This shard's part of each key's totals. The tables of single words are not its own."""
+        customers = sum_by(self._levels[0].parents, self._seats[0].tables, len(self.keys))
+        tables = np.zeros_like(customers)
         for level, seats in zip(self._levels, self._seats):
-            restaurants = level.restaurants - sum(map(len, parts))
-            parts.append(sum_by(restaurants, np.column_stack([level.counts, *seats])))
-        return np.concatenate(parts)
+            customers += sum_by(level.restaurants, seats.customers, len(self.keys))
+            tables += sum_by(level.restaurants, seats.tables, len(self.keys))
+        return Seats(customers, tables)
 
     def reseat(self, totals: Seats, root: Root, sweep: int) -> None:
         """One sweep: draw the parents' shares from the root down, then the tables back up."""
-        model, words = self._model, slice(self._n_words)
-        means = model.predictive(totals.take(words), root.seats, root.base)
-        shares = model.shares(self.keys[words], means, root.seats, sweep)
-        opening, rates = model.opening_rates(self.keys, totals.tables, sweep), []
+        model, n_words, rates = self._model, len(self._words), []
+        means = model.predictive(totals.take(self._words), root.seats, root.base)
+        shares = model.shares(self.keys[:n_words], means, root.seats, sweep)
+        opening = model.opening_rates(self.keys[n_words:], totals.tables[:, n_words:], sweep)
         for level, seats in zip(self._levels, self._seats):
-            rates.append(opening[level.restaurants] * shares[level.parents])
+            inherited = shares.take(level.parents, 1)
+            rates.append(opening.take(level.restaurants - n_words, 1) * inherited)
             if level is not self._levels[-1]:
                 restaurants = totals.take(level.restaurants)
-                means = model.predictive(seats, restaurants, shares[level.parents])
+                means = model.predictive(seats, restaurants, inherited)
                 shares = model.shares(level.dishes, means, restaurants, sweep)
         self._seat(
             lambda depth, customers: model.tables(
@@ -202,17 +211,27 @@ class Shard:
         )
 
     def gains(self, totals: Seats, root: Root) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each n-gram's key, uses, and log10 of its mean probability over that of backing off."""
+        """Each n-gram's key, uses, and log10 of its probability over that of backing off.
+
+        Both are means of the predictive probabilities under the chains' seatings.
+        """
         model, gains = self._model, []
-        below = model.predictive(totals.take(slice(self._n_words)), root.seats, root.base)
-        back_off = model.back_off(totals).mean(axis=1)
+        below = model.predictive(totals.take(self._words), root.seats, root.base)
+        back_off = model.back_off(totals).mean(axis=0)
         for level, seats in zip(self._levels, self._seats):
-            unseen = back_off[level.restaurants] * below.mean(axis=1)[level.parents]
-            below = model.predictive(seats, totals.take(level.restaurants), below[level.parents])
-            gains.append((level.dishes, level.counts, np.log10(below.mean(axis=1) / unseen)))
+            unseen = back_off[level.restaurants] * below.mean(axis=0)[level.parents]
+            restaurants = totals.take(level.restaurants)
+            below = model.predictive(seats, restaurants, below.take(level.parents, 1))
+            gains.append((level.dishes, level.counts, np.log10(below.mean(axis=0) / unseen)))
         return tuple(map(np.concatenate, zip(*gains)))
 
 
+def _typical_tables(customers: np.ndarray, discount: float) -> np.ndarray:
+    tables, shared = customers.copy(), customers > 1
+    tables[shared] = np.rint(customers[shared] ** discount)
+    return tables
+
+
 def _uniform(noise: np.ndarray) -> np.ndarray:
     return ((noise >> 12) + 0.5) * 2.0**-52 + 0.5
 
@@ -241,21 +260,30 @@ def draw_gamma(shape: np.ndarray, noise: np.ndarray) -> np.ndarray:
 def draw_tables(
     customers: np.ndarray, rates: np.ndarray, noise: np.ndarray, discount: float
 ) -> np.ndarray:
-    """Draw ``t`` in proportion to ``rate ** t`` times the weight of all seatings at ``t`` tables."""
+    """Draw ``t`` in proportion to ``rate ** t`` times the weight of seatings at ``t`` tables."""
     tables = np.minimum(customers, 1)
-    widest = min(int(customers.max(initial=1)), EXACT_CUSTOMERS)
-    stirling = _log_stirling(widest, discount)
-    for bits in range((widest - 1).bit_length()):
-        width = min(2 << bits, widest)
-        rows = np.flatnonzero((customers > 1 << bits) & (customers <= width))
-        for part in np.array_split(rows, len(rows) * width // 2**18 + 1):
-            logs = np.log(rates[part])[:, None] * np.arange(1, width + 1)
-            logs += stirling[customers[part], 1 : width + 1]
-            running = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
-            aim = _uniform(noise[part]) * running[:, -1]
-            tables[part] = 1 + (running < aim[:, None]).sum(axis=1)
     crowded = np.flatnonzero(customers > EXACT_CUSTOMERS)
     tables[crowded] = _crowded_tables(customers[crowded], rates[crowded], noise[crowded], discount)
+
+    places = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
+    places = places[np.argsort(-customers[places].astype(np.int16), kind="stable")]
+    sizes, rates = customers[places], rates[places]
+    stirling = _log_stirling(int(sizes.max(initial=1)), discount)
+    # Upwards: the probability of t tables given at most t, for the dishes that can have so many.
+    chances = [np.ones(len(places))]
+    for n_tables, n_dishes in enumerate(len(places) - np.cumsum(np.bincount(sizes))[1:-1], 2):
+        ratios = np.zeros(len(stirling))
+        ratios[n_tables:] = np.exp(np.diff(stirling[n_tables:, n_tables - 1 : n_tables + 1])[:, 0])
+        odds = chances[-1][:n_dishes] * rates[:n_dishes] * ratios[sizes[:n_dishes]]
+        chances.append(odds / (1 + odds))
+    # Downwards: count the t for which fewer tables are less likely than a uniform draw.
+    aim, fewer = _uniform(noise[places]), np.ones(len(places))
+    drawn = np.ones(len(places), np.int64)
+    for chance in chances[:0:-1]:
+        reached = slice(len(chance))
+        fewer[reached] *= 1 - chance
+        drawn[reached] += fewer[reached] < aim[reached]
+    tables[places] = drawn
     return tables
 
 
