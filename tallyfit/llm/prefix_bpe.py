@@ -9,38 +9,47 @@ of the prefix is one more than the count of that one.
 import json
 import math
 import re
+import unicodedata
 from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Hashable
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 from operator import sub
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The characters with Unicode's White_Space property, for use inside brackets.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No token reaches from a word into the white space after it, so these are counted one by one.
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-_WIDE_GAP = re.compile(f"[{_SPACE}]{{2,}}")
+from tallyfit.llm.words import binary_parts, lists_of
+
+# The characters with Unicode's White_Space property.
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
+_WIDE_GAP = re.compile(f"[{_SPACES}]{{2,}}")
 # The only pieces that fall apart when they lose their last letter.
 _CONTRACTIONS = ("'re", "'ve", "'ll")
-# Below this point no character combines with the one before it.
-_FIRST_MARK = "\N{COMBINING GRAVE ACCENT}"
 
+_CHUNKS_AT_ONCE = 1000
+_STEP_BYTES = 4
+_LONGEST_REMEMBERED = 64 * _STEP_BYTES
 _NO_TOKEN = -1
 _TOKEN_BITS = 24
 
 
 class _Memo(dict):
-    """Remembers a function's results, and starts afresh when it holds ``limit`` of them."""
+    """Remembers small results, and starts afresh when it holds ``limit`` of them."""
 
-    def __init__(self, compute: Callable, limit: int):
+    def __init__(self, compute: Callable | None, limit: int):
         self._compute, self._limit = compute, limit
 
     def __missing__(self, key: Hashable):
+        return self.keep(key, self._compute(key))
+
+    def keep(self, key: Hashable, value):
         if len(self) >= self._limit:
             self.clear()
-        value = self[key] = self._compute(key)
+        if not isinstance(value, bytes) or len(value) <= _LONGEST_REMEMBERED:
+            self[key] = value
         return value
 
 
@@ -67,15 +76,23 @@ class Merges:
         self._beginnings = {stem[:end] for stem in stems for end in range(len(stem) + 1)}
         self._moves = _Memo(self._move, 2**17)
         self._compatible = _Memo(self._is_compatible, 2**19)
-
-    def prefix_counts(self, piece: str) -> list[int]:
-        """The number of tokens if the piece ended after each of its symbols."""
-        moves, compatible = self._moves, self._compatible
-        # Per prefix, supposing that the word goes on: its last token, shifted, and its count.
-        lasts, counts = [_NO_TOKEN << _TOKEN_BITS], [0]
-        state, finals = "", []
-        for symbol in piece:
-            state, inner, closing = moves[state + symbol]
+        # Per prefix of the last piece, supposing that the word goes on: the search state, the last
+        # token (shifted) and the count. Then the count if the word ended there.
+        self._piece, self._table = "", ([""], [_NO_TOKEN << _TOKEN_BITS], [0], [0])
+
+    def steps(self, piece: str) -> bytes:
+        """How each symbol changes the count. What the last piece began with is not done again."""
+        moves, compatible, shared = self._moves, self._compatible, 0
+        for symbol, earlier in zip(piece, self._piece):
+            if symbol != earlier:
+                break
+            shared += 1
+        for column in self._table:
+            del column[shared + 1 :]
+        self._piece, (states, lasts, counts, finals) = piece, self._table
+
+        for symbol in piece[shared:]:
+            state, inner, closing = moves[states[-1] + symbol]
             for token, back in closing:
                 if compatible[lasts[back] | token]:
                     break
@@ -85,10 +102,11 @@ class Merges:
                     break
             counts.append(counts[back] + 1)
             lasts.append(token << _TOKEN_BITS)
-        return finals
+            states.append(state)
+        return _steps_of(finals)
 
     def _move(self, text: str) -> tuple[str, tuple, tuple]:
-        """The longest ending that begins a token, and the inner and word-final tokens ending here."""
+        """The longest ending that begins a token, and the inner and final tokens that end here."""
         if text not in self._beginnings:
             return self._moves[text[1:]]
         endings = [text[start:] for start in range(len(text))]
@@ -109,7 +127,7 @@ class Merges:
         return left == _NO_TOKEN or self._stay_apart(left, right, math.inf)
 
     def _stay_apart(self, left: int, right: int, before: float) -> bool:
-        """Undo both tokens' merges, latest first, and see that none across their seam came sooner."""
+        """Undo both tokens' merges, latest first; none across their seam may come sooner."""
         while self._ranks.get(left << _TOKEN_BITS | right, math.inf) >= before:
             left_rank, _, left_end = self._origins[left]
             right_rank, right_start, _ = self._origins[right]
@@ -132,12 +150,15 @@ class PrefixCounter:
     def __init__(self, definition: str):
         settings = json.loads(definition)
         check_supported(settings)
-        self._pieces = _Memo(Merges(settings["model"]).prefix_counts, 2**17)
-        self._chunks = _Memo(self._chunk_steps, 2**18)
+        self._pieces = _Memo(Merges(settings["model"]).steps, 2**19)
+        self._chunks = _Memo(None, 2**20)
 
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        steps = [step for step in _steps(settings["normalizer"]) if step["type"] != "Replace"]
+        # In an irregular chunk, some prefix is not cut or lower-cased the way the whole chunk is.
+        oddities = [f"^[^{_SPACES}]", f"^.[{_SPACES}]", "(?i:'[rvl])", "İ", self._specials.pattern]
+        self._is_irregular = re.compile("|".join([*oddities, "^.$"]), re.DOTALL).search
+        steps = [step for step in _parts(settings["normalizer"]) if step["type"] != "Replace"]
         bare = {
             "model": {"type": "BPE", "vocab": {}, "merges": []},
             "added_tokens": [],
@@ -147,29 +168,68 @@ class PrefixCounter:
         self._normalize = cutter.normalizer.normalize_str
         self._cut = cutter.pre_tokenizer.pre_tokenize_str
 
-    def steps(self, text: str) -> bytes:
-        """By how much each code point changes the count, as 32-bit integers. It may go down."""
-        return b"".join(map(self._chunks.__getitem__, _CHUNK.findall(text)))
-
-    def _chunk_steps(self, chunk: str) -> bytes:
-        steps, start = array("i"), 0
+    def prefix_counts(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the count of every prefix from the empty one on. Counts may go down."""
+        chunks, firsts = _cut_into_chunks(texts)
+        coded = pc.dictionary_encode(chunks)
+        steps = pa.array(self._steps_of_chunks(coded.dictionary), pa.binary()).take(coded.indices)
+        offsets, data = binary_parts(steps)
+        starts = offsets[firsts] // _STEP_BYTES
+        counts = np.insert(data.view(np.int32), starts[:-1], 0).cumsum(dtype=np.int32)
+        bounds = starts + np.arange(len(starts))
+        counts -= np.repeat(counts[bounds[:-1]], np.diff(bounds))
+        return lists_of(counts, bounds)
+
+    def _steps_of_chunks(self, chunks: pa.Array) -> list[bytes]:
+        """By how much each code point of each chunk changes the count, as 32-bit integers."""
+        keys = chunks.to_numpy(zero_copy_only=False).tolist()
+        steps = list(map(self._chunks.get, keys))
+        regular = []
+        for at in [at for at, known in enumerate(steps) if known is None]:
+            chunk = keys[at].decode(errors="replace")
+            if self._is_irregular(chunk) or not unicodedata.is_normalized("NFC", chunk):
+                steps[at] = self._chunks.keep(keys[at], self._irregular_steps(chunk))
+            else:
+                regular.append((chunk[1:].lower(), at, chunk))
+        # In this order, neighbouring pieces begin alike.
+        regular.sort()
+        for start in range(0, len(regular), _CHUNKS_AT_ONCE):
+            _, places, texts = zip(*regular[start : start + _CHUNKS_AT_ONCE])
+            for at, found in zip(places, self._regular_steps(texts)):
+                steps[at] = self._chunks.keep(keys[at], found)
+        return steps
+
+    def _regular_steps(self, chunks: tuple[str, ...]) -> list[bytes]:
+        """Many chunks at once: a code point's step is the sum of those of its bytes."""
+        bounds = [0, *accumulate(map(len, chunks))]
+        text = self._normalize("".join(chunks))
+        if len(text) != bounds[-1]:
+            return list(map(self._irregular_steps, chunks))
+        pieces, spans = zip(*self._cut(text))
+        starts, ends = np.fromiter(chain.from_iterable(spans), np.intp).reshape(-1, 2).T
+        skipped = np.repeat(ends - np.cumsum(ends - starts), ends - starts)
+        inside = skipped + np.arange(len(skipped))
+        points = np.frombuffer(text.encode("utf-32-le"), np.int32)[inside]
+        widths = 1 + np.digitize(points, (0x80, 0x800, 0x10000))
+        by_byte = np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        steps = np.zeros(len(text), np.int32)
+        steps[inside] = np.add.reduceat(by_byte, np.cumsum(widths) - widths)
+        data = steps.tobytes()
+        return [data[_STEP_BYTES * start : _STEP_BYTES * end] for start, end in pairwise(bounds)]
+
+    def _irregular_steps(self, chunk: str) -> bytes:
+        steps, start = [], 0
         for special in self._specials.finditer(chunk):
             # A special string is ordinary text until its last character makes it one token.
             counts = self._ordinary_counts(chunk[start : special.end() - 1])
-            counts.append(counts[special.start() - start] + 1)
-            steps.extend(map(sub, counts[1:], counts))
+            steps.append(_steps_of([*counts, counts[special.start() - start] + 1]))
             start = special.end()
-        counts = self._ordinary_counts(chunk[start:])
-        steps.extend(map(sub, counts[1:], counts))
-        return steps.tobytes()
+        return b"".join([*steps, _steps_of(self._ordinary_counts(chunk[start:]))])
 
     def _ordinary_counts(self, text: str) -> list[int]:
         """The count of every prefix, from the empty one on."""
         normal = self._normalize(text)
         counts, starts = self._normal_counts(normal)
-        if len(normal) == len(text) and (text.isascii() or max(text) < _FIRST_MARK):
-            return counts
-
         by_prefix, done, pending = [0], 0, ""
         for character in text:
             pending += character
@@ -188,12 +248,12 @@ class PrefixCounter:
         """The count of every prefix of a normalised text, and where its pieces start."""
         counts, starts = [0], []
         for piece, (start, end) in self._cut(text):
-            before, inside = counts[-1], self._pieces[piece]
+            before, inside = counts[-1], list(accumulate(array("i", self._pieces[piece])))
             if len(piece) > end - start:
                 byte_ends = accumulate(map(len, map(str.encode, text[start:end])))
                 inside = [inside[n_bytes - 1] for n_bytes in byte_ends]
             counts += [before] * (start + 1 - len(counts))
-            counts += [before + count for count in inside] if before else inside
+            counts += [before + count for count in inside]
             if piece in _CONTRACTIONS:
                 counts[end - 1] = before + self._total(piece[:-1])
             starts.append(start)
@@ -204,12 +264,34 @@ class PrefixCounter:
         return counts, starts
 
     def _total(self, text: str) -> int:
-        return sum(self._pieces[piece][-1] for piece, _ in self._cut(text))
+        return sum(sum(array("i", self._pieces[piece])) for piece, _ in self._cut(text))
+
+
+def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each word with the white space before it, and the first such chunk of every text.
+
+    No token reaches from a word into the white space after it, so chunks are counted one by one.
+    """
+    offsets, data = binary_parts(texts.fill_null(""))
+    is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    leading = np.flatnonzero(data >= 0xC0)
+    for space in (character.encode() for character in _SPACES if not character.isascii()):
+        starts = leading
+        for at, byte in enumerate(space):
+            starts = starts[data.take(starts + at, mode="clip") == byte]
+        is_blank[starts[:, None] + np.arange(len(space))] = True
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = is_blank[1:] > is_blank[:-1]
+    opens[offsets] = True
+    cuts = np.flatnonzero(opens).astype(np.int32)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+    return chunks, np.searchsorted(cuts, offsets)
 
 
 def check_supported(settings: dict) -> None:
     """Refuse a tokenizer definition for which the counts could be wrong."""
-    model, cutting = settings["model"], _steps(settings["pre_tokenizer"])
+    model, cutting = settings["model"], _parts(settings["pre_tokenizer"])
     drops_space = any(step["type"] == "Split" and step["behavior"] == "Removed" for step in cutting)
     collapse = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     normalizers = [{"type": "NFC"}, {"type": "Lowercase"}, *[collapse] * drops_space]
@@ -220,12 +302,16 @@ def check_supported(settings: dict) -> None:
         or [step["type"] for step in cutting] != ["Split"] * drops_space + ["ByteLevel"]
         or cutting[-1]["add_prefix_space"]
         or cutting[-1].get("use_regex", True) == drops_space
-        or any(step not in normalizers for step in _steps(settings["normalizer"]))
+        or any(step not in normalizers for step in _parts(settings["normalizer"]))
     ):
         raise ValueError("only plain byte-level BPE tokenizers that cut at words are supported")
 
 
-def _steps(component: dict | None) -> list[dict]:
+def _steps_of(counts: list[int]) -> bytes:
+    return array("i", map(sub, counts[1:], counts)).tobytes()
+
+
+def _parts(component: dict | None) -> list[dict]:
     if component and component["type"] == "Sequence":
         return component.get("normalizers") or component.get("pretokenizers") or []
     return [component] if component else []

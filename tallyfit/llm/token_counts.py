@@ -4,16 +4,16 @@ import json
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.prefix_bpe import PrefixCounter, check_supported
-from tallyfit.llm.words import decoded, lists_of, runs
+from tallyfit.llm.words import runs
 from tallyfit.session import spread
 
-_START = np.int32(0).tobytes()
+# Long runs pay off, because each distinct word of a run is looked up only once.
+_RUN_BYTES = 4 * 2**20
 
 
 def prefix_tables(docs: DataFrame, tokenizer_file: str, keep_text: bool = True) -> DataFrame:
@@ -33,8 +33,8 @@ def prefix_tables(docs: DataFrame, tokenizer_file: str, keep_text: bool = True)
         state = shared.value
         if "counter" not in state:
             state["counter"] = PrefixCounter(state["definition"])
-        for run in runs(batches):
-            tables = _running_counts([state["counter"].steps(text) for text in decoded(run["text"])])
+        for run in runs(batches, run_bytes=_RUN_BYTES):
+            tables = state["counter"].prefix_counts(run["text"])
             yield run.select(kept).append_column("prefix_tokens", tables)
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -65,11 +65,3 @@ def chars_within(budget: Column | int) -> Column:
 def truncated(budget: Column | int) -> Column:
     """The longest prefix of ``text`` within a budget of tokens."""
     return F.left("text", chars_within(budget))
-
-
-def _running_counts(steps_by_text: list[bytes]) -> pa.ListArray:
-    steps = np.frombuffer(_START.join([b"", *steps_by_text]), np.int32)
-    lengths = np.array([len(text) // len(_START) + 1 for text in steps_by_text])
-    bounds = np.append(0, np.cumsum(lengths))
-    counts = np.cumsum(steps, dtype=np.int32)
-    return lists_of(counts - np.repeat(counts[bounds[:-1]], lengths), bounds)
