@@ -6,10 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.rows import bounded_sample, free_name, identified_texts
+from tallyfit.llm.rows import bounded_sample, free_name, identified_texts, one_row_per_id
 from tallyfit.llm.words import (
     combine,
     lists_of,
@@ -22,9 +23,14 @@ from tallyfit.llm.words import (
 from tallyfit.ml.optimize import minimize
 from tallyfit.sources.storage import checkpointed
 
+_EXAMPLES = "doc_id bigint, grade int, features array<int>, values array<float>"
+
 _FEATURE_BITS = 31
 # Beginnings of terms are features too, so that rare forms of a word share what is learned.
 _STEM_LENGTHS = (4, 6)
+# A term counts in full if it comes once in so many terms, and in proportion if it is rarer. So a
+# long text does not pile up evidence just by its length.
+_FULL_RATE = 400
 # A trait of words becomes one feature for each of these shares of a text's words that it reaches.
 _SHARE_STEPS = np.array([0.05, 0.1, 0.2, 0.4, 0.8])
 # The classes of a word's first and last byte; all other bytes are symbols, in class 0.
@@ -50,7 +56,7 @@ _PRIOR_EXAMPLES = 0.1
 class OrdinalModel:
     """``P(grade >= k) = sigmoid(score - thresholds[k - 1])``, with one score for all grades.
 
-    The score sums the ``weights`` of the ``features`` that a text has.
+    The score sums the ``weights`` of the ``features``, each as far as the text has it.
     """
 
     features: np.ndarray
@@ -87,8 +93,8 @@ class OrdinalModel:
             known, weights = pd.Index(self.features), np.append(self.weights, 0)
             scores = []
             for rows in run_slices(texts):
-                features, bounds = text_features(texts[rows])
-                found = weights[known.get_indexer(features)]
+                features, values, bounds = text_features(texts[rows])
+                found = weights[known.get_indexer(features)] * values
                 sums = np.bincount(owners_of(bounds), found, len(bounds) - 1).astype(float)
                 scores.append(pa.array(sums, mask=np.diff(bounds) == 0))
             return pa.concat_arrays(scores)
@@ -117,28 +123,31 @@ def fit_ordinal(
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches):
-            features = lists_of(*text_features(run["text"]))
-            yield run.select(["doc_id", "grade"]).append_column("features", features)
+            *entries, bounds = text_features(run["text"])
+            columns = [run["doc_id"], run["grade"], *(lists_of(each, bounds) for each in entries)]
+            yield pa.record_batch(columns, names=["doc_id", "grade", "features", "values"])
 
     examples = identified_texts(docs).join(sample, "doc_id")
-    examples = examples.mapInArrow(featurize, "doc_id bigint, grade int, features array<int>")
-    examples = examples.groupBy("doc_id", "grade").agg(F.max("features").alias("features"))
+    examples = examples.mapInArrow(featurize, _EXAMPLES)
+    examples = one_row_per_id(examples, F.xxhash64("features", "values"))
     examples = checkpointed(examples.where(F.size("features") > 0))
     n_by_grade = dict(examples.groupBy("grade").count().collect())
     if not n_by_grade:
         return OrdinalModel(np.zeros(0, np.int32), np.zeros(0), np.full(n_grades - 1, -np.inf))
     features = _telling_features(examples, n_by_grade, max_features)
 
-    @F.arrow_udf("array<int>")
-    def positions(lists: pa.Array) -> pa.Array:
-        found = pd.Index(features).get_indexer(lists.flatten().to_numpy()).astype(np.int32)
-        bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-        return lists_of(found[found >= 0], np.searchsorted(np.flatnonzero(found >= 0), bounds))
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, values = (batch[name].flatten().to_numpy() for name in ("features", "values"))
+            columns = pd.Index(features).get_indexer(hashes).astype(np.int32)
+            kept = np.flatnonzero(columns >= 0)
+            ends = np.cumsum(batch["features"].value_lengths().to_numpy())
+            bounds = np.searchsorted(kept, np.append(0, ends))
+            lists = [lists_of(each[kept], bounds) for each in (columns, values)]
+            yield pa.record_batch([*batch.columns[:2], *lists], names=batch.schema.names)
 
-    table = examples.withColumn("features", positions("features")).toArrow().sort_by("doc_id")
-    lists, grades = table["features"].combine_chunks(), table["grade"].to_numpy()
-    owners, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    return OrdinalModel(features, *_fit(owners, columns.astype(np.intp), grades, n_grades, penalty))
+    table = examples.mapInArrow(narrow, _EXAMPLES).toArrow().sort_by("doc_id")
+    return OrdinalModel(features, *_fit(table, n_grades, penalty))
 
 
 def _telling_features(examples: DataFrame, n_by_grade: dict[int, int], most: int) -> np.ndarray:
@@ -155,8 +164,8 @@ def _telling_features(examples: DataFrame, n_by_grade: dict[int, int], most: int
     return best.limit(most).toArrow()["feature"].to_numpy()
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed features of each text, end to end, and the bounds between the texts.
+def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' hashed features end to end, their values up to 1, and the bounds between texts.
 
     They are its terms and stems, and how many words begin or end alike or echo the one before.
     """
@@ -176,12 +185,17 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shares = counts / np.maximum(np.diff(words.bounds), 1)[:, None]
     shaped, traits, steps = np.nonzero(shares[:, :, None] >= _SHARE_STEPS)
 
-    hashes = np.concatenate([terms.hashes, *terms.stems, combine(traits, steps)])
+    # Terms get the even features, and traits the odd ones.
+    forms = [hashes + 2 * at for at, hashes in enumerate([terms.hashes, *terms.stems])]
+    hashes = np.append(np.concatenate(forms) & -2, combine(traits, steps) | 1)
     owners = np.append(np.tile(owners_of(terms.bounds), 1 + len(terms.stems)), shaped)
     keys = np.sort(owners << _FEATURE_BITS | hashes & (2**_FEATURE_BITS - 1))
-    keys = keys[np.diff(keys, prepend=-1) > 0]
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    keys, uses = keys[firsts], np.diff(firsts, append=len(keys))
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << _FEATURE_BITS)
-    return (keys & (2**_FEATURE_BITS - 1)).astype(np.int32), bounds
+    per_use = np.repeat(_FULL_RATE / np.diff(terms.bounds).clip(1), np.diff(bounds))
+    values = np.minimum(uses * per_use + (keys & 1), 1).astype(np.float32)
+    return (keys & (2**_FEATURE_BITS - 1)).astype(np.int32), values, bounds
 
 
 def ordinal_loss(
@@ -198,10 +212,12 @@ def ordinal_loss(
     return loss, down - up, by_edge[1:-1]
 
 
-def _fit(
-    owners: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for examples that have the features in ``columns``."""
+def _fit(examples: pa.Table, n_grades: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds for examples whose features are numbered from 0."""
+    grades = examples["grade"].to_numpy()
+    owners = pc.list_parent_indices(examples["features"]).to_numpy()
+    columns = pc.list_flatten(examples["features"]).to_numpy().astype(np.intp)
+    values = pc.list_flatten(examples["values"]).to_numpy()
     uses = np.bincount(columns)
     n_weights = len(uses)
     importance = np.append(np.ones(len(grades)), np.full(n_grades, _PRIOR_EXAMPLES))
@@ -214,12 +230,13 @@ def _fit(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
-        scores = np.bincount(owners, weights[columns], len(grades))
+        scores = np.bincount(owners, weights[columns] * values, len(grades))
         loss, by_score, by_threshold = ordinal_loss(scores, grades, thresholds, importance)
         sizes = np.hypot(weights, _SMOOTHING)
-        by_weight = np.bincount(columns, by_score[owners], n_weights) + penalty * weights / sizes
+        by_weight = np.bincount(columns, by_score[owners] * values, n_weights)
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds))
-        return loss + penalty * sizes.sum(), np.append(by_weight, by_step)
+        gradient = np.append(by_weight + penalty * weights / sizes, by_step)
+        return loss + penalty * sizes.sum(), gradient
 
     lower = np.cumsum(np.bincount(grades, importance))[:-1] / importance.sum()
     odds = np.log(lower / (1 - lower))

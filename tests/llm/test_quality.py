@@ -50,8 +50,13 @@ def test_one_score_orders_all_grades(spark, model):
     assert [row.keep for row in rated] == [False, False, True, True]
 
 
+def test_a_stray_word_does_not_condemn_a_long_text(spark, model):
+    text = " ".join(f"{prose(at, 200)} superb" for at in range(50))
+    assert model.select(documents(spark, [f"{text} dreadful weak"]), min_grade=3).count() == 1
+
+
 def test_odd_documents_are_rated_whole_and_pass_unchanged(spark, model):
-    docs = documents(spark, [*ODD_DOCUMENTS, *[(None, f"{LONG_TEXT} superb")] * 2])
+    docs = documents(spark, [*ODD_DOCUMENTS, *[(None, LONG_TEXT + " superb" * 600)] * 2])
     rated = model.rate(docs, min_grade=3).collect()
     assert [tuple(row)[-2:] for row in rated[:3]] == [(0.0, 0.0)] * 3
     assert [row.keep for row in rated] == [False] * len(ODD_DOCUMENTS) + [True] * 2
