@@ -26,6 +26,9 @@ from tallyfit.llm.words import binary_parts, lists_of
 # The characters with Unicode's White_Space property.
 _SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 _WIDE_GAP = re.compile(f"[{_SPACES}]{{2,}}")
+# Punctuation that never joins the letter before it.
+_MARKS = '!"#$%&)*,.:;?'
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The only pieces that fall apart when they lose their last letter.
 _CONTRACTIONS = ("'re", "'ve", "'ll")
 
@@ -33,7 +36,8 @@ _CHUNKS_AT_ONCE = 1000
 _STEP_BYTES = 4
 _LONGEST_REMEMBERED = 64 * _STEP_BYTES
 _NO_TOKEN = -1
-_TOKEN_BITS = 24
+# A pair of tokens is left * this + right. A power of two would crowd the pairs in dictionaries.
+_PAIR_BASE = 10_368_889
 
 
 class _Memo(dict):
@@ -61,7 +65,7 @@ class Merges:
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._ranks: dict[int, int] = {}
         for rank, (left, right) in enumerate(pairs):
-            self._ranks[vocabulary[left] << _TOKEN_BITS | vocabulary[right]] = rank
+            self._ranks[vocabulary[left] * _PAIR_BASE + vocabulary[right]] = rank
 
         # For each token that encoding can produce: the rank of the merge that makes it, its parts.
         symbols = [text for text in vocabulary if len(text.removesuffix(self._word_end)) == 1]
@@ -77,8 +81,8 @@ class Merges:
         self._moves = _Memo(self._move, 2**17)
         self._compatible = _Memo(self._is_compatible, 2**19)
         # Per prefix of the last piece, supposing that the word goes on: the search state, the last
-        # token (shifted) and the count. Then the count if the word ended there.
-        self._piece, self._table = "", ([""], [_NO_TOKEN << _TOKEN_BITS], [0], [0])
+        # token (scaled) and the count. Then the count if the word ended there.
+        self._piece, self._table = "", ([""], [_NO_TOKEN * _PAIR_BASE], [0], [0])
 
     def steps(self, piece: str) -> bytes:
         """How each symbol changes the count. What the last piece began with is not done again."""
@@ -91,17 +95,19 @@ class Merges:
             del column[shared + 1 :]
         self._piece, (states, lasts, counts, finals) = piece, self._table
 
+        state = states[-1]
         for symbol in piece[shared:]:
-            state, inner, closing = moves[states[-1] + symbol]
+            state, inner, closing = moves[state + symbol]
+            # If no longer token fits, the symbol itself must be the last one.
             for token, back in closing:
-                if compatible[lasts[back] | token]:
+                if back == -1 or compatible[lasts[back] + token]:
                     break
             finals.append(counts[back] + 1)
             for token, back in inner:
-                if compatible[lasts[back] | token]:
+                if back == -1 or compatible[lasts[back] + token]:
                     break
             counts.append(counts[back] + 1)
-            lasts.append(token << _TOKEN_BITS)
+            lasts.append(token * _PAIR_BASE)
             states.append(state)
         return _steps_of(finals)
 
@@ -123,12 +129,12 @@ class Merges:
         return text, inner, closing
 
     def _is_compatible(self, pair: int) -> bool:
-        left, right = divmod(pair, 1 << _TOKEN_BITS)
+        left, right = divmod(pair, _PAIR_BASE)
         return left == _NO_TOKEN or self._stay_apart(left, right, math.inf)
 
     def _stay_apart(self, left: int, right: int, before: float) -> bool:
         """Undo both tokens' merges, latest first; none across their seam may come sooner."""
-        while self._ranks.get(left << _TOKEN_BITS | right, math.inf) >= before:
+        while self._ranks.get(left * _PAIR_BASE + right, math.inf) >= before:
             left_rank, _, left_end = self._origins[left]
             right_rank, right_start, _ = self._origins[right]
             if left_rank > right_rank:
@@ -155,6 +161,8 @@ class PrefixCounter:
 
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
+        marks = set(_MARKS).difference(*specials)
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
         # In an irregular chunk, some prefix is not cut or lower-cased the way the whole chunk is.
         oddities = [f"^[^{_SPACES}]", f"^.[{_SPACES}]", "(?i:'[rvl])", "İ", self._specials.pattern]
         self._is_irregular = re.compile("|".join([*oddities, "^.$"]), re.DOTALL).search
@@ -170,7 +178,7 @@ class PrefixCounter:
 
     def prefix_counts(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the count of every prefix from the empty one on. Counts may go down."""
-        chunks, firsts = _cut_into_chunks(texts)
+        chunks, firsts = _cut_into_chunks(texts, self._is_mark)
         coded = pc.dictionary_encode(chunks)
         steps = pa.array(self._steps_of_chunks(coded.dictionary), pa.binary()).take(coded.indices)
         offsets, data = binary_parts(steps)
@@ -184,22 +192,22 @@ class PrefixCounter:
         """By how much each code point of each chunk changes the count, as 32-bit integers."""
         keys = chunks.to_numpy(zero_copy_only=False).tolist()
         steps = list(map(self._chunks.get, keys))
-        regular = []
+        regular = {}
         for at in [at for at, known in enumerate(steps) if known is None]:
             chunk = keys[at].decode(errors="replace")
             if self._is_irregular(chunk) or not unicodedata.is_normalized("NFC", chunk):
                 steps[at] = self._chunks.keep(keys[at], self._irregular_steps(chunk))
             else:
-                regular.append((chunk[1:].lower(), at, chunk))
+                regular[chunk] = at
         # In this order, neighbouring pieces begin alike.
-        regular.sort()
-        for start in range(0, len(regular), _CHUNKS_AT_ONCE):
-            _, places, texts = zip(*regular[start : start + _CHUNKS_AT_ONCE])
-            for at, found in zip(places, self._regular_steps(texts)):
+        waiting = sorted(regular, key=lambda chunk: chunk[1:].lower())
+        for start in range(0, len(waiting), _CHUNKS_AT_ONCE):
+            batch = waiting[start : start + _CHUNKS_AT_ONCE]
+            for at, found in zip(map(regular.get, batch), self._regular_steps(batch)):
                 steps[at] = self._chunks.keep(keys[at], found)
         return steps
 
-    def _regular_steps(self, chunks: tuple[str, ...]) -> list[bytes]:
+    def _regular_steps(self, chunks: list[str]) -> list[bytes]:
         """Many chunks at once: a code point's step is the sum of those of its bytes."""
         bounds = [0, *accumulate(map(len, chunks))]
         text = self._normalize("".join(chunks))
@@ -267,10 +275,11 @@ class PrefixCounter:
         return sum(sum(array("i", self._pieces[piece])) for piece, _ in self._cut(text))
 
 
-def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_chunks(texts: pa.Array, is_mark: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Each word with the white space before it, and the first such chunk of every text.
 
-    No token reaches from a word into the white space after it, so chunks are counted one by one.
+    No token reaches from a word into the white space or the punctuation mark after it, so chunks
+    are counted one by one. ``is_mark`` tells which bytes are such marks.
     """
     offsets, data = binary_parts(texts.fill_null(""))
     is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
@@ -282,6 +291,8 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         is_blank[starts[:, None] + np.arange(len(space))] = True
     opens = np.zeros(len(data) + 1, bool)
     opens[1:-1] = is_blank[1:] > is_blank[:-1]
+    marks = np.flatnonzero(is_mark[data[1:]])
+    opens[marks[_IS_LETTER[data[marks]]] + 1] = True
     opens[offsets] = True
     cuts = np.flatnonzero(opens).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

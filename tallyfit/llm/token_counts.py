@@ -13,7 +13,7 @@ from tallyfit.llm.words import runs
 from tallyfit.session import spread
 
 # Long runs pay off, because each distinct word of a run is looked up only once.
-_RUN_BYTES = 4 * 2**20
+_RUN_BYTES = 12 * 2**20
 
 
 def prefix_tables(docs: DataFrame, tokenizer_file: str, keep_text: bool = True) -> DataFrame:

@@ -18,7 +18,7 @@ from tests.support import assert_rows, read_rows
 
 # Made-up text, dense with what normalisers and pre-tokenisers treat specially.
 PIECES = [
-    *"   \n\t\xa0\x85\x1c\x00'esİΣẞé!1²中\U0001f600",
+    *"   \n\t\xa0\x85\x1c\x00'esİΣẞé!.1²中\U0001f600",
     *("re", "'LL", "'ve", "the", "aaa", "23", "<|endoftext|>", "<|"),
     *"\N{EN QUAD}\N{KELVIN SIGN}\N{COMBINING ACUTE ACCENT}\N{COMBINING DOT BELOW}",
     *"\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}\N{HANGUL JONGSEONG KIYEOK}",
