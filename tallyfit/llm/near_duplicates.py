@@ -111,7 +111,8 @@ class MinHash:
             return pa.table(spanning_stars(pa.array(ids[one]), pa.array(ids[other])))
 
         by_tile = texts.join(lookup_side(tiles), "doc_id").groupBy("centre", "tile")
-        return by_tile.applyInArrow(confirm, "node bigint, parent bigint")
+        # Ending the stage here also keeps each task to one Python process, and its memory low.
+        return checkpointed(by_tile.applyInArrow(confirm, "node bigint, parent bigint"))
 
 
 def _spokes(sets: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.matrices import RowBatch
 from tallyfit.llm.rows import bounded_sample, free_name, identified_texts, one_row_per_id
 from tallyfit.llm.words import (
     combine,
@@ -147,7 +147,7 @@ def fit_ordinal(
             yield pa.record_batch([*batch.columns[:2], *lists], names=batch.schema.names)
 
     table = examples.mapInArrow(narrow, _EXAMPLES).toArrow().sort_by("doc_id")
-    return OrdinalModel(features, *_fit(table, n_grades, penalty))
+    return OrdinalModel(features, *_fit(table, len(features), n_grades, penalty))
 
 
 def _telling_features(examples: DataFrame, n_by_grade: dict[int, int], most: int) -> np.ndarray:
@@ -212,14 +212,33 @@ def ordinal_loss(
     return loss, down - up, by_edge[1:-1]
 
 
-def _fit(examples: pa.Table, n_grades: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+class _SparseMatrix:
+    """The examples' feature values, multiplied a few rows at a time to keep memory low."""
+
+    def __init__(self, examples: pa.Table, width: int):
+        self._blocks = [
+            RowBatch(
+                width,
+                *(batch[name].flatten().to_numpy() for name in ("values", "features")),
+                batch["features"].value_lengths().to_numpy(),
+            )
+            for batch in examples.to_batches(max_chunksize=500)
+        ]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.hstack([block.times(weights[None])[0] for block in self._blocks])
+
+    def weighted_sums(self, factors: np.ndarray) -> np.ndarray:
+        parts = np.split(factors, np.cumsum([len(block.lengths) for block in self._blocks]))
+        return sum(block.weighted_sums(x[None])[0] for block, x in zip(self._blocks, parts))
+
+
+def _fit(
+    examples: pa.Table, n_weights: int, n_grades: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for examples whose features are numbered from 0."""
     grades = examples["grade"].to_numpy()
-    owners = pc.list_parent_indices(examples["features"]).to_numpy()
-    columns = pc.list_flatten(examples["features"]).to_numpy().astype(np.intp)
-    values = pc.list_flatten(examples["values"]).to_numpy()
-    uses = np.bincount(columns)
-    n_weights = len(uses)
+    matrix = _SparseMatrix(examples, n_weights)
     importance = np.append(np.ones(len(grades)), np.full(n_grades, _PRIOR_EXAMPLES))
     grades = np.append(grades, np.arange(n_grades))
 
@@ -230,10 +249,10 @@ def _fit(examples: pa.Table, n_grades: int, penalty: float) -> tuple[np.ndarray,
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
-        scores = np.bincount(owners, weights[columns] * values, len(grades))
+        scores = np.append(matrix.times(weights), np.zeros(n_grades))
         loss, by_score, by_threshold = ordinal_loss(scores, grades, thresholds, importance)
         sizes = np.hypot(weights, _SMOOTHING)
-        by_weight = np.bincount(columns, by_score[owners] * values, n_weights)
+        by_weight = matrix.weighted_sums(by_score)
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds))
         gradient = np.append(by_weight + penalty * weights / sizes, by_step)
         return loss + penalty * sizes.sum(), gradient
@@ -241,5 +260,6 @@ def _fit(examples: pa.Table, n_grades: int, penalty: float) -> tuple[np.ndarray,
     lower = np.cumsum(np.bincount(grades, importance))[:-1] / importance.sum()
     odds = np.log(lower / (1 - lower))
     start = np.concatenate([np.zeros(n_weights), odds[:1], np.log(np.diff(odds))])
+    uses = matrix.weighted_sums(importance)
     curvature = np.append(uses, np.full(n_grades - 1, len(grades))) / 100 + 1
     return unpack(minimize(objective, start, curvature, max_iter=300, tolerance=0.01))
