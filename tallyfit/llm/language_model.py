@@ -6,13 +6,13 @@ Each step is stored in shared scratch space, so a lost executor costs only its o
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import chain
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.packets import (
@@ -38,14 +38,13 @@ from tallyfit.llm.pitman_yor import PitmanYor, Root, Seats, Shard, ngram_keys
 from tallyfit.llm.words import runs
 from tallyfit.operators.shards import deal_shards, per_shard
 from tallyfit.session import spread
-from tallyfit.sources.storage import ScratchTable, stored
-
-Work = Callable[[pa.Table], pa.Table]
+from tallyfit.sources.storage import ScratchTable
 
 _NGRAMS = "shard int, grams binary, counts binary"
-_SEATING = f"{_NGRAMS}, tables binary"
 _REPORTS = "shard int, sender int, keys binary, uses binary, seats binary"
 _REPLIES = f"{_REPORTS}, root array<bigint>"
+# A row with the n-grams and tables of each shard, and rows with a sender for what it reports.
+_STATE = f"{_REPORTS}, grams binary, counts binary, tables binary"
 
 # The address of what a keeper notes for itself, and the sender of reports that want no reply.
 _NOBODY = -1
@@ -78,53 +77,48 @@ class _Training:
 
     def run(self, texts: DataFrame, shard_bytes: int) -> LanguageModel:
         shard, n_shards = F.col("shard"), self._n_shards
-        counted = {part: ScratchTable(self._count(texts, part)) for part in halves(range(n_shards))}
-        ngrams = reduce(DataFrame.union, (table.rows for table in counted.values()))
-        moving, fixed = ngrams.where(shard < n_shards), ngrams.where(shard >= n_shards)
+        counted = ScratchTable(self._count(texts, shard_bytes))
+        is_moving = F.coalesce("sender", "shard") < n_shards
+        state, fixed = counted.rows.where(is_moving), counted.rows.where(~is_moving)
         # What the unique pairs add to the totals never changes, so it is summed up only once.
-        standing = ScratchTable(self._merged(self._reports(fixed)))
+        standing = ScratchTable(self._merged(_reports(fixed)))
 
-        root, seating, saved = None, moving, []
+        root, saved = None, []
         for sweep in range(self._model.sweeps):
-            reports = self._reports(seating).union(standing.rows)
-            replies = ScratchTable(self._replies(reports, root, sweep))
+            replies = ScratchTable(self._replies(_reports(state).union(standing.rows), root, sweep))
             root = self._root(replies.rows)
-            reseated = ScratchTable(self._reseat(seating, replies.rows, root, sweep))
+            reseated = ScratchTable(self._reseat(state, replies.rows, root, sweep))
             for table in (*saved, replies):
                 table.remove()
-            seating, saved = reseated.rows, [reseated]
+            state, saved = reseated.rows, [reseated]
         standing.remove()
 
-        reports = self._reports(seating.union(fixed))
-        replies = ScratchTable(self._replies(reports, root, self._model.sweeps))
+        state = state.union(fixed)
+        replies = ScratchTable(self._replies(_reports(state), root, self._model.sweeps))
         root = self._root(replies.rows)
-        weights = [stored(self._key_weights(replies.rows.where(shard == _NOBODY), root))]
-        for half, table in counted.items():
-            seated = seating.union(table.rows.where(shard >= n_shards))
-            for part in halves(half):
-                chosen = shard.between(part[0], part[-1]) | shard.between(
-                    n_shards + part[0], n_shards + part[-1]
-                )
-                weights.append(stored(self._gains(seated, replies.rows, chosen, root)))
-            table.remove()
-        for table in (*saved, replies):
+        parts = [self._key_weights(replies.rows.where(shard == _NOBODY), root)]
+        for quarter in chain(*map(halves, halves(range(n_shards)))):
+            first, last = quarter[0], quarter[-1]
+            chosen = shard.between(first, last) | shard.between(n_shards + first, n_shards + last)
+            parts.append(self._gains(state.where(chosen), replies.rows.where(chosen), root))
+        weights = ScratchTable(*parts).rows
+        for table in (counted, *saved, replies):
             table.remove()
         sizes = self._model.order, n_shards, shard_bytes, root.n_words, root.n_tokens
-        return LanguageModel(reduce(DataFrame.union, weights), *sizes, log10(self._unknown(root)))
+        return LanguageModel(weights, *sizes, log10(self._unknown(root)))
 
-    def _count(self, texts: DataFrame, part: range) -> DataFrame:
+    def _count(self, texts: DataFrame, shard_bytes: int) -> DataFrame:
+        """The first state. A shard's worth of text at a time is counted before the shuffle."""
         order, n_shards = self._model.order, self._n_shards
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in runs(batches):
-                columns, _ = token_columns(run["text"], order)
-                dishes, _ = ngram_keys(columns)
-                shards = shard_of(dishes[1], n_shards)
-                chosen = np.flatnonzero((shards >= part.start) & (shards < part.stop))
-                places, groups = distinct(dishes[-1][chosen])
-                places, counts = chosen[places], np.bincount(groups).astype(np.int32)
-                grams = np.stack([column[places] for column in columns])
-                yield from deal(shards[places], grams=grams, counts=counts).to_batches()
+            for block in runs(batches, run_bytes=shard_bytes):
+                grams = np.hstack([token_columns(run["text"], order)[0] for run in runs([block])])
+                dishes, _ = ngram_keys(list(grams))
+                places, groups = distinct(dishes[-1])
+                shards, counts = shard_of(dishes[1][places], n_shards), np.bincount(groups)
+                counted = deal(shards, grams=grams.take(places, 1), counts=counts.astype(np.int32))
+                yield from counted.to_batches()
 
         def merge(rows: pa.Table) -> pa.Table:
             grams = entries(rows, "grams", order)
@@ -138,17 +132,21 @@ class _Training:
             # Equal contexts close together take much less space.
             close = sending_order(grams[1][places] & 0xFFFF)
             merged = deal(shards[close], grams=grams.take(places[close], 1), counts=counts[close])
-            return merged.append_column("tables", pa.nulls(len(merged), pa.binary()))
+            return stacked(*(self._state(row) for row in _rows_of(merged)))
 
-        dealt = deal_shards(texts.mapInArrow(count, _NGRAMS), len(part))
-        return dealt.groupBy("shard").applyInArrow(merge, _SEATING)
+        dealt = deal_shards(texts.mapInArrow(count, _NGRAMS), n_shards)
+        return dealt.groupBy("shard").applyInArrow(merge, _STATE)
+
+    def _is_fixed(self, row: pa.Table) -> bool:
+        return row["shard"][0].as_py() >= self._n_shards
 
     def _shard(self, row: pa.Table) -> Shard:
-        return Shard(self._model, entries(row, "grams", self._model.order), entries(row, "counts"))
+        grams = entries(row, "grams", self._model.order)
+        counts = np.ones_like(grams[0]) if self._is_fixed(row) else entries(row, "counts")
+        return Shard(self._model, grams, counts)
 
     def _seated(self, row: pa.Table) -> Shard:
-        is_sampled = row["tables"][0].is_valid
-        tables = _counts_in(row, "tables", self._model.chains) if is_sampled else None
+        tables = None if self._is_fixed(row) else _counts_in(row, "tables", self._model.chains)
         return self._shard(row).seat(tables)
 
     def _seats(self, rows: pa.Table) -> Seats:
@@ -160,21 +158,22 @@ class _Training:
         arrival[sending_order(shard_of(shard.keys, self._n_shards))] = np.arange(len(arrival))
         return self._seats(replies.sort_by("sender")).take(arrival)
 
-    def _reports(self, seating: DataFrame) -> DataFrame:
-        """What each shard holds of its keys. Unique pairs have a table per use and omit seats."""
-
-        def report(row: pa.Table) -> pa.Table:
-            sender = row["shard"].to_numpy()[0]
-            is_fixed = sender >= self._n_shards
-            shard = self._shard(row) if is_fixed else self._seated(row)
-            seats = np.empty((0, len(shard.keys))) if is_fixed else np.vstack(shard.totals())
-            seats = seats.astype(_SEATS)
-            keepers = shard_of(shard.keys, self._n_shards)
-            return deal(keepers, sender=sender, keys=shard.keys, uses=shard.uses(), seats=seats)
-
-        return _per_row(report, seating, _REPORTS)
-
-    def _per_keeper(self, work: Work, reports: DataFrame, schema: str) -> DataFrame:
+    def _state(self, row: pa.Table, shard: Shard | None = None) -> pa.Table:
+        """A shard's rows of ``_STATE``. Unique pairs leave out their counts and seats, all ones."""
+        if self._is_fixed(row):
+            shard = self._shard(row)
+            tables = seats = np.empty((0, len(shard.keys)))
+            row = row.drop_columns("counts").append_column("counts", packed(tables))
+        else:
+            shard = shard or self._shard(row).seat(None)
+            tables, seats = shard.tables(), np.vstack(shard.totals())
+        totals = {"keys": shard.keys, "uses": shard.uses(), "seats": seats.astype(_SEATS)}
+        keepers, sender = shard_of(shard.keys, self._n_shards), row["shard"].to_numpy()[0]
+        ngrams = row.select(["shard", "grams", "counts"])
+        seating = ngrams.append_column("tables", packed(tables.astype(_SEATS)))
+        return stacked(deal(keepers, sender=sender, **totals), seating)
+
+    def _per_keeper(self, work: Callable, reports: DataFrame, schema: str) -> DataFrame:
         return deal_shards(reports, self._n_shards).groupBy("shard").applyInArrow(work, schema)
 
     def _merged(self, reports: DataFrame) -> DataFrame:
@@ -227,59 +226,64 @@ class _Training:
     def _unknown(self, root: Root) -> float:
         return self._model.back_off(root.seats).mean() * root.base
 
-    def _reseat(self, seating: DataFrame, replies: DataFrame, root: Root, sweep: int) -> DataFrame:
-        def reseat(row: pa.Table, received: pa.Table) -> pa.Table:
+    def _with_totals(
+        self, work: Callable, state: DataFrame, replies: DataFrame, schema: str
+    ) -> DataFrame:
+        """Call ``work`` with each shard's row, the shard as it is seated, and its keys' totals."""
+
+        def load(row: pa.Table, received: pa.Table) -> pa.Table:
             shard = self._seated(row)
-            shard.reseat(self._received(shard, received), root, sweep)
-            tables = packed(shard.tables().astype(_SEATS))
-            return row.drop_columns("tables").append_column("tables", tables)
+            return work(row, shard, self._received(shard, received))
 
+        seating = state.where(F.col("sender").isNull()).select("shard", "grams", "counts", "tables")
         replies = replies.where(F.col("shard") != _NOBODY).select("shard", "sender", "seats")
-        return per_shard(reseat, seating, replies, self._n_shards, _SEATING)
+        return per_shard(load, seating, replies, self._n_shards, schema)
 
-    def _gains(
-        self, seating: DataFrame, replies: DataFrame, chosen: Column, root: Root
-    ) -> DataFrame:
-        """The weights of the n-grams in the ``chosen`` shards."""
+    def _reseat(self, state: DataFrame, replies: DataFrame, root: Root, sweep: int) -> DataFrame:
+        def reseat(row: pa.Table, shard: Shard, totals: Seats) -> pa.Table:
+            shard.reseat(totals, root, sweep)
+            return self._state(row, shard)
 
-        def weigh(row: pa.Table, received: pa.Table) -> pa.Table:
-            shard = self._seated(row)
-            keys, uses, gains = shard.gains(self._received(shard, received), root)
+        return self._with_totals(reseat, state, replies, _STATE)
+
+    def _gains(self, state: DataFrame, replies: DataFrame, root: Root) -> DataFrame:
+        """The weights of the n-grams."""
+
+        def weigh(_: pa.Table, shard: Shard, totals: Seats) -> pa.Table:
+            keys, uses, gains = shard.gains(totals, root)
             return weight_rows(keys, gains, uses, False, root.n_tokens, self._n_shards)
 
-        replies = replies.where(chosen).select("shard", "sender", "seats")
-        return per_shard(weigh, seating.where(chosen), replies, self._n_shards, WEIGHT_SCHEMA)
+        return self._with_totals(weigh, state, replies, WEIGHT_SCHEMA)
 
     def _key_weights(self, notes: DataFrame, root: Root) -> DataFrame:
         """The weights of single words, against the unknown one, and of backing off."""
+        model, sizes = self._model, (root.n_tokens, self._n_shards)
 
-        def weigh(row: pa.Table) -> pa.Table:
-            keys, uses, seats = entries(row, "keys"), entries(row, "uses"), self._seats(row)
-            words, contexts = np.flatnonzero(keys & 1 == 0), np.flatnonzero(keys & 1)
-            known = self._model.predictive(seats.take(words), root.seats, root.base)
-            kinds = [
-                (words, known / self._unknown(root), True),
-                (contexts, self._model.back_off(seats.take(contexts)), False),
-            ]
-            sizes = root.n_tokens, self._n_shards
-            return stacked(
-                *(
-                    weight_rows(keys[at], np.log10(odds.mean(axis=0)), uses[at], are_words, *sizes)
-                    for at, odds, are_words in kinds
-                )
-            )
-
-        return _per_row(weigh, notes, WEIGHT_SCHEMA)
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in chain.from_iterable(_rows_of(pa.table(batch)) for batch in batches):
+                keys, uses, seats = entries(row, "keys"), entries(row, "uses"), self._seats(row)
+                words = np.flatnonzero(keys & 1 == 0)
+                odds = model.back_off(seats).mean(axis=0)
+                known = model.predictive(seats.take(words), root.seats, root.base)
+                odds[words] = known.mean(axis=0) / self._unknown(root)
+                # A word and the context that consists of it differ only in their last bit.
+                _, twins = distinct(keys & -2)
+                weights = sum_by(twins, np.log10(odds))[twins]
+                longer = np.flatnonzero(np.bincount(twins)[twins] == 1)
+                for at, are_words in ((words, True), (longer, False)):
+                    rows = weight_rows(keys[at], weights[at], uses[at], are_words, *sizes)
+                    yield from rows.to_batches()
+
+        return notes.mapInArrow(weigh, WEIGHT_SCHEMA)
+
+
+def _reports(state: DataFrame) -> DataFrame:
+    return state.where(F.col("sender").isNotNull()).drop("grams", "counts", "tables")
 
 
 def _counts_in(rows: pa.Table, name: str, width: int) -> np.ndarray:
     return entries(rows, name, width, _SEATS).astype(np.int64, order="C")
 
 
-def _per_row(work: Work, rows: DataFrame, schema: str) -> DataFrame:
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                yield from work(pa.table(batch.slice(at, 1))).to_batches()
-
-    return rows.mapInArrow(each, schema)
+def _rows_of(table: pa.Table) -> list[pa.Table]:
+    return [table.slice(at, 1) for at in range(len(table))]

@@ -10,10 +10,15 @@ import pyarrow as pa
 
 from tallyfit.llm.words import binary_parts
 
+_CACHED_KEYS = 2**17
+
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard that is in charge of each hashed key."""
-    return ((keys >> 33) + 2**30) * n_shards >> 31
+    shards = (keys.view(np.uint64) >> np.uint64(33)).view(np.int64)
+    shards *= n_shards
+    shards >>= 31
+    return shards
 
 
 def sending_order(shards: np.ndarray) -> np.ndarray:
@@ -57,9 +62,18 @@ def stacked(*tables: pa.Table) -> pa.Table:
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where one entry of each distinct key is, and which of these every entry equals."""
-    groups, uniques = pd.factorize(keys)
-    places = np.empty(len(uniques), np.intp)
+    """Where one entry of each distinct hash is, and which of these every entry equals."""
+    if len(keys) <= _CACHED_KEYS:
+        groups, uniques = pd.factorize(keys)
+        n_groups = len(uniques)
+    else:
+        # Several small hash tables are much faster than one that overflows the processor's cache.
+        parts = (keys >> 8).astype(np.uint8) & 31
+        groups, n_groups = np.empty(len(keys), np.intp), 0
+        for part in np.split(np.argsort(parts, kind="stable"), np.cumsum(np.bincount(parts))):
+            codes, uniques = pd.factorize(keys[part])
+            groups[part], n_groups = codes + n_groups, n_groups + len(uniques)
+    places = np.empty(n_groups, np.intp)
     places[groups] = np.arange(len(keys))
     return places, groups
 

@@ -2,11 +2,12 @@
 
 The model is a table of additive weights. A token's log10 probability is that of the unknown word,
 plus the weights of the token, of its contexts and of the n-grams it ends, as far as they are known.
+In a text, every token is the one-word context of exactly one other, so its weight includes that.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyfit.llm.packets import deal, distinct, entries, shard_of, stacked, sum_by
+from tallyfit.llm.packets import (
+    deal,
+    distinct,
+    entries,
+    packed,
+    sending_order,
+    shard_of,
+    stacked,
+    sum_by,
+)
 from tallyfit.llm.pitman_yor import ngram_keys
 from tallyfit.llm.rows import identified_texts
 from tallyfit.llm.words import mix, owners_of, runs, split_words
@@ -25,7 +35,7 @@ from tallyfit.operators.shards import deal_shards
 from tallyfit.sources.storage import ScratchTable
 from tallyfit.sources.tables import small_frame
 
-SHARD_BYTES = 8 * 2**20
+SHARD_BYTES = 16 * 2**20
 WEIGHT_SCHEMA = "shard int, is_frequent boolean, keys binary, weights binary, word_counts binary"
 
 # Added to every word's count in the unigram model that serves as a yardstick.
@@ -33,10 +43,12 @@ _BASE_SMOOTHING = 0.1
 # A key is frequent if it is used once in this many tokens, so no kind of key has more than this.
 _FREQUENT_ONE_IN = 2**20
 
-_START, _END = mix(np.arange(2))
+# Ends every text, and is the context before its first word.
+_BOUNDARY = mix(np.zeros(1))[0]
 _SUMS = ("n_tokens", "n_known", "base_gain", "gain")
+# Documents with either their sums so far, or how many of the keys each asks about.
 _REQUESTS = pa.schema(
-    {"shard": pa.int32(), "doc_ids": pa.binary(), "keys": pa.binary(), "sums": pa.binary()}
+    {"shard": pa.int32(), **dict.fromkeys(["doc_ids", "sums", "n_keys", "keys"], pa.binary())}
 )
 _SETTINGS_SCHEMA = (
     "order int, n_shards int, shard_bytes bigint, n_words bigint, n_tokens bigint, unknown double"
@@ -46,12 +58,12 @@ _SETTINGS_SCHEMA = (
 def token_columns(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """All tokens of the texts, then those one before them and so on; and each token's text."""
     words = split_words(texts)
-    tokens = np.insert(words.hashes, words.bounds[1:], _END)
+    tokens = np.insert(words.hashes, words.bounds[1:], _BOUNDARY)
     bounds = words.bounds + np.arange(len(words.bounds))
     columns = [tokens]
     for _ in range(order - 1):
         columns.append(np.roll(columns[-1], 1))
-        columns[-1][bounds[:-1]] = _START
+        columns[-1][bounds[:-1]] = _BOUNDARY
     return columns, owners_of(bounds)
 
 
@@ -179,18 +191,21 @@ class LanguageModel:
                 sums, rare = np.zeros((len(_SUMS), len(ids))), []
                 if part.start == 0:
                     sums[0] = np.bincount(owners)
-                for keys in chain(*ngram_keys(columns)):
+                dishes, contexts = ngram_keys(columns)
+                for keys in dishes + contexts[1:]:
                     shards = shard_of(keys, n_shards)
                     chosen = np.flatnonzero((shards >= part.start) & (shards < part.stop))
                     found = lookup.find(keys[chosen])
                     sums += lookup.sums(found, owners[chosen], len(ids))
                     chosen = chosen[np.flatnonzero(found < 0)]
-                    rare.append((shards[chosen], ids[owners[chosen]], keys[chosen]))
+                    rare.append((shards[chosen], owners[chosen], keys[chosen]))
 
                 shards, askers, keys = map(np.concatenate, zip(*rare))
-                anywhere = mix(ids[:1]) % (len(part) * n_copies) + part.start * n_copies
-                settled = deal(np.repeat(anywhere, len(ids)), doc_ids=ids, sums=sums)
-                asked = deal(shards * n_copies + anywhere % n_copies, doc_ids=askers, keys=keys)
+                # Routes follow from the ids alone, so a task that is run again takes the same.
+                homes = mix(ids) % (len(part) * n_copies) + part.start * n_copies
+                settled = deal(homes, doc_ids=ids, sums=sums)
+                copies = shards * n_copies + (homes % n_copies)[askers]
+                asked = _requests(copies, ids, askers, keys)
                 yield from stacked(_REQUESTS.empty_table(), settled, asked).to_batches()
 
         shard = F.col("shard")
@@ -205,6 +220,18 @@ class LanguageModel:
         return _added_up(queued.mapInArrow(_answer, schema))
 
 
+def _requests(
+    shards: np.ndarray, ids: np.ndarray, askers: np.ndarray, keys: np.ndarray
+) -> pa.Table:
+    order = sending_order(shards)
+    shards, askers = shards[order], askers[order]
+    opens_shard = np.diff(shards, prepend=-1) != 0
+    firsts = np.flatnonzero(opens_shard | (np.diff(askers, prepend=-1) != 0))
+    n_keys = np.diff(firsts, append=len(keys)).astype(np.int32)
+    rows = deal(shards[firsts], doc_ids=ids[askers[firsts]], n_keys=n_keys)
+    return rows.append_column("keys", packed(keys[order], np.flatnonzero(opens_shard)))
+
+
 def _added_up(sums: DataFrame) -> DataFrame:
     return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
@@ -233,6 +260,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = np.append(entries(settled, "doc_ids"), entries(asked, "doc_ids"))
             places, owners = distinct(ids)
             givers, askers = np.split(owners, [given.shape[1]])
+            askers = np.repeat(askers, entries(asked, "n_keys", dtype=np.int32))
             sums = lookup.sums(lookup.find(entries(asked, "keys")), askers, len(places))
             sums += sum_by(givers, given, len(places))
             yield pa.record_batch([ids[places], *sums], names=["doc_id", *_SUMS])

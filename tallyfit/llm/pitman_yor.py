@@ -60,8 +60,10 @@ class PitmanYor:
     seed: int = 0
 
     def __post_init__(self):
-        if self.order < 2 or not 0 < self.discount < 1 or self.strength <= 0 or self.chains < 1:
-            raise ValueError("need order >= 2, 0 < discount < 1, strength > 0 and a chain")
+        if self.order < 2 or not 0 < self.discount < 1 or self.strength <= 0:
+            raise ValueError("need order >= 2, 0 < discount < 1 and strength > 0")
+        if self.chains < 1 or self.sweeps < 1:
+            raise ValueError("need at least one chain and one sweep")
 
     def back_off(self, restaurants: Seats) -> np.ndarray:
         """The probability that the next customer opens a table."""
@@ -217,11 +219,16 @@ class Shard:
         """
         model, gains = self._model, []
         below = model.predictive(totals.take(self._words), root.seats, root.base)
-        back_off = model.back_off(totals).mean(axis=0)
+        back_off = model.back_off(totals)
+        per_customer = 1 / (model.strength + totals.customers)
         for level, seats in zip(self._levels, self._seats):
-            unseen = back_off[level.restaurants] * below.mean(axis=0)[level.parents]
-            restaurants = totals.take(level.restaurants)
-            below = model.predictive(seats, restaurants, below.take(level.parents, 1))
+            unseen = back_off.mean(axis=0)[level.restaurants] * below.mean(axis=0)[level.parents]
+            # The predictive probabilities again, but in place and chain by chain to save memory.
+            below = below.take(level.parents, 1)
+            for chain, probability in enumerate(below):
+                joining = seats.customers[chain] - model.discount * seats.tables[chain]
+                probability *= back_off[chain][level.restaurants]
+                probability += joining * per_customer[chain][level.restaurants]
             gains.append((level.dishes, level.counts, np.log10(below.mean(axis=0) / unseen)))
         return tuple(map(np.concatenate, zip(*gains)))
 

@@ -161,7 +161,7 @@ def test_odd_documents_score_alike_however_they_are_sharded(spark):
 
 def test_rare_keys_are_looked_up_in_their_shards(spark, monkeypatch):
     docs = documents(spark, [prose(at, 80) for at in range(30)])
-    training, settings = docs.where("doc_id < 8"), PitmanYor(sweeps=0)
+    training, settings = docs.where("doc_id < 8"), PitmanYor(sweeps=1)
     broadcast = train_language_model(training, settings).score(docs).collect()
     monkeypatch.setattr("tallyfit.llm.perplexity._FREQUENT_ONE_IN", 50)
     model = train_language_model(training, settings, shard_bytes=1000)
