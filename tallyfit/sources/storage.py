@@ -8,7 +8,11 @@ from tallyfit.session import rebound, sibling_session
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITER_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task writes a few sections side by side instead of sorting its rows by section.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 # Scratch rows may hold long arrays. Small row groups keep the batches of their readers small.
 _SCRATCH_OPTIONS = {
     "compression": "zstd",
@@ -95,6 +99,12 @@ class OwnFolder:
         """Remove the folder now."""
         self._file_system.delete(self._hadoop_path, True)
 
+    def remove_child(self, name: str) -> None:
+        """Remove the entry of this name from the folder, if it has one."""
+        for status in self._file_system.listStatus(self._hadoop_path):
+            if status.getPath().getName() == name:
+                self._file_system.delete(status.getPath(), True)
+
     def remove_on_exit(self) -> None:
         """Create the folder and have it removed when the application ends."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -144,23 +154,28 @@ class ScratchTable:
     """Frames computed one after the other into one Parquet table in shared scratch space.
 
     Unlike a checkpoint, the table is read by column, has a known size and can be removed early.
-    The shuffle files behind each frame are freed as soon as it is written.
+    The shuffle files behind each frame are freed as soon as it is written. ``section_by`` names an
+    integer column of few values; the rows of each can be read and removed without the others.
     """
 
-    def __init__(self, *parts: DataFrame):
-        spark = parts[0].sparkSession
+    def __init__(self, *parts: DataFrame, section_by: str | None = None):
+        spark, self._section_by = parts[0].sparkSession, section_by
         self._folder = OwnFolder(spark, shared_root(spark), "table")
         self._folder.remove_on_exit()
-        writer = sibling_session(spark, _FREE_SHUFFLES)
+        writer = sibling_session(spark, _WRITER_SETTINGS)
         for part in parts:
             output = rebound(part, writer).write.options(**_SCRATCH_OPTIONS)
-            output.parquet(self._folder.path, mode="append")
+            output.parquet(self._folder.path, mode="append", partitionBy=section_by)
         self.rows = spark.read.schema(parts[0].schema).parquet(self._folder.path)
 
     def remove(self) -> None:
         """Remove the files. ``rows`` cannot be read afterwards."""
         self._folder.remove()
 
+    def remove_section(self, section: int) -> None:
+        """Remove one section's files. Later reads of ``rows`` must filter that section out."""
+        self._folder.remove_child(f"{self._section_by}={section:d}")
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """A frame's rows as a scratch table that lasts as long as the application."""

@@ -222,6 +222,18 @@ def test_a_scratch_table_leaves_the_session_and_other_files_alone(spark):
     assert spark.conf.getAll == settings and other.count() == 1
 
 
+def test_a_section_of_a_scratch_table_is_removed_without_the_others(spark):
+    rows = spark.range(6).selectExpr("id", "int(id % 3) AS kind")
+    table = storage.ScratchTable(rows, section_by="kind")
+    files = table.rows.inputFiles()
+    for section in (1, 1, 7):
+        table.remove_section(section)
+    assert all(storage.exists(spark, file) == ("kind=1" not in file) for file in files)
+    assert_rows(table.rows.where("kind != 1"), [(0, 0), (2, 2), (3, 0), (5, 2)])
+    empty = storage.ScratchTable(rows.limit(0), section_by="kind")
+    assert empty.rows.where("kind = 0").collect() == []
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
