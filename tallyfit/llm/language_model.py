@@ -46,6 +46,8 @@ _REPLIES = f"{_REPORTS}, root array<bigint>"
 # A row with the n-grams and tables of each shard, and rows with a sender for what it reports.
 _STATE = f"{_REPORTS}, grams binary, counts binary, tables binary"
 
+# The sections of the counted n-grams. Each is removed as soon as no later step reads it.
+_FIRST_STATE, _FIXED_REPORTS, _FIXED_NGRAMS = range(3)
 # The address of what a keeper notes for itself, and the sender of reports that want no reply.
 _NOBODY = -1
 # Customers and tables travel in this type. It is exact to 16 million, and near enough beyond.
@@ -77,11 +79,19 @@ class _Training:
 
     def run(self, texts: DataFrame, shard_bytes: int) -> LanguageModel:
         shard, n_shards = F.col("shard"), self._n_shards
-        counted = ScratchTable(self._count(texts, shard_bytes))
-        is_moving = F.coalesce("sender", "shard") < n_shards
-        state, fixed = counted.rows.where(is_moving), counted.rows.where(~is_moving)
+        section = (
+            F.when(F.coalesce("sender", "shard") < n_shards, _FIRST_STATE)
+            .when(F.col("sender").isNotNull(), _FIXED_REPORTS)
+            .otherwise(_FIXED_NGRAMS)
+        )
+        first_rows = self._count(texts, shard_bytes).withColumn("section", section)
+        counted = ScratchTable(first_rows, section_by="section")
+        state, fixed_reports, fixed = (
+            counted.rows.where(F.col("section") == each).drop("section")
+            for each in (_FIRST_STATE, _FIXED_REPORTS, _FIXED_NGRAMS)
+        )
         # What the unique pairs add to the totals never changes, so it is summed up only once.
-        standing = ScratchTable(self._merged(_reports(fixed)))
+        standing = ScratchTable(self._merged(_reports(fixed_reports)))
 
         root, saved = None, []
         for sweep in range(self._model.sweeps):
@@ -90,15 +100,17 @@ class _Training:
             reseated = ScratchTable(self._reseat(state, replies.rows, root, sweep))
             for table in (*saved, replies):
                 table.remove()
+            counted.remove_section(_FIRST_STATE)
             state, saved = reseated.rows, [reseated]
         standing.remove()
 
-        state = state.union(fixed)
-        replies = ScratchTable(self._replies(_reports(state), root, self._model.sweeps))
-        root = self._root(replies.rows)
+        reports = _reports(state.union(fixed_reports))
+        replies = ScratchTable(self._replies(reports, root, self._model.sweeps))
+        counted.remove_section(_FIXED_REPORTS)
+        state, root = state.union(fixed), self._root(replies.rows)
         parts = [self._key_weights(replies.rows.where(shard == _NOBODY), root)]
-        for quarter in chain(*map(halves, halves(range(n_shards)))):
-            first, last = quarter[0], quarter[-1]
+        for half in halves(range(n_shards)):
+            first, last = half[0], half[-1]
             chosen = shard.between(first, last) | shard.between(n_shards + first, n_shards + last)
             parts.append(self._gains(state.where(chosen), replies.rows.where(chosen), root))
         weights = ScratchTable(*parts).rows
