@@ -5,12 +5,12 @@ every element of an array column. Entries run along the last axis.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from tallyfit.llm.words import binary_parts
 
-_CACHED_KEYS = 2**17
+# Multiplying by this odd number carries every bit of a key into the leading ones, one-to-one.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -61,21 +61,71 @@ def stacked(*tables: pa.Table) -> pa.Table:
     return pa.concat_tables(tables, promote_options="default")
 
 
+def _spread(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64) * _SPREAD
+
+
+def _ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spread keys in ascending order, and where each came from.
+
+    A plain sort is several times faster than an indirect one, so positions ride in the last bits.
+    The few keys that differ only in those bits are put right afterwards.
+    """
+    spread, last_bits = _spread(keys), np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = spread & ~last_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= last_bits
+    order = tagged.view(np.int64)
+    ordered = spread.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), order.take(mended)
+    return ordered, order
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where one entry of each distinct hash is, and which of these every entry equals."""
-    if len(keys) <= _CACHED_KEYS:
-        groups, uniques = pd.factorize(keys)
-        n_groups = len(uniques)
-    else:
-        # Several small hash tables are much faster than one that overflows the processor's cache.
-        parts = (keys >> 8).astype(np.uint8) & 31
-        groups, n_groups = np.empty(len(keys), np.intp), 0
-        for part in np.split(np.argsort(parts, kind="stable"), np.cumsum(np.bincount(parts))):
-            codes, uniques = pd.factorize(keys[part])
-            groups[part], n_groups = codes + n_groups, n_groups + len(uniques)
-    places = np.empty(n_groups, np.intp)
-    places[groups] = np.arange(len(keys))
-    return places, groups
+    ordered, order = _ascending(keys)
+    is_first = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    numbers, groups = np.cumsum(is_first, out=ordered.view(np.int64)), np.empty_like(order)
+    numbers -= 1
+    groups[order] = numbers
+    return order.take(np.flatnonzero(is_first)), groups
+
+
+class KeyIndex:
+    """Finds hashes among distinct ``keys``, which it holds in the order ``keys[order]``.
+
+    A directory by leading bits points at or just before each key, so a search takes few steps, and
+    all searches take each step together.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        ordered, self.order = _ascending(keys)
+        n_bits = len(keys).bit_length() + 1
+        self._shift = np.uint64(64 - n_bits)
+        sizes = np.bincount(self._slots(ordered), minlength=2**n_bits)
+        self._directory = np.zeros(len(sizes), np.int32)
+        np.cumsum(sizes[:-1], out=self._directory[1:])
+        self._keys = np.append(ordered, ~np.uint64(0))
+
+    def _slots(self, spread: np.ndarray) -> np.ndarray:
+        return (spread >> self._shift).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or ``len(order)`` if it is absent."""
+        wanted = _spread(keys)
+        places = self._directory.take(self._slots(wanted)).astype(np.intp)
+        met = self._keys.take(places)
+        behind = np.flatnonzero(met < wanted)
+        while len(behind):
+            places[behind] = further = places.take(behind) + 1
+            met[behind] = next_keys = self._keys.take(further)
+            behind = behind.take(np.flatnonzero(next_keys < wanted.take(behind)))
+        places[np.flatnonzero(met != wanted)] = len(self.order)
+        return places
 
 
 def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int = 0) -> np.ndarray:

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfit.llm.packets import (
+    KeyIndex,
     deal,
     distinct,
     entries,
@@ -104,21 +104,27 @@ def weight_rows(
 
 
 class _Lookup:
-    """Some rows of the model's weights, in memory. The words come first."""
+    """Some rows of the model's weights, in memory."""
 
     def __init__(self, rows: pa.Table):
         rows = rows.take(np.argsort(pc.binary_length(rows["word_counts"]).to_numpy() == 0))
-        self.find = pd.Index(entries(rows, "keys")).get_indexer
-        self._weights = np.append(entries(rows, "weights", dtype=np.float32), np.float32(0))
-        self._base_gains = np.log10(1 + entries(rows, "word_counts") / _BASE_SMOOTHING)
-
-    def sums(self, found: np.ndarray, owners: np.ndarray, n_docs: int) -> np.ndarray:
-        """The ``_SUMS`` of each document, from the positions that ``find`` gave for its keys."""
-        words = np.flatnonzero((found >= 0) & (found < len(self._base_gains)))
-        sums = np.zeros((len(_SUMS), n_docs))
-        sums[1] = np.bincount(owners[words], minlength=n_docs)
-        sums[2] = np.bincount(owners[words], self._base_gains[found[words]], n_docs)
-        sums[3] = np.bincount(owners, self._weights[found], n_docs)
+        index, counts = KeyIndex(entries(rows, "keys")), entries(rows, "word_counts")
+        self.find, self.absent = index.find, len(index.order)
+        weights = entries(rows, "weights", dtype=np.float32)
+        self._weights = np.append(weights.take(index.order), np.float32(0))
+        # The words came first, and only they have a gain in the base model.
+        words = np.flatnonzero(index.order < len(counts))
+        self._base_gains = np.zeros(len(self._weights))
+        self._base_gains[words] = np.log10(1 + counts[index.order[words]] / _BASE_SMOOTHING)
+
+    def sums(self, found: np.ndarray, bounds: np.ndarray, has_words: bool = True) -> np.ndarray:
+        """The ``_SUMS`` of the lists between ``bounds`` of the positions that ``find`` gave."""
+        sums, filled = np.zeros((len(_SUMS), len(bounds) - 1)), np.flatnonzero(np.diff(bounds))
+        sums[3, filled] = np.add.reduceat(self._weights.take(found), bounds[filled], dtype=float)
+        if has_words:
+            base_gains = self._base_gains.take(found)
+            sums[1, filled] = np.add.reduceat(base_gains > 0, bounds[filled], dtype=int)
+            sums[2, filled] = np.add.reduceat(base_gains, bounds[filled])
         return sums
 
 
@@ -188,16 +194,17 @@ class LanguageModel:
             for run in runs(batches):
                 ids = run["doc_id"].to_numpy()
                 columns, owners = token_columns(run["text"], order)
+                bounds = np.searchsorted(owners, np.arange(len(ids) + 1))
                 sums, rare = np.zeros((len(_SUMS), len(ids))), []
                 if part.start == 0:
-                    sums[0] = np.bincount(owners)
+                    sums[0] = np.diff(bounds)
                 dishes, contexts = ngram_keys(columns)
                 for keys in dishes + contexts[1:]:
                     shards = shard_of(keys, n_shards)
                     chosen = np.flatnonzero((shards >= part.start) & (shards < part.stop))
                     found = lookup.find(keys[chosen])
-                    sums += lookup.sums(found, owners[chosen], len(ids))
-                    chosen = chosen[np.flatnonzero(found < 0)]
+                    sums += lookup.sums(found, np.searchsorted(chosen, bounds), keys is dishes[0])
+                    chosen = chosen[np.flatnonzero(found == lookup.absent)]
                     rare.append((shards[chosen], owners[chosen], keys[chosen]))
 
                 shards, askers, keys = map(np.concatenate, zip(*rare))
@@ -259,8 +266,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             given = entries(settled, "sums", len(_SUMS), float)
             ids = np.append(entries(settled, "doc_ids"), entries(asked, "doc_ids"))
             places, owners = distinct(ids)
-            givers, askers = np.split(owners, [given.shape[1]])
-            askers = np.repeat(askers, entries(asked, "n_keys", dtype=np.int32))
-            sums = lookup.sums(lookup.find(entries(asked, "keys")), askers, len(places))
-            sums += sum_by(givers, given, len(places))
+            bounds = np.append(0, np.cumsum(entries(asked, "n_keys", dtype=np.int32)))
+            answers = lookup.sums(lookup.find(entries(asked, "keys")), bounds)
+            sums = sum_by(owners, np.hstack([given, answers]))
             yield pa.record_batch([ids[places], *sums], names=["doc_id", *_SUMS])

@@ -12,6 +12,8 @@ All randomness is hashed from the keys, so shards agree on what they share witho
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,6 +23,8 @@ from tallyfit.llm.words import chained, combine, mix
 
 # Up to this many customers a dish's tables are drawn exactly, from a table of Stirling numbers.
 EXACT_CUSTOMERS = 256
+# Dishes are drawn in blocks of about this many customers, whose arrays stay in the CPU cache.
+_BLOCK_CUSTOMERS = 2**18
 
 _FOR_TABLES, _FOR_RESTAURANT, _FOR_SHARE = range(3)
 _ROOT_KEY = np.ones(1, np.int64)
@@ -275,25 +279,46 @@ def draw_tables(
     places = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
     places = places[np.argsort(-customers[places].astype(np.int16), kind="stable")]
     sizes, rates = customers[places], rates[places]
-    stirling = _log_stirling(int(sizes.max(initial=1)), discount)
-    # Upwards: the probability of t tables given at most t, for the dishes that can have so many.
-    chances = [np.ones(len(places))]
-    for n_tables, n_dishes in enumerate(len(places) - np.cumsum(np.bincount(sizes))[1:-1], 2):
-        ratios = np.zeros(len(stirling))
-        ratios[n_tables:] = np.exp(np.diff(stirling[n_tables:, n_tables - 1 : n_tables + 1])[:, 0])
-        odds = chances[-1][:n_dishes] * rates[:n_dishes] * ratios[sizes[:n_dishes]]
-        chances.append(odds / (1 + odds))
-    # Downwards: count the t for which fewer tables are less likely than a uniform draw.
-    aim, fewer = _uniform(noise[places]), np.ones(len(places))
-    drawn = np.ones(len(places), np.int64)
-    for chance in chances[:0:-1]:
-        reached = slice(len(chance))
-        fewer[reached] *= 1 - chance
-        drawn[reached] += fewer[reached] < aim[reached]
-    tables[places] = drawn
+    aims, blocks = _uniform(noise[places]), np.cumsum(sizes) // _BLOCK_CUSTOMERS
+    for start, end in pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)), len(places)]):
+        block = slice(start, end)
+        tables[places[block]] = _exact_tables(sizes[block], rates[block], aims[block], discount)
     return tables
 
 
+def _exact_tables(
+    sizes: np.ndarray, rates: np.ndarray, aims: np.ndarray, discount: float
+) -> np.ndarray:
+    """The quantiles ``aims`` of the number of tables, for dishes in descending order of size."""
+    steps = _stirling_steps(discount)
+    reach = np.searchsorted(-sizes, -np.arange(2, sizes[0] + 1), "right")
+    # Upwards: the probability of under t tables given at most t, for dishes that can have so many.
+    chance, shortfalls = np.ones(len(sizes)), []
+    for n_tables, n_dishes in enumerate(reach.tolist(), 2):
+        chance = chance[:n_dishes]
+        chance *= rates[:n_dishes]
+        chance *= steps[n_tables].take(sizes[:n_dishes])
+        shortfalls.append(np.reciprocal(1 + chance))
+        chance *= shortfalls[-1]
+    # Downwards: count the t for which fewer tables are less likely than the aim.
+    fewer, drawn = np.ones(len(sizes)), np.ones(len(sizes), np.int16)
+    for shortfall in reversed(shortfalls):
+        reached = slice(len(shortfall))
+        fewer[reached] *= shortfall
+        drawn[reached] += fewer[reached] < aims[reached]
+    return drawn
+
+
+@cache
+def _stirling_steps(discount: float) -> np.ndarray:
+    """Entry ``[t, c]``: the weight of seating ``c`` customers at ``t`` tables over one fewer."""
+    logs = _log_stirling(EXACT_CUSTOMERS, discount).T
+    steps = np.zeros(logs.shape)
+    for tables in range(2, len(logs)):
+        steps[tables, tables:] = np.exp(logs[tables, tables:] - logs[tables - 1, tables:])
+    return steps
+
+
 def _log_stirling(most: int, discount: float) -> np.ndarray:
     """Entry ``[c, t]``: the log weight of all ways to seat ``c`` customers at ``t`` tables."""
     logs = np.full((most + 1, most + 1), -np.inf)
