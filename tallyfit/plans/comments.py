@@ -54,7 +54,7 @@ def label_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evaluation_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Held-out comments paired with their typed judgements, without the unscored ones."""
-    _, test, judgements = _comment_sets(spark, sf_dir)
+    _, test, judgements, _ = _comment_sets(spark, sf_dir)
     return comment_files.evaluation_pairs(
         test.select("id", "comment_text"), comment_files.with_integer_labels(judgements)
     )
