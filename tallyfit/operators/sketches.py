@@ -1,6 +1,6 @@
 """Approximate aggregates whose memory does not grow with the data. Every row contributes."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,6 +17,11 @@ _TRACKED_ITEMS = 10_000
 # 2^14 registers give a standard error of 0.8%; small sets are counted almost exactly.
 _REGISTER_BITS = 14
 
+# The tasks' quantile sketches of one group are first merged in this many places, and then in one.
+_MERGERS = 1024
+# The least and the greatest size that Spark allows for a KLL sketch.
+_KLL_SIZES = (8, 65_535)
+
 
 def frequent_items(rows: DataFrame, item: str, k: int) -> DataFrame:
     """The ``k`` most frequent non-null strings: ``rank``, the item, ``estimate`` and ``total``.
@@ -65,17 +70,45 @@ def distinct_estimate(value: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.nullif(value, F.lit("")), _REGISTER_BITS))
 
 
+def quantile_lists(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    by: Sequence[str],
+    shares: Sequence[float],
+    accuracy: int,
+) -> DataFrame:
+    """Per group and name in ``values``: ``n_<name>`` numbers, and their quantiles as ``<name>``.
+
+    Null and NaN are skipped, and without numbers the list is null. A quantile is one of the numbers
+    and, at least 99 times in 100, within n / accuracy ranks, for an accuracy of up to 16,000. The
+    KLL sketches are merged in two levels, so no task receives one from every task of a large scan.
+    """
+    size = int(np.clip(4 * accuracy, *_KLL_SIZES))
+    first_level, second_level, lists = [], [], {}
+    for name, value in values.items():
+        number, count = F.nanvl(value.cast("double"), F.lit(None)), f"n_{name}"
+        first_level += [
+            F.count(number).alias(count),
+            F.kll_sketch_agg_double(number, size).alias(name),
+        ]
+        second_level += [
+            F.coalesce(F.sum(count), F.lit(0)).alias(count),
+            F.kll_merge_agg_double(name, size).alias(name),
+        ]
+        quantiles = F.kll_sketch_get_quantile_double(name, F.lit(np.asarray(shares, float)))
+        lists[name] = F.when(F.col(count) > 0, quantiles)
+    merger = (F.spark_partition_id() % _MERGERS).alias("_merger")
+    partly_merged = rows.groupBy(*by, merger).agg(*first_level)
+    return partly_merged.groupBy(*by).agg(*second_level).withColumns(lists)
+
+
 def quantile_estimates(
     rows: DataFrame, value: str, by: Sequence[str], percents: Sequence[int], accuracy: int = 5000
 ) -> DataFrame:
-    """Per group and ``percent``: ``n`` values and an ``estimate`` within n / accuracy ranks."""
+    """Per group and ``percent``: ``n`` numbers and an ``estimate``, as in ``quantile_lists``."""
     shares = [percent / 100 for percent in percents]
-    return (
-        rows.groupBy(*by)
-        .agg(
-            F.count(value).alias("n"),
-            F.percentile_approx(value, shares, accuracy).alias("estimate"),
-            F.lit(list(percents)).alias("percent"),
-        )
-        .select(*by, "n", F.inline(F.arrays_zip("percent", "estimate")))
+    lists = quantile_lists(rows, {"estimate": F.col(value)}, by, shares, accuracy)
+    columns = {"percent": F.lit(list(percents)), "estimate": F.coalesce("estimate", F.array())}
+    return lists.withColumns(columns).select(
+        *by, F.col("n_estimate").alias("n"), F.inline(F.arrays_zip(*columns))
     )

@@ -204,6 +204,24 @@ def test_approximate_quantiles_stay_within_their_error(spark, large_tables):
         assert first - slack <= n_prices * percent / 100 <= last + slack
 
 
+def test_quantile_sketches_of_many_tasks_are_merged_in_two_levels(spark):
+    rows = spark.range(0, 400_000, 1, 40).selectExpr("id % 2 AS parity", "id AS value")
+    estimates = sketches.quantile_estimates(rows, "value", ["parity"], [1, 50, 99], accuracy=500)
+    assert physical_plan(estimates).count("Exchange hashpartitioning") == 2
+    found = estimates.collect()
+    assert len(found) == 6
+    for _, n, percent, estimate in found:
+        assert n == 200_000 and estimate == pytest.approx(4000 * percent, abs=2000)
+
+
+def test_quantiles_skip_null_and_nan(spark):
+    values = [("a", 2.0), ("a", None), ("a", float("nan")), (None, 5.0), ("b", None)]
+    rows = spark.createDataFrame(values, "key string, value double")
+    expected = [("a", 1, 50, 2.0), (None, 1, 50, 5.0), ("b", 0, 50, None)]
+    assert_rows(sketches.quantile_estimates(rows, "value", ["key"], [50]), expected)
+    assert_rows(sketches.quantile_estimates(rows.limit(0), "value", [], [50]), [(0, 50, None)])
+
+
 def _neighbour_case(spark, n_vectors):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(20, 8))[rng.integers(20, size=n_vectors)]
