@@ -7,6 +7,7 @@ In a text, every token is the one-word context of exactly one other, so its weig
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -50,6 +51,7 @@ _SUMS = ("n_tokens", "n_known", "base_gain", "gain")
 _REQUESTS = pa.schema(
     {"shard": pa.int32(), **dict.fromkeys(["doc_ids", "sums", "n_keys", "keys"], pa.binary())}
 )
+_ANSWERS = "shard int, doc_ids binary, sums binary"
 _SETTINGS_SCHEMA = (
     "order int, n_shards int, shard_bytes bigint, n_words bigint, n_tokens bigint, unknown double"
 )
@@ -186,8 +188,12 @@ class LanguageModel:
         )
 
     def _sums(self, texts: DataFrame, frequent: Broadcast, part: range, n_copies: int) -> DataFrame:
-        """What the keys of some shards add to each document's ``_SUMS``."""
-        order, n_shards = self.order, self.n_shards
+        """What the keys of some shards add to each document's ``_SUMS``.
+
+        A document gets an answer from each shard that it asks, so at most one per rare key. The
+        answers travel in packets to the document's home shard and are added up there.
+        """
+        order, n_shards, n_homes = self.order, self.n_shards, len(part) * n_copies
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lookup = _Lookup(frequent.value)
@@ -209,7 +215,7 @@ class LanguageModel:
 
                 shards, askers, keys = map(np.concatenate, zip(*rare))
                 # Routes follow from the ids alone, so a task that is run again takes the same.
-                homes = mix(ids) % (len(part) * n_copies) + part.start * n_copies
+                homes = mix(ids) % n_homes + part.start * n_copies
                 settled = deal(homes, doc_ids=ids, sums=sums)
                 copies = shards * n_copies + (homes % n_copies)[askers]
                 asked = _requests(copies, ids, askers, keys)
@@ -221,10 +227,10 @@ class LanguageModel:
         rows = texts.mapInArrow(ask, from_arrow_schema(_REQUESTS)).unionByName(
             weights.withColumn("shard", copies).drop("is_frequent"), allowMissingColumns=True
         )
-        dealt = deal_shards(rows, len(part) * n_copies)
-        queued = dealt.sortWithinPartitions("shard", F.col("doc_ids").isNotNull())
+        queued = deal_shards(rows, n_homes).sortWithinPartitions("shard", F.isnotnull("doc_ids"))
+        answers = queued.mapInArrow(partial(_answer, n_homes=n_homes), _ANSWERS)
         schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in _SUMS)])
-        return _added_up(queued.mapInArrow(_answer, schema))
+        return deal_shards(answers, n_homes).mapInArrow(_add_answers, schema)
 
 
 def _requests(
@@ -250,7 +256,7 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
             yield shards[start], batch[start:end]
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], n_homes: int) -> Iterator[pa.RecordBatch]:
     """Each shard's weights come first and are held; its requests then stream past them."""
     for _, pieces in groupby(_by_shard(batches), lambda piece: piece[0]):
         held, lookup = [], None
@@ -269,4 +275,12 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.append(0, np.cumsum(entries(asked, "n_keys", dtype=np.int32)))
             answers = lookup.sums(lookup.find(entries(asked, "keys")), bounds)
             sums = sum_by(owners, np.hstack([given, answers]))
-            yield pa.record_batch([ids[places], *sums], names=["doc_id", *_SUMS])
+            yield from deal(mix(ids[places]) % n_homes, doc_ids=ids[places], sums=sums).to_batches()
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for answers in batches:
+        ids = entries(answers, "doc_ids")
+        places, owners = distinct(ids)
+        sums = sum_by(owners, entries(answers, "sums", len(_SUMS), float))
+        yield pa.record_batch([ids[places], *sums], names=["doc_id", *_SUMS])
