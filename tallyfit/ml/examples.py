@@ -1,8 +1,9 @@
 """Training examples, as a DataFrame and as cached blocks for algorithms that make many passes."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -20,6 +21,9 @@ from tallyfit.operators.usable import RowTally
 T = TypeVar("T")
 
 _TREE_FAN_IN = 64
+# How many bytes of partial sums are fetched together, and how many one task merges.
+_FETCHED_BYTES = 2**20
+_MERGED_BYTES = 64 * 2**20
 
 # With less work than this, starting a task costs more than running it.
 _MIN_PRODUCTS_PER_TASK = 1_000_000
@@ -121,7 +125,8 @@ class Blocks:
     """
 
     def __init__(self, blocks: RDD, width: int, n_models: int):
-        totals = blocks.map(_profile).treeAggregate(None, _combine, _combine, _tree_depth(blocks))
+        self._model_bytes = 8 * n_models * (width + 1)
+        totals = _tree_sum(blocks.map(_profile), _combine, 3 * self._model_bytes)
         empty = (np.zeros(3, int), np.zeros((3, n_models, width + 1)), np.zeros((0, 2 * width)))
         counts, sums, extremes = totals or empty
         *tally, n_values = counts.tolist()
@@ -133,19 +138,49 @@ class Blocks:
         if n_tasks < blocks.getNumPartitions():
             blocks = blocks.coalesce(n_tasks)
         self._filled = blocks.filter(lambda block: block.labels.size)
-        self._depth = _tree_depth(blocks)
 
     def sum(
-        self, term: Callable[[RowBatch, np.ndarray], T], add: Callable[[T, T], T] = np.add
+        self,
+        term: Callable[[RowBatch, np.ndarray], T],
+        add: Callable[[T, T], T] = np.add,
+        n_bytes: int | None = None,
     ) -> T:
-        """Add up ``term(vectors, labels)`` over all blocks. Absent labels are NaN."""
+        """Add up ``term(vectors, labels)`` over all blocks. Absent labels are NaN.
+
+        ``n_bytes`` is the rough size of a term; by default, that of the models' coefficients.
+        """
         self.n_passes += 1
         terms = self._filled.map(lambda block: term(block.vectors, block.labels))
-        return terms.treeReduce(add, self._depth)
+        total = _tree_sum(terms, add, n_bytes or self._model_bytes)
+        if total is None:
+            raise ValueError("there are no usable rows to fit")
+        return total
+
+
+def _tree_sum(terms: RDD, add: Callable[[T, T], T], n_bytes: int) -> T | None:
+    """The sum of terms of about ``n_bytes`` each, in a fixed order; None if there are none.
+
+    Executors merge the partitions' sums until the rest are small enough to fetch together. A wide
+    sum is thus fetched once, however many partitions there are.
+    """
+
+    def own_sum(number: int, values: Iterable[T]) -> Iterator[tuple[int, T]]:
+        values = iter(values)
+        if (first := next(values, None)) is not None:
+            yield number, reduce(add, values, first)
 
+    def merged(number: int, sums: Iterable[tuple[int, T]]) -> Iterator[tuple[int, T]]:
+        return own_sum(number, (value for _, value in sorted(sums, key=lambda pair: pair[0])))
 
-def _tree_depth(terms: RDD) -> int:
-    return math.ceil(math.log(max(terms.getNumPartitions(), 2), _TREE_FAN_IN))
+    sums, n_sums = terms.mapPartitionsWithIndex(own_sum), terms.getNumPartitions()
+    fan_in = np.clip(_MERGED_BYTES // n_bytes, 2, _TREE_FAN_IN)
+    while n_sums > np.clip(_FETCHED_BYTES // n_bytes, 1, _TREE_FAN_IN):
+        n_sums = math.ceil(n_sums / fan_in)
+        sums = sums.partitionBy(n_sums, int).mapPartitionsWithIndex(merged)
+    fetched = sums.collect()
+    # Otherwise the shuffle files of many passes would pile up until a garbage collection.
+    sums.cleanShuffleDependencies()
+    return reduce(add, (value for _, value in fetched)) if fetched else None
 
 
 @contextmanager
@@ -195,7 +230,5 @@ def _least(*values: np.ndarray) -> np.ndarray:
     return np.sort(np.vstack(values), axis=0)[: _FAR_ROWS + 1].copy()
 
 
-def _combine(left: tuple | None, right: tuple | None) -> tuple | None:
-    if left is None or right is None:
-        return left or right
+def _combine(left: tuple, right: tuple) -> tuple:
     return left[0] + right[0], left[1] + right[1], _least(left[2], right[2])

@@ -102,7 +102,7 @@ class BlockLoss:
             slopes = extended_sums(batch, residuals)[:, occupied]
             return np.column_stack([losses.sum(axis=1), slopes])
 
-        means = self.blocks.sum(sums) / self._n_rows[:, None]
+        means = self.blocks.sum(sums, np.add, sent.nbytes) / self._n_rows[:, None]
         gradients = np.zeros(shape)
         gradients[:, occupied] = means[:, 1:]
         return means[:, 0], gradients
@@ -169,7 +169,8 @@ def squared_loss_of(examples: Examples, by_rows: bool = False) -> Iterator[Loss]
         return
     with packed(examples) as blocks:
         if examples.width <= MAX_GRAM_WIDTH and blocks.profile.tally.n_used and not by_rows:
-            yield GramLoss(blocks.sum(_block_products), blocks.profile.tally, blocks.n_passes)
+            products = blocks.sum(_block_products, np.add, 8 * (examples.width + 2) ** 2)
+            yield GramLoss(products, blocks.profile.tally, blocks.n_passes)
         else:
             yield BlockLoss(blocks, _squared)
 

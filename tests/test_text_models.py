@@ -1,9 +1,11 @@
 """Text features, comment classifiers and word vectors."""
 
+import pickle
 import random
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import array_to_vector
@@ -58,6 +60,33 @@ def test_each_classifier_equals_that_of_mllib(spark):
         assert ours.biases[at] == pytest.approx(theirs.intercept, rel=1e-4)
 
 
+def test_wide_gradients_are_fetched_once_however_many_partitions(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    texts = [[f"w{number}" for number in rng.integers(40_000, size=300)] for _ in range(200)]
+    rows = zip(texts, *rng.integers(2, size=(2, 200)))
+    hashed = text.term_hasher(100_000).transform(
+        small_frame(spark, rows, "tokens array<string>, a int, b int")
+    )
+    classifier = MultiLabelClassifier(
+        labelCols=["a", "b"] * 3, featuresCol="term_counts", numFeatures=100_000, maxIter=2
+    )
+    fetched, collect = [], RDD.collect
+
+    def measured(rdd):
+        values = collect(rdd)
+        fetched[-1] += len(pickle.dumps(values))
+        return values
+
+    def weights(n_partitions):
+        fetched.append(0)
+        return classifier.fit(hashed.repartition(n_partitions)).weights
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr("tallyfit.ml.examples._MIN_PRODUCTS_PER_TASK", 1)
+    np.testing.assert_allclose(weights(1), weights(6), atol=1e-12)
+    assert fetched[1] < 1.1 * fetched[0]
+
+
 def test_probabilities_are_those_of_the_exact_minimiser(spark, any_tables):
     exact = brute_force.exact_probabilities(any_tables)
     scores = comments.multilabel_classify(spark, any_tables).collect()
