@@ -14,7 +14,14 @@ from tallyfit.sources import artist_exports
 from tallyfit.streaming.base import LARGE_STATE, StreamJob
 
 # What is remembered of an artist's newest line. Unknown listeners are 0 and not counted.
-_FIGURES = "at bigint, line_id bigint, country_lastfm string, n_counted bigint, listeners bigint"
+_LINE = {
+    "mbid": "string",
+    "at": "bigint",
+    "line_id": "bigint",
+    "country_lastfm": "string",
+    "n_counted": "bigint",
+    "listeners": "bigint",
+}
 _TOTALS = ("n_artists", "n_counted", "listeners")
 
 
@@ -47,12 +54,16 @@ class CountryListeners(StreamJob):
 
     The state holds one line per artist, the greatest by ``exported_at`` and ``line_id``, so a late
     file cannot overwrite newer figures. A line that does takes the old figures off the totals and
-    adds its own, so a batch costs what it holds, however many artists are known.
+    adds its own. Artists share state rows by a hash of their id, because handing a row to Python
+    costs as much as comparing hundreds of lines. A batch reads only the buckets of its own lines.
     """
 
     INPUTS = ("artist_csv",)
     SETTINGS = LARGE_STATE
 
+    # This must stay the same for as long as a checkpoint is in use.
+    N_BUCKETS = 4096
+
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         updates = artist_exports.accepted_updates(lines).selectExpr(
             "mbid",
@@ -62,10 +73,14 @@ class CountryListeners(StreamJob):
             "bigint(listeners_lastfm IS NOT NULL) AS n_counted",
             "bigint(coalesce(listeners_lastfm, 0)) AS listeners",
         )
-        by_artist = updates.mapInPandas(_newest_lines, f"mbid string, {_FIGURES}").groupBy("mbid")
+        line = ", ".join(f"{name} {kind}" for name, kind in _LINE.items())
+        state = ", ".join(f"{name} array<{kind}>" for name, kind in _LINE.items())
         schema = ", ".join(["country_lastfm string", *(f"{name} bigint" for name in _TOTALS)])
-        changes = by_artist.applyInPandasWithState(
-            _changes, schema, _FIGURES, "update", GroupStateTimeout.NoTimeout
+        changes = (
+            updates.mapInPandas(_newest_lines, line)
+            .withColumn("bucket", F.pmod(F.xxhash64("mbid"), F.lit(self.N_BUCKETS)))
+            .groupBy("bucket")
+            .applyInPandasWithState(_changes, schema, state, "update", GroupStateTimeout.NoTimeout)
         )
         return self._publish(changes, "update", self._totals)
 
@@ -90,11 +105,16 @@ def _newest_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _changes(
     _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Minus an artist's old figures and plus the new ones, if any line is newer."""
-    lines = (line[1:] for batch in batches for line in batch.to_numpy().tolist())
-    old, new = state.getOption, tuple(max(lines, key=lambda line: line[:2]))
-    if old is None or new[:2] > old[:2]:
-        state.update(new)
-        signed = [(1, new), (-1, old)] if old else [(1, new)]
+    """Minus the old figures and plus the new ones of a bucket's artists that have a newer line."""
+    known, newer = {line[0]: line for line in zip(*(state.getOption or ()))}, {}
+    for batch in batches:
+        for line in batch.to_numpy()[:, : len(_LINE)].tolist():
+            newest = newer.get(line[0]) or known.get(line[0])
+            if newest is None or (line[1], line[2]) > (newest[1], newest[2]):
+                newer[line[0]] = line
+    if newer:
+        state.update(tuple(map(list, zip(*(known | newer).values()))))
+        signed = [(1, line) for line in newer.values()]
+        signed += [(-1, known[mbid]) for mbid in newer if mbid in known]
         rows = [(country, sign, sign * n, sign * total) for sign, (*_, country, n, total) in signed]
         yield pd.DataFrame(rows, columns=["country_lastfm", *_TOTALS])

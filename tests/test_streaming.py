@@ -1,5 +1,6 @@
 """The streaming jobs across deliveries, restarts and stops at the worst moments."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -137,6 +138,25 @@ def test_one_line_changes_the_totals_by_two_rows_however_many_artists_are_known(
     assert_rows(job.result(), [("UK", 299, 299), ("FR", 1, 5)])
 
 
+def test_artists_that_share_a_state_row_are_replaced_one_by_one(spark, tmp_path):
+    class Crowded(CountryListeners):
+        N_BUCKETS = 4
+
+    rng, feed, newest = random.Random(0), Feed(spark, tmp_path, Crowded), {}
+    line_ids = iter(rng.sample(range(2**62, 2**62 + 900), 900))
+    for _ in range(3):
+        lines = []
+        for artist in rng.choices(range(200), k=300):
+            at, line_id = START + timedelta(rng.randrange(3)), next(line_ids)
+            country, listeners = rng.choice(["UK", "US", ""]), rng.choice(["", -3, 2**31 - 1])
+            lines.append((line_id, 1, at, f"{artist},,,,{country},,,{listeners},,"))
+            newest[artist] = max(newest.get(artist, ()), (at, line_id, country, listeners or 0))
+        counts = {x: [line[3] for line in newest.values() if line[2] == x] for x in ("UK", "US")}
+        expected = [(country, len(each), sum(each)) for country, each in counts.items()]
+        assert_rows(feed.deliver(lines).result(), expected)
+    assert spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint").count() == 4
+
+
 def test_a_batch_opens_only_the_archived_days_it_can_match(spark, tmp_path):
     archive = VersionedTable(spark, str(tmp_path), partition_by=["day"])
     days = spark.range(30).selectExpr("id", "int(id) AS day")
