@@ -19,7 +19,10 @@ from tallyfit.operators.ranking import top_k_per_group
 from tallyfit.operators.shards import per_shard
 
 _MIN_BLOCK, _MAX_BLOCK = 2048, 65_536
+# A task holds two blocks, so long vectors get blocks with fewer of them.
+_MAX_BLOCK_VALUES = 2**22
 _PRODUCTS_AT_ONCE = 2**22
+_VECTORS_AT_ONCE = 1024
 
 
 def nearest_by_cosine(rows: DataFrame, key: str, vector: str, k: int) -> DataFrame:
@@ -33,9 +36,10 @@ def nearest_by_cosine(rows: DataFrame, key: str, vector: str, k: int) -> DataFra
     vectors = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector")).where(
         all_finite(F.col("vector")) & has_direction
     )
-    n_vectors, cores = vectors.count(), rows.sparkSession.sparkContext.defaultParallelism
+    n_vectors, n_values = vectors.agg(F.count("*"), F.sum(F.size("vector"))).fillna(0).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     block_size = np.clip(n_vectors / math.sqrt(2 * cores), _MIN_BLOCK, _MAX_BLOCK)
-    n_blocks = max(math.ceil(n_vectors / block_size), 1)
+    n_blocks = math.ceil(max(n_vectors / block_size, n_values / _MAX_BLOCK_VALUES, 1))
 
     own, other = F.pmod(F.hash("key"), F.lit(n_blocks)), F.col("other")
     seats = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
@@ -52,9 +56,10 @@ def nearest_by_cosine(rows: DataFrame, key: str, vector: str, k: int) -> DataFra
 def _search_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     best = similarities = np.empty((0, 0), int)
     if len(visitors) and len(members):
-        members = members.sort_by("key")
-        directions = (_directions(side["vector"]) for side in (visitors, members))
-        best, similarities = _best_matches(*directions, k + 1)
+        by_key = pc.sort_indices(members["key"]).to_numpy()
+        directions = _directions(_matrix(members["vector"])[by_key])
+        best, similarities = _best_matches(_matrix(visitors["vector"]), directions, k + 1)
+        best = by_key[best]
     matches = pa.table(
         {
             "key": visitors["key"].take(np.repeat(np.arange(len(best)), best.shape[1])),
@@ -65,17 +70,26 @@ def _search_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     return matches.filter(pc.not_equal(matches["key"], matches["neighbour"]))
 
 
-def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = dense_matrix(vectors, len(vectors[0]))
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows; without a copy if they arrived in one chunk."""
+    return dense_matrix(vectors.chunk(0) if vectors.num_chunks == 1 else vectors, len(vectors[0]))
+
+
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    """The rows at length 1. A matrix of floats is overwritten."""
+    matrix = matrix if matrix.dtype.kind == "f" else matrix.astype(float)
+    for start in range(0, len(matrix), _VECTORS_AT_ONCE):
+        rows = matrix[start : start + _VECTORS_AT_ONCE]
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return matrix
 
 
 def _best_matches(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each left row, the k right rows with the largest dot products, and those products."""
+    """For each left row, the k nearest of the directions on the right, and their similarities."""
     k, step = min(k, len(right)), max(1, _PRODUCTS_AT_ONCE // len(right))
     positions, values = [], []
     for start in range(0, len(left), step):
-        products = left[start : start + step] @ right.T
+        products = _directions(left[start : start + step].copy()) @ right.T
         positions.append(np.argpartition(products, -k, axis=1)[:, -k:].copy())
         values.append(np.take_along_axis(products, positions[-1], axis=1))
     positions, values = np.vstack(positions), np.vstack(values)

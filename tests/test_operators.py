@@ -3,15 +3,18 @@
 import math
 import random
 import statistics
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import permutations
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.operators import moments, ranking, roc, sketches
+from tallyfit.functions.matrices import list_array
+from tallyfit.operators import moments, neighbours, ranking, roc, sketches
 from tallyfit.operators.cooccurrence import top_partners
 from tallyfit.operators.joins import attach_group_values
 from tallyfit.operators.neighbours import nearest_by_cosine
@@ -242,3 +245,28 @@ def _neighbour_case(spark, n_vectors):
 def test_nearest_neighbours_are_exact_across_tiles(spark, n_vectors):
     vectors, expected = _neighbour_case(spark, n_vectors)
     assert_rows(nearest_by_cosine(vectors, "word", "vector", 3), expected)
+
+
+def test_blocks_of_neighbours_are_limited_by_their_values(spark, monkeypatch):
+    def within_limit(visitors, members, k):
+        assert 8 * max(len(visitors), len(members)) < 1.5 * 800
+        return search(visitors, members, k)
+
+    search = neighbours._search_tile
+    monkeypatch.setattr(neighbours, "_MAX_BLOCK_VALUES", 800, raising=False)
+    monkeypatch.setattr(neighbours, "_search_tile", within_limit)
+    vectors, expected = _neighbour_case(spark, 300)
+    assert_rows(nearest_by_cosine(vectors, "word", "vector", 3), expected)
+
+
+def test_a_tile_does_not_copy_the_vectors_whose_neighbours_it_seeks(monkeypatch):
+    monkeypatch.setattr(neighbours, "_PRODUCTS_AT_ONCE", 2**16)
+    x = np.random.default_rng(0).standard_normal((20_000, 200), np.float32)
+    visitors = pa.table({"key": list(map(str, range(len(x)))), "vector": list_array(x)})
+    tracemalloc.start()
+    try:
+        matches = neighbours._search_tile(visitors, visitors[:100], 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(matches) == 4 * len(x) - 100 and peak < x.nbytes / 2
