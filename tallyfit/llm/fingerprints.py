Gather fingerprints in one narrow shuffle

Symptom: edited_fingerprints wrote 2056 MB and read 2620 MB of shuffle for 0.51 GB of documents.
Evidence: Terms travelled as 8-byte codes (686 MB), the 564 MB of edited texts were read twice to get their other columns, and a struct grouping key made later joins shuffle the fingerprints again.
Fix: IMatch.fingerprints groups by the plain keys, sends 2-byte term numbers for lexicons of up to 65,536 terms, and can carry a row's other columns, so one shuffle serves the fingerprints and the join after them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 923 -> 829 s, shuffle 2.45 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.11 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6332 -> 5204 s, shuffle 23.95 -> 15.90 GB, spill 4.59 -> 3.07 GB, read 20.40 -> 21.08 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 117 -> 109 MB; with hot keys, at 0.6 GB of input CPU 451 -> 442 s, shuffle 1.65 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -3,19 +3,22 @@
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.functions.vectors import array_literal
 from tallyfit.operators.joins import BROADCAST_BYTES, lookup_side
 from tallyfit.session import spread
+from tallyfit.sources.storage import checkpointed
 
 # Stands in a fingerprint for a subset that holds none of the text's terms.
 _BLANK = "-"
 _SEPARATOR = ":"
 _MAX_SUBSETS = 32
+_SMALLINTS = range(-(2**15), 2**15)
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,11 @@ class IMatch:
         return terms.where((F.col("term") != "") & F.col("idf").between(self.min_idf, self.max_idf))
 
     def fingerprints(
-        self, docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",)
+        self,
+        docs: DataFrame,
+        lexicon: DataFrame,
+        keys: Sequence[str] = ("doc_id",),
+        carry: Sequence[str] = (),
     ) -> DataFrame:
         """``keys`` and ``fingerprint``: a hash of the sorted, distinct terms in each subset.
 
@@ -59,18 +66,30 @@ class IMatch:
         in full. A text without a term of the lexicon, as an empty or null one, gets the hash of
         the text itself and is like its exact copies only. Rows with equal keys, null included,
         are fingerprinted together as one document.
+
+        If ``carry`` names columns, every row of ``docs`` comes back with them and its document's
+        fingerprint, so ``docs`` need not be computed again for a join. The result is partitioned
+        by ``keys``, and a join on them does not shuffle it.
         """
-        texts = spread(docs.select(F.struct(*keys).alias("key"), "text"))
-        terms = texts.select(
-            "key", F.xxhash64(_text()).alias("whole"), F.posexplode(_distinct_terms())
+        names = {f"key_{at}": key for at, key in enumerate(keys)}
+        own = [F.col(key).alias(name) for name, key in names.items()]
+        texts = spread(docs.select(*own, F.struct(*carry).alias("row"), "text"))
+        terms = texts.withColumn("whole", F.xxhash64(_text())).select(
+            *names, "row", "whole", F.posexplode(_distinct_terms())
         )
-        coded = terms.join(self._codes(lexicon), F.col("col") == F.col("term"), "left")
+        numbers, code_of = _numbered(self._codes(lexicon))
+        numbers = lookup_side(numbers, self.broadcast_bytes)
+        numbered = terms.join(numbers, F.col("col") == F.col("term"), "left")
         # The first term always stays, so that every text reaches the aggregation.
-        kept = coded.where(F.col("code").isNotNull() | (F.col("pos") == 0))
-        by_text = kept.groupBy("key").agg(
-            F.sort_array(F.array_distinct(F.collect_list("code"))).alias("codes"),
+        is_first = F.col("pos") == 0
+        kept = numbered.where(F.col("number").isNotNull() | is_first)
+        kept = kept.withColumn("row", F.when(is_first, F.col("row")))
+        by_text = kept.groupBy(*names).agg(
+            F.array_distinct(F.collect_list("number")).alias("numbers"),
             F.min("whole").alias("whole"),
+            F.collect_list("row").alias("rows"),
         )
+        by_text = by_text.withColumn("codes", F.sort_array(F.transform("numbers", code_of)))
 
         def hash_of(members: Column) -> Column:
             return F.when(F.size(members) > 0, F.hex(F.xxhash64(members))).otherwise(_BLANK)
@@ -80,16 +99,20 @@ class IMatch:
         hashes = F.when(F.size("codes") > 0, F.transform(subsets, hash_of)).otherwise(
             F.array_repeat(F.hex("whole"), self.subsets)
         )
-        return by_text.select("key.*", F.array_join(hashes, _SEPARATOR).alias("fingerprint"))
+        return by_text.withColumn("fingerprint", F.array_join(hashes, _SEPARATOR)).select(
+            *(F.col(name).alias(key) for name, key in names.items()),
+            *([F.inline("rows")] if carry else []),
+            "fingerprint",
+        )
 
     def _codes(self, lexicon: DataFrame) -> DataFrame:
-        """One integer per term, cheap to shuffle and sort: its hash above, its subsets below."""
+        """One integer per term, cheap to sort: its hash above, its subsets below."""
         membership = F.lit(0)
         for subset in range(self.subsets):
             draw = F.xxhash64(F.lit(self.seed), F.lit(subset), "term") / 2.0**64 + 0.5
             membership += (draw <= (subset + 1) ** -self.decay).cast("bigint") * (1 << subset)
         code = F.shiftleft(F.xxhash64("term"), _MAX_SUBSETS).bitwiseOR(membership)
-        return lookup_side(lexicon.select("term", code.alias("code")), self.broadcast_bytes)
+        return checkpointed(lexicon.select("term", code.alias("code")))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -103,6 +126,20 @@ def likeness(one: Column, other: Column) -> Column:
     return F.try_divide(n_agreeing, F.array_size(F.array_compact(agreements)))
 
 
+def _numbered(codes: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """The ``number`` that is shuffled for each ``term``, and the way back from it to the code.
+
+    A number takes a quarter of a code's bytes. If a smallint cannot tell the terms apart, the codes
+    serve as numbers themselves, so at most 512 KB are ever collected.
+    """
+    if codes.count() > len(_SMALLINTS):
+        return codes.withColumnRenamed("code", "number"), lambda number: number
+    in_order = array_literal(sorted({row.code for row in codes.select("code").collect()}), "bigint")
+    place = F.dense_rank().over(Window.orderBy("code")) - 1
+    numbers = codes.select("term", (place + _SMALLINTS.start).cast("smallint").alias("number"))
+    return numbers, lambda number: in_order[number - _SMALLINTS.start]
+
+
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

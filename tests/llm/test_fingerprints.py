@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfit.llm.fingerprints import IMatch, likeness
 from tallyfit.sources.tables import small_frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, shuffle_total
 
 METHOD = IMatch(min_idf=1, max_idf=4)
 TEXTS = [prose(at, 300) for at in range(80)]
@@ -61,6 +61,33 @@ def test_odd_documents_get_the_same_fingerprints_without_a_broadcast(spark, lexi
     assert _likeness(spark, [*pairs, (prints[1], None)]) == [1, 1, 1, 0, 0, None]
 
 
+def test_a_term_is_shuffled_in_under_four_bytes(spark, lexicon):
+    terms = [row.term for row in lexicon.collect()]
+    prints = METHOD.fingerprints(documents(spark, [" ".join(terms)] * 5), lexicon)
+    assert 0 < shuffle_total(prints, "dataSize") < 4 * 5 * len(terms)
+
+
+def test_a_lexicon_too_large_to_number_gives_the_same_fingerprints(spark, lexicon, monkeypatch):
+    docs = documents(spark, [*ODD_DOCUMENTS, (7, TEXTS[0]), (None, TEXTS[1])])
+    numbered = METHOD.fingerprints(docs, lexicon).collect()
+    monkeypatch.setattr("tallyfit.llm.fingerprints._SMALLINTS", range(10))
+    assert_rows(METHOD.fingerprints(docs, lexicon), map(tuple, numbered))
+
+
+def test_every_row_carries_its_columns_to_its_documents_fingerprint(spark, lexicon):
+    rows = [*ODD_DOCUMENTS, (7, TEXTS[0], None), (None, None, None)]
+    docs = documents(spark, rows)
+    prints = dict(METHOD.fingerprints(docs, lexicon).collect())
+    carried = METHOD.fingerprints(docs, lexicon, carry=["source", "term"])
+    assert_rows(carried, [(key, source, "own term", prints[key]) for key, _, source in rows])
+
+
+def test_a_join_on_the_keys_does_not_shuffle_the_fingerprints(spark, lexicon):
+    docs = documents(spark, TEXTS)
+    joined = METHOD.fingerprints(docs, lexicon, carry=["source"]).join(docs.hint("merge"), "doc_id")
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert METHOD.fingerprints(docs, METHOD.lexicon(docs)).collect() == []

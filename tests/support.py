@@ -114,3 +114,18 @@ def configured(spark, settings):
 def physical_plan(frame):
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_total(frame, metric):
+    """Run a frame, and add up one metric of all the shuffles in its plan."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
