Count and rank related tags as numbers

Symptom: related_tags wrote and read 181 MB of shuffle for 0.02 GB of artists.
Evidence: Four million partial pair counts (95 MB) and 1.3 million ranking candidates (29 MB) each carried two tag names.
Fix: top_partners numbers the items in name order, counts and ranks the numbers in unmerged partitions, and names only the winners. Of the numbers, only those of fewer than 10,000 common items are broadcast, which keeps hot tags out of the shuffled join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 640 s, shuffle 1.97 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 107 MB; at 6 GB of input CPU 1695 -> 1483 s, shuffle 9.54 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 595 -> 648 s, shuffle 1.97 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 107 MB.

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import lookup_side
-from tallyfit.operators.ranking import top_k_per_group
+from tallyfit.operators.ranking import number_rows, top_k_per_group
+from tallyfit.session import rebound, sibling_session
 from tallyfit.sources.storage import checkpointed
 
 BLOCK_ITEMS = 256
+# An item is common if it takes over one in this many places in the lists, so fewer than this are.
+_COMMON_ONE_IN = 10_000
 
 
 def top_partners(rows: DataFrame, items: str, k: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -18,53 +21,88 @@ def top_partners(rows: DataFrame, items: str, k: int, block_items: int = BLOCK_I
     Equal lists are counted once, with a weight. Every list is cut into blocks of about
     ``block_items`` items, and its pairs of blocks are dealt over all tasks, where the meetings of
     items are summed before any shuffle. So no task unfolds a long list, and no pair is stored.
+
+    Pairs far outnumber items, so they are counted and ranked as numbers, which sort like the items,
+    and only the best get their names back.
     """
     lists = rows.groupBy(F.sort_array(F.array_distinct(items)).alias("items")).count()
     holdings = checkpointed(lists.withColumn("list", F.monotonically_increasing_id())).select(
         "list", F.col("count").alias("copies"), F.explode("items").alias("item")
     )
-    twins = lookup_side(_surplus_twins(holdings, k))
-    shared = _count_shared(_tiles(holdings.join(twins, "item", "left_anti"), block_items))
-    best = top_k_per_group(shared, ["item"], [F.desc("n_shared"), "partner"], k)
+    known = _distinct_items(holdings)
+    twins = lookup_side(_surplus_twins(known, k))
+    numbers = _ItemNumbers(known)
+    shared = _count_shared(_tiles(holdings.join(twins, "item", "left_anti"), numbers, block_items))
+    best = top_k_per_group(shared, ["number"], [F.desc("n_shared"), "partner_number"], k)
+    best = _computed_unmerged(best.join(numbers.table, "number").drop("number"))
+    best = numbers.attach(best, "partner", "partner_number")
 
     stand_ins = twins.select(F.col("stand_in").alias("item"), "stand_in").distinct()
-    answered = twins.union(stand_ins).toDF("twin", "item")
+    answered = lookup_side(twins.union(stand_ins).toDF("twin", "item"))
     return best.join(answered, "item", "left").select(
         F.coalesce("twin", "item").alias("item"), "partner", "n_shared", "rank"
     )
 
 
-def _surplus_twins(holdings: DataFrame, k: int) -> DataFrame:
+class _ItemNumbers:
+    """A ``table`` of every ``item`` and its ``number``, in the same order.
+
+    The table grows with the data, so only its common items are broadcast. Their count is bounded,
+    and without them the rows that are shuffled to meet the table have no hot item.
+    """
+
+    def __init__(self, items: DataFrame):
+        n_places = items.agg(F.sum("n_lists")).first()[0] or 0
+        numbered = number_rows(items.select("item", "n_lists"), ["item"], "number").rows
+        common = numbered.where(F.col("n_lists") > n_places / _COMMON_ONE_IN)
+        self.table = numbered.select("item", "number")
+        self._common = lookup_side(common.select("item", "number"))
+
+    def attach(self, rows: DataFrame, item: str, number: str) -> DataFrame:
+        """Give rows that have one of the columns ``item`` and ``number`` the other one too."""
+        table, common = self.table.toDF(item, number), self._common.toDF(item, number)
+        key = item if item in rows.columns else number
+        rare = rows.join(common, key, "left_anti").join(table, key)
+        return rows.join(common, key).unionByName(rare)
+
+
+def _distinct_items(holdings: DataFrame) -> DataFrame:
+    """Each ``item`` with ``n_lists`` and a digest of the ``lists`` that it stands in."""
+    # The digest is two sums of hashes of the lists, which no task has to gather.
+    sums = [F.sum(F.xxhash64(F.lit(seed), "list").cast("decimal(20)")) for seed in (0, 1)]
+    digest = F.concat_ws("/", *sums).alias("lists")
+    return checkpointed(holdings.groupBy("item").agg(F.count("*").alias("n_lists"), digest))
+
+
+def _surplus_twins(items: DataFrame, k: int) -> DataFrame:
     """Each ``item`` that need not be counted, with the ``stand_in`` that has the same partners.
 
     Items that stand in exactly the same lists tie everywhere, so only the first k + 1 of them can
     be anyone's partners, and the last of those speaks for the rest.
     """
-    # Such items are known by two sums of hashes of their lists, which no task has to gather.
-    sums = [F.sum(F.xxhash64(F.lit(seed), "list").cast("decimal(20)")) for seed in (0, 1)]
-    items = checkpointed(holdings.groupBy("item").agg(F.concat_ws("/", *sums).alias("lists")))
     leaders = top_k_per_group(items, ["lists"], ["item"], k + 1).where(F.col("rank") > k)
     stand_ins = lookup_side(leaders.selectExpr("lists", "item AS stand_in"))
     twins = items.join(stand_ins, "lists")
     return twins.where(F.col("item") > F.col("stand_in")).select("item", "stand_in")
 
 
-def _tiles(holdings: DataFrame, block_items: int) -> DataFrame:
-    """A row per pair of a list's blocks, with the items of its ``low`` and its ``high`` one."""
+def _tiles(holdings: DataFrame, numbers: _ItemNumbers, block_items: int) -> DataFrame:
+    """A row per pair of a list's blocks, with the numbers in its ``low`` and its ``high`` one."""
     sizes = holdings.groupBy("list").agg(F.ceil(F.count("*") / block_items).alias("n_blocks"))
     sized = holdings.join(lookup_side(sizes.where("n_blocks > 1")), "list", "left")
-    seats = sized.fillna(1, "n_blocks").withColumn("own", F.pmod(F.xxhash64("item"), "n_blocks"))
+    numbered = numbers.attach(sized.fillna(1, "n_blocks"), "item", "number")
+    seats = numbered.withColumn("own", F.pmod(F.xxhash64("item"), "n_blocks"))
     seats = seats.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
     seats = seats.selectExpr("*", "least(own, other) * n_blocks + greatest(own, other) AS tile")
     # Tiles are few bytes but much work, so their partitions must not be merged by size.
     n_tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_low, item = F.col("own") <= F.col("other"), F.col("item")
+    is_low, number = F.col("own") <= F.col("other"), F.col("number")
     return (
         seats.repartition(n_tasks, "list", "tile")
         .groupBy("list", "tile", "copies")
         .agg(
-            F.collect_list(F.when(is_low, item)).alias("low"),
-            F.collect_list(F.when(~is_low, item)).alias("high"),
+            F.collect_list(F.when(is_low, number)).alias("low"),
+            F.collect_list(F.when(~is_low, number)).alias("high"),
             F.bool_or(F.col("own") == F.col("other")).alias("is_one_block"),
         )
     )
@@ -80,4 +118,16 @@ def _count_shared(tiles: DataFrame) -> DataFrame:
         .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
         .agg(F.sum("copies").alias("n_shared"))
     )
-    return counted.selectExpr("stack(2, low, high, high, low) AS (item, partner)", "n_shared")
+    mirrored = "stack(2, low, high, high, low) AS (number, partner_number)"
+    return counted.selectExpr(mirrored, "n_shared")
+
+
+def _computed_unmerged(frame: DataFrame) -> DataFrame:
+    """Compute a frame without merging its shuffle partitions by size.
+
+    Pairs of numbers are far smaller in a shuffle than in the task that sums them, so merging by
+    shuffled bytes would crowd that task's memory.
+    """
+    spark = frame.sparkSession
+    unmerged = sibling_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    return rebound(checkpointed(rebound(frame, unmerged)), spark)

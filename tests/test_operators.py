@@ -21,9 +21,10 @@ from tallyfit.operators.neighbours import nearest_by_cosine
 from tallyfit.plans import artists, estimators, prices
 from tallyfit.plans.artists_sql import ARTIST_TAGS, TAG_COUNTS
 from tallyfit.plans.prices_sql import PRICED_LISTINGS
+from tallyfit.sources.storage import checkpointed
 from tallyfit.sources.tables import small_frame
 from tests import brute_force
-from tests.support import assert_rows, physical_plan, run_sql
+from tests.support import assert_rows, physical_plan, run_sql, shuffle_total
 
 
 def _merged_chunks(spark, chunks):
@@ -145,6 +146,30 @@ def test_top_partners_do_not_unfold_a_giant_list(spark):
     )
 
 
+@pytest.mark.parametrize("one_in", [1, 6, 100], ids=["all rare", "some common", "all common"])
+def test_top_partners_ignore_null_items_and_break_ties_by_code_point(spark, monkeypatch, one_in):
+    monkeypatch.setattr("tallyfit.operators.cooccurrence._COMMON_ONE_IN", one_in)
+    lists = [["b", None, "é", "B", ""], ["b", "é", "é"], ["b", "é"], ["lone", None], [], None]
+    rows = small_frame(spark, [(items,) for items in lists], "items array<string>")
+    expected = [("", "B", 1, 1), ("B", "", 1, 1), ("b", "é", 3, 1), ("é", "b", 3, 1)]
+    assert_rows(top_partners(rows, "items", 1), expected)
+    assert_rows(top_partners(rows.where("items IS NULL"), "items", 1), [])
+
+
+def test_top_partners_shuffle_no_name_per_pair(spark, monkeypatch):
+    names, sizes = [f"{at:0500d}" for at in range(200)], []
+    lists = [(random.Random(seed).sample(names, 100),) for seed in range(8)]
+
+    def measured(frame):
+        sizes.append(shuffle_total(frame, "dataSize"))
+        return checkpointed(frame)
+
+    monkeypatch.setattr("tallyfit.operators.cooccurrence.checkpointed", measured)
+    measured(top_partners(small_frame(spark, lists, "items array<string>"), "items", 3))
+    n_pairs = len({frozenset(pair) for (items,) in lists for pair in permutations(items, 2)})
+    assert sum(sizes) < n_pairs * len(names[0])
+
+
 def test_auc_counts_ties_half_and_ignores_unjudged_rows(spark):
     scores = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1), (None, 1), (math.nan, 0), (0.9, -1)]
     rows = small_frame(spark, scores, "score double, label int")
