@@ -2,7 +2,8 @@
 
 N-grams are counted into shards of bounded size. In each sweep the shards report what they hold of
 every word and restaurant to that key's keeper, get the totals back, and reseat their customers.
-Each step is stored in shared scratch space, so a lost executor costs only its own tasks.
+Each step is stored in shared scratch space, so a lost executor costs only its own tasks. It is
+stored by shard, so after counting only reports and replies are shuffled, and the n-grams stay put.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +13,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm.packets import (
@@ -36,7 +37,7 @@ from tallyfit.llm.perplexity import (
 )
 from tallyfit.llm.pitman_yor import PitmanYor, Root, Seats, Shard, ngram_keys
 from tallyfit.llm.words import runs
-from tallyfit.operators.shards import deal_shards, per_shard
+from tallyfit.operators.shards import HOME, ShardHomes, count_tasks, deal_shards, per_shard
 from tallyfit.session import spread
 from tallyfit.sources.storage import ScratchTable
 
@@ -46,8 +47,8 @@ _REPLIES = f"{_REPORTS}, root array<bigint>"
 # A row with the n-grams and tables of each shard, and rows with a sender for what it reports.
 _STATE = f"{_REPORTS}, grams binary, counts binary, tables binary"
 
-# The sections of the counted n-grams. Each is removed as soon as no later step reads it.
-_FIRST_STATE, _FIXED_REPORTS, _FIXED_NGRAMS = range(3)
+# The sections of the stored tables. Each is removed as soon as no later step reads it.
+_FIRST_STATE, _FIXED_REPORTS, _FIXED_NGRAMS, _FIXED_TOTALS = range(4)
 # The address of what a keeper notes for itself, and the sender of reports that want no reply.
 _NOBODY = -1
 # Customers and tables travel in this type. It is exact to 16 million, and near enough beyond.
@@ -65,7 +66,8 @@ def train_language_model(
     about ``shard_bytes`` of text; the model does not depend on that, nor on the partitioning.
     """
     texts = docs.select(F.col("text").cast("string"))
-    return _Training(model, count_shards(texts, shard_bytes)).run(spread(texts), shard_bytes)
+    training = _Training(docs.sparkSession, model, count_shards(texts, shard_bytes))
+    return training.run(spread(texts), shard_bytes)
 
 
 class _Training:
@@ -74,39 +76,42 @@ class _Training:
     A lone customer always has one table, so the unique pairs, which are most, sit out the sweeps.
     """
 
-    def __init__(self, model: PitmanYor, n_shards: int):
+    def __init__(self, spark: SparkSession, model: PitmanYor, n_shards: int):
         self._model, self._n_shards = model, n_shards
+        self._homes = ShardHomes(spark, 2 * n_shards, count_tasks(spark, n_shards))
 
     def run(self, texts: DataFrame, shard_bytes: int) -> LanguageModel:
         shard, n_shards = F.col("shard"), self._n_shards
+        homes, maker = self._homes, F.coalesce("sender", "shard")
         section = (
-            F.when(F.coalesce("sender", "shard") < n_shards, _FIRST_STATE)
+            F.when(maker < n_shards, _FIRST_STATE)
             .when(F.col("sender").isNotNull(), _FIXED_REPORTS)
             .otherwise(_FIXED_NGRAMS)
         )
         first_rows = self._count(texts, shard_bytes).withColumn("section", section)
-        counted = ScratchTable(first_rows, section_by="section")
-        state, fixed_reports, fixed = (
-            counted.rows.where(F.col("section") == each).drop("section")
-            for each in (_FIRST_STATE, _FIXED_REPORTS, _FIXED_NGRAMS)
-        )
-        # What the unique pairs add to the totals never changes, so it is summed up only once.
-        standing = ScratchTable(self._merged(_reports(fixed_reports)))
+        counted = homes.store(first_rows, maker, section_by="section")
+        state, fixed = _section(counted, _FIRST_STATE), _section(counted, _FIXED_NGRAMS)
+
+        # What the unique pairs report never changes, so the keepers get it and sum it up only once.
+        received = self._merged(_reports(_section(counted, _FIXED_REPORTS)))
+        section = F.when(F.col("sender") == _NOBODY, _FIXED_TOTALS).otherwise(_FIXED_REPORTS)
+        kept = homes.store(received.withColumn("section", section), shard, section_by="section")
+        counted.remove_section(_FIXED_REPORTS)
+        standing, fixed_reports = _section(kept, _FIXED_TOTALS), _section(kept, _FIXED_REPORTS)
 
-        root, saved = None, []
-        for sweep in range(self._model.sweeps):
-            replies = ScratchTable(self._replies(_reports(state).union(standing.rows), root, sweep))
+        root, saved, n_sweeps = None, [], self._model.sweeps
+        for sweep in range(n_sweeps):
+            replies = ScratchTable(self._replies(standing, _reports(state), root, sweep))
             root = self._root(replies.rows)
-            reseated = ScratchTable(self._reseat(state, replies.rows, root, sweep))
+            reseated = homes.store(self._reseat(state, replies.rows, root, sweep), maker)
             for table in (*saved, replies):
                 table.remove()
             counted.remove_section(_FIRST_STATE)
             state, saved = reseated.rows, [reseated]
-        standing.remove()
+        kept.remove_section(_FIXED_TOTALS)
 
-        reports = _reports(state.union(fixed_reports))
-        replies = ScratchTable(self._replies(reports, root, self._model.sweeps))
-        counted.remove_section(_FIXED_REPORTS)
+        replies = ScratchTable(self._replies(fixed_reports, _reports(state), root, n_sweeps))
+        kept.remove()
         state, root = state.union(fixed), self._root(replies.rows)
         parts = [self._key_weights(replies.rows.where(shard == _NOBODY), root)]
         for half in halves(range(n_shards)):
@@ -189,23 +194,29 @@ class _Training:
         return deal_shards(reports, self._n_shards).groupBy("shard").applyInArrow(work, schema)
 
     def _merged(self, reports: DataFrame) -> DataFrame:
+        """The reports at their keepers, and one more from nobody that sums up each keeper's."""
+
         def merge(rows: pa.Table) -> pa.Table:
             keys = entries(rows, "keys")
             places, groups = distinct(keys)
             totals = keys[places], sum_by(groups, entries(rows, "uses")), np.empty(0)
             columns = [rows["shard"][:1], [_NOBODY], *map(packed, totals)]
-            return pa.table(columns, schema=rows.schema)
+            return stacked(pa.table(columns, schema=rows.schema), rows)
 
         return self._per_keeper(merge, reports, _REPORTS)
 
-    def _replies(self, reports: DataFrame, root: Root | None, sweep: int) -> DataFrame:
+    def _replies(
+        self, kept: DataFrame, reports: DataFrame, root: Root | None, sweep: int
+    ) -> DataFrame:
         """The keepers' totals for all who reported. Keepers also reseat their words in the root.
 
         Each notes its part of the root's totals, and after the last sweep all its keys' totals.
+        ``kept`` are the reports that the keepers hold already.
         """
         model = self._model
 
-        def reply(rows: pa.Table) -> pa.Table:
+        def reply(held: pa.Table, sent: pa.Table) -> pa.Table:
+            rows = stacked(held, sent).drop_columns(HOME)
             reported, given = entries(rows, "keys"), entries(rows, "uses")
             places, groups = distinct(reported)
             lengths = pc.binary_length(rows["keys"]).to_numpy() // reported.itemsize
@@ -228,7 +239,7 @@ class _Training:
             replies = deal(senders[asked], sender=keeper, seats=seats.take(groups[asked], 1))
             return stacked(note.append_column("root", pa.array([sums])), replies)
 
-        return self._per_keeper(reply, reports, _REPLIES)
+        return per_shard(reply, kept, reports, self._n_shards, _REPLIES, self._homes)
 
     def _root(self, replies: DataFrame) -> Root:
         sums = [F.sum(F.col("root")[at]) for at in range(2 + 2 * self._model.chains)]
@@ -247,9 +258,9 @@ class _Training:
             shard = self._seated(row)
             return work(row, shard, self._received(shard, received))
 
-        seating = state.where(F.col("sender").isNull()).select("shard", "grams", "counts", "tables")
+        seating = state.where(F.col("sender").isNull()).drop("sender", "keys", "uses", "seats")
         replies = replies.where(F.col("shard") != _NOBODY).select("shard", "sender", "seats")
-        return per_shard(load, seating, replies, self._n_shards, schema)
+        return per_shard(load, seating, replies, self._n_shards, schema, self._homes)
 
     def _reseat(self, state: DataFrame, replies: DataFrame, root: Root, sweep: int) -> DataFrame:
         def reseat(row: pa.Table, shard: Shard, totals: Seats) -> pa.Table:
@@ -289,8 +300,12 @@ class _Training:
         return notes.mapInArrow(weigh, WEIGHT_SCHEMA)
 
 
+def _section(table: ScratchTable, section: int) -> DataFrame:
+    return table.rows.where(F.col("section") == section).drop("section")
+
+
 def _reports(state: DataFrame) -> DataFrame:
-    return state.where(F.col("sender").isNotNull()).drop("grams", "counts", "tables")
+    return state.where(F.col("sender").isNotNull()).drop("grams", "counts", "tables", HOME)
 
 
 def _counts_in(rows: pa.Table, name: str, width: int) -> np.ndarray:

@@ -3,9 +3,24 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfit.functions.vectors import array_literal
+from tallyfit.sources.storage import BucketedTable
+
+HOME = "home"
+
+# With so many numbers to choose from for each shard, every bucket gets its turn.
+_CANDIDATES = 32
+
+
+def count_tasks(spark: SparkSession, n_shards: int) -> int:
+    """How many tasks share the work on ``n_shards``."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(n_shards, max(n_partitions, 4 * spark.sparkContext.defaultParallelism))
+
 
 def deal_shards(rows: DataFrame, n_shards: int) -> DataFrame:
     """Bring together the rows that have the same integer ``shard``.
@@ -13,10 +28,30 @@ def deal_shards(rows: DataFrame, n_shards: int) -> DataFrame:
     The caller numbers the shards consecutively. They are dealt to the tasks in turn; hashing would
     give some tasks several shards and others none.
     """
-    spark = rows.sparkSession
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(n_shards, max(n_partitions, 4 * spark.sparkContext.defaultParallelism))
-    return rows.repartitionById(n_tasks, "shard")
+    return rows.repartitionById(count_tasks(rows.sparkSession, n_shards), "shard")
+
+
+class ShardHomes:
+    """Stores shards in a bucket per task, so that later steps read them without a shuffle.
+
+    Spark picks buckets by hash. So each shard gets a number of its own, its ``HOME``, chosen such
+    that the hashes go through the buckets in turn, as ``deal_shards`` goes through the tasks.
+    """
+
+    def __init__(self, spark: SparkSession, n_shards: int, n_tasks: int):
+        bucket = F.pmod(F.hash("id"), F.lit(n_tasks))
+        turn = F.row_number().over(Window.partitionBy(bucket).orderBy("id"))
+        candidates = spark.range(_CANDIDATES * n_shards).withColumn("turn", turn)
+        self._homes = [row.id for row in candidates.orderBy("turn", bucket).take(n_shards)]
+        self._n_tasks = n_tasks
+
+    def addressed(self, rows: DataFrame, shard: Column) -> DataFrame:
+        """The rows with the ``HOME`` of their ``shard``."""
+        return rows.withColumn(HOME, array_literal(self._homes, "bigint")[shard])
+
+    def store(self, rows: DataFrame, shard: Column, section_by: str | None = None) -> BucketedTable:
+        """Store rows at the home of ``shard``, which should be the shard whose task made them."""
+        return BucketedTable(self.addressed(rows, shard), HOME, self._n_tasks, section_by)
 
 
 def per_shard(
@@ -25,9 +60,16 @@ def per_shard(
     right: DataFrame,
     n_shards: int,
     schema: StructType | str,
+    homes: ShardHomes | None = None,
 ) -> DataFrame:
-    """Call ``work`` on both sides' rows of each shard. The caller sizes shards to fit in memory."""
+    """Call ``work`` on both sides' rows of each shard. The caller sizes shards to fit in memory.
+
+    Given the ``homes`` that stored ``left``, only ``right`` is shuffled, and both have a ``HOME``.
+    """
     # Fresh column ids, or sides derived from one frame would be taken for an ambiguous self-join.
     right = right.toDF(*right.columns)
-    sides = [deal_shards(side, n_shards).groupBy("shard") for side in (left, right)]
+    if homes:
+        sides = [side.groupBy(HOME) for side in (left, homes.addressed(right, F.col("shard")))]
+    else:
+        sides = [deal_shards(side, n_shards).groupBy("shard") for side in (left, right)]
     return sides[0].cogroup(sides[1]).applyInArrow(lambda one, other: work(one, other), schema)

@@ -13,6 +13,7 @@ _WRITER_SETTINGS = {
     # A task writes a few sections side by side instead of sorting its rows by section.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
+_SECTIONS_FROM_FILES = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 # Scratch rows may hold long arrays. Small row groups keep the batches of their readers small.
 _SCRATCH_OPTIONS = {
     "compression": "zstd",
@@ -95,6 +96,10 @@ class OwnFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._hadoop_path = _locate(spark, self.path)
 
+    def full_path(self) -> str:
+        """The path with its file system. The catalog would seek a relative one in the warehouse."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._hadoop_path, True)
@@ -177,6 +182,27 @@ class ScratchTable:
         self._folder.remove_child(f"{self._section_by}={section:d}")
 
 
+class BucketedTable(ScratchTable):
+    """A scratch table in ``n_buckets`` by the hash of ``key``. Grouping by it needs no shuffle.
+
+    Each task writes a file for every bucket that it has rows of, so it should have few. Spark only
+    buckets tables of the catalog, where this one stays just until it is written and opened.
+    """
+
+    def __init__(self, frame: DataFrame, key: str, n_buckets: int, section_by: str | None = None):
+        spark, self._section_by = frame.sparkSession, section_by
+        self._folder = OwnFolder(spark, shared_root(spark), "table")
+        self._folder.remove_on_exit()
+        name, path = self._folder.name.replace("-", "_"), self._folder.full_path()
+        writer = sibling_session(spark, _WRITER_SETTINGS | _SECTIONS_FROM_FILES)
+        output = rebound(frame, writer).write.options(path=path, **_SCRATCH_OPTIONS)
+        try:
+            output.bucketBy(n_buckets, key).saveAsTable(name, "parquet", partitionBy=section_by)
+            self.rows = rebound(writer.table(name), spark)
+        finally:
+            writer.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """A frame's rows as a scratch table that lasts as long as the application."""
     return ScratchTable(frame).rows

@@ -15,8 +15,9 @@ from tallyfit.llm.language_model import train_language_model
 from tallyfit.llm.perplexity import LanguageModel, token_columns
 from tallyfit.llm.pitman_yor import PitmanYor, Root, Seats, Shard
 from tallyfit.llm.words import mix
+from tallyfit.operators.shards import per_shard
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
-from tests.support import assert_rows, read_rows
+from tests.support import assert_rows, configured, physical_plan, read_rows
 
 NOISE = mix(np.arange(40_000))
 END = None
@@ -169,6 +170,28 @@ def test_rare_keys_are_looked_up_in_their_shards(spark, monkeypatch):
     assert_rows(model.score(docs), map(tuple, broadcast))
 
 
+def test_sweeps_shuffle_only_reports_and_replies(spark, monkeypatch):
+    shuffles = []
+
+    def recorded(*arguments):
+        step = per_shard(*arguments)
+        shuffles.append(physical_plan(step).count("Exchange"))
+        return step
+
+    monkeypatch.setattr("tallyfit.llm.language_model.per_shard", recorded)
+    docs = documents(spark, [prose(at, 80) for at in range(8)])
+    train_language_model(docs, PitmanYor(sweeps=2), shard_bytes=1000)
+    assert set(shuffles) == {1}
+
+
+def test_odd_documents_score_alike_when_the_stored_shards_are_shuffled(spark):
+    docs, settings = documents(spark, ODD_DOCUMENTS), PitmanYor(sweeps=1)
+    in_place = train_language_model(docs, settings, shard_bytes=400_000).score(docs).collect()
+    with configured(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+        shuffled = train_language_model(docs, settings, shard_bytes=400_000)
+    assert_rows(shuffled.score(docs), map(tuple, in_place))
+
+
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     model = train_language_model(documents(spark, []), PitmanYor(sweeps=1))
     assert_rows(model.score(documents(spark, ["a b"])), [(0, 3, 0, 0.0, 0.0, 1.0)])
